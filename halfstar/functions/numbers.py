@@ -20,6 +20,16 @@ def digit_count(count: str) -> Column:
     return F.expr(f"length(CAST({count} AS STRING))")
 
 
+def quantile_share(p: float, n: str, n_before: str, n_values: str) -> str:
+    """SQL for the weight, in the exact quantile ``p``, of a value that fills ``n`` of the sorted rows.
+
+    Laid end to end, the rows take one unit each. Interpolating at position ``p * (n_values - 1)`` is the
+    same as averaging over the unit that starts there, so the weight is the value's overlap with it.
+    """
+    start = f"({n_before} - {double(p)} * ({n_values} - 1))"
+    return f"greatest(0D, least({start} + {n}, 1D) - greatest({start}, 0D))"
+
+
 def normal_density(x: str, mean: str, sd: str) -> Column:
     """The density of the normal distribution at ``x``."""
     return F.expr(f"exp(-pow(({x} - {mean}) / {sd}, 2) / 2) / ({sd} * sqrt(2 * pi()))")

@@ -88,13 +88,10 @@ def taste_components(train: DataFrame, catalogue: DataFrame, model: BiasModel, n
     A genre that a user never rated counts as 0. Columns are centred but not scaled. Each axis points
     so that its largest entry is positive, and an axis that does not exist scores 0.
     """
-    films = Lookup.measured(catalogue.select("item_id", "genres"), "item_id")
+    films = Lookup.measured(catalogue.select("item_id", F.explode(genre_names()).alias("genre")), "item_id")
     rows = attach(train.select("user_id", "item_id", "rating"), films, *model.effects, cluster_by=["user_id"])
-    cells = stage(
-        rows.withColumn("genre", F.explode_outer(genre_names()))
-        .groupBy("user_id", "genre")
-        .agg(shrunken_mean(f"rating - {model.prediction}", model.lam).alias("value"))
-    )
+    value = shrunken_mean(f"rating - {model.prediction}", model.lam).alias("value")
+    cells = stage(rows.groupBy("user_id", "genre").agg(value))
     column_sums = sorted(cells.where("genre IS NOT NULL").groupBy("genre").sum("value").take(MAX_GENRES + 1))
     if len(column_sums) > MAX_GENRES:
         raise ValueError(f"principal components need a vocabulary of at most {MAX_GENRES} genres")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalogue import genre_names
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
+from halfstar.functions.times import sqrt_days
 from halfstar.models.bias import BiasModel, ItemModel
 from halfstar.operators.activity import with_tenure
 from halfstar.operators.joins import Lookup, attach
@@ -60,3 +61,18 @@ def genre_effects(train: DataFrame, catalogue: DataFrame, model: BiasModel) -> t
         .agg(F.expr("int(count(genre)) AS n_genres"), F.expr("coalesce(avg(effect), 0D) AS b_g"))
     )
     return genres.table, terms
+
+
+def with_extra_terms(pairs: DataFrame, model: BiasModel, drift: DataFrame, genre_terms: DataFrame) -> DataFrame:
+    """The pairs that ``model`` can predict, with its ``pred`` and the terms ``b_t`` and ``b_g`` to add to it.
+
+    ``b_t`` is the user's drift at the pair's ``rated_epoch``. It is 0 without a time, and a time before the
+    user's first rating counts as that first moment.
+    """
+    lookups = (Lookup.staged(drift.drop("b_u", "n_timed"), "user_id"), Lookup.staged(genre_terms, "item_id"))
+    tenure = sqrt_days("IF(rated_epoch < first_epoch, first_epoch, rated_epoch)", "first_epoch")
+    return (
+        attach(pairs, *model.effects, *lookups, how="inner")
+        .withColumn("x", tenure)
+        .selectExpr(*pairs.columns, f"{model.prediction} AS pred", "coalesce(slope * (x - mean_x), 0D) AS b_t", "b_g")
+    )

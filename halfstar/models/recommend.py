@@ -24,12 +24,12 @@ from halfstar.operators.ranking import rank_rows, top_per_group
 from halfstar.session import literal_table, shuffle_partitions
 from halfstar.sources.scratch import stage, stage_with_totals
 
-SHORTLIST_SIZE = 1024
+SHORTLIST_SIZE = 2048
 
 # The leading items that a user has rated are the bits of one BIGINT.
 _N_LEADERS = 63
 _PLACES_PER_RUN = 4096
-_USERS_PER_PRODUCT = 512
+_USERS_PER_PRODUCT = 256
 _GRID_STEPS = 32
 # Keeps a bound safe against rounding.
 _SLACK = 1e-9

@@ -14,10 +14,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.models.bias import DEFAULT_LAMBDA
+from halfstar.operators.activity import add_up
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import literal_table
 from halfstar.sources.store import Store
@@ -54,37 +54,38 @@ class RefreshableModel:
 
     def merge(self, batch: DataFrame) -> None:
         """Take in ``event_id, user_id, item_id, rating`` rows that are all new; see ``unmerged``."""
-        spark = self.store.spark
+        lam = double(self.lam)
+        rows = batch.selectExpr("user_id", "item_id", "1L AS n", "rating AS total")
+        item_terms = [rows.selectExpr("item_id", "n", "total", "n AS n_new", "total AS total_new")]
+        user_terms = []
         if self.store.has(self.name):
-            stored = self.store.read_bundle(self.name, _SCHEMAS)
-        else:
-            stored = {part: literal_table(spark, [], schema) for part, schema in _SCHEMAS.items()}
-        ledger = self.store.read_all(self.name, "ledger", _LEDGER)
-        shrunk = f"(n + {double(self.lam)})"
-
-        before = stored["items"].selectExpr("item_id", "n", "total", "n AS n_before", "total AS total_before")
-        added = batch.selectExpr("item_id", "1L AS n", "rating AS total", "0L AS n_before", "0D AS total_before")
-        items = Lookup.staged(_add_up("item_id", before, added), "item_id", mu="sum(total) / sum(n)")
-        mu = items.totals["mu"]
+            stored = self.store.read_bundle(self.name, {part: _SCHEMAS[part] for part in ("items", "users")})
+            item_terms.append(stored["items"].drop("effect"))
+            user_terms.append(stored["users"].drop("effect"))
+            rows = rows.union(self.store.read_all(self.name, "ledger", _LEDGER).selectExpr("user_id", "item_id", "0L", "0D"))
 
-        parts = items.select(f"total / {shrunk} AS level", f"n / {shrunk} AS weight")
-        shifts = items.where("n > n_before AND n_before > 0").select(
-            f"total / {shrunk} - total_before / (n_before + {double(self.lam)}) AS level",
-            f"n / {shrunk} - n_before / (n_before + {double(self.lam)}) AS weight",
+        items = Lookup.staged(add_up(["item_id"], *item_terms), "item_id", mu="sum(total) / sum(n)", n_touched="count(n_new)")
+        mu = items.totals["mu"]
+        touched = Lookup(items.table.where("n_new IS NOT NULL"), items.keys, items.totals["n_touched"]).select(
+            f"total / (n + {lam}) AS level",
+            f"n / (n + {lam}) AS weight",
+            f"try_divide(total - total_new, n - n_new + {lam}) AS old_level",
+            f"try_divide(n - n_new, n - n_new + {lam}) AS old_weight",
         )
-        users = _add_up(
-            "user_id",
-            stored["users"].drop("effect"),
-            attach(batch.selectExpr("user_id", "item_id", "1L AS n", "rating AS total"), parts, how="inner"),
-            attach(ledger.selectExpr("user_id", "item_id", "0L AS n", "0D AS total"), shifts, how="inner"),
+        # A new rating adds its item's parts to its user. An earlier one adds how much they have moved.
+        corrections = attach(rows, touched, how="inner").selectExpr(
+            *("user_id", "n", "total"),
+            "level - IF(n = 0, old_level, 0D) AS level",
+            "weight - IF(n = 0, old_weight, 0D) AS weight",
         )
+        users = add_up(["user_id"], corrections, *user_terms)
         self.store.write_bundle(
             self.name,
             {
-                "parameters": literal_table(spark, [(mu, self.lam)], _SCHEMAS["parameters"]),
-                "items": items.select("n", "total", f"(total - n * {double(mu)}) / {shrunk} AS effect").table,
-                "users": users.selectExpr("*", f"(total - level - (n - weight) * {double(mu)}) / {shrunk} AS effect"),
+                "users": users.selectExpr("*", f"(total - level - (n - weight) * {double(mu)}) / (n + {lam}) AS effect"),
+                "items": items.select("n", "total", f"(total - n * {double(mu)}) / (n + {lam}) AS effect").table,
                 "ledger": batch.select("event_id", "user_id", "item_id"),
+                "parameters": literal_table(self.store.spark, [(mu, self.lam)], _SCHEMAS["parameters"]),
             },
         )
 
@@ -97,11 +98,3 @@ class RefreshableModel:
             for kind in ("item", "user")
         )
         return items.unionByName(users)
-
-
-def _add_up(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Per key, the sums of the first table's other columns over all the tables."""
-    rows = first
-    for other in others:
-        rows = rows.union(other.select(*first.columns))
-    return rows.groupBy(key).agg(*(F.expr(f"sum({name}) AS {name}") for name in first.columns if name != key))

@@ -4,33 +4,36 @@ Let ``e = rating - mu - b_i``, which depends on lambda only through the item's `
 user with ``n`` training rows whose ``e`` add up to ``T`` and ``t`` test rows whose ``e`` add up to ``E``,
 the effect is ``b_u = T / (n + lambda)``, and their squared test error is
 
-    sum((e - b_u)^2) = sum(e^2) - 2 * b_u * E + t * b_u^2
+    sum((e - b_u)^2) = sum(e^2) + b_u * (t * b_u - 2 * E)
 
-So one aggregate by item and one by user serve all splits and lambdas, and user effects are never
-stored or joined back. Lambdas are columns, and splits are exploded only after the last shuffle of
-rating-level rows, so neither multiplies the rows that move.
+Below, the first term is called ``squares`` and the second ``change``. One aggregate by item and one by
+user thus serve all splits and lambdas, and user effects are never stored or joined back. Splits and
+lambdas are expanded only after the last shuffle of ratings, so neither multiplies the rows that move.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.models.bias import DEFAULT_LAMBDA
+from halfstar.operators.activity import add_up
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import literal_table, run_together
+from halfstar.sources.scratch import stage
 
 # The lambdas that tuning tries: 0 to 10 in steps of a quarter.
 LAMBDA_GRID = tuple(step / 4 for step in range(41))
 
-# Two columns per lambda must stay under the 100 fields up to which Spark fuses operators into one loop.
-_LAMBDAS_PER_PASS = 41
+_COLUMNS = ("user_id", "item_id", "rating")
+_CHANGE = "b_u * (t * b_u - 2 * test_sum) AS change"
+_RMSE = "sqrt(greatest(squares + change, 0D) / n_scored) AS rmse"
 
 
 @dataclass(frozen=True)
@@ -49,22 +52,20 @@ class Folds:
     @classmethod
     def single(cls, train: DataFrame, test: DataFrame) -> Folds:
         """One split, given as two tables."""
-        columns = ("user_id", "item_id", "rating")
-        rows = train.selectExpr(*columns, "false AS held").unionByName(test.selectExpr(*columns, "true AS held"))
-        return cls(rows, [0], "NOT held", "held")
+        held = stage(test.select(*_COLUMNS)).selectExpr("*", "true AS held")
+        return cls(train.selectExpr(*_COLUMNS, "false AS held").union(held), [0], "NOT held", "held")
 
     @classmethod
     def repeats(cls, holdouts: DataFrame, n_repeats: int) -> Folds:
         """The repeats, numbered from 1, of ``splits.repeated_holdouts``."""
         held = "bit_get(held, {fold} - 1)"
-        rows = holdouts.select("user_id", "item_id", "rating", "held")
-        return cls(rows, range(1, n_repeats + 1), f"{held} = 0", f"{held} = 1")
+        return cls(stage(holdouts.select(*_COLUMNS, "held")), range(1, n_repeats + 1), f"{held} = 0", f"{held} = 1")
 
     @classmethod
     def disjoint(cls, ratings: DataFrame, k: int) -> Folds:
         """``k`` folds that hold every rating out once and keep a pair's repeated ratings together."""
         part = f"pmod(pmod(user_id, {k:d}) + pmod(item_id, {k:d}), {k:d}) AS part"
-        return cls(ratings.selectExpr("user_id", "item_id", "rating", part), range(k), "part != {fold}", "part = {fold}")
+        return cls(ratings.selectExpr(*_COLUMNS, part), range(k), "part != {fold}", "part = {fold}")
 
 
 def lambda_sweep(folds: Folds, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFrame:
@@ -75,22 +76,22 @@ def lambda_sweep(folds: Folds, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFr
     and ``naive_rmse`` that of the mean alone; all are null if there are none.
     """
     rows, sizes = _rows_by_fold(folds)
-    passes = (lambdas[start : start + _LAMBDAS_PER_PASS] for start in range(0, len(lambdas), _LAMBDAS_PER_PASS))
-    errors = reduce(DataFrame.union, (_errors(rows, some) for some in passes))
-    every = literal_table(
-        rows.sparkSession,
-        [(fold, float(lam), *sizes[fold]) for fold, lam in product(folds.ids, lambdas)],
-        "fold INT, lam DOUBLE, n_train BIGINT, n_test BIGINT",
+    changes = (
+        _user_sums(rows, lambdas, {"train": "NOT is_test", "test": "is_test"})
+        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam)")
+        .selectExpr("fold", "lam", "t", "train[i] / (n + lam) AS b_u", "test[i] AS test_sum")
+        .selectExpr("fold", "lam", _CHANGE)
     )
-    return every.join(errors, ["fold", "lam"], "left").selectExpr(
+    every = sizes.selectExpr("*", f"explode({_doubles(lambdas)}) AS lam")
+    return add_up(["fold", "lam"], every, changes, _test_squares(rows, lambdas, "fold")).selectExpr(
         "fold",
         "lam",
         "n_train",
         "coalesce(n_scored, 0) AS n_scored",
         "n_test - coalesce(n_scored, 0) AS n_unscored",
-        "rmse",
-        "item_rmse",
-        "naive_rmse",
+        _RMSE,
+        "sqrt(squares / n_scored) AS item_rmse",
+        "sqrt(naive_squares / n_scored) AS naive_rmse",
     )
 
 
@@ -107,19 +108,19 @@ def separate_lambda_sweep(train: DataFrame, test: DataFrame, lambdas: Sequence[f
     before it is tried.
     """
     rows, _ = _rows_by_fold(Folds.single(train, test))
-    k = range(len(lambdas))
-    by_count = _user_sums(rows, lambdas).groupBy("n").agg(
-        _array((f"sum(train{i} * test{i})" for i in k), "cross_sums"),
-        _array((f"sum(t * train{i} * train{i})" for i in k), "square_sums"),
+    each_user_lambda = f"explode({_doubles(lambdas)}) AS lam_user"
+    products = (
+        _user_sums(rows, lambdas, {"train": "NOT is_test", "test": "is_test"})
+        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam_item)")
+        .selectExpr("n", "lam_item", "t * train[i] * train[i] AS squared", "train[i] * test[i] AS crossed")
     )
     changes = (
-        by_count.selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam_item)")
-        .selectExpr("*", f"explode({_doubles(lambdas)}) AS lam_user")
-        .groupBy("lam_item", "lam_user")
-        .agg(F.expr("sum((square_sums[i] / (n + lam_user) - 2 * cross_sums[i]) / (n + lam_user)) AS change"))
+        add_up(["n", "lam_item"], products)
+        .selectExpr("*", each_user_lambda)
+        .selectExpr("lam_item", "lam_user", "(squared / (n + lam_user) - 2 * crossed) / (n + lam_user) AS change")
     )
-    errors = changes.join(_test_squares(rows, lambdas).withColumnRenamed("lam", "lam_item"), "lam_item")
-    return _on_full_grid(errors, lambdas, "lam_item", "lam_user")
+    squares = add_up(["lam"], _test_squares(rows, lambdas)).selectExpr("*", "lam AS lam_item", each_user_lambda)
+    return _errors_of_pairs(lambdas, "lam_item", "lam_user", changes, squares)
 
 
 def signed_lambda_sweep(
@@ -127,62 +128,54 @@ def signed_lambda_sweep(
 ) -> DataFrame:
     """``lam_above, lam_below, rmse``: one lambda for items whose mean is at least mu, another for the rest.
 
-    A user's sums are the sum of a part over each kind of item, and each part depends on one lambda.
+    Every sum splits into a part for each kind of item, and each part depends on one lambda only.
     """
     rows, _ = _rows_by_fold(Folds.single(train, test))
     rows = rows.selectExpr("*", "gap >= 0 AS above")
-    k = range(len(lambdas))
-    zeros = _doubles([0] * len(lambdas))
-    parts = _user_sums(rows, lambdas, "above").select(
-        "user_id", "above", "n", "t", *(_array((f"{side}{i}" for i in k), side) for side in ("train", "test"))
-    )
-    users = parts.groupBy("user_id").agg(
-        F.expr(f"sum(n) + {double(lam_user)} AS shrunk_n"),
-        F.expr("sum(t) AS t"),
-        *(
-            F.expr(f"coalesce(first({side}) FILTER (WHERE {kind}), {zeros}) AS {side}_{name}")
-            for side, (name, kind) in product(("train", "test"), (("above", "above"), ("below", "NOT above")))
-        ),
-    )
+    parts = {
+        "train_above": "NOT is_test AND above",
+        "train_below": "NOT is_test AND NOT above",
+        "test_above": "is_test AND above",
+        "test_below": "is_test AND NOT above",
+    }
     changes = (
-        users.selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam_above)")
+        _user_sums(rows, lambdas, parts, "above")
+        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam_above)")
+        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (j, lam_below)")
         .selectExpr(
-            "lam_above",
-            "t",
-            *(f"(train_above[i] + train_below[{j}]) / shrunk_n AS b_u{j}" for j in k),
-            *(f"test_above[i] + test_below[{j}] AS test{j}" for j in k),
+            *("lam_above", "lam_below", "t"),
+            f"(train_above[i] + train_below[j]) / (n + {double(lam_user)}) AS b_u",
+            "test_above[i] + test_below[j] AS test_sum",
         )
-        .groupBy("lam_above")
-        .agg(_array((f"sum(b_u{j} * (t * b_u{j} - 2 * test{j}))" for j in k), "change"))
+        .selectExpr("lam_above", "lam_below", _CHANGE)
     )
-    squares = _test_squares(rows, lambdas, "above")
-    both_kinds = (
-        squares.selectExpr("*", f"explode({_doubles(lambdas)}) AS other")
-        .groupBy(F.expr("IF(above, lam, other) AS lam_above"), F.expr("IF(above, other, lam) AS lam_below"))
-        .agg(F.expr("sum(n_scored) AS n_scored"), F.expr("sum(squares) AS squares"))
+    squares = (
+        add_up(["above", "lam"], _test_squares(rows, lambdas, "above"))
+        .selectExpr("*", f"explode({_doubles(lambdas)}) AS other")
+        .selectExpr("IF(above, lam, other) AS lam_above", "IF(above, other, lam) AS lam_below", "n_scored", "squares")
     )
-    changes = _by_lambda(changes, "change", lambdas).withColumnRenamed("lam", "lam_below")
-    return _on_full_grid(changes.join(both_kinds, ["lam_above", "lam_below"]), lambdas, "lam_above", "lam_below")
+    return _errors_of_pairs(lambdas, "lam_above", "lam_below", changes, squares)
 
 
-def _rows_by_fold(folds: Folds) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
-    """The rows that matter to each fold's error, and each fold's numbers of training and test rows.
+def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
+    """The rows that matter to each fold's error, and each fold's ``n_train`` and ``n_test``.
 
     Rows have ``fold, user_id, is_test``, the rating's ``deviation`` from the fold's mean, and of the
     item its training count ``n_item`` and the sum ``gap`` of its training deviations. Test rows that
     cannot be scored are left out, and so are the training rows of users with nothing to score.
     """
     rows, ids = folds.rows, list(folds.ids)
-    trains, tests = ([condition.format(fold=fold) for fold in ids] for condition in (folds.is_train, folds.is_test))
+    sides = [(folds.is_train.format(fold=fold), folds.is_test.format(fold=fold)) for fold in ids]
     per_item = rows.groupBy("item_id").agg(
-        _array((f"count_if({train})" for train in trains), "counts"),
-        _array((f"sum(IF({train}, rating, 0D))" for train in trains), "sums"),
-        _array((f"count_if({test})" for test in tests), "tests"),
-    )
-    per_user = rows.groupBy("user_id").agg(
-        _array((f"bool_or({train}) AND bool_or({test})" for train, test in zip(trains, tests, strict=True)), "needed")
-    )
-    totals = {f"{name}{i}": f"sum({name}[{i}])" for name in ("counts", "sums", "tests") for i in range(len(ids))}
+        _array((f"count_if({train})" for train, _ in sides), "counts"),
+        _array((f"sum(IF({train}, rating, 0D))" for train, _ in sides), "sums"),
+        _array((f"count_if({test})" for _, test in sides), "tests"),
+    )
+    per_user = rows.groupBy("user_id").agg(_array((f"bool_or({train}) AND bool_or({test})" for train, test in sides), "needed"))
+    totals = {
+        name: f"array({', '.join(f'coalesce(sum({name}[{i}]), 0)' for i in range(len(ids)))})"
+        for name in ("counts", "sums", "tests")
+    }
     items, users = run_together(
         rows.sparkSession,
         [
@@ -190,7 +183,7 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
             partial(Lookup.staged, per_user.where("array_contains(needed, true)"), "user_id"),
         ],
     )
-    n_train, sums, n_test = ([items.totals[f"{name}{i}"] or 0 for i in range(len(ids))] for name in ("counts", "sums", "tests"))
+    n_train, sums, n_test = items.totals.values()
     means = [total / n if n else 0 for total, n in zip(sums, n_train, strict=True)]
 
     is_train, is_test = (condition.format(fold="fold") for condition in (folds.is_train, folds.is_test))
@@ -202,90 +195,55 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
         .selectExpr(
             "fold",
             "user_id",
-            f"coalesce({is_test}, false) AS is_test",
             # Declaring these non-null spares the generated code a null check per lambda.
+            f"coalesce({is_test}, false) AS is_test",
             "coalesce(rating - mu, 0D) AS deviation",
             "coalesce(double(counts[i]), 1D) AS n_item",
             "coalesce(sums[i] - counts[i] * mu, 0D) AS gap",
         )
     )
-    return by_fold, dict(zip(ids, zip(n_train, n_test, strict=True), strict=True))
+    sizes = list(zip(ids, n_train, n_test, strict=True))
+    return by_fold, literal_table(rows.sparkSession, sizes, "fold INT, n_train BIGINT, n_test BIGINT")
 
 
-def _errors(rows: DataFrame, lambdas: Sequence[float]) -> DataFrame:
-    k = range(len(lambdas))
-    effects = (f"train{i} / (n + {double(lambdas[i])}) AS b_u{i}" for i in k)
-    changes = (
-        _user_sums(rows, lambdas)
-        .selectExpr("fold", "t", *(f"test{i}" for i in k), *effects)
-        .groupBy("fold")
-        .agg(_array((f"sum(b_u{i} * (t * b_u{i} - 2 * test{i}))" for i in k), "change"))
-    )
+def _user_sums(rows: DataFrame, lambdas: Sequence[float], parts: dict[str, str], *flags: str) -> DataFrame:
+    """Per fold and user: ``n``, ``t``, and for each part of their rows an array with its sum of ``e`` per lambda.
+
+    ``parts`` names one condition for every combination of ``is_test`` and the other ``flags``.
+    """
+    sums = _array((f"sum(deviation) - sum(gap / (n_item + {double(lam)}))" for lam in lambdas), "sums")
+    zeros = _doubles([0] * len(lambdas))
     return (
-        _by_lambda(changes, "change", lambdas)
-        .join(_test_squares(rows, lambdas), ["fold", "lam"])
-        .selectExpr(
-            "fold",
-            "lam",
-            "n_scored",
-            f"{_RMSE} AS rmse",
-            "sqrt(squares / n_scored) AS item_rmse",
-            "sqrt(naive_squares / n_scored) AS naive_rmse",
+        rows.groupBy("user_id", "fold", "is_test", *flags)
+        .agg(F.expr("count(*) AS n_rows"), sums)
+        .groupBy("user_id", "fold")
+        .agg(
+            F.expr("sum(IF(is_test, 0L, n_rows)) AS n"),
+            F.expr("sum(IF(is_test, n_rows, 0L)) AS t"),
+            *(F.expr(f"coalesce(first(sums) FILTER (WHERE {part}), {zeros}) AS {name}") for name, part in parts.items()),
         )
     )
 
 
-# ``squares`` is the sum of e^2 over the scored rows, and ``change`` what the user effects add to it.
-_RMSE = "sqrt(greatest(squares + change, 0D) / n_scored)"
-
-
-def _user_sums(rows: DataFrame, lambdas: Sequence[float], *also_by: str) -> DataFrame:
-    """Per fold and user: ``n``, ``t``, and for the i-th lambda ``T`` as ``train<i>`` and ``E`` as ``test<i>``."""
-    keys = ("user_id", "fold", *also_by)
-    sums = (F.expr(f"sum({_residual(lam)}) AS e{i}") for i, lam in enumerate(lambdas))
-    sides = rows.groupBy(*keys, "is_test").agg(F.expr("count(*) AS n_rows"), *sums)
-    return sides.groupBy(*keys).agg(
-        F.expr("sum(IF(is_test, 0L, n_rows)) AS n"),
-        F.expr("sum(IF(is_test, n_rows, 0L)) AS t"),
-        *(F.expr(f"sum(IF(is_test, 0D, e{i})) AS train{i}") for i in range(len(lambdas))),
-        *(F.expr(f"sum(IF(is_test, e{i}, 0D)) AS test{i}") for i in range(len(lambdas))),
-    )
-
-
-def _test_squares(rows: DataFrame, lambdas: Sequence[float], *also_by: str) -> DataFrame:
-    """Per fold and lambda: ``n_scored``, and the squared errors before any user effect."""
-    sums = (
+def _test_squares(rows: DataFrame, lambdas: Sequence[float], *keep: str) -> DataFrame:
+    """Each scored test row's share, under each lambda, of the sums that involve no user effect."""
+    error = "(deviation - gap / (n_item + lam))"
+    return (
         rows.where("is_test")
-        .groupBy("fold", *also_by)
-        .agg(
-            F.expr("count(*) AS n_scored"),
-            F.expr("sum(deviation * deviation) AS naive_squares"),
-            _array((f"sum({_residual(lam)} * {_residual(lam)})" for lam in lambdas), "squares"),
-        )
+        .selectExpr("*", f"explode({_doubles(lambdas)}) AS lam")
+        .selectExpr(*keep, "lam", "1L AS n_scored", f"{error} * {error} AS squares", "deviation * deviation AS naive_squares")
     )
-    return _by_lambda(sums, "squares", lambdas)
 
 
-def _on_full_grid(errors: DataFrame, lambdas: Sequence[float], first: str, second: str) -> DataFrame:
+def _errors_of_pairs(lambdas: Sequence[float], first: str, second: str, *terms: DataFrame) -> DataFrame:
     pairs = list(product(map(float, lambdas), repeat=2))
-    grid = literal_table(errors.sparkSession, pairs, f"{first} DOUBLE, {second} DOUBLE")
-    return grid.join(errors.selectExpr(first, second, f"{_RMSE} AS rmse"), [first, second], "left")
-
-
-def _by_lambda(frame: DataFrame, array: str, lambdas: Sequence[float]) -> DataFrame:
-    """Turn an array with one entry per lambda into one row per ``lam``."""
-    others = frame.drop(array).columns
-    entries = frame.selectExpr(*others, f"posexplode({array}) AS (i, {array})")
-    return entries.selectExpr(*others, f"{_doubles(lambdas)}[i] AS lam", array)
-
-
-def _residual(lam: float) -> str:
-    return f"(deviation - gap / (n_item + {double(lam)}))"
+    every = literal_table(terms[0].sparkSession, pairs, f"{first} DOUBLE, {second} DOUBLE")
+    return add_up([first, second], every, *terms).selectExpr(first, second, _RMSE)
 
 
 def _doubles(values: Iterable[float]) -> str:
     return f"array({', '.join(map(double, values))})"
 
 
-def _array(expressions: Iterable[str], name: str):
+def _array(expressions: Iterable[str], name: str) -> Column:
     return F.expr(f"array({', '.join(expressions)}) AS {name}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ def rating_totals(ratings: DataFrame, *keys: str, weight: str = "1L", **more: st
     return totals.selectExpr("*", "total / n AS mean_rating")
 
 
+def add_up(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Per key, the sum of every other column over all the tables that have it."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys))
+
+
 def leaderboard(
     totals: DataFrame, key: str, metric: str, k: int = 10, min_count: int = 1, ascending: bool = False
 ) -> DataFrame:

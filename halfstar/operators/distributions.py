@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import double, normal_density
+from halfstar.functions.numbers import double, normal_density, quantile_share
 from halfstar.sources.scratch import stage_with_totals
 
 # A value this close to a bin edge, in bin widths, counts as lying on it.
@@ -105,7 +105,7 @@ def scale_moments(
         .agg(F.expr(f"sum({weight}) AS n"), F.expr(f"min({first_seen or value}) AS seen"))
     )
     mode = F.expr("min_by(value, struct(-n, seen IS NULL, seen, value)) AS mode")
-    central = [f"aggregate(levels, 0D, (s, l) -> s + l.n * pow(l.value - mean, {k})) / n AS m{k}" for k in (2, 3, 4)]
+    central = [f"aggregate(levels, 0D, (s, l) -> s + l.n / n * pow(l.value - mean, {k})) AS m{k}" for k in (2, 3, 4)]
     return (
         _levels(counts, by, mode)
         .selectExpr("*", *central)
@@ -160,13 +160,8 @@ def _levels(counts: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
 
 
 def _quantile_of_levels(p: float) -> str:
-    """SQL for an exact quantile of ``levels``.
-
-    Laid end to end, the sorted rows take one unit each. Interpolating at a position is the same as
-    averaging the values over the unit that starts there.
-    """
-    position = f"{double(p)} * (n - 1)"
-    overlap = f"greatest(0D, least(s.before + l.n - {position}, 1D) - greatest(s.before - {position}, 0D))"
+    """SQL for an exact quantile of ``levels``."""
+    overlap = quantile_share(p, "l.n", "s.before", "n")
     return f"""IF(n > 0, aggregate(
         levels,
         named_struct('before', 0L, 'value', 0D),

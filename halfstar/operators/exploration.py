@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import NO_GENRES, production_year
@@ -15,11 +15,12 @@ from halfstar.operators import distributions
 from halfstar.operators.activity import activity_distribution, leaderboard, rating_totals, with_tenure
 from halfstar.operators.distributions import histogram, value_counts
 from halfstar.operators.genres import Match, by_genre, genre_totals
+from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.profile import summarize
 from halfstar.operators.ranking import place_in, top_per_group
 from halfstar.operators.smoothing import loess
 from halfstar.operators.trends import linear_trend, without_ends
-from halfstar.session import run_together
+from halfstar.session import literal_table, run_together
 from halfstar.sources.scratch import stage
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -154,7 +155,7 @@ class Exploration:
             F.expr("count_if(mean_rating < mu) AS n_below"),
         )
 
-    def most_active_users(self, k: int = 10) -> DataFrame:
+    def top_users(self, k: int = 10) -> DataFrame:
         return leaderboard(self.per_user, "user_id", "n", k).select("place", "user_id", "n")
 
     def user_activity_distribution(self) -> DataFrame:
@@ -176,9 +177,9 @@ class Exploration:
     def top_user_rating_drift(self, k: int = 2, span: float = DRIFT_SPAN) -> DataFrame:
         """``rating_drift`` of the ``k`` most active users. Their ids are pushed down into the scan."""
         users = leaderboard(self.per_user, "user_id", "n", k).select("user_id", "first_epoch").collect()
-        first_epochs = F.create_map(*(F.lit(value).cast("bigint") for user in users for value in user))
+        firsts = literal_table(self.ratings.sparkSession, users, "user_id BIGINT, first_epoch BIGINT")
         rows = self.ratings.where(F.col("user_id").isin([user.user_id for user in users]))
-        rows = rows.withColumn("first_epoch", first_epochs[F.col("user_id")])
+        rows = attach(rows, Lookup(firsts, ("user_id",), len(users)))
         return _smooth_over_tenure(rows.withColumn("sqrt_days", sqrt_days("rated_epoch", "first_epoch")), span)
 
     def genre_vocabulary(self) -> DataFrame:
@@ -194,16 +195,16 @@ class Exploration:
         return genres.join(curve, "volume").drop("volume")
 
     def genre_box_stats(self, match: Match = "token") -> DataFrame:
-        """Box plot figures per genre, with the ``outliers`` as an array of ``(value, n)``."""
-        levels = by_genre(self.per_item_level, self.catalogue.select("item_id", "genres"), match)
-        boxes = distributions.box_stats(value_counts(levels, "genre", F.expr("rating AS value"), weight="n"), "genre")
-        return _as_rating_figures(boxes).select(
+        return _as_rating_figures(self._genre_boxes(match)).select(
             "genre",
             place_in(["mean_rating", "genre"]).alias("place"),
-            *("n", "whisker_lo", "q1", "median_rating", "q3", "whisker_hi", "n_outliers", "outliers", "mean_rating"),
+            *("n", "whisker_lo", "q1", "median_rating", "q3", "whisker_hi", "n_outliers", "mean_rating"),
             self._global_mean().alias("global_mean"),
         )
 
+    def genre_box_outliers(self, match: Match = "token") -> DataFrame:
+        return self._genre_boxes(match).selectExpr("genre", "inline(outliers) AS (rating, n)")
+
     def genre_leaderboards(self, k: int = 10, min_count: int = MIN_SUPPORT) -> DataFrame:
         entries = by_genre(self.per_item.where(f"n >= {min_count:d}"), self.catalogue)
         boards = top_per_group(entries, "genre", [F.desc("mean_rating"), "item_id"], k)
@@ -224,7 +225,11 @@ class Exploration:
         """Add ``title``, null for an unlisted film, to a table with a few rows per film at most."""
         return per_item.join(self.catalogue.select("item_id", "title"), "item_id", "left")
 
-    def _global_mean(self):
+    def _genre_boxes(self, match: Match) -> DataFrame:
+        levels = by_genre(self.per_item_level, self.catalogue.select("item_id", "genres"), match)
+        return distributions.box_stats(value_counts(levels, "genre", F.expr("rating AS value"), weight="n"), "genre")
+
+    def _global_mean(self) -> Column:
         return self.per_level.selectExpr("sum(rating * n) / sum(n)").scalar()
 
 

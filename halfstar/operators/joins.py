@@ -26,6 +26,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _PROBE_SHARE = 0.01
 _MIN_PROBE_HITS = 20
 _SHARES_PER_PARTITION = 4
+# Salts land on partitions at random, so they have to be small for collisions not to matter.
+_SALTS_PER_SHARE = 8
 
 _ROW_OVERHEAD_BYTES = 24
 
@@ -56,10 +58,6 @@ class Lookup:
         """The keys with other columns. Expressions must not create new strings or arrays."""
         return replace(self, table=self.table.selectExpr(*self.keys, *expressions))
 
-    def where(self, condition: str) -> Lookup:
-        """Some of the rows. The measured size stays, as an upper bound."""
-        return replace(self, table=self.table.where(condition))
-
     @property
     def fits_in_memory(self) -> bool:
         """Whether the table is small enough to hand to every executor."""
@@ -80,6 +78,10 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", cluster_by: Seq
     Shuffled joins come first, while the rows are still narrow. ``cluster_by`` also brings rows with
     equal values together, hot ones excepted, which pays before an aggregate with a wide buffer.
     """
+    for lookup, key in ((lookup, key) for lookup in lookups for key in lookup.keys):
+        # Equal values of different types hash differently, so their salts would not meet.
+        if rows.schema[key].dataType != lookup.table.schema[key].dataType:
+            raise TypeError(f"{key} must have the same type in the rows and in the lookup")
     columns = rows.columns
     if how in ("left", "inner"):
         columns = columns + [name for lookup in lookups for name in lookup.table.columns if name not in lookup.keys]
@@ -96,6 +98,11 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", cluster_by: Seq
     return joined.select(*columns)
 
 
+def spread(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Deal the rows out evenly. Unlike a plain repartition, this needs no sort to be safe to retry."""
+    return rows.repartition(n_partitions, F.expr(_row_hash(rows)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would overfill a shuffle partition, as ``(_hot_key, _n_salts)``, or None.
 
@@ -115,7 +122,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if not counts:
         return None
     fair_share = counts[0].n / n_shares
-    hot = [(key, math.ceil(n / fair_share)) for key, n in counts[1:] if n > max(fair_share, _MIN_PROBE_HITS)]
+    threshold = max(fair_share, _MIN_PROBE_HITS)
+    hot = [(key, math.ceil(_SALTS_PER_SHARE * n / fair_share)) for key, n in counts[1:] if n > threshold]
     return literal_table(spark, hot, "_hot_key BIGINT, _n_salts INT") if hot else None
 
 
@@ -124,29 +132,33 @@ def _shuffle_join(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: s
     # Without the hint, Spark would go by the compressed file size and could broadcast after all.
     if hot is None:
         return rows.join(lookup.table.hint("merge"), keys, how)
-    copies = _with_salt(lookup.table, keys, hot, F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))"))
-    return _with_salt(rows, keys, hot, _row_salt(rows)).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    copies = _with_salt(lookup.table, keys, hot, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+    return _salted_rows(rows, keys, hot).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _cluster(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
     n_partitions = shuffle_partitions(rows.sparkSession)
     if hot is None:
         return rows.repartition(n_partitions, *keys)
-    return _with_salt(rows, keys, hot, _row_salt(rows)).repartition(n_partitions, *keys, "_salt").drop("_salt")
+    return _salted_rows(rows, keys, hot).repartition(n_partitions, *keys, "_salt").drop("_salt")
+
+
+def _salted_rows(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return _with_salt(rows, keys, hot, f"pmod({_row_hash(rows)}, coalesce(_n_salts, 1))")
 
 
-def _with_salt(frame: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
+def _with_salt(frame: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
     marked = frame.withColumn("_hot_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_hot_key", "left")
-    return marked.select(*frame.columns, salt.alias("_salt"))
+    return marked.select(*frame.columns, F.expr(salt).alias("_salt"))
 
 
-def _row_salt(rows: DataFrame) -> Column:
-    """A salt that a retried task draws again, so that no row is lost or doubled with an executor.
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a hash that a retried task draws again, so that no row is lost or doubled with an executor.
 
     Whole-number columns tell distinct rows apart, and the source partition tells copies apart.
     """
     exact = [f"`{column.name}`" for column in rows.schema if isinstance(column.dataType, IntegralType)]
-    return F.expr(f"pmod(hash({', '.join(['spark_partition_id()', *exact])}), coalesce(_n_salts, 1))")
+    return f"hash({', '.join(['spark_partition_id()', *exact])})"
 
 
 def _variable_bytes(table: DataFrame) -> str:

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.numbers import quantile_share
 from halfstar.operators.quantiles import coarse_value, locate
 
 QUARTILES = (0.25, 0.5, 0.75)
+_QUARTILE_NAMES = ("q1", "median_value", "q3")
 SUMMARY_FIGURES = ("min_value", "q1", "median_value", "mean_value", "q3", "max_value")
 
 # The most rows around one quartile that the final, exact step is left to sort out.
@@ -50,19 +52,28 @@ def summarize(parts: Mapping[str, DataFrame], columns: Sequence[str], bracket_ro
         *map(F.expr, ("count(*) AS n", "min(value) AS lo", "max(value) AS hi", "sum(value) AS total"))
     )
     every_series = values.sparkSession.range(0, len(series), 1, 1).selectExpr("CAST(id AS INT) AS series", "0L AS n")
+    quartiles = (
+        F.expr(f"sum(coarse * {quantile_share(p, 'n', 'n_before', 'n_values')}) AS {name}")
+        for p, name in zip(QUARTILES, _QUARTILE_NAMES, strict=True)
+    )
     figures = (
         counts.unionByName(every_series, allowMissingColumns=True)
+        .selectExpr(
+            "*",
+            "sum(n) OVER (PARTITION BY series ORDER BY coarse NULLS LAST) - n AS n_before",
+            "sum(IF(coarse IS NULL, NULL, n)) OVER (PARTITION BY series) AS n_values",
+        )
         .groupBy("series")
         .agg(
-            F.expr(f"percentile(coarse, array{QUARTILES}, n) AS quartiles"),
+            *quartiles,
             F.expr("min(lo) AS min_value"),
             F.expr("max(hi) AS max_value"),
-            F.expr("sum(total) / sum(IF(coarse IS NULL, NULL, n)) AS mean_value"),
+            F.expr("sum(total) / max(n_values) AS mean_value"),
             F.expr("sum(IF(coarse IS NULL, n, 0)) AS n_null"),
         )
     )
     part_names, column_names = zip(*series, strict=True)
-    return _with_quartiles(figures).select(
+    return figures.select(
         F.get(F.lit(list(part_names)), "series").alias("part"),
         F.get(F.lit(list(column_names)), "series").alias("column_name"),
         *SUMMARY_FIGURES,
@@ -84,7 +95,8 @@ def summarize_approximately(frame: DataFrame, columns: Sequence[str], rank_error
         for name in columns
     )
     per_column = frame.selectExpr(f"array({figures}) AS figures").selectExpr("inline(figures)")
-    return _with_quartiles(per_column).select("column_name", "n", *SUMMARY_FIGURES)
+    quartiles = (f"quartiles[{index}] AS {name}" for index, name in enumerate(_QUARTILE_NAMES))
+    return per_column.selectExpr("*", *quartiles).select("column_name", "n", *SUMMARY_FIGURES)
 
 
 def _stacked(frame: DataFrame, columns: Sequence[str], first: int) -> DataFrame:
@@ -92,7 +104,3 @@ def _stacked(frame: DataFrame, columns: Sequence[str], first: int) -> DataFrame:
     values = ", ".join(f"double(`{name}`)" for name in columns)
     stacked = frame.selectExpr(f"posexplode(array({values})) AS (position, value)")
     return stacked.selectExpr(f"position + {first} AS series", "value")
-
-
-def _with_quartiles(figures: DataFrame) -> DataFrame:
-    return figures.selectExpr("*", "quartiles[0] AS q1", "quartiles[1] AS median_value", "quartiles[2] AS q3")

@@ -12,7 +12,7 @@ mask in which bit ``k`` stands for the ``k``-th draw.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
-from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.joins import Lookup, attach, spread
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.ranking import rank_rows
 from halfstar.session import literal_table, run_together
@@ -41,8 +41,8 @@ _CONTENT = "concat_ws('|', user_id, item_id, rated_epoch, bigint(2 * rating))"
 _COARSE_DIGITS, _FINE_DIGITS = 2, 7
 # Sorts after every hex digit, so that ``hash < prefix + _PAST`` takes in the whole prefix.
 _PAST = "g"
-# Below this many rows per core, a scan has too few splits to keep all cores hashing.
-_ROWS_PER_SPLIT = 2_000_000
+# From this many hashes in one task, moving rows to idle cores is cheaper than waiting for it.
+_HASHES_WORTH_SHARING = 200_000
 
 
 @dataclass(frozen=True)
@@ -131,13 +131,7 @@ def draw(
     if not 0 < len(draws) <= _MAX_DRAWS:
         raise ValueError(f"between 1 and {_MAX_DRAWS} holdouts can be drawn at once")
 
-    spark = ratings.sparkSession
-    breaks, n_rows = run_together(spark, [partial(exact_quantiles, ratings, "rating", _STRATA_QUANTILES), ratings.count])
-    breaks_below = " + ".join(["0", *(f"int({double(value)} < rating)" for value in sorted(set(breaks)))])
-    n_cores = spark.sparkContext.defaultParallelism
-    rows = ratings.repartition(n_cores) if n_rows < n_cores * _ROWS_PER_SPLIT else ratings
-    rows = rows.selectExpr("*", f"greatest(1, {breaks_below}) AS stratum")
-
+    rows, n_rows = _stratify(ratings, len(draws))
     hashes = [f"md5(concat('{seed:d}|{number:d}|', _content))" for number in draws]
     hashed = rows.selectExpr("*", f"{_CONTENT} AS _content")
     cuts = _find_cuts(hashed, hashes, share, n_rows)
@@ -155,13 +149,27 @@ def draw(
     return flagged.where("_tied = 0").unionByName(settled).drop("_tied", "_row")
 
 
+def _stratify(ratings: DataFrame, n_draws: int) -> tuple[DataFrame, int]:
+    """The ratings with their ``stratum``, in enough partitions to keep all cores hashing, and their number."""
+    spark = ratings.sparkSession
+    sizes = ratings.groupBy(F.spark_partition_id()).count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
+    breaks, (n_rows, largest) = run_together(
+        spark, [partial(exact_quantiles, ratings, "rating", _STRATA_QUANTILES), sizes.first]
+    )
+    n_cores = spark.sparkContext.defaultParallelism
+    if largest > 2 * n_rows / n_cores and largest * n_draws > _HASHES_WORTH_SHARING:
+        ratings = spread(ratings, n_cores)
+    breaks_below = " + ".join(["0", *(f"int({double(value)} < rating)" for value in sorted(set(breaks)))])
+    return ratings.selectExpr("*", f"greatest(1, {breaks_below}) AS stratum"), n_rows
+
+
 def _find_cuts(rows: DataFrame, hashes: list[str], share: Fraction, n_rows: int) -> list[_Cut]:
     """One cut per draw and stratum."""
     # Hashes are uniform, so a quota ends close to ``share`` of the hash range unless many rows are
     # copies. If it ends elsewhere, the cut is merely coarser and leaves more rows to ``_settle_ties``.
-    spread = 5 * math.sqrt(share * (1 - share) / max(1, n_rows / 8))
+    reach = 5 * math.sqrt(share * (1 - share) / max(1, n_rows / 8))
     n_coarse = 16**_COARSE_DIGITS
-    near = [min(max(int((share + side * spread) * n_coarse), 0), n_coarse - 1) for side in (-1, 1)]
+    near = [min(max(int((share + side * reach) * n_coarse), 0), n_coarse - 1) for side in (-1, 1)]
     expected = f"hash BETWEEN '{near[0]:0{_COARSE_DIGITS}x}' AND '{near[1]:0{_COARSE_DIGITS}x}{_PAST}'"
     quota = f"(n_stratum * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
     cuts = (
@@ -179,7 +187,7 @@ def _find_cuts(rows: DataFrame, hashes: list[str], share: Fraction, n_rows: int)
     return [_Cut(*row) for row in sorted(cuts.collect())]
 
 
-def _mask(conditions) -> str:
+def _mask(conditions: Iterable[tuple[_Cut, str]]) -> str:
     """SQL for the mask with a cut's bit set where the row is in its stratum and meets its condition."""
     bits = [f"IF(stratum = {cut.stratum} AND {condition}, {1 << cut.bit}L, 0L)" for cut, condition in conditions]
     return " | ".join(["0L", *bits])

@@ -9,7 +9,6 @@ from halfstar.functions.catalogue import genre_entries
 from halfstar.operators.genres import by_genre
 from halfstar.operators.joins import Lookup, attach
 from halfstar.plans.inputs import explore, films, history
-from halfstar.sources.tables import RATING_COLUMNS
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +53,7 @@ def genre_volume_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per rating and entry of its film's genres, uncleaned. A rating without any gets a null genre."""
-    rows = attach(history(spark, data_dir), films(spark, data_dir, "genres"))
-    return rows.select(*RATING_COLUMNS, F.explode_outer(genre_entries()).alias("genre"))
+    return attach(history(spark, data_dir), films(spark, data_dir, F.explode(genre_entries()).alias("genre")))
 
 
 def ratings_by_genre_search(spark: SparkSession, data_dir: str) -> DataFrame:

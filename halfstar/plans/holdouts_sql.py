@@ -53,7 +53,8 @@ REPEATED_HOLDOUTS = f"""
 WITH {REPEATS}
 SELECT draw_no AS repeat_no, count(*) FILTER (NOT held) AS n_train, count(*) FILTER (held) AS n_test,
        count(*) FILTER (drawn AND NOT held) AS n_moved, avg(rating) FILTER (held) AS mean_test_rating
-FROM repeats GROUP BY draw_no"""
+FROM (SELECT range::INTEGER AS draw_no FROM range(1, 11)) LEFT JOIN repeats USING (draw_no)
+GROUP BY draw_no"""
 
 COLD_START_REPAIR = f"""
 WITH {VALID_EVENTS}

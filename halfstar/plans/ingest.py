@@ -36,9 +36,9 @@ def load_archives(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def ratings_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the analysis table: every rating with its film's title, genres and year, and its own time and year."""
-    enriched = attach(history(spark, data_dir), films(spark, data_dir, "title", "genres")).select(
-        *("user_id", "item_id", "rating", "title", "genres"),
-        production_year().alias("prod_year"),
+    details = films(spark, data_dir, "title", "genres", production_year().alias("prod_year"))
+    enriched = attach(history(spark, data_dir), details).select(
+        *("user_id", "item_id", "rating", "title", "genres", "prod_year"),
         F.timestamp_seconds("rated_epoch").alias("rated_at"),
         utc_year("rated_epoch").alias("rate_year"),
     )

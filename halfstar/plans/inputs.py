@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.operators.exploration import Exploration
 from halfstar.operators.joins import Lookup
@@ -20,8 +20,8 @@ def newer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_events(read_table(spark, data_dir, "rating_feed"))
 
 
-def films(spark: SparkSession, data_dir: str, *columns: str) -> Lookup:
-    """Some columns of the catalogue, ready to be attached to single ratings."""
+def films(spark: SparkSession, data_dir: str, *columns: Column | str) -> Lookup:
+    """Columns of the catalogue, computed once per film and ready to be attached to single ratings."""
     return Lookup.measured(read_table(spark, data_dir, "catalogue").select("item_id", *columns), "item_id")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import digit_count, double
 from halfstar.functions.ratings import rmse
 from halfstar.functions.times import utc_year
-from halfstar.models import bias
+from halfstar.models import bias, extensions
 from halfstar.models.bias import DEFAULT_LAMBDA
 from halfstar.models.recommend import recommend_by_bias
 from halfstar.models.sweep import Folds, lambda_sweep
@@ -54,6 +54,18 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("model_name", "n_test", "rmse")
 
 
+def extension_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are genre effects and user drift worth having? The error on newer ratings with neither, each and both."""
+    ratings = history(spark, data_dir)
+    model = bias.fit(ratings)
+    _, genre_terms = extensions.genre_effects(ratings, read_table(spark, data_dir, "catalogue"), model)
+    events = newer_ratings(spark, data_dir).select(*RATING_COLUMNS)
+    scored = extensions.with_extra_terms(events, model, extensions.user_drift(ratings, model), genre_terms)
+    models = {"shrunk": "pred", "genre": "pred + b_g", "drift": "pred + b_t", "genre_drift": "pred + b_g + b_t"}
+    errors = scored.agg(F.expr("count(*) AS n_test"), *(rmse("rating", sql).alias(name) for name, sql in models.items()))
+    return errors.unpivot("n_test", None, "model_name", "rmse").select("model_name", "n_test", "rmse")
+
+
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on newer ratings by the orders of magnitude of the film's and the user's training counts."""
     model = bias.fit(history(spark, data_dir))

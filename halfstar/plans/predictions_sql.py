@@ -1,5 +1,6 @@
 """What the predicting and scoring jobs return, in DuckDB SQL."""
 
+from halfstar.plans.effects_sql import GENRE_EFFECTS, ITEM_EFFECTS, TIME_DEPENDENT_USER_EFFECTS
 from halfstar.plans.holdouts_sql import SPLIT
 from halfstar.plans.inputs_sql import VALID_EVENTS, bias_model, utc_year
 from halfstar.plans.tuning_sql import NEWER_RATINGS, fold_errors
@@ -31,6 +32,24 @@ SELECT model_name, coalesce(n_scored, 0) AS n_test,
 FROM (VALUES ('naive', 0), ('item', 0), ('item_user', 0), ('shrunk', 4.775::DOUBLE)) models(model_name, lam)
 LEFT JOIN errors USING (lam)"""
 
+EXTENSION_COMPARISON = f"""
+WITH {VALID_EVENTS},
+terms AS (
+    SELECT rating - mu - b_i - b_u AS e, b_g,
+           CASE WHEN rated_epoch IS NULL OR first_epoch IS NULL THEN 0
+                ELSE slope * (sqrt(greatest(rated_epoch - first_epoch, 0) / 86400) - mean_x)
+           END AS b_t
+    FROM valid_events
+    JOIN ({ITEM_EFFECTS}) USING (item_id)
+    JOIN ({GENRE_EFFECTS}) USING (item_id)
+    JOIN ({TIME_DEPENDENT_USER_EFFECTS}) USING (user_id)
+    JOIN (SELECT user_id, min(rated_epoch) AS first_epoch FROM ratings GROUP BY user_id) USING (user_id)
+)
+SELECT 'shrunk' AS model_name, count(*) AS n_test, sqrt(avg(e ^ 2)) AS rmse FROM terms
+UNION ALL SELECT 'genre', count(*), sqrt(avg((e - b_g) ^ 2)) FROM terms
+UNION ALL SELECT 'drift', count(*), sqrt(avg((e - b_t) ^ 2)) FROM terms
+UNION ALL SELECT 'genre_drift', count(*), sqrt(avg((e - b_g - b_t) ^ 2)) FROM terms"""
+
 ERROR_BY_SUPPORT = f"""
 WITH {VALID_EVENTS}, {bias_model()}
 SELECT length(n_item::VARCHAR)::INTEGER AS item_band, length(n_user::VARCHAR)::INTEGER AS user_band,

@@ -6,10 +6,41 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.exploration import MIN_SUPPORT
+from halfstar.operators.exploration import MIN_SUPPORT, Exploration
 from halfstar.plans.inputs import explore
 from halfstar.sources.store import Store
 
+# Those that scan the ratings again come first, so that the quick ones fill the gaps between them.
+TABLES = {
+    "column_summary": Exploration.column_summary,
+    "top_user_rating_drift": Exploration.top_user_rating_drift,
+    "genre_popularity_smooth": Exploration.genre_popularity_smooth,
+    "genre_box_stats": Exploration.genre_box_stats,
+    "genre_box_outliers": Exploration.genre_box_outliers,
+    "genre_stats": Exploration.genre_stats,
+    "headline": Exploration.headline,
+    "ratings_by_production_year": Exploration.by_production_year,
+    "top_production_years": Exploration.top_production_years,
+    "ratings_by_year": Exploration.by_rating_year,
+    "rating_year_histogram": Exploration.rating_year_histogram,
+    "yearly_volume_ratio": Exploration.yearly_volume_ratio,
+    "yearly_volume_trend": Exploration.yearly_volume_trend,
+    "rating_moments": Exploration.rating_moments,
+    "rating_histogram": Exploration.rating_histogram,
+    "rounded_rating_histogram": Exploration.rounded_rating_histogram,
+    "item_popularity_histogram": Exploration.item_popularity_histogram,
+    "item_popularity_log_histogram": Exploration.item_popularity_log_histogram,
+    "item_activity_distribution": Exploration.item_activity_distribution,
+    "most_rated_items": Exploration.most_rated_items,
+    "best_and_worst_items": Exploration.best_and_worst_items,
+    "best_and_worst_items_supported": partial(Exploration.best_and_worst_items, min_count=MIN_SUPPORT),
+    "top_users": Exploration.top_users,
+    "user_activity_distribution": Exploration.user_activity_distribution,
+    "user_mean_histogram": Exploration.user_mean_histogram,
+    "user_mean_normal_curve": Exploration.user_mean_normal_curve,
+    "user_mean_moments": Exploration.user_mean_moments,
+}
+
 
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the table behind every chart and ranking of the exploration, and return the headline figures.
@@ -18,33 +49,5 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
     """
     data = explore(spark, data_dir)
     data.share_scans()
-    # Those that scan the ratings again come first, so that the quick ones fill the gaps between them.
-    tables = {
-        "column_summary": data.column_summary,
-        "top_user_rating_drift": data.top_user_rating_drift,
-        "genre_popularity_smooth": data.genre_popularity_smooth,
-        "genre_box_stats": lambda: data.genre_box_stats().drop("outliers"),
-        "genre_stats": data.genre_stats,
-        "headline": data.headline,
-        "ratings_by_production_year": data.by_production_year,
-        "top_production_years": data.top_production_years,
-        "ratings_by_year": data.by_rating_year,
-        "rating_year_histogram": data.rating_year_histogram,
-        "yearly_volume_ratio": data.yearly_volume_ratio,
-        "yearly_volume_trend": data.yearly_volume_trend,
-        "rating_moments": data.rating_moments,
-        "rating_histogram": data.rating_histogram,
-        "rounded_rating_histogram": data.rounded_rating_histogram,
-        "item_popularity_histogram": data.item_popularity_histogram,
-        "item_popularity_log_histogram": data.item_popularity_log_histogram,
-        "item_activity_distribution": data.item_activity_distribution,
-        "most_rated_items": data.most_rated_items,
-        "best_and_worst_items": data.best_and_worst_items,
-        "best_and_worst_items_supported": partial(data.best_and_worst_items, min_count=MIN_SUPPORT),
-        "top_users": data.most_active_users,
-        "user_activity_distribution": data.user_activity_distribution,
-        "user_mean_histogram": data.user_mean_histogram,
-        "user_mean_normal_curve": data.user_mean_normal_curve,
-        "user_mean_moments": data.user_mean_moments,
-    }
+    tables = {name: partial(build, data) for name, build in TABLES.items()}
     return Store.at(spark, output).write_bundle("report", tables)["headline"]

@@ -62,8 +62,7 @@ def tune(train: DataFrame, store: Store, number: int | None = None) -> DataFrame
 
 def _errors_on_holdouts(train: DataFrame) -> DataFrame:
     holdouts = splits.repeated_holdouts(train.select(*RATING_COLUMNS))
-    folds = Folds.repeats(stage(holdouts.drop("rated_epoch", "drawn")), splits.REPEATS)
-    return sweep.lambda_sweep(folds).selectExpr("fold AS repeat_no", "lam", "rmse")
+    return sweep.lambda_sweep(Folds.repeats(holdouts, splits.REPEATS)).selectExpr("fold AS repeat_no", "lam", "rmse")
 
 
 def _publish_search(errors: DataFrame, store: Store, name: str) -> DataFrame:

@@ -13,6 +13,11 @@ from halfstar.plans.inputs import explore, history
 from halfstar.sources.tables import RATING_COLUMNS
 
 
+def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of everyone who has rated, from a scan of that column alone."""
+    return history(spark, data_dir).select("user_id").distinct()
+
+
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user once, with their numbers of ratings and films, mean rating and time of first rating."""
     return (

@@ -21,6 +21,8 @@ points AS (
 SELECT curve AS user_id, rated_epoch, n, x AS sqrt_days, smooth FROM points JOIN smoothed USING (curve, x)"""
 
 
+DISTINCT_USERS = "SELECT DISTINCT user_id FROM ratings"
+
 USER_SUMMARY = f"""
 SELECT user_id, count(*) AS n, count(DISTINCT item_id) AS n_items, avg(rating) AS mean_rating,
        {utc_time("min(rated_epoch)")} AS first_rated_at

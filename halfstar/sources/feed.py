@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import on_scale
+from halfstar.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def is_valid_event() -> Column:
@@ -19,10 +26,20 @@ def valid_events(feed: DataFrame) -> DataFrame:
     On a stream the ids are kept in the state store without a watermark: a copy may come weeks after
     its original and events come in any order, so no age makes it safe to forget or to drop one.
     """
-    return feed.where(is_valid_event()).dropDuplicates(["event_id"])
+    events = feed.where(is_valid_event())
+    if events.isStreaming:
+        # Unlike a batch, a stream does not combine copies before the shuffle, so a flood of them would hit one task.
+        events = events.mapInArrow(_without_local_copies, events.schema)
+    return events.dropDuplicates(["event_id"])
 
 
 def rejected_events(feed: DataFrame) -> DataFrame:
     """The invalid events, unchanged, with their ``fault``."""
     fault = "IF(user_id IS NULL OR item_id IS NULL, 'missing_id', 'bad_rating') AS fault"
     return feed.where(~is_valid_event()).selectExpr("*", fault)
+
+
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)

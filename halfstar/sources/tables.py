@@ -24,10 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """An input table as a stream that picks up files as they are added, however old they claim to be."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import double
 from halfstar.functions.times import SECONDS_PER_DAY, utc_date, utc_date_of
 from halfstar.models import bias
-from halfstar.operators.activity import rating_totals
+from halfstar.operators.activity import add_up, rating_totals
 from halfstar.operators.exploration import MIN_SUPPORT
 from halfstar.operators.genres import by_genre
 from halfstar.operators.joins import attach
 from halfstar.sources import feed, text
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, SCHEMAS, read_table, stream_table
-from halfstar.streaming.runner import CATCH_UP, Pace, run_stream
+from halfstar.streaming.runner import CATCH_UP, Pace, on_cached_batch, run_stream
 from halfstar.streaming.upserts import UpsertTable
 
 WINDOW_DAYS = 7
@@ -98,18 +98,17 @@ def stream_genre_windows(
     """
     schema = "window_start DATE, genre STRING, n BIGINT, total DOUBLE, mean_rating DOUBLE"
     table = UpsertTable(Store.at(spark, output), "genre_windows", schema, ["window_start", "genre"])
-    sums = [F.expr("sum(n) AS n"), F.expr("sum(total) AS total")]
 
+    @on_cached_batch
     def update(events: DataFrame, number: int) -> None:
         per_item_day = rating_totals(events.withColumn("day", utc_date_of("received_at")), "item_id", "day")
-        increments = (
-            by_genre(per_item_day, read_table(spark, data_dir, "catalogue"))
-            .groupBy("genre", "day")
-            .agg(*sums)
+        entries = by_genre(per_item_day, read_table(spark, data_dir, "catalogue"))
+        per_window = (
+            add_up(["genre", "day"], entries.select("genre", "day", "n", "total"))
             .selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS age")
-            .groupBy(F.expr("date_sub(day, age) AS window_start"), "genre")
-            .agg(*sums)
+            .selectExpr("date_sub(day, age) AS window_start", "genre", "n", "total")
         )
+        increments = add_up(table.keys, per_window)
         table.upsert(table.add_to(increments).selectExpr("*", "total / n AS mean_rating"), number)
 
     run_stream(_events(spark, data_dir, pace), table.store, table.batches, update, pace)
@@ -129,6 +128,7 @@ def stream_user_effects(
     lam = double(model.lam)
     before = model.users.table.selectExpr("user_id", "n AS n_old", f"b_u * (n + {lam}) AS old_residuals")
 
+    @on_cached_batch
     def update(events: DataFrame, number: int) -> None:
         increments = (
             attach(events.select("user_id", "item_id", "rating"), model.items.select("b_i"), how="inner")
@@ -158,6 +158,7 @@ def stream_daily_rmse(
     table = UpsertTable(Store.at(spark, output), "daily_rmse", schema, ["arrival_date"])
     model = _frozen_model(table.store, data_dir)
 
+    @on_cached_batch
     def update(events: DataFrame, number: int) -> None:
         increments = (
             model.predict(events.select("user_id", "item_id", "rating", utc_date_of("received_at").alias("arrival_date")))

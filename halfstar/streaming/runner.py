@@ -6,6 +6,7 @@ with that number. A batch that is replayed after a crash finds its version and w
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.store import Store
 
+Publish = Callable[[DataFrame, int], None]
+
 # Event ids are never forgotten, so state belongs on disk and should be checkpointed as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,17 +25,17 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is consumed. By default it takes all that has arrived in one batch, and stops.
+    """How a stream is consumed. By default it works off all that has arrived, and stops.
 
-    ``files_per_batch`` limits the size of a batch. With an ``interval`` such as ``"1 minute"``, the
-    stream keeps running until it is stopped.
+    With an ``interval`` such as ``"1 minute"``, it keeps running until it is stopped.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     interval: str | None = None
 
 
@@ -43,7 +46,7 @@ def run_stream(
     stream: DataFrame,
     store: Store,
     name: str,
-    publish: Callable[[DataFrame, int], object],
+    publish: Publish,
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
@@ -51,8 +54,7 @@ def run_stream(
 
     def publish_once(batch: DataFrame, number: int) -> None:
         if number in store.versions(name):
-            # Stateful operators commit their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
+            _consume(batch)
         else:
             publish(batch, number)
 
@@ -66,14 +68,33 @@ def run_stream(
         query.stop()
 
 
+def on_cached_batch(publish: Publish) -> Publish:
+    """Wrap a step that may read its batch twice or not at all, as joins do, so that the stream's state moves once."""
+
+    def cache_and_publish(batch: DataFrame, number: int) -> None:
+        try:
+            _consume(batch.persist())
+            publish(batch, number)
+        finally:
+            batch.unpersist()
+
+    return cache_and_publish
+
+
+def _consume(batch: DataFrame) -> None:
+    """Stateful operators commit their state only when all of the batch is read."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def _where_unset(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,9 +10,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from halfstar.jobs import all_jobs
 from halfstar.session import literal_table
+from halfstar.sources import filesystem
 from halfstar.sources.tables import SCHEMAS
 
 JOBS = all_jobs()
@@ -71,6 +74,28 @@ def rows_of(frame):
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame):
+    """The physical plan as ``explain`` prints it."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def fit_by_hand(train, lam_item, lam_user=None):
+    """The bias model in plain Python: ``mu`` and the dictionaries ``b_i`` and ``b_u``.
+
+    ``lam_item`` may be a function of the item's summed deviations.
+    """
+    mu = sum(row[2] for row in train) / len(train)
+    by_item, by_user = defaultdict(list), defaultdict(list)
+    for _, item, rating, *_ in train:
+        by_item[item].append(rating - mu)
+    shrink = lam_item if callable(lam_item) else lambda _: lam_item
+    b_i = {item: sum(gaps) / (len(gaps) + shrink(sum(gaps))) for item, gaps in by_item.items()}
+    for user, item, rating, *_ in train:
+        by_user[user].append(rating - mu - b_i[item])
+    lam = lam_item if lam_user is None else lam_user
+    return mu, b_i, {user: sum(gaps) / (len(gaps) + lam) for user, gaps in by_user.items()}
+
+
 def assert_same_table(actual, expected):
     """The same columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = (_in_fixed_order(table) for table in (actual, expected))
@@ -107,3 +132,22 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(monkeypatch, version):
+    """Let the bundle whose folder contains ``version`` write its files, and stop the job before its marker."""
+    mark_completed = filesystem.mark_completed
+
+    def mark_or_stop(spark, folder):
+        if version in folder:
+            raise Stopped
+        mark_completed(spark, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(filesystem, "mark_completed", mark_or_stop)
+        yield
