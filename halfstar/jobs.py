@@ -26,7 +26,22 @@ from halfstar.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (ingest, overview, years, items, users, genres, report, holdouts, tuning, study, effects, predictions, factors, streams)
+_MODULES = (
+    ingest,
+    overview,
+    years,
+    items,
+    users,
+    genres,
+    report,
+    holdouts,
+    tuning,
+    study,
+    effects,
+    predictions,
+    factors,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Job]:

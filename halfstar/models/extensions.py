@@ -47,7 +47,9 @@ def genre_effects(train: DataFrame, catalogue: DataFrame, model: BiasModel) -> t
     """
     per_item = model.residuals(train).groupBy("item_id").agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total"))
     entries = stage(
-        per_item.join(catalogue, "item_id", "left").select(*per_item.columns, F.explode_outer(genre_names()).alias("genre"))
+        per_item.join(catalogue, "item_id", "left")
+        .withColumn("genre", F.explode_outer(genre_names()))
+        .select(*per_item.columns, "genre")
     )
     per_genre = (
         entries.where("genre IS NOT NULL")

@@ -6,7 +6,6 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean

@@ -56,7 +56,8 @@ def recommend_by_bias(train: DataFrame, model: ItemModel, k: int = 10) -> DataFr
     is_served = f"{len(leaders)} - bit_count(taken) >= {k:d} OR {len(leaders) == model.items.n_rows}"
     users, counted = stage_with_totals(per_user, n_unserved=f"count_if(NOT ({is_served}))")
 
-    free_slots = f"slice(filter(sequence(0, least({k - 1} + bit_count(taken), 63)), s -> bit_get(taken, s) = 0), 1, {k})"
+    slots_to_try = f"sequence(0, least({k - 1} + bit_count(taken), {_N_LEADERS}))"
+    free_slots = f"slice(filter({slots_to_try}, slot -> bit_get(taken, slot) = 0), 1, {k})"
     picks = (
         users.where(is_served)
         .selectExpr("user_id", "b_u", f"posexplode({free_slots}) AS (position, slot)")
@@ -107,7 +108,8 @@ def _leading_places(users: DataFrame, k: int, n_items: int) -> DataFrame:
         users.selectExpr("user_id", "b_u", f"least(n + {k}, {n_items}L) AS last_place")
         .selectExpr("*", f"explode(sequence(1L, last_place, {_PLACES_PER_RUN})) AS run")
         .repartition(shuffle_partitions(users.sparkSession), "user_id", "run")
-        .selectExpr("user_id", "b_u", f"explode(sequence(run, least(run + {_PLACES_PER_RUN - 1}, last_place))) AS place")
+        .selectExpr("*", f"explode(sequence(run, least(run + {_PLACES_PER_RUN - 1}, last_place))) AS place")
+        .drop("run", "last_place")
     )
 
 

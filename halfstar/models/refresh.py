@@ -62,9 +62,11 @@ class RefreshableModel:
             stored = self.store.read_bundle(self.name, {part: _SCHEMAS[part] for part in ("items", "users")})
             item_terms.append(stored["items"].drop("effect"))
             user_terms.append(stored["users"].drop("effect"))
-            rows = rows.union(self.store.read_all(self.name, "ledger", _LEDGER).selectExpr("user_id", "item_id", "0L", "0D"))
+            ledger = self.store.read_all(self.name, "ledger", _LEDGER)
+            rows = rows.union(ledger.selectExpr("user_id", "item_id", "0L AS n", "0D AS total"))
 
-        items = Lookup.staged(add_up(["item_id"], *item_terms), "item_id", mu="sum(total) / sum(n)", n_touched="count(n_new)")
+        totals = {"mu": "sum(total) / sum(n)", "n_touched": "count(n_new)"}
+        items = Lookup.staged(add_up(["item_id"], *item_terms), "item_id", **totals)
         mu = items.totals["mu"]
         touched = Lookup(items.table.where("n_new IS NOT NULL"), items.keys, items.totals["n_touched"]).select(
             f"total / (n + {lam}) AS level",
@@ -79,10 +81,11 @@ class RefreshableModel:
             "weight - IF(n = 0, old_weight, 0D) AS weight",
         )
         users = add_up(["user_id"], corrections, *user_terms)
+        residual_sum = f"(total - level - (n - weight) * {double(mu)})"
         self.store.write_bundle(
             self.name,
             {
-                "users": users.selectExpr("*", f"(total - level - (n - weight) * {double(mu)}) / (n + {lam}) AS effect"),
+                "users": users.selectExpr("*", f"{residual_sum} / (n + {lam}) AS effect"),
                 "items": items.select("n", "total", f"(total - n * {double(mu)}) / (n + {lam}) AS effect").table,
                 "ledger": batch.select("event_id", "user_id", "item_id"),
                 "parameters": literal_table(self.store.spark, [(mu, self.lam)], _SCHEMAS["parameters"]),

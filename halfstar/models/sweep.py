@@ -9,6 +9,7 @@ the effect is ``b_u = T / (n + lambda)``, and their squared test error is
 Below, the first term is called ``squares`` and the second ``change``. One aggregate by item and one by
 user thus serve all splits and lambdas, and user effects are never stored or joined back. Splits and
 lambdas are expanded only after the last shuffle of ratings, so neither multiplies the rows that move.
+Until the end, a lambda goes by its position ``i`` or ``j`` in the grid.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from halfstar.sources.scratch import stage
 LAMBDA_GRID = tuple(step / 4 for step in range(41))
 
 _COLUMNS = ("user_id", "item_id", "rating")
-_CHANGE = "b_u * (t * b_u - 2 * test_sum) AS change"
+_SIDES = {"train": "NOT is_test", "test": "is_test"}
 _RMSE = "sqrt(greatest(squares + change, 0D) / n_scored) AS rmse"
 
 
@@ -76,16 +76,16 @@ def lambda_sweep(folds: Folds, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFr
     and ``naive_rmse`` that of the mean alone; all are null if there are none.
     """
     rows, sizes = _rows_by_fold(folds)
-    changes = (
-        _user_sums(rows, lambdas, {"train": "NOT is_test", "test": "is_test"})
+    per_user = (
+        _user_sums(rows, lambdas, _SIDES)
         .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam)")
-        .selectExpr("fold", "lam", "t", "train[i] / (n + lam) AS b_u", "test[i] AS test_sum")
-        .selectExpr("fold", "lam", _CHANGE)
+        .selectExpr("fold", "i", f"{_change('train[i]', 'test[i]', 'lam')} AS change")
     )
-    every = sizes.selectExpr("*", f"explode({_doubles(lambdas)}) AS lam")
-    return add_up(["fold", "lam"], every, changes, _test_squares(rows, lambdas, "fold")).selectExpr(
+    every = sizes.selectExpr("*", _each(lambdas, "i"))
+    terms = (every, add_up(["fold", "i"], per_user), _test_squares(rows, lambdas, "fold"))
+    return add_up(["fold", "i"], *terms).selectExpr(
         "fold",
-        "lam",
+        f"{_doubles(lambdas)}[i] AS lam",
         "n_train",
         "coalesce(n_scored, 0) AS n_scored",
         "n_test - coalesce(n_scored, 0) AS n_unscored",
@@ -107,20 +107,19 @@ def separate_lambda_sweep(train: DataFrame, test: DataFrame, lambdas: Sequence[f
     The user's lambda enters only beside the user's row count, so users with equal counts are added up
     before it is tried.
     """
-    rows, _ = _rows_by_fold(Folds.single(train, test))
-    each_user_lambda = f"explode({_doubles(lambdas)}) AS lam_user"
+    rows, sizes = _rows_by_fold(Folds.single(train, test))
     products = (
-        _user_sums(rows, lambdas, {"train": "NOT is_test", "test": "is_test"})
-        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam_item)")
-        .selectExpr("n", "lam_item", "t * train[i] * train[i] AS squared", "train[i] * test[i] AS crossed")
+        _user_sums(rows, lambdas, _SIDES)
+        .selectExpr("*", _each(lambdas, "i"))
+        .selectExpr("n", "i", "t * train[i] * train[i] AS squared", "train[i] * test[i] AS crossed")
     )
     changes = (
-        add_up(["n", "lam_item"], products)
-        .selectExpr("*", each_user_lambda)
-        .selectExpr("lam_item", "lam_user", "(squared / (n + lam_user) - 2 * crossed) / (n + lam_user) AS change")
+        add_up(["n", "i"], products)
+        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (j, lam)")
+        .selectExpr("i", "j", "(squared / (n + lam) - 2 * crossed) / (n + lam) AS change")
     )
-    squares = add_up(["lam"], _test_squares(rows, lambdas)).selectExpr("*", "lam AS lam_item", each_user_lambda)
-    return _errors_of_pairs(lambdas, "lam_item", "lam_user", changes, squares)
+    squares = _test_squares(rows, lambdas).selectExpr("*", _each(lambdas, "j"))
+    return _errors_of_pairs(lambdas, sizes, changes, squares).toDF("lam_item", "lam_user", "rmse")
 
 
 def signed_lambda_sweep(
@@ -130,7 +129,7 @@ def signed_lambda_sweep(
 
     Every sum splits into a part for each kind of item, and each part depends on one lambda only.
     """
-    rows, _ = _rows_by_fold(Folds.single(train, test))
+    rows, sizes = _rows_by_fold(Folds.single(train, test))
     rows = rows.selectExpr("*", "gap >= 0 AS above")
     parts = {
         "train_above": "NOT is_test AND above",
@@ -138,23 +137,24 @@ def signed_lambda_sweep(
         "test_above": "is_test AND above",
         "test_below": "is_test AND NOT above",
     }
+    # The second lambda runs across columns, so that a user becomes 41 rows and not 41 squared.
+    per_second = (
+        _change(f"train + train_below[{j}]", f"test + test_below[{j}]", double(lam_user)) for j in range(len(lambdas))
+    )
     changes = (
         _user_sums(rows, lambdas, parts, "above")
-        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam_above)")
-        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (j, lam_below)")
-        .selectExpr(
-            *("lam_above", "lam_below", "t"),
-            f"(train_above[i] + train_below[j]) / (n + {double(lam_user)}) AS b_u",
-            "test_above[i] + test_below[j] AS test_sum",
-        )
-        .selectExpr("lam_above", "lam_below", _CHANGE)
+        .selectExpr("*", _each(lambdas, "i"))
+        .selectExpr("*", "train_above[i] AS train", "test_above[i] AS test")
+        .groupBy("i")
+        .agg(_array((f"sum({change})" for change in per_second), "changes"))
+        .selectExpr("i", "posexplode(changes) AS (j, change)")
     )
     squares = (
-        add_up(["above", "lam"], _test_squares(rows, lambdas, "above"))
-        .selectExpr("*", f"explode({_doubles(lambdas)}) AS other")
-        .selectExpr("IF(above, lam, other) AS lam_above", "IF(above, other, lam) AS lam_below", "n_scored", "squares")
+        _test_squares(rows, lambdas, "above")
+        .selectExpr("*", _each(lambdas, "other"))
+        .selectExpr("IF(above, i, other) AS i", "IF(above, other, i) AS j", "n_scored", "squares")
     )
-    return _errors_of_pairs(lambdas, "lam_above", "lam_below", changes, squares)
+    return _errors_of_pairs(lambdas, sizes, changes, squares).toDF("lam_above", "lam_below", "rmse")
 
 
 def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
@@ -171,7 +171,9 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
         _array((f"sum(IF({train}, rating, 0D))" for train, _ in sides), "sums"),
         _array((f"count_if({test})" for _, test in sides), "tests"),
     )
-    per_user = rows.groupBy("user_id").agg(_array((f"bool_or({train}) AND bool_or({test})" for train, test in sides), "needed"))
+    per_user = rows.groupBy("user_id").agg(
+        _array((f"bool_or({train}) AND bool_or({test})" for train, test in sides), "needed")
+    )
     totals = {
         name: f"array({', '.join(f'coalesce(sum({name}[{i}]), 0)' for i in range(len(ids)))})"
         for name in ("counts", "sums", "tests")
@@ -213,6 +215,7 @@ def _user_sums(rows: DataFrame, lambdas: Sequence[float], parts: dict[str, str],
     """
     sums = _array((f"sum(deviation) - sum(gap / (n_item + {double(lam)}))" for lam in lambdas), "sums")
     zeros = _doubles([0] * len(lambdas))
+    arrays = (f"coalesce(first(sums) FILTER (WHERE {part}), {zeros}) AS {name}" for name, part in parts.items())
     return (
         rows.groupBy("user_id", "fold", "is_test", *flags)
         .agg(F.expr("count(*) AS n_rows"), sums)
@@ -220,25 +223,35 @@ def _user_sums(rows: DataFrame, lambdas: Sequence[float], parts: dict[str, str],
         .agg(
             F.expr("sum(IF(is_test, 0L, n_rows)) AS n"),
             F.expr("sum(IF(is_test, n_rows, 0L)) AS t"),
-            *(F.expr(f"coalesce(first(sums) FILTER (WHERE {part}), {zeros}) AS {name}") for name, part in parts.items()),
+            *map(F.expr, arrays),
         )
     )
 
 
-def _test_squares(rows: DataFrame, lambdas: Sequence[float], *keep: str) -> DataFrame:
-    """Each scored test row's share, under each lambda, of the sums that involve no user effect."""
-    error = "(deviation - gap / (n_item + lam))"
-    return (
+def _test_squares(rows: DataFrame, lambdas: Sequence[float], *by: str) -> DataFrame:
+    """Per lambda, the sums over the scored test rows that involve no user effect."""
+    per_row = (
         rows.where("is_test")
-        .selectExpr("*", f"explode({_doubles(lambdas)}) AS lam")
-        .selectExpr(*keep, "lam", "1L AS n_scored", f"{error} * {error} AS squares", "deviation * deviation AS naive_squares")
+        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam)")
+        .selectExpr("*", "deviation - gap / (n_item + lam) AS e")
+        .selectExpr(*by, "i", "1L AS n_scored", "e * e AS squares", "deviation * deviation AS naive_squares")
     )
+    return add_up([*by, "i"], per_row)
+
+
+def _errors_of_pairs(lambdas: Sequence[float], only_fold: DataFrame, *terms: DataFrame) -> DataFrame:
+    """Both lambdas and the error for every pair, also if there is nothing to score."""
+    every = only_fold.selectExpr(_each(lambdas, "i")).selectExpr("i", _each(lambdas, "j"))
+    return add_up(["i", "j"], every, *terms).selectExpr(f"{_doubles(lambdas)}[i]", f"{_doubles(lambdas)}[j]", _RMSE)
+
+
+def _change(train_sum: str, test_sum: str, lam: str) -> str:
+    b_u = f"(({train_sum}) / (n + {lam}))"
+    return f"{b_u} * (t * {b_u} - 2 * ({test_sum}))"
 
 
-def _errors_of_pairs(lambdas: Sequence[float], first: str, second: str, *terms: DataFrame) -> DataFrame:
-    pairs = list(product(map(float, lambdas), repeat=2))
-    every = literal_table(terms[0].sparkSession, pairs, f"{first} DOUBLE, {second} DOUBLE")
-    return add_up([first, second], every, *terms).selectExpr(first, second, _RMSE)
+def _each(lambdas: Sequence[float], position: str) -> str:
+    return f"explode(sequence(0, {len(lambdas) - 1})) AS {position}"
 
 
 def _doubles(values: Iterable[float]) -> str:

@@ -133,7 +133,8 @@ def box_stats(counts: DataFrame, by: str, reach: float = 1.5) -> DataFrame:
     return (
         _levels(counts, [by])
         .selectExpr("*", *quartiles)
-        .selectExpr("*", f"filter(levels, l -> {inside}).value AS kept", f"filter(levels, l -> NOT {inside}) AS outliers")
+        .selectExpr("*", f"filter(levels, l -> {inside}).value AS kept")
+        .selectExpr("*", f"filter(levels, l -> NOT {inside}) AS outliers")
         .selectExpr(
             by,
             "n",

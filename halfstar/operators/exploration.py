@@ -78,13 +78,15 @@ class Exploration:
         """One row: the production years of the rated films, and the times of the first and last rating."""
         years = self.by_production_year().selectExpr("min(prod_year) AS from_year", "max(prod_year) AS to_year")
         times = self.per_user.selectExpr(
-            "timestamp_seconds(min(first_epoch)) AS first_rated_at", "timestamp_seconds(max(last_epoch)) AS last_rated_at"
+            "timestamp_seconds(min(first_epoch)) AS first_rated_at",
+            "timestamp_seconds(max(last_epoch)) AS last_rated_at",
         )
         return _side_by_side(years, times)
 
     def headline(self) -> DataFrame:
         """One row: the counts, the date ranges, and the mean and median rating."""
-        return _side_by_side(self.counts(), self.date_ranges(), self.rating_moments().select("mean_rating", "median_rating"))
+        centre = self.rating_moments().select("mean_rating", "median_rating")
+        return _side_by_side(self.counts(), self.date_ranges(), centre)
 
     def column_summary(self) -> DataFrame:
         return summarize({"ratings": self.ratings}, RATING_COLUMNS).drop("part")
@@ -140,8 +142,8 @@ class Exploration:
 
     def best_and_worst_items(self, k: int = 10, min_count: int = 1) -> DataFrame:
         best, worst = (
-            leaderboard(self.per_item, "item_id", "mean_rating", k, min_count, ascending).withColumn("board", F.lit(board))
-            for board, ascending in (("best", False), ("worst", True))
+            leaderboard(self.per_item, "item_id", "mean_rating", k, min_count, ascending).selectExpr("*", board)
+            for board, ascending in (("'best' AS board", False), ("'worst' AS board", True))
         )
         return self.with_titles(best.union(worst)).select("board", "place", "item_id", "title", "mean_rating", "n")
 
@@ -212,7 +214,8 @@ class Exploration:
 
     def genre_volume_trends(self) -> DataFrame:
         ends = self.ratings.select(F.struct(utc_year("min(rated_epoch)"), utc_year("max(rated_epoch)"))).scalar()
-        per_item_year = rating_totals(self.ratings.withColumn("rate_year", utc_year("rated_epoch")), "item_id", "rate_year")
+        dated = self.ratings.withColumn("rate_year", utc_year("rated_epoch"))
+        per_item_year = rating_totals(dated, "item_id", "rate_year")
         volumes = (
             by_genre(per_item_year, self.catalogue)
             .groupBy("genre", "rate_year")

@@ -138,7 +138,7 @@ def _plan_pieces(slabs: pa.Table, share: Fraction) -> pa.Table:
     begin, end = starts[:-1], starts[1:] - 1
     lower = np.r_[-np.inf, (at_least(begin - 1) + at_least(begin - 1 + size))[1:] / 2]
     upper = np.r_[(at_most(end) + at_most(end + size))[:-1] / 2, np.inf]
-    centres = [np.arange(a, b) for a, b in zip(np.searchsorted(hi, lower), np.searchsorted(lo, upper, "right"), strict=True)]
+    centres = list(map(np.arange, np.searchsorted(hi, lower), np.searchsorted(lo, upper, side="right")))
     begin = np.repeat(begin, [len(some) for some in centres])
     return pa.table(
         {

@@ -112,7 +112,8 @@ def repair_cold_start(train: DataFrame, proposed: DataFrame) -> DataFrame:
     def seen(key: str, flag: str) -> Lookup:
         return Lookup.staged(train.select(key).distinct(), key).select(f"true AS {flag}")
 
-    known = run_together(train.sparkSession, [partial(seen, "user_id", "user_seen"), partial(seen, "item_id", "item_seen")])
+    flags = {"user_id": "user_seen", "item_id": "item_seen"}
+    known = run_together(train.sparkSession, [partial(seen, key, flag) for key, flag in flags.items()])
     return attach(proposed, *known).selectExpr(
         *proposed.columns,
         "user_seen IS NOT NULL AS user_seen",
@@ -152,7 +153,8 @@ def draw(
 def _stratify(ratings: DataFrame, n_draws: int) -> tuple[DataFrame, int]:
     """The ratings with their ``stratum``, in enough partitions to keep all cores hashing, and their number."""
     spark = ratings.sparkSession
-    sizes = ratings.groupBy(F.spark_partition_id()).count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
+    per_task = ratings.groupBy(F.spark_partition_id()).count()
+    sizes = per_task.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
     breaks, (n_rows, largest) = run_together(
         spark, [partial(exact_quantiles, ratings, "rating", _STRATA_QUANTILES), sizes.first]
     )
@@ -224,5 +226,8 @@ def _repair(flagged: DataFrame) -> DataFrame:
 
     lost = run_together(flagged.sparkSession, [partial(stranded, key) for key in KEYS])
     held = " & ".join(["drawn", *(f"~coalesce(_lost_{key}, 0L)" for key in KEYS)])
+    if all(keys.fits_in_memory for keys in lost):
+        return attach(flagged, *lost).selectExpr(*flagged.columns, f"{held} AS held")
+    # Only drawn rows can be held, so the others are spared the shuffle.
     candidates = attach(flagged.where("drawn != 0"), *lost).selectExpr(*flagged.columns, f"{held} AS held")
     return flagged.where("drawn = 0").selectExpr("*", "0L AS held").unionByName(candidates)

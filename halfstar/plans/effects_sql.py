@@ -10,7 +10,8 @@ USER_EFFECTS = f"WITH {bias_model()} SELECT user_id, n_user AS n, b_u FROM user_
 TIME_DEPENDENT_USER_EFFECTS = f"""
 WITH {bias_model()}, {TENURE},
 centred AS (
-    SELECT user_id, b_u, rating - mu - b_i - b_u AS e, sqrt_days AS x, avg(sqrt_days) OVER (PARTITION BY user_id) AS centre
+    SELECT user_id, b_u, rating - mu - b_i - b_u AS e, sqrt_days AS x,
+           avg(sqrt_days) OVER (PARTITION BY user_id) AS centre
     FROM tenure JOIN item_bias USING (item_id) JOIN user_bias USING (user_id)
 )
 SELECT user_id, b_u, count(x) AS n_timed, avg(x) AS mean_x,
@@ -30,7 +31,9 @@ GROUP BY item_id"""
 
 REFRESH_MODEL = f"""
 WITH {VALID_EVENTS},
-everything AS (SELECT user_id, item_id, rating FROM ratings UNION ALL SELECT user_id, item_id, rating FROM valid_events),
+everything AS (
+    SELECT user_id, item_id, rating FROM ratings UNION ALL SELECT user_id, item_id, rating FROM valid_events
+),
 {bias_model("everything")}
 SELECT 'item' AS kind, item_id AS entity_id, n_item AS n, mu, b_i AS effect FROM item_bias
 UNION ALL SELECT 'user', user_id, n_user, (SELECT min(mu) FROM item_bias), b_u FROM user_bias"""

@@ -33,12 +33,12 @@ def genre_popularity_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and mean per genre, ordered by mean: which genres are rated consistently."""
-    return explore(spark, data_dir).genre_box_stats().drop("outliers")
+    return explore(spark, data_dir).genre_box_stats()
 
 
 def genre_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dots of the genre box plot: each star level beyond a genre's whiskers, with its count."""
-    return explore(spark, data_dir).genre_box_stats().selectExpr("genre", "inline(outliers) AS (rating, n)")
+    return explore(spark, data_dir).genre_box_outliers()
 
 
 def genre_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _holdouts(name: str, source: str, first: int, last: int) -> str:
 {name}_drawn AS (
     SELECT *, row_number() OVER (
                   PARTITION BY draw_no, stratum
-                  ORDER BY md5(concat_ws('|', 1, draw_no, user_id, item_id, rated_epoch, trunc(2 * rating)::BIGINT)), rating
+                  ORDER BY md5(concat_ws('|', 1, draw_no, user_id, item_id, rated_epoch, trunc(2 * rating)::BIGINT)),
+                           rating
               ) <= (count(*) OVER (PARTITION BY draw_no, stratum) + 9) // 10 AS drawn
     FROM {name}_strata
 ),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import NO_GENRES, production_year
 from halfstar.functions.times import utc_year
+from halfstar.operators.activity import add_up
 from halfstar.operators.distributions import value_counts
 from halfstar.operators.joins import attach
 from halfstar.plans.inputs import films, history
@@ -53,13 +54,10 @@ def rating_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what would distort a study: repeats, films on one side only, and missing times, years or genres."""
-    per_item = (
-        value_counts(history(spark, data_dir), *RATING_COLUMNS)
-        .groupBy("user_id", "item_id")
-        .agg(*map(F.expr, ("sum(n) AS n", "count(*) AS n_rows", "sum(IF(rated_epoch IS NULL, n, 0)) AS n_untimed")))
-        .groupBy("item_id")
-        .agg(*map(F.expr, ("sum(n) AS n", "sum(n_rows) AS n_rows", "count(*) AS n_pairs", "sum(n_untimed) AS n_untimed")))
-    )
+    copies = value_counts(history(spark, data_dir), *RATING_COLUMNS)
+    per_row = copies.selectExpr("user_id", "item_id", "n", "1L AS n_rows", "IF(rated_epoch IS NULL, n, 0) AS n_untimed")
+    per_pair = add_up(["user_id", "item_id"], per_row).selectExpr("*", "1L AS n_pairs")
+    per_item = add_up(["item_id"], per_pair.drop("user_id"))
     listed = read_table(spark, data_dir, "catalogue").select(
         "item_id",
         production_year().isNull().alias("no_year"),

@@ -10,7 +10,8 @@ judged_lines AS (
            try_cast(f[3] AS DOUBLE) AS rating, try_cast(nullif(f[4], '') AS BIGINT) AS rated_epoch,
            CASE WHEN trim(raw_line, ' ') = '' THEN 'blank'
                 WHEN len(f) <> 4 THEN 'field_count'
-                WHEN NOT (regexp_full_match(f[1], '[0-9]{1,18}') AND regexp_full_match(f[2], '[0-9]{1,18}')) THEN 'bad_id'
+                WHEN NOT regexp_full_match(f[1], '[0-9]{1,18}') THEN 'bad_id'
+                WHEN NOT regexp_full_match(f[2], '[0-9]{1,18}') THEN 'bad_id'
                 WHEN NOT regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?') THEN 'bad_rating'
                 WHEN 2 * rating NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10) THEN 'bad_rating'
                 WHEN NOT regexp_full_match(f[4], '[0-9]{0,18}') THEN 'bad_time'
@@ -19,7 +20,9 @@ judged_lines AS (
     FROM fields
 )"""
 
-LOAD_RATINGS = f"WITH {JUDGED_LINES} SELECT user_id, item_id, rating, rated_epoch FROM judged_lines WHERE verdict = 'ok'"
+LOAD_RATINGS = f"""
+WITH {JUDGED_LINES}
+SELECT user_id, item_id, rating, rated_epoch FROM judged_lines WHERE verdict = 'ok'"""
 
 RATING_LINE_AUDIT = f"WITH {JUDGED_LINES} SELECT file_name, verdict, count(*) AS n FROM judged_lines GROUP BY ALL"
 

@@ -9,9 +9,11 @@ film_genres AS (
     WHERE genre <> ''
 )"""
 
-ITEM_MEANS = "item_means AS (SELECT item_id, count(*) AS n, sum(rating) / count(*) AS mean_rating FROM ratings GROUP BY 1)"
+ITEM_MEANS = """
+item_means AS (SELECT item_id, count(*) AS n, sum(rating) / count(*) AS mean_rating FROM ratings GROUP BY 1)"""
 
-USER_MEANS = "user_means AS (SELECT user_id, count(*) AS n, sum(rating) / count(*) AS mean_rating FROM ratings GROUP BY 1)"
+USER_MEANS = """
+user_means AS (SELECT user_id, count(*) AS n, sum(rating) / count(*) AS mean_rating FROM ratings GROUP BY 1)"""
 
 VALID_EVENTS = """
 valid_events AS (

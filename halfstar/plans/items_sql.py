@@ -28,7 +28,9 @@ GROUP BY item_id"""
 
 ITEM_POPULARITY_HISTOGRAM = histogram("SELECT count(*) AS x FROM ratings GROUP BY item_id", 50)
 
-ITEM_POPULARITY_LOG_HISTOGRAM = histogram("SELECT log10(count(*)) AS x FROM ratings GROUP BY item_id", 200, "pow(10, {})")
+ITEM_POPULARITY_LOG_HISTOGRAM = histogram(
+    "SELECT log10(count(*)) AS x FROM ratings GROUP BY item_id", 200, edge="pow(10, {})"
+)
 
 ITEM_ACTIVITY_DISTRIBUTION = f"""
 WITH {ITEM_MEANS}

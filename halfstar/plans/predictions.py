@@ -62,7 +62,8 @@ def extension_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     events = newer_ratings(spark, data_dir).select(*RATING_COLUMNS)
     scored = extensions.with_extra_terms(events, model, extensions.user_drift(ratings, model), genre_terms)
     models = {"shrunk": "pred", "genre": "pred + b_g", "drift": "pred + b_t", "genre_drift": "pred + b_g + b_t"}
-    errors = scored.agg(F.expr("count(*) AS n_test"), *(rmse("rating", sql).alias(name) for name, sql in models.items()))
+    per_model = (rmse("rating", prediction).alias(name) for name, prediction in models.items())
+    errors = scored.agg(F.expr("count(*) AS n_test"), *per_model)
     return errors.unpivot("n_test", None, "model_name", "rmse").select("model_name", "n_test", "rmse")
 
 

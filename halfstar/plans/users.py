@@ -68,7 +68,11 @@ def cohort_tenure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_tenure(history(spark, data_dir).where("rated_epoch IS NOT NULL").drop("item_id"))
         .groupBy(utc_year("first_epoch").alias("cohort_year"), F.expr("int(floor(sqrt_days)) AS tenure_step"))
-        .agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT user_id) AS n_users"), F.expr("avg(rating) AS mean_rating"))
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count(DISTINCT user_id) AS n_users"),
+            F.expr("avg(rating) AS mean_rating"),
+        )
     )
 
 

@@ -44,7 +44,8 @@ fit AS (
     SELECT avg(mean_rating) AS m, stddev_samp(mean_rating) AS s, min(mean_rating) AS lo, max(mean_rating) AS hi
     FROM user_means
 )
-SELECT point_no, lo + point_no * (hi - lo) / 100 AS x, exp(-(x - m) * (x - m) / (2 * s * s)) / s / sqrt(2 * pi()) AS density
+SELECT point_no, lo + point_no * (hi - lo) / 100 AS x,
+       exp(-(x - m) * (x - m) / (2 * s * s)) / s / sqrt(2 * pi()) AS density
 FROM (SELECT *, unnest(range(101))::INTEGER AS point_no FROM fit WHERE lo < hi)"""
 
 USER_MEAN_MOMENTS = f"""

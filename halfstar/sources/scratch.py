@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.session import is_local
 from halfstar.sources import filesystem
 
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return the written copy."""
     spark = frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -45,8 +46,8 @@ def stage_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[
 
 
 @cache
-def _scratch_folder(spark: SparkSession) -> str:
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
     """A new folder for this session's intermediates, removed again when the application ends."""
-    folder = f"{shared_folder(spark)}/halfstar-scratch-{uuid.uuid4().hex}"
+    folder = f"{parent}/halfstar-scratch-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
     return folder

@@ -65,7 +65,8 @@ def stream_item_stats(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each film's running count and mean of arriving ratings, for live leaderboards."""
-    table = UpsertTable(Store.at(spark, output), "item_stats", "item_id BIGINT, n BIGINT, mean_rating DOUBLE", ["item_id"])
+    schema = "item_id BIGINT, n BIGINT, mean_rating DOUBLE"
+    table = UpsertTable(Store.at(spark, output), "item_stats", schema, ["item_id"])
     totals = rating_totals(_events(spark, data_dir, pace), "item_id").drop("total")
     run_stream(totals, table.store, table.batches, table.upsert, pace, output_mode="update")
 
@@ -161,8 +162,8 @@ def stream_daily_rmse(
     @on_cached_batch
     def update(events: DataFrame, number: int) -> None:
         increments = (
-            model.predict(events.select("user_id", "item_id", "rating", utc_date_of("received_at").alias("arrival_date")))
-            .groupBy("arrival_date")
+            model.predict(events.select("user_id", "item_id", "rating", "received_at"))
+            .groupBy(utc_date_of("received_at").alias("arrival_date"))
             .agg(
                 F.expr("count(pred) AS n_scored"),
                 F.expr("count(*) - count(pred) AS n_unscored"),
@@ -170,7 +171,10 @@ def stream_daily_rmse(
                 F.expr(f"sum(IF(pred IS NULL, 0D, pow(rating - {double(model.mu)}, 2))) AS naive_squares"),
             )
         )
-        errors = ("sqrt(try_divide(squares, n_scored)) AS rmse", "sqrt(try_divide(naive_squares, n_scored)) AS naive_rmse")
+        errors = (
+            "sqrt(try_divide(squares, n_scored)) AS rmse",
+            "sqrt(try_divide(naive_squares, n_scored)) AS naive_rmse",
+        )
         table.upsert(table.add_to(increments).selectExpr("*", *errors), number)
 
     run_stream(_events(spark, data_dir, pace), table.store, table.batches, update, pace)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.session import shuffle_partitions
 from halfstar.sources.store import Store
 
 Publish = Callable[[DataFrame, int], None]
@@ -60,7 +61,8 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_once).outputMode(output_mode).trigger(**trigger)
-    with _where_unset(store.spark, _STATE_SETTINGS):
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(store.spark))}
+    with _where_unset(store.spark, settings):
         query = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}").start()
     try:
         query.awaitTermination()

@@ -115,7 +115,8 @@ def random_ratings(n, users, items, seed=0):
     for _ in range(n):
         user, item = (ids[int(len(ids) * rng.random() ** 2)] for ids in (users, items))
         stars = STARS[min(9, max(0, round(4 + user % 3 + item % 4 + rng.gauss(0, 1.7))))]
-        rows.append((user, item, stars, None if rng.random() < 0.03 else YEAR_2000 + rng.randint(-900 * DAY, 2000 * DAY)))
+        epoch = None if rng.random() < 0.03 else YEAR_2000 + rng.randint(-900 * DAY, 2000 * DAY)
+        rows.append((user, item, stars, epoch))
     return rows
 
 
@@ -154,10 +155,14 @@ def awkward_tables():
         "rating_lines": [(k, f"part-{k % 2}.dat", line) for k, line in enumerate(RATING_LINES)],
         "catalogue_lines": [(k, "films.dat", line) for k, line in enumerate(CATALOGUE_LINES)],
         "release_archives": [(1, "a.zip", release(loadable[:900])), (2, "b.zip", b"<html>"), (3, "c.zip", None)],
-        "rating_feed": random_events(400, [*users[:30], *[BUSY_USER] * 15, 800, 801], [*items[:40], BLOCKBUSTER, 900, 999]),
+        "rating_feed": random_events(
+            400, [*users[:30], *[BUSY_USER] * 15, 800, 801], [*items[:40], BLOCKBUSTER, 900, 999]
+        ),
         "score_requests": [
             (k, user, item, FEED_START)
-            for k, (user, item) in enumerate([(1, 1), (1, 1), (BUSY_USER, BLOCKBUSTER), (None, 1), (1, None), (800, 1), (1, 900)])
+            for k, (user, item) in enumerate(
+                [(1, 1), (1, 1), (BUSY_USER, BLOCKBUSTER), (None, 1), (1, None), (800, 1), (1, 900)]
+            )
         ],
     }
 

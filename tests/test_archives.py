@@ -37,7 +37,10 @@ def test_members_are_found_decoded_and_joined_within_their_archive(spark):
         (1, 7, 3, 2.0, 6, None, None),
         (2, 8, 3, 1.0, 2, "Film 3 (1999)", "Farce"),
     ]
-    assert rows_of(tables["quarantined_lines"]) == [(1, "movies.dat", "not a film", "bad_id"), (1, "ratings.dat", "", "blank")]
+    assert rows_of(tables["quarantined_lines"]) == [
+        (1, "movies.dat", "not a film", "bad_id"),
+        (1, "ratings.dat", "", "blank"),
+    ]
 
 
 def test_unusable_archives_give_no_rows_and_name_their_fault(spark):

@@ -40,7 +40,8 @@ def test_moments_are_the_same_from_rows_and_from_levels(spark):
 
 
 def test_a_tie_for_the_mode_can_go_to_the_value_seen_first(spark):
-    assert distributions.scale_moments(values_table(spark, [4, 2, 2, 4]), "value", first_seen="position").first().mode == 4
+    table = values_table(spark, [4, 2, 2, 4])
+    assert distributions.scale_moments(table, "value", first_seen="position").first().mode == 4
 
 
 def test_equal_values_have_no_shape_even_if_they_are_not_exact_in_binary(spark):

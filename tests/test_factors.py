@@ -62,9 +62,10 @@ def test_singular_values_of_zero_are_left_out(spark):
 
 def test_taste_components_match_a_dense_decomposition(spark, sample_dir, residuals):
     catalogue = pd.read_parquet(f"{sample_dir}/catalogue.parquet")
-    entries = catalogue.assign(genre=catalogue.genres.str.split("|")).explode("genre").drop_duplicates(["item_id", "genre"])
+    entries = catalogue.assign(genre=catalogue.genres.str.split("|")).explode("genre").drop_duplicates()
     cells = residuals.merge(entries[entries.genre != ""]).groupby(["user_id", "genre"]).residual
-    matrix = (cells.sum() / (cells.size() + bias.DEFAULT_LAMBDA)).unstack().reindex(np.unique(residuals.user_id)).fillna(0)
+    shrunk = cells.sum() / (cells.size() + bias.DEFAULT_LAMBDA)
+    matrix = shrunk.unstack().reindex(np.unique(residuals.user_id)).fillna(0)
     centred = (matrix - matrix.mean()).to_numpy()
     axes = np.linalg.svd(centred, full_matrices=False).Vh[:3]
     axes *= np.sign(axes[range(3), np.abs(axes).argmax(axis=1)])[:, None]
@@ -89,7 +90,8 @@ def test_factors_beat_the_bias_model_on_newer_ratings_and_can_be_loaded(spark, s
     table = predicted.toPandas().sort_values("event_id")
 
     scorable = """
-        SELECT DISTINCT event_id FROM rating_feed SEMI JOIN ratings a USING (user_id) SEMI JOIN ratings b USING (item_id)
+        SELECT DISTINCT event_id
+        FROM rating_feed SEMI JOIN ratings a USING (user_id) SEMI JOIN ratings b USING (item_id)
         WHERE 2 * rating IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10) ORDER BY 1"""
     assert list(table.event_id) == run_sql(scorable, sample_dir)["event_id"].to_pylist()
     errors = store.read("factor_model", "errors").first()
@@ -100,7 +102,7 @@ def test_factors_beat_the_bias_model_on_newer_ratings_and_can_be_loaded(spark, s
 
 
 def test_item_factors_solve_their_ridge_regressions(factor_model):
-    p, q = ({row[0]: np.array(row[1:]) for row in side.table.collect()} for side in (factor_model.users, factor_model.items))
+    p, q = vectors_of(factor_model.users), vectors_of(factor_model.items)
     mu, b_i, b_u = fit_by_hand(RATINGS, bias.DEFAULT_LAMBDA)
 
     gradients = dict.fromkeys(q, 0)
@@ -126,13 +128,19 @@ def test_bias_recommendations_reach_past_the_leading_items(spark):
 
 @pytest.mark.parametrize("shortlist_size", [4, 30, 1000])
 def test_factor_recommendations_do_not_depend_on_the_short_list(spark, factor_model, shortlist_size):
-    p, q = ({row[0]: np.array(row[1:]) for row in side.table.collect()} for side in (factor_model.users, factor_model.items))
+    p, q = vectors_of(factor_model.users), vectors_of(factor_model.items)
     found = rows_of(recommend_by_factors(ratings_table(spark, RATINGS), factor_model, shortlist_size=shortlist_size))
     np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: p[user] @ q[item])), rtol=1e-12)
 
 
 @pytest.mark.parametrize(
-    "job", [effects.joint_bias_fit, factors.residual_svd, factors.user_taste_components, factors.latent_factor_recommendations]
+    "job",
+    [
+        effects.joint_bias_fit,
+        factors.residual_svd,
+        factors.user_taste_components,
+        factors.latent_factor_recommendations,
+    ],
 )
 def test_no_ratings_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_empty(tmp_path)).collect() == []

@@ -44,7 +44,8 @@ def test_even_keys_are_not_salted(spark):
 
 def test_a_table_is_broadcast_only_while_its_texts_fit(spark, rows, lookup):
     measured = Lookup.measured(lookup.table, "key")
-    assert (measured.n_rows, measured.variable_bytes) == (lookup.n_rows, lookup.variable_bytes) == (410, sum(range(410)))
+    assert measured.n_rows == lookup.n_rows == 410
+    assert measured.variable_bytes == lookup.variable_bytes == sum(range(410))
 
     assert "SortMergeJoin" not in plan_of(attach(rows, lookup))
     with session_settings(spark, {BROADCAST_SETTING: "50000"}):

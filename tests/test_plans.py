@@ -21,7 +21,7 @@ from tests.support import JOBS, plan_of
 def test_scans_are_pruned_and_stay_in_the_jvm(spark, sample_dir, name, columns):
     plan = plan_of(JOBS[name](spark, sample_dir))
 
-    assert {column for read in re.findall("ReadSchema: (.*)", plan) for column in re.findall(r"(\w+):", read)} == columns
+    assert set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan)))) == columns
     assert "Arrow" not in plan and "Python" not in plan
 
 

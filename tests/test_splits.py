@@ -22,7 +22,8 @@ def draw_by_hand(ratings, draw_no, share, seed):
     for row in ratings:
         user, item, stars, epoch = row
         text = "|".join(str(part) for part in (seed, draw_no, user, item, epoch, int(2 * stars)) if part is not None)
-        strata[max(1, sum(edge < stars for edge in breaks))].append((hashlib.md5(text.encode()).hexdigest(), stars, row))
+        stratum = max(1, sum(edge < stars for edge in breaks))
+        strata[stratum].append((hashlib.md5(text.encode()).hexdigest(), stars, row))
     ordered = (sorted(rows, key=lambda entry: entry[:2]) for rows in strata.values())
     return Counter(row for rows in ordered for *_, row in rows[: math.ceil(share * len(rows))])
 

@@ -66,4 +66,5 @@ def test_catalogue_lines_split_at_their_first_two_separators(spark, store):
 
 def test_text_files_are_read_with_their_names_whatever_ends_a_line(spark, tmp_path):
     (tmp_path / "a.dat").write_bytes(b"1::2::3::4\r\n\n5::6::1::")
-    assert rows_of(text.read_lines(spark, str(tmp_path))) == [("a.dat", line) for line in ("", "1::2::3::4", "5::6::1::")]
+    lines = rows_of(text.read_lines(spark, str(tmp_path)))
+    assert lines == [("a.dat", ""), ("a.dat", "1::2::3::4"), ("a.dat", "5::6::1::")]
