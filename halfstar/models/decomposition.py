@@ -15,7 +15,7 @@ from halfstar.functions.catalogue import genre_names
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import BiasModel
-from halfstar.models.vectors import gram_matrix, gram_sums, numbered, random_vector, times_matrix
+from halfstar.models.vectors import gram_sums, numbered, random_vector, symmetric, times_matrix
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import literal_table
 from halfstar.sources.scratch import stage
@@ -62,8 +62,8 @@ def truncated_svd(
 
     for key in islice(cycle(["item_id", "user_id"]), max_products):
         sums = rows.groupBy(key).agg(*(F.expr(f"sum(value * {name}) AS {name}") for name in columns))
-        product = Lookup.staged(sums, key, **gram_sums(columns))
-        gram = gram_matrix(product.totals, columns)
+        product = Lookup.staged(sums, key, gram=gram_sums(columns))
+        gram = symmetric(np.array(product.totals["gram"]), len(columns))
 
         # The matrix maps ``source`` exactly onto ``image`` times the values. Whatever length the way
         # back has in excess of them is the residual.

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import DEFAULT_LAMBDA, BiasModel, ItemModel, fit_items
+from halfstar.models.vectors import gram_sums, symmetric
 from halfstar.operators.joins import Lookup, attach
 
 # How many sweeps are remembered for extrapolating the next guess.
@@ -47,15 +46,12 @@ def fit_jointly(
             *(f"step{k}" for k in earlier),
             f"result{sweep} - b_i AS step{sweep}",
         )
-        products = {
-            f"product{a}_{b}": f"sum((n + {double(lam)}) * step{a} * step{b})"
-            for a, b in combinations_with_replacement(remembered, 2)
-        }
-        state = Lookup.staged(history, "item_id", largest_step=f"max(abs(step{sweep}))", **products)
+        products = gram_sums([f"sqrt(n + {double(lam)}) * step{k}" for k in remembered])
+        state = Lookup.staged(history, "item_id", largest_step=f"max(abs(step{sweep}))", products=products)
         if (state.totals["largest_step"] or 0) < tolerance:
             return BiasModel(start.mu, lam, guess.items, users)
 
-        gram = np.array([[state.totals[f"product{min(a, b)}_{max(a, b)}"] for b in remembered] for a in remembered])
+        gram = symmetric(np.array(state.totals["products"]), len(remembered))
         mix = " + ".join(f"{double(w)} * result{k}" for k, w in zip(remembered, _cancelling_weights(gram), strict=True))
         state = state.select(*state.table.drop("item_id").columns, f"{mix} AS b_i")
 

@@ -76,13 +76,17 @@ def lambda_sweep(folds: Folds, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFr
     and ``naive_rmse`` that of the mean alone; all are null if there are none.
     """
     rows, sizes = _rows_by_fold(folds)
-    per_user = (
-        _user_sums(rows, lambdas, _SIDES)
-        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam)")
-        .selectExpr("fold", "i", f"{_change('train[i]', 'test[i]', 'lam')} AS change")
+    change = _change("train", "test", f"{_doubles(lambdas)}[i]")
+    # An ordinary user is finished where their rows lie. Only the sums of a user in several shards move on.
+    per_shard = (
+        _user_sums(rows, lambdas, _SIDES, by=["shard"])
+        .selectExpr("*", "shard > 0 AS divided", "IF(shard > 0, user_id, 0) AS whose", _each(lambdas, "i"))
+        .selectExpr("fold", "i", "divided", "whose", "n", "t", "train[i] AS train", "test[i] AS test")
+        .selectExpr("*", f"IF(divided, 0D, {change}) AS change")
     )
-    every = sizes.selectExpr("*", _each(lambdas, "i"))
-    terms = (every, add_up(["fold", "i"], per_user), _test_squares(rows, lambdas, "fold"))
+    changes = add_up(["fold", "i", "divided", "whose"], per_shard)
+    changes = changes.selectExpr("fold", "i", f"IF(divided, {change}, change) AS change")
+    terms = (sizes.selectExpr("*", _each(lambdas, "i")), changes, _test_squares(rows, lambdas, "fold"))
     return add_up(["fold", "i"], *terms).selectExpr(
         "fold",
         f"{_doubles(lambdas)}[i] AS lam",
@@ -142,7 +146,7 @@ def signed_lambda_sweep(
         _change(f"train + train_below[{j}]", f"test + test_below[{j}]", double(lam_user)) for j in range(len(lambdas))
     )
     changes = (
-        _user_sums(rows, lambdas, parts, "above")
+        _user_sums(rows, lambdas, parts, flags=["above"])
         .selectExpr("*", _each(lambdas, "i"))
         .selectExpr("*", "train_above[i] AS train", "test_above[i] AS test")
         .groupBy("i")
@@ -160,8 +164,8 @@ def signed_lambda_sweep(
 def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
     """The rows that matter to each fold's error, and each fold's ``n_train`` and ``n_test``.
 
-    Rows have ``fold, user_id, is_test``, the rating's ``deviation`` from the fold's mean, and of the
-    item its training count ``n_item`` and the sum ``gap`` of its training deviations. Test rows that
+    Rows have ``fold, user_id, shard, is_test``, the rating's ``deviation`` from the fold's mean, and of
+    the item its training count ``n_item`` and the sum ``gap`` of its training deviations. Test rows that
     cannot be scored are left out, and so are the training rows of users with nothing to score.
     """
     rows, ids = folds.rows, list(folds.ids)
@@ -197,6 +201,7 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
         .selectExpr(
             "fold",
             "user_id",
+            "shard",
             # Declaring these non-null spares the generated code a null check per lambda.
             f"coalesce({is_test}, false) AS is_test",
             "coalesce(rating - mu, 0D) AS deviation",
@@ -208,8 +213,10 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
     return by_fold, literal_table(rows.sparkSession, sizes, "fold INT, n_train BIGINT, n_test BIGINT")
 
 
-def _user_sums(rows: DataFrame, lambdas: Sequence[float], parts: dict[str, str], *flags: str) -> DataFrame:
-    """Per fold and user: ``n``, ``t``, and for each part of their rows an array with its sum of ``e`` per lambda.
+def _user_sums(
+    rows: DataFrame, lambdas: Sequence[float], parts: dict[str, str], flags: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """Per fold, user and ``by``: ``n``, ``t``, and for each part of the rows its sums of ``e``, one per lambda.
 
     ``parts`` names one condition for every combination of ``is_test`` and the other ``flags``.
     """
@@ -217,9 +224,9 @@ def _user_sums(rows: DataFrame, lambdas: Sequence[float], parts: dict[str, str],
     zeros = _doubles([0] * len(lambdas))
     arrays = (f"coalesce(first(sums) FILTER (WHERE {part}), {zeros}) AS {name}" for name, part in parts.items())
     return (
-        rows.groupBy("user_id", "fold", "is_test", *flags)
+        rows.groupBy("user_id", "fold", *by, "is_test", *flags)
         .agg(F.expr("count(*) AS n_rows"), sums)
-        .groupBy("user_id", "fold")
+        .groupBy("user_id", "fold", *by)
         .agg(
             F.expr("sum(IF(is_test, 0L, n_rows)) AS n"),
             F.expr("sum(IF(is_test, n_rows, 0L)) AS t"),

@@ -34,7 +34,7 @@ _ROW_OVERHEAD_BYTES = 24
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of measured size, to be joined to rows on ``keys``."""
+    """A table whose size has been counted, to be joined to rows on ``keys``."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -75,27 +75,29 @@ def broadcast_limit(spark: SparkSession) -> int:
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", cluster_by: Sequence[str] = ()) -> DataFrame:
     """Join each lookup to ``rows``; ``how`` is left, inner, left_semi or left_anti.
 
-    Shuffled joins come first, while the rows are still narrow. ``cluster_by`` also brings rows with
-    equal values together, hot ones excepted, which pays before an aggregate with a wide buffer.
+    ``cluster_by`` also brings rows with equal values together, which pays before an aggregate with a
+    wide buffer. It adds the column ``shard``, which is 0 unless the value is hot and its rows are
+    divided among shards from 1. Grouping by the value and its shard needs no further shuffle.
     """
-    for lookup, key in ((lookup, key) for lookup in lookups for key in lookup.keys):
-        # Equal values of different types hash differently, so their salts would not meet.
-        if rows.schema[key].dataType != lookup.table.schema[key].dataType:
-            raise TypeError(f"{key} must have the same type in the rows and in the lookup")
     columns = rows.columns
-    if how in ("left", "inner"):
-        columns = columns + [name for lookup in lookups for name in lookup.table.columns if name not in lookup.keys]
-    small = [lookup.fits_in_memory for lookup in lookups]
+    small, large = [], []
+    for lookup in lookups:
+        # Equal values of different types hash differently, so their salts would not meet.
+        if any(rows.schema[key].dataType != lookup.table.schema[key].dataType for key in lookup.keys):
+            raise TypeError(f"{lookup.keys} must have the same types in the rows and in the lookup")
+        if how in ("left", "inner"):
+            columns = [*columns, *(name for name in lookup.table.columns if name not in lookup.keys)]
+        (small if lookup.fits_in_memory else large).append(lookup)
 
+    # Shuffles come before broadcast joins, while the rows are still narrow.
     joined, clustered_on = rows, ()
-    for lookup in (lookup for lookup, fits in zip(lookups, small, strict=True) if not fits):
-        joined = _shuffle_join(joined, lookup, hot_keys(rows, lookup.keys), how)
-        clustered_on = lookup.keys
+    for lookup in large:
+        joined, clustered_on = _shuffle_join(joined, lookup, hot_keys(rows, lookup.keys), how), lookup.keys
     if cluster_by and tuple(cluster_by) != clustered_on:
         joined = _cluster(joined, cluster_by, hot_keys(rows, cluster_by))
-    for lookup in (lookup for lookup, fits in zip(lookups, small, strict=True) if fits):
+    for lookup in small:
         joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
-    return joined.select(*columns)
+    return joined.select(*columns, *([F.expr("_salt AS shard")] if cluster_by else []))
 
 
 def spread(rows: DataFrame, n_partitions: int) -> DataFrame:
@@ -131,25 +133,25 @@ def _shuffle_join(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: s
     keys = list(lookup.keys)
     # Without the hint, Spark would go by the compressed file size and could broadcast after all.
     if hot is None:
-        return rows.join(lookup.table.hint("merge"), keys, how)
-    copies = _with_salt(lookup.table, keys, hot, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-    return _salted_rows(rows, keys, hot).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        return rows.join(lookup.table.hint("merge"), keys, how).withColumn("_salt", F.lit(0))
+    copies = _with_salt(lookup.table, keys, hot, "explode(coalesce(sequence(1, _n_salts), array(0)))")
+    return _salted_rows(rows, keys, hot).join(copies.hint("merge"), [*keys, "_salt"], how)
 
 
 def _cluster(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
     n_partitions = shuffle_partitions(rows.sparkSession)
     if hot is None:
-        return rows.repartition(n_partitions, *keys)
-    return _salted_rows(rows, keys, hot).repartition(n_partitions, *keys, "_salt").drop("_salt")
+        return rows.repartition(n_partitions, *keys).withColumn("_salt", F.lit(0))
+    return _salted_rows(rows, keys, hot).repartition(n_partitions, *keys, "_salt")
 
 
 def _salted_rows(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    return _with_salt(rows, keys, hot, f"pmod({_row_hash(rows)}, coalesce(_n_salts, 1))")
+    return _with_salt(rows, keys, hot, f"coalesce(1 + pmod({_row_hash(rows)}, _n_salts), 0)")
 
 
 def _with_salt(frame: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
     marked = frame.withColumn("_hot_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_hot_key", "left")
-    return marked.select(*frame.columns, F.expr(salt).alias("_salt"))
+    return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_n_salts")
 
 
 def _row_hash(rows: DataFrame) -> str:

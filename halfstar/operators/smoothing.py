@@ -6,7 +6,7 @@ of their distance relative to the furthest, and read off the weighted least-squa
 Ordinary groups are shuffled whole and smoothed many at a time. A group too large for one task is cut
 into slabs of neighbouring points. A window needs the single points of three slabs only: the one it
 is centred in and the two it ends in. Every other slab is replaced by a few stand-in points that give
-the same sums, so the group becomes many small pieces that are smoothed like ordinary groups.
+the same sums, so the group becomes many small pieces that are smoothed independently.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.local_lines import N_STAND_INS, fit_lines, nearest_windows, stand_ins, window_size
-from halfstar.operators.ranking import rank_rows
 from halfstar.session import ship_with_tasks, shuffle_partitions
 from halfstar.sources.scratch import stage
 
@@ -31,7 +32,7 @@ ship_with_tasks(__name__)
 
 MAX_GROUP_ROWS = 50_000
 
-# What a point is in its piece: a place to smooth at, a possible first point of a window, a possible last.
+# What a slab is to a piece: where its windows are centred, where they start and where they end.
 _CENTRE, _FIRST, _LAST = 1, 2, 4
 
 
@@ -58,60 +59,122 @@ def loess(
     sizes = rows.groupBy("_group").agg(F.expr("count(*) AS n"))
     large = Lookup.staged(sizes.where(f"n > {max_group_rows:d}"), "_group", largest="max(n)")
     if large.n_rows == 0:
-        smoothed = _smooth_whole(rows, keep, share)
+        smoothed = _smooth_whole(rows, share)
     else:
         # At this size, the stand-ins of all slabs together are no more than one slab.
         slab_size = max(max_group_rows // 3, math.isqrt(N_STAND_INS * large.totals["largest"]))
-        smoothed = _smooth_whole(attach(rows, large, how="left_anti"), keep, share).unionByName(
-            _smooth_in_pieces(attach(rows, large, how="left_semi"), keep, share, slab_size)
+        smoothed = _smooth_whole(attach(rows, large, how="left_anti"), share).unionByName(
+            _smooth_in_pieces(attach(rows, large, how="left_semi"), share, slab_size)
         )
     group = [f"_group AS {by}"] if by else []
     return smoothed.selectExpr(*group, *keep, f"_x AS {x}", "_n AS n", "smooth")
 
 
-def _points(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    points = rows.groupBy("_group", "_x", *keep).agg(F.expr("count(*) AS _n"), F.expr("sum(_y) AS _total"))
-    return points.selectExpr("*", "double(_n) AS _weight")
-
+def _smooth_whole(rows: DataFrame, share: Fraction) -> DataFrame:
+    def smooth_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _runs(batches):
+            yield from _smooth(table, starts, np.full(len(table), _CENTRE | _FIRST | _LAST), share).to_batches()
 
-def _smooth_whole(rows: DataFrame, keep: Sequence[str], share: Fraction) -> DataFrame:
-    points = _points(rows.repartition(shuffle_partitions(rows.sparkSession), "_group"), keep)
-    return _smooth(points.selectExpr("*", "0L AS _piece", f"{_CENTRE | _FIRST | _LAST} AS _role"), keep, share)
+    points = _points(rows.repartition(shuffle_partitions(rows.sparkSession), "_group"))
+    return points.sortWithinPartitions("_group", "_x").mapInArrow(smooth_groups, _smoothed_schema(points))
 
 
-def _smooth_in_pieces(rows: DataFrame, keep: Sequence[str], share: Fraction, slab_size: int) -> DataFrame:
-    points = rank_rows(_points(rows, keep), ["_group", "_x"])
-    points = points.selectExpr("*", f"place DIV {slab_size} AS _slab").drop("place")
-    unlabelled = points.select("_group", "_slab", "_x", "_n", "_weight", "_total")
-    summaries = stage(unlabelled.groupBy("_group", "_slab").applyInArrow(_summarize_slab, unlabelled.schema))
+def _smooth_in_pieces(rows: DataFrame, share: Fraction, slab_size: int) -> DataFrame:
+    def cut_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _runs(batches, slab_size):
+            yield from (_slab_row(table[start:end]) for start, end in pairwise([*starts, len(table)]))
 
-    slabs = summaries.groupBy("_group", "_slab").agg(*map(F.expr, ("min(_x) AS lo", "max(_x) AS hi", "sum(_n) AS n")))
-    numbers = ", ".join(f"{name} BIGINT" for name in ("_piece", "first", "centre", "last", "lowest", "highest"))
-    schema = f"_group {rows.schema['_group'].dataType.simpleString()}, {numbers}"
-    pieces = stage(slabs.groupBy("_group").applyInArrow(lambda table: _plan_pieces(table, share), schema))
+    def smooth_piece(slabs: pa.Table) -> pa.Table:
+        slabs = slabs.sort_by("slab")
+        tables = [pa.ipc.open_stream(packed.as_buffer()).read_all() for packed in slabs["points"]]
+        roles = np.repeat(slabs["role"].to_numpy(), [len(table) for table in tables])
+        return _smooth(pa.concat_tables(tables), np.array([0]), roles, share)
 
-    role = f"int(_slab = centre) * {_CENTRE} + int(_slab = first) * {_FIRST} + int(_slab = last) * {_LAST}"
     n_partitions = shuffle_partitions(rows.sparkSession)
-    uses = (
-        pieces.repartition(n_partitions, "_group", "_piece")
-        .selectExpr("*", "explode(sequence(lowest, highest)) AS _slab")
-        .selectExpr("_group", "_slab", "_piece", f"{role} AS _role")
+    group = f"_group {rows.schema['_group'].dataType.simpleString()}"
+    points = _points(rows)
+    slabs = stage(
+        points.repartitionByRange("_group", "_x")
+        .sortWithinPartitions("_group", "_x")
+        .mapInArrow(cut_slabs, f"{group}, lo DOUBLE, hi DOUBLE, n BIGINT, in_full BINARY, in_brief BINARY")
+    )
+    index = slabs.selectExpr("_group", "lo", "hi", "n", "rank() OVER (PARTITION BY _group ORDER BY lo) - 1L AS slab")
+    pieces = index.groupBy("_group").applyInArrow(
+        lambda table: _plan_pieces(table, share),
+        f"{group}, piece BIGINT, first BIGINT, centre BIGINT, last BIGINT, n_slabs BIGINT",
     )
-    in_full = points.join(uses.where("_role > 0").hint("merge"), ["_group", "_slab"])
-    in_brief = summaries.join(uses.where("_role = 0").hint("merge"), ["_group", "_slab"])
-    assembled = in_full.unionByName(in_brief, allowMissingColumns=True)
-    return _smooth(assembled.repartition(n_partitions, "_group", "_piece"), keep, share)
+    role = f"int(slab = centre) * {_CENTRE} + int(slab = first) * {_FIRST} + int(slab = last) * {_LAST}"
+    return (
+        pieces.repartition(n_partitions, "_group", "piece")
+        .selectExpr("*", "explode(sequence(0L, n_slabs - 1)) AS slab")
+        .selectExpr("_group", "slab", "piece", f"{role} AS role")
+        .join(index.join(slabs.hint("merge"), ["_group", "lo"]).hint("merge"), ["_group", "slab"])
+        .selectExpr("_group", "piece", "slab", "role", "IF(role > 0, in_full, in_brief) AS points")
+        .repartition(n_partitions, "_group", "piece")
+        .groupBy("_group", "piece")
+        .applyInArrow(smooth_piece, _smoothed_schema(points))
+    )
+
+
+def _points(rows: DataFrame) -> DataFrame:
+    labels = rows.drop("_y").columns
+    points = rows.groupBy(*labels).agg(F.expr("count(*) AS _n"), F.expr("sum(_y) AS _total"))
+    return points.selectExpr("*", "double(_n) AS _weight")
+
+
+def _smoothed_schema(points: DataFrame) -> StructType:
+    return points.drop("_weight", "_total").selectExpr("*", "double(NULL) AS smooth").schema
+
 
+def _smooth(points: pa.Table, starts: np.ndarray, roles: np.ndarray, share: Fraction) -> pa.Table:
+    """Smooth the centre points of the groups that begin at ``starts``."""
+    x, n, weight, total = (points[name].to_numpy() for name in ("_x", "_n", "_weight", "_total"))
+    at = np.flatnonzero(roles & _CENTRE)
+    first, last = nearest_windows(x, n, starts, at, share)
+    # A slab is the centre of several pieces. Each point belongs to the one that has its window's ends.
+    here = (roles[first] & _FIRST > 0) & (roles[last] & _LAST > 0)
+    smooth = fit_lines(x, weight, total, at[here], first[here], last[here])
+    return points.drop_columns(["_weight", "_total"]).take(at[here]).append_column("smooth", pa.array(smooth))
 
-def _summarize_slab(slab: pa.Table) -> pa.Table:
-    """The slab's stand-ins. For counting rows, the first stands for one and the last for all the others."""
-    if len(slab) <= N_STAND_INS:
-        return slab
-    x, weight, total = stand_ins(*(slab[name].to_numpy()[None, :] for name in ("_x", "_weight", "_total")))
-    n = np.zeros(N_STAND_INS, np.int64)
-    n[0], n[-1] = 1, pc.sum(slab["_n"]).as_py() - 1
-    labels = {name: slab[name][:N_STAND_INS] for name in ("_group", "_slab")}
-    return pa.table({**labels, "_x": x[0], "_n": n, "_weight": weight[0], "_total": total[0]})
+
+def _runs(batches: Iterator[pa.RecordBatch], longest: int | None = None) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut sorted batches into tables of whole runs, and give the rows at which the runs start.
+
+    A run is a group, or ``longest`` consecutive rows of one.
+    """
+    unfinished = None
+    for batch in filter(len, batches):
+        table = pa.table(batch) if unfinished is None else pa.concat_tables([unfinished, pa.table(batch)])
+        starts = np.r_[0, 1 + np.flatnonzero(pc.not_equal(table["_group"][1:], table["_group"][:-1]).to_numpy())]
+        if longest:
+            starts = np.concatenate([np.arange(start, end, longest) for start, end in pairwise([*starts, len(table)])])
+        if len(starts) > 1:
+            yield table[: starts[-1]], starts[:-1]
+        unfinished = table[starts[-1] :]
+    if unfinished is not None:
+        yield unfinished, np.array([0])
+
+
+def _slab_row(points: pa.Table) -> pa.RecordBatch:
+    """A slab's range and size, with its points and their stand-ins each packed into one value."""
+    x, weight, total = (points[name].to_numpy() for name in ("_x", "_weight", "_total"))
+    n_rows = pc.sum(points["_n"]).as_py()
+    brief = points[:N_STAND_INS]
+    if len(points) > N_STAND_INS:
+        (nodes,), (weights,), (totals,) = stand_ins(x[None], weight[None], total[None])
+        # For counting rows, only the slab's ends matter: the first stands for one row, the last for the rest.
+        counts = np.r_[1, np.zeros(N_STAND_INS - 2, np.int64), n_rows - 1]
+        columns = {"_x": nodes, "_n": counts, "_weight": weights, "_total": totals}
+        brief = pa.table([columns.get(name, brief[name]) for name in brief.column_names], schema=brief.schema)
+    row = [points["_group"][:1].combine_chunks(), x[:1], x[-1:], [n_rows], [_packed(points)], [_packed(brief)]]
+    return pa.record_batch(row, ["_group", "lo", "hi", "n", "in_full", "in_brief"])
+
+
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def _plan_pieces(slabs: pa.Table, share: Fraction) -> pa.Table:
@@ -120,66 +183,33 @@ def _plan_pieces(slabs: pa.Table, share: Fraction) -> pa.Table:
     The window that starts at row ``j`` serves the x up to the midpoint of rows ``j`` and ``j + size``.
     As it slides, its ends change slab only twice per slab, so there are few combinations.
     """
-    slabs = slabs.sort_by("_slab")
-    number, lo, hi, n = (slabs[name].to_numpy() for name in ("_slab", "lo", "hi", "n"))
+    slabs = slabs.sort_by("slab")
+    lo, hi, n = (slabs[name].to_numpy() for name in ("lo", "hi", "n"))
     ends = np.cumsum(n)
     size = window_size(ends[-1], share)
 
     def slab_of(row):
         return np.searchsorted(ends, row, side="right").clip(max=len(n) - 1)
 
-    def at_least(row):
+    def x_at_least(row):
         return np.where(row == ends[slab_of(row)] - 1, hi[slab_of(row)], lo[slab_of(row)])
 
-    def at_most(row):
+    def x_at_most(row):
         return np.where(row == (ends - n)[slab_of(row)], lo[slab_of(row)], hi[slab_of(row)])
 
-    starts = np.unique(np.r_[0, ends, ends - size + 1].clip(0, ends[-1] - size + 1))
-    begin, end = starts[:-1], starts[1:] - 1
-    lower = np.r_[-np.inf, (at_least(begin - 1) + at_least(begin - 1 + size))[1:] / 2]
-    upper = np.r_[(at_most(end) + at_most(end + size))[:-1] / 2, np.inf]
+    changes = np.unique(np.r_[0, ends, ends - size + 1].clip(0, ends[-1] - size + 1))
+    begin, end = changes[:-1], changes[1:] - 1
+    lower = np.r_[-np.inf, (x_at_least(begin - 1) + x_at_least(begin - 1 + size))[1:] / 2]
+    upper = np.r_[(x_at_most(end) + x_at_most(end + size))[:-1] / 2, np.inf]
     centres = list(map(np.arange, np.searchsorted(hi, lower), np.searchsorted(lo, upper, side="right")))
     begin = np.repeat(begin, [len(some) for some in centres])
     return pa.table(
         {
             "_group": pa.repeat(slabs["_group"][0], len(begin)),
-            "_piece": np.arange(len(begin)),
-            "first": number[slab_of(begin)],
-            "centre": number[np.concatenate(centres)],
-            "last": number[slab_of(begin + size - 1)],
-            "lowest": np.full(len(begin), number[0]),
-            "highest": np.full(len(begin), number[-1]),
+            "piece": np.arange(len(begin)),
+            "first": slab_of(begin),
+            "centre": np.concatenate(centres),
+            "last": slab_of(begin + size - 1),
+            "n_slabs": np.full(len(begin), len(n)),
         }
     )
-
-
-def _smooth(points: DataFrame, keep: Sequence[str], share: Fraction) -> DataFrame:
-    """Smooth every piece; the points of a piece must already share a partition."""
-    carried = ["_group", "_x", "_n", *keep]
-
-    def smooth_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_pieces(batches):
-            x, n, weight, total, role = (table[c].to_numpy() for c in ("_x", "_n", "_weight", "_total", "_role"))
-            at = np.flatnonzero(role & _CENTRE)
-            first, last = nearest_windows(x, n, starts, at, share)
-            # A slab is the centre of several pieces. Each point belongs to the one with its window's ends.
-            here = (role[first] & _FIRST > 0) & (role[last] & _LAST > 0)
-            smooth = fit_lines(x, weight, total, at[here], first[here], last[here])
-            yield from table.select(carried).take(at[here]).append_column("smooth", pa.array(smooth)).to_batches()
-
-    schema = points.selectExpr(*carried, "double(NULL) AS smooth").schema
-    return points.sortWithinPartitions("_group", "_piece", "_x").mapInArrow(smooth_pieces, schema)
-
-
-def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Recut sorted batches so that no piece is split, and give the rows at which pieces start."""
-    unfinished = None
-    for batch in filter(len, batches):
-        table = pa.table(batch) if unfinished is None else pa.concat_tables([unfinished, pa.table(batch)])
-        changes = [pc.not_equal(table[name][1:], table[name][:-1]) for name in ("_group", "_piece")]
-        starts = np.r_[0, 1 + np.flatnonzero(pc.or_(*changes).to_numpy())]
-        if len(starts) > 1:
-            yield table[: starts[-1]], starts[:-1]
-        unfinished = table[starts[-1] :]
-    if unfinished is not None:
-        yield unfinished, np.array([0])

@@ -41,8 +41,9 @@ def stage(frame: DataFrame) -> DataFrame:
 def stage_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``frame`` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()
-    staged = stage(frame.observe(observation, *(F.expr(f"{total} AS {name}") for name, total in totals.items())))
-    return staged, observation.get
+    fields = ", ".join(f"{total} AS {name}" for name, total in totals.items())
+    staged = stage(frame.observe(observation, F.expr(f"struct({fields}) AS totals")))
+    return staged, observation.get["totals"].asDict()
 
 
 @cache

@@ -8,18 +8,28 @@ import pytest
 
 from halfstar.models import bias, sweep
 from halfstar.models.refresh import RefreshableModel
+from halfstar.operators.joins import BROADCAST_SETTING
 from halfstar.plans import effects, predictions, tuning
 from tests.datasets import FEED_START, STARS, awkward_tables, random_events, random_ratings
-from tests.support import add_file, fit_by_hand, ratings_table, rows_of, stop_before_commit, write_inputs
+from tests.support import (
+    add_file,
+    fit_by_hand,
+    plan_of,
+    ratings_table,
+    rows_of,
+    session_settings,
+    stop_before_commit,
+    write_inputs,
+)
 
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 2.0), (3, 20, 3.5), (3, 30, 0.5)]
 TEST = [(1, 30, 2.5), (2, 20, 3.0), (3, 10, 3.5)]
 UNKNOWN = [(9, 10, 1.0), (1, 99, 1.0)]
 
 
-def rmse_by_hand(*lambdas):
-    mu, b_i, b_u = fit_by_hand(TRAIN, *lambdas)
-    return np.sqrt(np.mean([(rating - mu - b_i[item] - b_u[user]) ** 2 for user, item, rating in TEST]))
+def rmse_by_hand(*lambdas, train=TRAIN, test=TEST):
+    mu, b_i, b_u = fit_by_hand(train, *lambdas)
+    return np.sqrt(np.mean([(rating - mu - b_i[item] - b_u[user]) ** 2 for user, item, rating, *_ in test]))
 
 
 def test_a_saved_model_predicts_a_worked_example(spark, store):
@@ -42,6 +52,18 @@ def test_the_sweep_equals_separate_fits(spark):
     assert tuple(sweep.best_lambdas(errors).first()) == pytest.approx((0, 2.25, 0.104925), abs=1e-6)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_user_who_is_divided_among_tasks_is_swept_as_one(spark, broadcast_bytes):
+    train, test = (random_ratings(n, [0, 0, 0, 1, 2, *range(3, 9)], range(30), seed=n) for n in (9000, 500))
+    folds = sweep.Folds.single(ratings_table(spark, train), ratings_table(spark, test))
+    with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        errors = sweep.lambda_sweep(folds, [0, 50])
+
+    assert "_salt" in plan_of(errors)
+    expected = {lam: rmse_by_hand(lam, train=train, test=test) for lam in (0, 50)}
+    assert {row.lam: row.rmse for row in errors.collect()} == pytest.approx(expected, rel=1e-12)
+
+
 def rmse_by_sign(above, below):
     return rmse_by_hand(lambda gap: above if gap >= 0 else below, bias.DEFAULT_LAMBDA)
 

@@ -101,6 +101,10 @@ def test_factors_beat_the_bias_model_on_newer_ratings_and_can_be_loaded(spark, s
     assert list(again.pred) == list(table.pred)
 
 
+def vectors_of(side):
+    return {row[0]: np.array(row[1:]) for row in side.table.collect()}
+
+
 def test_item_factors_solve_their_ridge_regressions(factor_model):
     p, q = vectors_of(factor_model.users), vectors_of(factor_model.items)
     mu, b_i, b_u = fit_by_hand(RATINGS, bias.DEFAULT_LAMBDA)
