@@ -16,14 +16,16 @@ from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import BiasModel
 from halfstar.models.vectors import gram_sums, numbered, random_vector, symmetric, times_matrix
+from halfstar.operators.activity import add_up
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import literal_table
 from halfstar.sources.scratch import stage
 
-# The covariance of the genres is the one matrix that is decomposed in one place: 128 MB at this size.
-MAX_GENRES = 4096
+# Up to this many genres, their covariance matrix is small enough to decompose directly: 8 MB.
+MAX_DENSE_GENRES = 1024
 
 _SPARE_VECTORS = 9
+_COMPONENT_TOLERANCE = 2e-7
 # Squared lengths below these, relative to the largest and absolute, are rounding noise.
 _RELATIVE_NOISE, _ABSOLUTE_NOISE = 1e-12, 1e-24
 
@@ -46,24 +48,29 @@ class SingularVectors:
 
 
 def truncated_svd(
-    cells: DataFrame, n_components: int = 3, tolerance: float = 0.009, max_products: int = 1000, seed: int = 1
+    cells: DataFrame,
+    n_components: int = 3,
+    tolerance: float = 0.009,
+    centred: bool = False,
+    max_products: int = 2000,
+    seed: int = 1,
 ) -> SingularVectors:
     """The leading singular triplets of the sparse matrix ``user_id, item_id, value``, one row per cell.
 
     Subspace iteration multiplies a block of vectors by the matrix and its transpose in turn. Each
     product is a join and a sum, and the vectors stay distributed; only their small matrix of inner
     products is collected, to orthonormalise them. It stops when every triplet's residual is below
-    ``tolerance`` times its value. Singular values of zero are left out.
+    ``tolerance`` times its value. Singular values of zero are left out. With ``centred``, each item's
+    mean over all users is subtracted first, without filling in the empty cells.
+
+    ``cells`` is read once per product, so it should be a stored table.
     """
-    cells = stage(cells)
     columns = numbered("v", n_components + _SPARE_VECTORS)
     rows = cells.selectExpr("*", *random_vector("user_id", columns, seed))
     source = image = squares = None
 
     for key in islice(cycle(["item_id", "user_id"]), max_products):
-        sums = rows.groupBy(key).agg(*(F.expr(f"sum(value * {name}) AS {name}") for name in columns))
-        product = Lookup.staged(sums, key, gram=gram_sums(columns))
-        gram = symmetric(np.array(product.totals["gram"]), len(columns))
+        product, gram = _multiply(rows, key, columns, centred and key == "user_id")
 
         # The matrix maps ``source`` exactly onto ``image`` times the values. Whatever length the way
         # back has in excess of them is the residual.
@@ -73,16 +80,22 @@ def truncated_svd(
 
         squares, axes = _principal_axes(gram)
         if not len(squares):
-            return SingularVectors([], cells.select("user_id").limit(0), cells.select("item_id").limit(0))
+            return SingularVectors([], cells.select("user_id").distinct(), cells.select("item_id").distinct())
         kept = columns[: len(squares)]
-        source = image and image.select(*times_matrix(columns, axes, kept))
+        source = image.select(*times_matrix(columns, axes, kept)) if image else None
         image = product.select(*times_matrix(columns, axes / np.sqrt(squares), kept))
         rows, columns = attach(cells, image, how="inner"), kept
 
     raise RuntimeError(f"the singular vectors did not settle within {max_products} products")
 
 
-def taste_components(train: DataFrame, catalogue: DataFrame, model: BiasModel, n_components: int = 3) -> DataFrame:
+def taste_components(
+    train: DataFrame,
+    catalogue: DataFrame,
+    model: BiasModel,
+    n_components: int = 3,
+    max_dense_genres: int = MAX_DENSE_GENRES,
+) -> DataFrame:
     """``user_id, pc1, pc2, ...``: principal component scores of the users' shrunken residuals per genre.
 
     A genre that a user never rated counts as 0. Columns are centred but not scaled. Each axis points
@@ -91,26 +104,52 @@ def taste_components(train: DataFrame, catalogue: DataFrame, model: BiasModel, n
     films = Lookup.measured(catalogue.select("item_id", F.explode(genre_names()).alias("genre")), "item_id")
     rows = attach(train.select("user_id", "item_id", "rating"), films, *model.effects, cluster_by=["user_id"])
     value = shrunken_mean(f"rating - {model.prediction}", model.lam).alias("value")
+    # Ratings without a genre leave a cell with a null genre, which keeps their user in the result.
     cells = stage(rows.groupBy("user_id", "genre").agg(value))
-    column_sums = sorted(cells.where("genre IS NOT NULL").groupBy("genre").sum("value").take(MAX_GENRES + 1))
-    if len(column_sums) > MAX_GENRES:
-        raise ValueError(f"principal components need a vocabulary of at most {MAX_GENRES} genres")
-    genres = [genre for genre, _ in column_sums]
-    means = np.array([total / model.users.n_rows for _, total in column_sums])
-
-    _, found = _principal_axes(_gram_of_genres(cells, genres) - model.users.n_rows * np.outer(means, means))
-    axes = np.zeros((len(genres), n_components))
-    for k, axis in enumerate(found.T[:n_components]):
-        axes[:, k] = axis * np.sign(axis[np.abs(axis).argmax()])
-
-    weights = numbered("w", n_components)
-    schema = ", ".join(["genre STRING", *(f"{name} DOUBLE" for name in weights)])
-    per_genre = literal_table(train.sparkSession, list(zip(genres, *axes.T.tolist(), strict=True)), schema)
+
+    column_sums = cells.where("genre IS NOT NULL").groupBy("genre").sum("value").take(max_dense_genres + 1)
+    if len(column_sums) <= max_dense_genres:
+        scores = _scores_from_covariance(cells, dict(sorted(column_sums)), model.users.n_rows, n_components)
+    else:
+        scores = _scores_by_iteration(cells, n_components)
+    return scores.selectExpr("*", *(f"0D AS pc{k}" for k in range(len(scores.columns), n_components + 1)))
+
+
+def _multiply(rows: DataFrame, key: str, columns: list[str], centre: bool) -> tuple[Lookup, np.ndarray]:
+    """Per key, the sum of ``value`` times the rows' vectors; and the inner products of the result's columns."""
+    sums = rows.groupBy(key).agg(*(F.expr(f"sum(value * {name}) AS {name}") for name in columns))
+    averages = f"array({', '.join(f'avg({name})' for name in columns)})"
+    product = Lookup.staged(sums, key, gram=gram_sums(columns), means=averages)
+    gram = symmetric(np.array(product.totals["gram"]), len(columns))
+    if not centre:
+        return product, gram
+    means = product.totals["means"]
+    deviations = (f"{name} - {double(mean)} AS {name}" for name, mean in zip(columns, means, strict=True))
+    return product.select(*deviations), gram - product.n_rows * np.outer(means, means)
+
+
+def _scores_from_covariance(cells: DataFrame, column_sums: dict[str, float], n_users: int, n_axes: int) -> DataFrame:
+    genres = list(column_sums)
+    means = np.array([total / n_users for total in column_sums.values()])
+    _, found = _principal_axes(_gram_of_genres(cells, genres) - n_users * np.outer(means, means))
+    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in found.T[:n_axes]]
+
+    schema = ", ".join(["genre STRING", *(f"w{k} DOUBLE" for k in range(len(axes)))])
+    weights = literal_table(cells.sparkSession, list(zip(genres, *axes, strict=True)), schema)
+    scores = (f"coalesce(w{k}, 0D) - {double(means @ axis)} AS pc{k + 1}" for k, axis in enumerate(axes))
+    terms = cells.join(F.broadcast(weights), "genre", "left")
+    terms = terms.selectExpr("user_id", "value", *(f"value * w{k} AS w{k}" for k in range(len(axes))))
+    return add_up(["user_id"], terms).selectExpr("user_id", *scores)
+
+
+def _scores_by_iteration(cells: DataFrame, n_axes: int) -> DataFrame:
+    matrix = cells.selectExpr("user_id", "coalesce(genre, '') AS item_id", "IF(genre IS NULL, 0D, value) AS value")
+    found = truncated_svd(matrix, n_axes, _COMPONENT_TOLERANCE, centred=True)
     scores = (
-        F.expr(f"coalesce(sum(value * {name}), 0D) - {double(centre)} AS pc{k + 1}")
-        for k, (name, centre) in enumerate(zip(weights, means @ axes, strict=True))
+        (F.col(f"v{k}") * value * found.items.selectExpr(f"sign(max_by(v{k}, abs(v{k})))").scalar()).alias(f"pc{k + 1}")
+        for k, value in enumerate(found.values)
     )
-    return cells.join(F.broadcast(per_genre), "genre", "left").groupBy("user_id").agg(*scores)
+    return found.users.select("user_id", *scores)
 
 
 def _gram_of_genres(cells: DataFrame, genres: list[str]) -> np.ndarray:

@@ -59,7 +59,7 @@ class Folds:
     def repeats(cls, holdouts: DataFrame, n_repeats: int) -> Folds:
         """The repeats, numbered from 1, of ``splits.repeated_holdouts``."""
         held = "bit_get(held, {fold} - 1)"
-        return cls(stage(holdouts.select(*_COLUMNS, "held")), range(1, n_repeats + 1), f"{held} = 0", f"{held} = 1")
+        return cls(holdouts.select(*_COLUMNS, "held"), range(1, n_repeats + 1), f"{held} = 0", f"{held} = 1")
 
     @classmethod
     def disjoint(cls, ratings: DataFrame, k: int) -> Folds:

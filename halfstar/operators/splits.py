@@ -6,7 +6,8 @@ on neither row order nor partitioning.
 
 No stratum is sorted. One scan counts rows by hash prefix to find where each quota ends, and a second
 compares every row with that point. All draws share both scans; a row's outcomes are kept as a bit
-mask in which bit ``k`` stands for the ``k``-th draw.
+mask in which bit ``k`` stands for the ``k``-th draw. Holdouts come back staged, so reading one several
+times repeats neither the hashing nor a shuffle.
 """
 
 from __future__ import annotations
@@ -230,4 +231,4 @@ def _repair(flagged: DataFrame) -> DataFrame:
         return attach(flagged, *lost).selectExpr(*flagged.columns, f"{held} AS held")
     # Only drawn rows can be held, so the others are spared the shuffle.
     candidates = attach(flagged.where("drawn != 0"), *lost).selectExpr(*flagged.columns, f"{held} AS held")
-    return flagged.where("drawn = 0").selectExpr("*", "0L AS held").unionByName(candidates)
+    return flagged.where("drawn = 0").selectExpr("*", "0L AS held").unionByName(stage(candidates))

@@ -11,7 +11,7 @@ from halfstar.operators import splits
 from halfstar.operators.activity import rating_totals
 from halfstar.operators.joins import attach
 from halfstar.operators.profile import SUMMARY_FIGURES, structure, summarize
-from halfstar.plans.inputs import films, history, newer_ratings
+from halfstar.plans.inputs import films, history, newer_ratings, standard_split
 from halfstar.sources.scratch import stage
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS
@@ -31,8 +31,7 @@ def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each column of train and of validation, to confirm that the two are alike."""
-    split = stage(splits.holdout(history(spark, data_dir)).select(*RATING_COLUMNS, "split"))
-    sides = splits.train_and_validation(split, RATING_COLUMNS)
+    sides = standard_split(spark, data_dir)
     sizes = reduce(DataFrame.union, (structure(rows).withColumn("part", F.lit(name)) for name, rows in sides.items()))
     return (
         sizes.where("n_rows > 0")
@@ -47,7 +46,7 @@ def repeated_holdouts(spark: SparkSession, data_dir: str, output: str | None = N
     The table ``repeated_holdouts`` has each train row once; ``splits.rows_of_repeat`` gives one repeat's
     training and test rows from it.
     """
-    holdouts = splits.repeated_holdouts(train_rows(history(spark, data_dir)))
+    holdouts = splits.repeated_holdouts(standard_split(spark, data_dir)["train"])
     holdouts = Store.at(spark, output).write("repeated_holdouts", holdouts)
 
     def sizes(bit: int) -> str:
@@ -73,8 +72,3 @@ def cold_start_repair(spark: SparkSession, data_dir: str, output: str | None = N
     sides = splits.train_and_validation(events, RATING_COLUMNS)
     Store.at(spark, output).write_bundle("repaired_split", {**sides, "train": ratings.unionByName(sides["train"])})
     return events.drop("rated_epoch")
-
-
-def train_rows(ratings: DataFrame) -> DataFrame:
-    """The train side of the standard split, staged. Tuning must never see the other side."""
-    return stage(splits.train_and_validation(splits.holdout(ratings), ratings.columns)["train"])

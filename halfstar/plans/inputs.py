@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from halfstar.operators import splits
 from halfstar.operators.exploration import Exploration
 from halfstar.operators.joins import Lookup
 from halfstar.sources.feed import valid_events
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import RATING_COLUMNS, read_table
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +16,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
 
 
+def standard_split(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The history as ``train`` and ``validation``. Neither tuning nor fitting may see the latter."""
+    return splits.train_and_validation(splits.holdout(history(spark, data_dir)), RATING_COLUMNS)
+
+
 def newer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events of the feed, each once. They follow the history, so they make an honest test set."""
     return valid_events(read_table(spark, data_dir, "rating_feed"))

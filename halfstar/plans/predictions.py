@@ -12,10 +12,8 @@ from halfstar.models import bias, extensions
 from halfstar.models.bias import DEFAULT_LAMBDA
 from halfstar.models.recommend import recommend_by_bias
 from halfstar.models.sweep import Folds, lambda_sweep
-from halfstar.operators import splits
 from halfstar.operators.joins import attach
-from halfstar.plans.inputs import history, newer_ratings
-from halfstar.sources.scratch import stage
+from halfstar.plans.inputs import history, newer_ratings, standard_split
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 
@@ -23,11 +21,10 @@ from halfstar.sources.tables import RATING_COLUMNS, read_table
 def validation_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit on the train set and predict every validation rating; write the model, predictions and error."""
     store = Store.at(spark, output)
-    split = stage(splits.holdout(history(spark, data_dir)).select(*RATING_COLUMNS, "split"))
-    train, validation = splits.train_and_validation(split, RATING_COLUMNS).values()
-    model = bias.fit(train)
+    sides = standard_split(spark, data_dir)
+    model = bias.fit(sides["train"])
     model.save(store)
-    predictions = store.write("validation_predictions", model.predict(validation))
+    predictions = store.write("validation_predictions", model.predict(sides["validation"]))
     store.write("validation_errors", model.errors(predictions))
     return predictions
 

@@ -9,8 +9,7 @@ from halfstar.models import sweep
 from halfstar.models.sweep import Folds
 from halfstar.operators import splits
 from halfstar.operators.ranking import place_in
-from halfstar.plans.holdouts import train_rows
-from halfstar.plans.inputs import history, newer_ratings
+from halfstar.plans.inputs import history, newer_ratings, standard_split
 from halfstar.sources.scratch import stage
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS
@@ -20,12 +19,12 @@ N_FOLDS = 10
 
 def tune_lambda(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the best of 41 lambdas on each of ten holdouts of the train set, and write the tuning table."""
-    return tune(train_rows(history(spark, data_dir)), Store.at(spark, output))
+    return tune(standard_split(spark, data_dir)["train"], Store.at(spark, output))
 
 
 def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every lambda on every tuning holdout, to see how flat the curve is around the best one."""
-    return _errors_on_holdouts(train_rows(history(spark, data_dir)))
+    return _errors_on_holdouts(standard_split(spark, data_dir)["train"])
 
 
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 
 from halfstar.models import bias
-from halfstar.models.decomposition import truncated_svd
+from halfstar.models.decomposition import taste_components, truncated_svd
 from halfstar.models.factors import FactorModel, fit_factors
 from halfstar.models.recommend import recommend_by_bias, recommend_by_factors
 from halfstar.plans import effects, factors
 from halfstar.session import literal_table
 from halfstar.sources.store import Store
+from halfstar.sources.tables import SCHEMAS
 from tests.datasets import random_ratings, write_empty, write_unanimous
 from tests.support import fit_by_hand, ratings_table, rows_of, run_sql, write_inputs
 
@@ -74,6 +75,15 @@ def test_taste_components_match_a_dense_decomposition(spark, sample_dir, residua
     assert found == pytest.approx(np.column_stack([matrix.index, centred @ axes.T]), abs=1e-9)
 
 
+def test_a_vocabulary_too_large_for_one_matrix_gives_the_same_components(spark):
+    train = ratings_table(spark, RATINGS)
+    films = [(item, None, f"a{item % 5}|b{item % 3}") for item in range(1, 90)]
+    arguments = train, literal_table(spark, films, SCHEMAS["catalogue"]), bias.fit(train)
+
+    iterated, direct = taste_components(*arguments, max_dense_genres=2), taste_components(*arguments)
+    np.testing.assert_allclose(rows_of(iterated), rows_of(direct), atol=1e-7)
+
+
 def test_missing_axes_score_zero(spark, tmp_path):
     ratings = [(1, 1, 5.0, None), (2, 1, 1.0, None), (3, 2, 3.0, None)]
     folder = write_inputs(tmp_path, ratings=ratings, catalogue=[(1, None, "Farce")])
