@@ -72,7 +72,8 @@ class BiasModel(ItemModel):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``pred`` to every row. It is null, with no fallback, where the user or item is unknown."""
-        return attach(pairs, *self.effects).selectExpr(*pairs.columns, f"{self.prediction} AS pred")
+        effects = (lookup.narrowed_to(pairs) for lookup in self.effects)
+        return attach(pairs, *effects).selectExpr(*pairs.columns, f"{self.prediction} AS pred")
 
     def residuals(self, ratings: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """``user_id, item_id, residual`` for the ratings that the model can predict."""

@@ -19,6 +19,7 @@ from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import ItemModel
 from halfstar.models.factors import FactorModel
 from halfstar.models.vectors import as_matrix, dot
+from halfstar.operators.distributions import value_counts
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.ranking import rank_rows, top_per_group
 from halfstar.session import literal_table, shuffle_partitions
@@ -79,15 +80,20 @@ def recommend_by_factors(
 
     An item scores ``b_i + p.q`` for a user, which is at most ``b_i + |p| * |q|``. The user's k-th best
     score on the short list sets a bar, and only items whose bound reaches that bar are scored as well.
+    Of items that the model cannot tell apart, a user with ``n`` ratings needs only the first ``n + k``.
     """
     p, q = model.user_columns, model.item_columns
-    item_effects, user_effects = model.baseline.effects
-    users = model.users.table.join(user_effects.table, "user_id").selectExpr("*", f"sqrt({dot(p, p)}) AS user_norm")
-    items = model.items.table.join(item_effects.table, "item_id").selectExpr("*", f"sqrt({dot(q, q)}) AS norm")
-    items, extent = stage_with_totals(items, span="greatest(max(norm), max(b_i) - min(b_i))")
+    users = model.users.table.join(model.baseline.users.table, "user_id")
+    users = users.selectExpr("*", f"sqrt({dot(p, p)}) AS user_norm", f"n + {k:d} AS last_twin").drop("n")
+    items = model.items.table.join(model.baseline.items.table.drop("n"), "item_id")
+    items, extent = stage_with_totals(
+        items.selectExpr("*", f"sqrt({dot(q, q)}) AS norm"), span="greatest(max(norm), max(b_i) - min(b_i))"
+    )
+    items = _number_twins(items, ["b_i", *q], max(k, shortlist_size // 8))
 
     typical_norm = model.users.table.selectExpr(f"avg(sqrt({dot(p, p)}))").first()[0]
-    shortlist = items.orderBy(F.expr(f"b_i + {double(typical_norm)} * norm").desc(), "item_id").take(shortlist_size)
+    strongest = [F.expr(f"b_i + {double(typical_norm)} * norm").desc(), "item_id"]
+    shortlist = items.where(f"twin_no <= {k:d}").orderBy(*strongest).take(shortlist_size)
     users = stage(_score_shortlist(users, train, sorted(shortlist), model, k))
     candidates = users.selectExpr("user_id", "b_u", "inline(picks)")
 
@@ -118,6 +124,20 @@ def _unrated(candidates: DataFrame, train: DataFrame) -> DataFrame:
     return candidates.join(train.select(*pair).distinct(), pair, "left_anti")
 
 
+def _number_twins(items: DataFrame, traits: list[str], crowd: int) -> DataFrame:
+    """Add ``twin_no``: the item's place by id among those with the same traits, if over ``crowd`` share them, else 1.
+
+    All films whose only rating is the same stars from the same busy user are such twins.
+    """
+    crowds = Lookup.staged(value_counts(items, *traits).where(f"n > {crowd}"), *traits, n_members="sum(n)")
+    if crowds.n_rows == 0:
+        return items.selectExpr("*", "1L AS twin_no")
+    members = rank_rows(attach(items, crowds, how="left_semi"), [*traits, "item_id"], crowds.totals["n_members"])
+    firsts = Lookup(members.groupBy(*traits).agg(F.expr("min(place) AS first")), crowds.keys, crowds.n_rows)
+    numbered = attach(members, firsts).selectExpr(*items.columns, "place - first + 1 AS twin_no")
+    return stage(attach(items, crowds, how="left_anti").selectExpr("*", "1L AS twin_no").union(numbered))
+
+
 def _score_shortlist(users: DataFrame, train: DataFrame, shortlist: list, model: FactorModel, k: int) -> DataFrame:
     """Add each user's best unrated ``picks`` from the short list, and the ``bar`` that the k-th of them sets."""
     ids = np.array([item.item_id for item in shortlist], np.int64)
@@ -154,18 +174,26 @@ def _score_shortlist(users: DataFrame, train: DataFrame, shortlist: list, model:
 def _reaching_the_bar(users: DataFrame, items: DataFrame, step: float) -> DataFrame:
     """Join each user to the items whose bound may reach the user's bar.
 
-    Items lie on a grid by ``norm`` and ``b_i``. In each band of norms, a user needs only the cells
-    above some ``b_i``, and in most bands none at all.
+    Items lie on a grid by ``norm`` and ``b_i``, with later twins on tiers of their own. In each band
+    of norms, a user needs only the cells above some ``b_i``, and in most bands none at all.
     """
-    cell = (f"floor(norm / {double(step)}) AS band", f"floor(b_i / {double(step)}) AS level")
-    grid = Lookup.staged(items.selectExpr("*", *cell), "band", "level")
-    bands = grid.table.groupBy("band").agg(F.max("norm"), F.min("b_i"), F.max("b_i")).collect()
-    described = ", ".join(f"struct({band}L, {', '.join(map(double, limits))})" for band, *limits in bands)
+    cells = items.selectExpr(
+        "*",
+        f"floor(norm / {double(step)}) AS band",
+        "floor(log2(twin_no)) AS tier",
+        f"floor(b_i / {double(step)}) AS level",
+    )
+    grid = Lookup.staged(cells, "band", "tier", "level")
+    limits = (F.min("twin_no"), F.max("norm"), F.min("b_i"), F.max("b_i"))
+    bands = ", ".join(
+        f"struct({band}L, {tier}L, {', '.join(map(double, found))})"
+        for band, tier, *found in grid.table.groupBy("band", "tier").agg(*limits).collect()
+    )
     needed = f"bar - user_norm * max_norm - {double(2 * _SLACK)}"
     levels = f"sequence(floor(greatest({needed}, min_b) / {double(step)}), floor(max_b / {double(step)}))"
     wanted = (
-        users.selectExpr("*", f"inline(array({described})) AS (band, max_norm, min_b, max_b)")
-        .where(f"{needed} <= max_b")
-        .selectExpr(*users.columns, "band", f"explode({levels}) AS level")
+        users.selectExpr("*", f"inline(array({bands})) AS (band, tier, first_twin, max_norm, min_b, max_b)")
+        .where(f"first_twin <= last_twin AND {needed} <= max_b")
+        .selectExpr(*users.columns, "band", "tier", f"explode({levels}) AS level")
     )
     return attach(wanted, grid, how="inner")

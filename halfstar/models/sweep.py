@@ -237,13 +237,17 @@ def _user_sums(
 
 def _test_squares(rows: DataFrame, lambdas: Sequence[float], *by: str) -> DataFrame:
     """Per lambda, the sums over the scored test rows that involve no user effect."""
-    per_row = (
+    errors = (f"(deviation - gap / (n_item + {double(lam)}))" for lam in lambdas)
+    return (
         rows.where("is_test")
-        .selectExpr("*", f"posexplode({_doubles(lambdas)}) AS (i, lam)")
-        .selectExpr("*", "deviation - gap / (n_item + lam) AS e")
-        .selectExpr(*by, "i", "1L AS n_scored", "e * e AS squares", "deviation * deviation AS naive_squares")
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(1L) AS n_scored"),
+            F.expr("sum(deviation * deviation) AS naive_squares"),
+            _array((f"sum({e} * {e})" for e in errors), "squares"),
+        )
+        .selectExpr(*by, "n_scored", "naive_squares", "posexplode(squares) AS (i, squares)")
     )
-    return add_up([*by, "i"], per_row)
 
 
 def _errors_of_pairs(lambdas: Sequence[float], only_fold: DataFrame, *terms: DataFrame) -> DataFrame:

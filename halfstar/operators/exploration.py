@@ -26,6 +26,7 @@ from halfstar.sources.tables import RATING_COLUMNS
 
 # The ratings that a film needs before its mean is trusted.
 MIN_SUPPORT = 20
+# The shares of the points that each local line is fitted to, for a user and across genres.
 DRIFT_SPAN = 0.5
 GENRE_SPAN = 0.8
 
@@ -89,58 +90,74 @@ class Exploration:
         return _side_by_side(self.counts(), self.date_ranges(), centre)
 
     def column_summary(self) -> DataFrame:
+        """Exact minimum, quartiles, mean, maximum and null count of each ratings column."""
         return summarize({"ratings": self.ratings}, RATING_COLUMNS).drop("part")
 
     def rating_levels(self) -> DataFrame:
+        """``place, rating, n`` for the star levels in use."""
         return self.per_level.select(place_in(["rating"]).alias("place"), "rating", "n")
 
     def rating_moments(self) -> DataFrame:
+        """One row: the centre, spread and shape of all ratings."""
         return _as_rating_figures(distributions.scale_moments(self.per_level, "rating", weight="n"))
 
     def rating_histogram(self, bins: int = 10) -> DataFrame:
+        """``bin, lo, hi, n`` over the ratings."""
         return histogram(self.per_level, "rating", bins, weight="n").drop("density")
 
     def rounded_rating_histogram(self, bins: int = 5) -> DataFrame:
-        """Halves round to the even star, so that they do not all push upwards."""
+        """``rating_histogram`` over whole stars. Halves go to the even star, so they do not all push upwards."""
         return histogram(self.per_level, "bround(rating)", bins, weight="n").drop("density")
 
     def by_production_year(self) -> DataFrame:
+        """``prod_year, n``, for the films whose title has a year."""
         years = self.catalogue.select("item_id", production_year().alias("prod_year")).where("prod_year IS NOT NULL")
         return value_counts(self.per_item.join(years, "item_id"), "prod_year", weight="n")
 
     def top_production_years(self, k: int = 10) -> DataFrame:
+        """The ``k`` most rated production years."""
         return leaderboard(self.by_production_year(), "prod_year", "n", k)
 
     def by_rating_year(self) -> DataFrame:
+        """``place, rate_year, n``, busiest first. Ratings without a time have a null year."""
         return self.per_year.select(place_in([F.desc("n"), F.asc_nulls_last("rate_year")]).alias("place"), "*")
 
     def rating_year_histogram(self, bins: int = 30) -> DataFrame:
+        """``bin, lo, hi, n`` over the years in which ratings were given."""
         return histogram(self.per_year, "rate_year", bins, weight="n").drop("density")
 
     def yearly_volume_ratio(self) -> DataFrame:
+        """One row: the busiest full year against the quietest."""
         full_years = without_ends(self.per_year, "rate_year")
         extremes = full_years.selectExpr("count(*) AS n_years", "max(n) AS max_n", "min(n) AS min_n")
         return extremes.selectExpr("*", "max_n / min_n AS ratio", "100 * bigint(bround(max_n / min_n)) AS ratio_pct")
 
     def yearly_volume_trend(self) -> DataFrame:
+        """The counts of the full years with their least-squares line."""
         return linear_trend(without_ends(self.per_year, "rate_year"), "rate_year", "n")
 
     def item_rating_moments(self) -> DataFrame:
+        """``rating_moments`` per film."""
         return _as_rating_figures(distributions.scale_moments(self.ratings, "rating", by=["item_id"]))
 
     def item_popularity_histogram(self, bins: int = 50) -> DataFrame:
+        """``bin, lo, hi, n`` over the films' numbers of ratings."""
         return histogram(self.per_item, "n", bins).drop("density")
 
     def item_popularity_log_histogram(self, bins: int = 200) -> DataFrame:
+        """``item_popularity_histogram`` with bins of equal width on a logarithmic scale."""
         return histogram(self.per_item, "n", bins, log10=True).drop("density")
 
     def item_activity_distribution(self) -> DataFrame:
+        """How many films have each number of ratings."""
         return activity_distribution(self.per_item, "n_items")
 
     def most_rated_items(self, k: int = 10) -> DataFrame:
+        """The ``k`` films with the most ratings."""
         return self.with_titles(leaderboard(self.per_item, "item_id", "n", k)).select("place", "item_id", "title", "n")
 
     def best_and_worst_items(self, k: int = 10, min_count: int = 1) -> DataFrame:
+        """Two boards of ``k`` films by mean rating, among those with at least ``min_count`` ratings."""
         best, worst = (
             leaderboard(self.per_item, "item_id", "mean_rating", k, min_count, ascending).selectExpr("*", board)
             for board, ascending in (("'best' AS board", False), ("'worst' AS board", True))
@@ -148,6 +165,7 @@ class Exploration:
         return self.with_titles(best.union(worst)).select("board", "place", "item_id", "title", "mean_rating", "n")
 
     def popularity_bands(self) -> DataFrame:
+        """The level and scatter of film means, by the number of digits of the films' counts."""
         banded = self.per_item.select("*", digit_count("n").alias("band"), self._global_mean().alias("mu"))
         return banded.groupBy("band").agg(
             F.expr("count(*) AS n_items"),
@@ -158,18 +176,23 @@ class Exploration:
         )
 
     def top_users(self, k: int = 10) -> DataFrame:
+        """The ``k`` users with the most ratings."""
         return leaderboard(self.per_user, "user_id", "n", k).select("place", "user_id", "n")
 
     def user_activity_distribution(self) -> DataFrame:
+        """How many users gave each number of ratings."""
         return activity_distribution(self.per_user, "n_users").drop("lowest_place")
 
     def user_mean_histogram(self, bins: int = 30) -> DataFrame:
+        """``bin, lo, hi, n, density`` over the users' mean ratings."""
         return histogram(self.per_user, "mean_rating", bins)
 
     def user_mean_normal_curve(self, points: int = 101) -> DataFrame:
+        """The normal density fitted to the users' mean ratings."""
         return distributions.normal_curve(self.per_user, "mean_rating", points)
 
     def user_mean_moments(self) -> DataFrame:
+        """One row: the centre, spread and shape of the users' mean ratings."""
         return distributions.moments(self.per_user, "mean_rating").withColumnRenamed("mean", "mean_of_means")
 
     def rating_drift(self, span: float = DRIFT_SPAN) -> DataFrame:
@@ -185,18 +208,22 @@ class Exploration:
         return _smooth_over_tenure(rows.withColumn("sqrt_days", sqrt_days("rated_epoch", "first_epoch")), span)
 
     def genre_vocabulary(self) -> DataFrame:
+        """``genre, n_items`` over the rated films."""
         entries = by_genre(self.per_item.select("item_id"), self.catalogue)
         return value_counts(entries, "genre").withColumnRenamed("n", "n_items")
 
     def genre_stats(self, match: Match = "token") -> DataFrame:
+        """``genre, n, mean_rating``. See ``by_genre`` for the two ways to ``match``."""
         return genre_totals(self.per_item, self.catalogue, match)
 
     def genre_popularity_smooth(self, span: float = GENRE_SPAN) -> DataFrame:
+        """``genre_stats`` of the real genres, with the mean smoothed against the count."""
         genres = stage(self.genre_stats().where(F.col("genre") != NO_GENRES).selectExpr("*", "double(n) AS volume"))
         curve = loess(genres, "volume", "mean_rating", span).drop("n")
         return genres.join(curve, "volume").drop("volume")
 
     def genre_box_stats(self, match: Match = "token") -> DataFrame:
+        """One box per genre, placed by ascending mean, beside the mean of all ratings."""
         return _as_rating_figures(self._genre_boxes(match)).select(
             "genre",
             place_in(["mean_rating", "genre"]).alias("place"),
@@ -205,14 +232,17 @@ class Exploration:
         )
 
     def genre_box_outliers(self, match: Match = "token") -> DataFrame:
+        """``genre, rating, n`` for the star levels beyond the whiskers."""
         return self._genre_boxes(match).selectExpr("genre", "inline(outliers) AS (rating, n)")
 
     def genre_leaderboards(self, k: int = 10, min_count: int = MIN_SUPPORT) -> DataFrame:
+        """The ``k`` best films of each genre, among those with at least ``min_count`` ratings."""
         entries = by_genre(self.per_item.where(f"n >= {min_count:d}"), self.catalogue)
         boards = top_per_group(entries, "genre", [F.desc("mean_rating"), "item_id"], k)
         return boards.select("genre", "place", "item_id", "title", "mean_rating", "n")
 
     def genre_volume_trends(self) -> DataFrame:
+        """Count and mean per genre and full year, with each genre's least-squares line."""
         ends = self.ratings.select(F.struct(utc_year("min(rated_epoch)"), utc_year("max(rated_epoch)"))).scalar()
         dated = self.ratings.withColumn("rate_year", utc_year("rated_epoch"))
         per_item_year = rating_totals(dated, "item_id", "rate_year")

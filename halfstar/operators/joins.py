@@ -58,6 +58,17 @@ class Lookup:
         """The keys with other columns. Expressions must not create new strings or arrays."""
         return replace(self, table=self.table.selectExpr(*self.keys, *expressions))
 
+    def narrowed_to(self, rows: DataFrame) -> Lookup:
+        """For a large table with one row per key: only what ``rows`` ask for, if they are few enough to broadcast.
+
+        A small batch then costs a scan of the table instead of a shuffle of it.
+        """
+        if self.fits_in_memory:
+            return self
+        needed = self.table.join(F.broadcast(rows.select(*self.keys)), list(self.keys), "left_semi")
+        narrowed = replace(self, table=needed, n_rows=rows.count())
+        return narrowed if narrowed.fits_in_memory else self
+
     @property
     def fits_in_memory(self) -> bool:
         """Whether the table is small enough to hand to every executor."""

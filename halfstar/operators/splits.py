@@ -29,9 +29,11 @@ from halfstar.operators.ranking import rank_rows
 from halfstar.session import literal_table, run_together
 from halfstar.sources.scratch import stage
 
+# The standard study: a tenth is held out with seed 1, and tuning repeats that ten times.
 HOLDOUT_SHARE = Fraction(1, 10)
 SEED = 1
 REPEATS = 10
+
 KEYS = ("user_id", "item_id")
 
 _MAX_DRAWS = 62

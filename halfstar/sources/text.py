@@ -40,17 +40,14 @@ def rating_line_verdict() -> Column:
 
 def parse_ratings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The good lines as typed ratings, after the ``keep`` columns. An empty time becomes null."""
-
-    def field(number: int, data_type: str, name: str) -> str:
-        text = f"substring_index(substring_index(raw_line, '{SEPARATOR}', {number}), '{SEPARATOR}', -1)"
-        return f"try_cast(nullif(trim({text}), '') AS {data_type}) AS {name}"
-
-    return lines.where(_is_good_rating_line()).selectExpr(
+    first_two, last_two = (F.substring_index("raw_line", SEPARATOR, count) for count in (2, -2))
+    halves = lines.where(_is_good_rating_line()).select(*keep, first_two.alias("ids"), last_two.alias("rest"))
+    return halves.selectExpr(
         *keep,
-        field(1, "BIGINT", "user_id"),
-        field(2, "BIGINT", "item_id"),
-        field(3, "DOUBLE", "rating"),
-        field(4, "BIGINT", "rated_epoch"),
+        f"try_cast(substring_index(ids, '{SEPARATOR}', 1) AS BIGINT) AS user_id",
+        f"try_cast(substring_index(ids, '{SEPARATOR}', -1) AS BIGINT) AS item_id",
+        f"try_cast(substring_index(rest, '{SEPARATOR}', 1) AS DOUBLE) AS rating",
+        f"try_cast(nullif(trim(substring_index(rest, '{SEPARATOR}', -1)), '') AS BIGINT) AS rated_epoch",
     )
 
 

@@ -127,18 +127,19 @@ def stream_user_effects(
     table = UpsertTable(Store.at(spark, output), "live_user_effects", schema, ["user_id"])
     model = _frozen_model(table.store, data_dir)
     lam = double(model.lam)
-    before = model.users.table.selectExpr("user_id", "n AS n_old", f"b_u * (n + {lam}) AS old_residuals")
+    before = model.users.select("n AS n_old", f"b_u * (n + {lam}) AS old_residuals")
 
     @on_cached_batch
     def update(events: DataFrame, number: int) -> None:
+        items = model.items.select("b_i").narrowed_to(events)
         increments = (
-            attach(events.select("user_id", "item_id", "rating"), model.items.select("b_i"), how="inner")
+            attach(events.select("user_id", "item_id", "rating"), items, how="inner")
             .groupBy("user_id")
             .agg(F.expr("count(*) AS n_new"), F.expr(f"sum({model.item_residual}) AS new_residuals"))
         )
         effects = (
             table.add_to(increments)
-            .join(before, "user_id", "left")
+            .join(before.narrowed_to(events).table, "user_id", "left")
             .selectExpr("*", "n_new + coalesce(n_old, 0) AS n")
             .selectExpr(*increments.columns, "n", f"(new_residuals + coalesce(old_residuals, 0)) / (n + {lam}) AS b_u")
         )

@@ -1,4 +1,4 @@
-"""A keyed Parquet table that a stream updates at the cost of the batch, not of the table."""
+"""A keyed Parquet table that a stream updates without rewriting it."""
 
 from __future__ import annotations
 
@@ -49,9 +49,13 @@ class UpsertTable:
             self.store.write(self.batches, rows.selectExpr("*", f"{number:d}L AS {BATCH_NUMBER}"), number)
 
     def add_to(self, increments: DataFrame) -> DataFrame:
-        """``increments``, one row per key, with the stored values added to their other columns."""
+        """``increments``, one row per key, with the values upserted so far added to their other columns."""
+        if not self.store.has(self.batches):
+            return increments
         sums = increments.drop(*self.keys).columns
-        stored = self.read().selectExpr(*self.keys, *(f"{name} AS _stored_{name}" for name in sums))
+        touched = Lookup.measured(increments.select(*self.keys), *self.keys)
+        stored = attach(self.read(), touched, how="left_semi") if touched.fits_in_memory else self.read()
+        stored = stored.selectExpr(*self.keys, *(f"{name} AS _stored_{name}" for name in sums))
         return increments.join(stored, list(self.keys), "left").selectExpr(
             *self.keys, *(f"{name} + coalesce(_stored_{name}, 0) AS {name}" for name in sums)
         )

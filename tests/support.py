@@ -50,7 +50,10 @@ def add_file(data_dir, name, rows):
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    file_name = f"part-{len(list(folder.iterdir())):04d}.parquet"
+    # A running stream ignores hidden files, so it never sees this one half written.
+    pq.write_table(table, folder / f".{file_name}")
+    (folder / f".{file_name}").rename(folder / file_name)
 
 
 def write_inputs(data_dir, **tables):

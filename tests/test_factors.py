@@ -147,6 +147,15 @@ def test_factor_recommendations_do_not_depend_on_the_short_list(spark, factor_mo
     np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: p[user] @ q[item])), rtol=1e-12)
 
 
+def test_among_thousands_of_equal_items_the_first_unrated_ones_are_recommended(spark):
+    ratings = [(0, item, 4.0) for item in range(3000)] + [(1, item, 4.0) for item in range(40)] + [(2, 5, 4.0)]
+    train = ratings_table(spark, ratings)
+    found = recommend_by_factors(train, fit_factors(train, bias.fit(train), rank=2, iterations=1))
+
+    expected = [(1, item) for item in range(40, 50)] + [(2, item) for item in range(11) if item != 5]
+    assert [(user, item) for user, _, item, _ in rows_of(found)] == expected
+
+
 @pytest.mark.parametrize(
     "job",
     [

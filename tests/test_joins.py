@@ -52,6 +52,17 @@ def test_a_table_is_broadcast_only_while_its_texts_fit(spark, rows, lookup):
         assert "SortMergeJoin" in plan_of(attach(rows, lookup))
 
 
+def test_a_few_rows_get_a_large_table_narrowed_instead_of_shuffled(spark, rows):
+    large = Lookup.staged(spark.range(5000).selectExpr("id AS key", "-id AS value"), "key")
+    few = rows.where("other BETWEEN 1 AND 20")
+    with session_settings(spark, {BROADCAST_SETTING: "50000"}):
+        assert large.narrowed_to(rows) is large
+        joined = attach(few, large.narrowed_to(few))
+
+    assert "SortMergeJoin" not in plan_of(joined)
+    assert_same_table(joined, few.join(large.table, "key", "left"))
+
+
 def test_keys_of_different_types_are_refused(rows, lookup):
     with pytest.raises(TypeError):
         attach(rows.selectExpr("int(key) AS key"), lookup)

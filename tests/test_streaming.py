@@ -1,5 +1,8 @@
 """Streams end in the same tables whatever the batches, the order and the crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -62,6 +65,27 @@ def test_a_crash_between_quarantine_and_upsert_quarantines_once(spark, store, tm
     assert rows_of(quarantined) == [(2, "bad_rating"), (3, "missing_id")]
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, store, tmp_path):
+    folder = write_inputs(tmp_path, rating_lines=[(1, "a.dat", "1::2::3::4")])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while number not in store.versions("streamed_ratings"):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_load_ratings, spark, folder, store.root, Pace(interval="1 second"))
+        try:
+            wait_for_batch(0)
+            add_file(folder, "rating_lines", [(2, "b.dat", "5::6::1::")])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(1, 1, 2, 3.0, 4), (2, 5, 6, 1.0, None)]
+
+
 def test_folding_batches_changes_no_read(spark, tmp_path):
     table = UpsertTable(Store(spark, str(tmp_path)), "table", "key INT, value INT", ["key"], fold_after=2)
     expected = {}
