@@ -32,6 +32,7 @@ _N_LEADERS = 63
 _PLACES_PER_RUN = 4096
 _USERS_PER_PRODUCT = 256
 _GRID_STEPS = 32
+_ITEMS_PER_PART = 1024
 # Keeps a bound safe against rounding.
 _SLACK = 1e-9
 
@@ -67,9 +68,10 @@ def recommend_by_bias(train: DataFrame, model: ItemModel, k: int = 10) -> DataFr
     )
     if counted["n_unserved"]:
         ranked = Lookup.staged(rank_rows(model.items.select("b_i").table, order, model.items.n_rows), "place")
-        places = _leading_places(users.where(f"NOT ({is_served})"), k, ranked.n_rows)
-        candidates = attach(places, ranked, how="inner").drop("place")
-        picks = picks.unionByName(top_per_group(_unrated(candidates, train), "user_id", order, k))
+        unserved = Lookup(users.where(f"NOT ({is_served})"), ("user_id",), counted["n_unserved"])
+        candidates = attach(_leading_places(unserved.table, k, ranked.n_rows), ranked, how="inner").drop("place")
+        candidates = _unrated(candidates, attach(rated, unserved, how="left_semi"))
+        picks = picks.unionByName(top_per_group(candidates, "user_id", order, k))
     return picks.selectExpr("user_id", "place", "item_id", f"{double(model.mu)} + b_i + b_u AS pred")
 
 
@@ -175,19 +177,25 @@ def _reaching_the_bar(users: DataFrame, items: DataFrame, step: float) -> DataFr
     """Join each user to the items whose bound may reach the user's bar.
 
     Items lie on a grid by ``norm`` and ``b_i``, with later twins on tiers of their own. In each band
-    of norms, a user needs only the cells above some ``b_i``, and in most bands none at all.
+    of norms, a user needs only the cells above some ``b_i``, and in most bands none at all. The number
+    of cells is fixed, so a full cell is divided into parts that different tasks can take.
     """
-    cells = items.selectExpr(
+    cell = ["band", "tier", "level"]
+    placed = items.selectExpr(
         "*",
         f"floor(norm / {double(step)}) AS band",
         "floor(log2(twin_no)) AS tier",
         f"floor(b_i / {double(step)}) AS level",
     )
-    grid = Lookup.staged(cells, "band", "tier", "level")
-    limits = (F.min("twin_no"), F.max("norm"), F.min("b_i"), F.max("b_i"))
+    figures = ("count(*) AS n", "min(twin_no) AS twin_no", "max(norm) AS norm", "min(b_i) AS lo", "max(b_i) AS hi")
+    cells, counted = stage_with_totals(placed.groupBy(*cell).agg(*map(F.expr, figures)), n_items="sum(n)")
+    parts = F.broadcast(cells.selectExpr(*cell, f"ceil(n / {_ITEMS_PER_PART}) AS n_parts"))
+    divided = placed.join(parts, cell).selectExpr(*placed.columns, "pmod(xxhash64(item_id), n_parts) AS part")
+
+    limits = (F.min("twin_no"), F.max("norm"), F.min("lo"), F.max("hi"))
     bands = ", ".join(
         f"struct({band}L, {tier}L, {', '.join(map(double, found))})"
-        for band, tier, *found in grid.table.groupBy("band", "tier").agg(*limits).collect()
+        for band, tier, *found in cells.groupBy("band", "tier").agg(*limits).collect()
     )
     needed = f"bar - user_norm * max_norm - {double(2 * _SLACK)}"
     levels = f"sequence(floor(greatest({needed}, min_b) / {double(step)}), floor(max_b / {double(step)}))"
@@ -195,5 +203,7 @@ def _reaching_the_bar(users: DataFrame, items: DataFrame, step: float) -> DataFr
         users.selectExpr("*", f"inline(array({bands})) AS (band, tier, first_twin, max_norm, min_b, max_b)")
         .where(f"first_twin <= last_twin AND {needed} <= max_b")
         .selectExpr(*users.columns, "band", "tier", f"explode({levels}) AS level")
+        .join(parts, cell)
+        .selectExpr(*users.columns, *cell, "explode(sequence(0L, n_parts - 1)) AS part")
     )
-    return attach(wanted, grid, how="inner")
+    return attach(wanted, Lookup(divided, (*cell, "part"), counted["n_items"]), how="inner")

@@ -52,23 +52,30 @@ class Exploration:
 
     @cached_property
     def per_item_level(self) -> DataFrame:
+        """``item_id, rating, n``."""
         return value_counts(self.ratings, "item_id", "rating")
 
     @cached_property
     def per_level(self) -> DataFrame:
+        """``rating, n``."""
         return value_counts(self.ratings, "rating")
 
     @cached_property
     def per_item(self) -> DataFrame:
+        """``item_id, n, total, mean_rating``."""
         return rating_totals(self.ratings, "item_id")
 
     @cached_property
     def per_user(self) -> DataFrame:
-        return rating_totals(self.ratings, "user_id", first_epoch="min(rated_epoch)", last_epoch="max(rated_epoch)")
+        """``user_id, n, total, first_epoch, mean_rating``."""
+        return rating_totals(self.ratings, "user_id", first_epoch="min(rated_epoch)")
 
     @cached_property
     def per_year(self) -> DataFrame:
-        return value_counts(self.ratings, utc_year("rated_epoch").alias("rate_year"))
+        """``rate_year, n, first_epoch, last_epoch``."""
+        return self.ratings.groupBy(utc_year("rated_epoch").alias("rate_year")).agg(
+            F.expr("count(*) AS n"), F.expr("min(rated_epoch) AS first_epoch"), F.expr("max(rated_epoch) AS last_epoch")
+        )
 
     def counts(self) -> DataFrame:
         """One row: ``n_ratings, n_users, n_items``."""
@@ -78,7 +85,7 @@ class Exploration:
     def date_ranges(self) -> DataFrame:
         """One row: the production years of the rated films, and the times of the first and last rating."""
         years = self.by_production_year().selectExpr("min(prod_year) AS from_year", "max(prod_year) AS to_year")
-        times = self.per_user.selectExpr(
+        times = self.per_year.selectExpr(
             "timestamp_seconds(min(first_epoch)) AS first_rated_at",
             "timestamp_seconds(max(last_epoch)) AS last_rated_at",
         )
@@ -120,7 +127,8 @@ class Exploration:
 
     def by_rating_year(self) -> DataFrame:
         """``place, rate_year, n``, busiest first. Ratings without a time have a null year."""
-        return self.per_year.select(place_in([F.desc("n"), F.asc_nulls_last("rate_year")]).alias("place"), "*")
+        place = place_in([F.desc("n"), F.asc_nulls_last("rate_year")])
+        return self.per_year.select(place.alias("place"), "rate_year", "n")
 
     def rating_year_histogram(self, bins: int = 30) -> DataFrame:
         """``bin, lo, hi, n`` over the years in which ratings were given."""
@@ -128,13 +136,12 @@ class Exploration:
 
     def yearly_volume_ratio(self) -> DataFrame:
         """One row: the busiest full year against the quietest."""
-        full_years = without_ends(self.per_year, "rate_year")
-        extremes = full_years.selectExpr("count(*) AS n_years", "max(n) AS max_n", "min(n) AS min_n")
+        extremes = self._full_years().selectExpr("count(*) AS n_years", "max(n) AS max_n", "min(n) AS min_n")
         return extremes.selectExpr("*", "max_n / min_n AS ratio", "100 * bigint(bround(max_n / min_n)) AS ratio_pct")
 
     def yearly_volume_trend(self) -> DataFrame:
         """The counts of the full years with their least-squares line."""
-        return linear_trend(without_ends(self.per_year, "rate_year"), "rate_year", "n")
+        return linear_trend(self._full_years(), "rate_year", "n")
 
     def item_rating_moments(self) -> DataFrame:
         """``rating_moments`` per film."""
@@ -258,6 +265,9 @@ class Exploration:
         """Add ``title``, null for an unlisted film, to a table with a few rows per film at most."""
         return per_item.join(self.catalogue.select("item_id", "title"), "item_id", "left")
 
+    def _full_years(self) -> DataFrame:
+        return without_ends(self.per_year.select("rate_year", "n"), "rate_year")
+
     def _genre_boxes(self, match: Match) -> DataFrame:
         levels = by_genre(self.per_item_level, self.catalogue.select("item_id", "genres"), match)
         return distributions.box_stats(value_counts(levels, "genre", F.expr("rating AS value"), weight="n"), "genre")

@@ -45,7 +45,7 @@ _COARSE_DIGITS, _FINE_DIGITS = 2, 7
 # Sorts after every hex digit, so that ``hash < prefix + _PAST`` takes in the whole prefix.
 _PAST = "g"
 # From this many hashes in one task, moving rows to idle cores is cheaper than waiting for it.
-_HASHES_WORTH_SHARING = 200_000
+_HASHES_WORTH_SHARING = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -15,21 +15,34 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only make the jobs faster or the output easier to read.
-DEFAULT_SETTINGS = {
+# No result depends on any of these settings; they make the jobs faster or the output easier to read.
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_SET = {
+    "spark.sql.session.timeZone": "UTC",
+    # A megabyte of Parquet holds over 100,000 ratings, which is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("halfstar").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("halfstar").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _UNLESS_SET)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import ship_with_tasks, shuffle_partitions
@@ -25,7 +27,6 @@ CATALOGUE_MEMBER = "movies.dat"
 
 _CHUNK_CHARS = 1 << 17
 _CHUNKS_PER_BATCH = 128
-_CHUNK_COLUMNS = "archive_id BIGINT, file_name STRING, member STRING, chunk_no BIGINT, text STRING, fault STRING"
 _CHUNK_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
@@ -72,21 +73,25 @@ def unpack(archives: DataFrame) -> dict[str, DataFrame]:
     An archive can only be inflated by one task, which therefore does nothing else: the text leaves it
     in chunks that are spread over the cluster before they are split and parsed.
     """
-    chunks = archives.select("archive_id", "file_name", "zip_bytes").mapInArrow(_inflate, _CHUNK_COLUMNS)
-    lines = stage(
-        chunks.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "chunk_no").selectExpr(
-            "archive_id", "file_name", "member", "fault", "explode_outer(split(text, chr(10))) AS raw_line"
-        )
+    files = archives.select("archive_id", "file_name", "zip_bytes")
+    chunks = files.mapInArrow(_inflate, from_arrow_schema(_CHUNK_SCHEMA))
+    lines = chunks.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "chunk_no").selectExpr(
+        "archive_id", "file_name", "member", "fault", "explode_outer(split(text, chr(10))) AS raw_line"
     )
-    opened = lines.where("member IS NULL").select("archive_id", "file_name", "fault")
+    # Nearly all lines are good ratings. Typing them now means that only the few others are staged as text.
+    is_rating = (F.col("member") == RATINGS_MEMBER) & text.is_good_rating_line()
+    typed = lines.withColumn("typed", F.when(is_rating, F.struct(*text.rating_fields())))
+    staged = stage(typed.withColumn("raw_line", F.expr("IF(typed IS NULL, raw_line, NULL)")))
+
+    opened = staged.where("member IS NULL").select("archive_id", "file_name", "fault")
     rating_lines, catalogue_lines = (
-        lines.where(f"member = '{member}'").select("archive_id", "member", "raw_line")
+        staged.where(f"member = '{member}' AND raw_line IS NOT NULL").select("archive_id", "member", "raw_line")
         for member in (RATINGS_MEMBER, CATALOGUE_MEMBER)
     )
     films = Lookup.staged(text.parse_catalogue(catalogue_lines, ["archive_id"]), "archive_id", "item_id")
     bad_lines = text.rejected_rating_lines(rating_lines).unionByName(text.rejected_catalogue_lines(catalogue_lines))
     return {
-        "ratings": attach(text.parse_ratings(rating_lines, ["archive_id"]), films),
+        "ratings": attach(staged.where("typed IS NOT NULL").select("archive_id", "typed.*"), films),
         "archives": opened.drop("fault"),
         "quarantined_archives": opened.where("fault IS NOT NULL"),
         "quarantined_lines": bad_lines,

@@ -29,7 +29,7 @@ def rating_line_verdict() -> Column:
     """'ok', or the first fault of ``raw_line``: 'blank', 'field_count', 'bad_id', 'bad_rating' or 'bad_time'."""
     fields = F.split("raw_line", SEPARATOR)
     return (
-        F.when(_is_good_rating_line(), "ok")
+        F.when(is_good_rating_line(), "ok")
         .when(F.trim("raw_line") == "", "blank")
         .when(F.size(fields) != 4, "field_count")
         .when(~(_matches(F.get(fields, 0), _ID) & _matches(F.get(fields, 1), _ID)), "bad_id")
@@ -38,22 +38,30 @@ def rating_line_verdict() -> Column:
     )
 
 
+def is_good_rating_line() -> Column:
+    """Whether ``raw_line`` has four sound fields."""
+    return _matches(F.col("raw_line"), _RATING_LINE)
+
+
+def rating_fields() -> list[Column]:
+    """The typed fields of a good ``raw_line``. An empty time becomes null."""
+    ids, rest = (f"substring_index(raw_line, '{SEPARATOR}', {count})" for count in (2, -2))
+    return [
+        F.expr(f"try_cast(substring_index(raw_line, '{SEPARATOR}', 1) AS BIGINT) AS user_id"),
+        F.expr(f"try_cast(substring_index({ids}, '{SEPARATOR}', -1) AS BIGINT) AS item_id"),
+        F.expr(f"try_cast(substring_index({rest}, '{SEPARATOR}', 1) AS DOUBLE) AS rating"),
+        F.expr(f"try_cast(nullif(trim(substring_index(raw_line, '{SEPARATOR}', -1)), '') AS BIGINT) AS rated_epoch"),
+    ]
+
+
 def parse_ratings(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The good lines as typed ratings, after the ``keep`` columns. An empty time becomes null."""
-    first_two, last_two = (F.substring_index("raw_line", SEPARATOR, count) for count in (2, -2))
-    halves = lines.where(_is_good_rating_line()).select(*keep, first_two.alias("ids"), last_two.alias("rest"))
-    return halves.selectExpr(
-        *keep,
-        f"try_cast(substring_index(ids, '{SEPARATOR}', 1) AS BIGINT) AS user_id",
-        f"try_cast(substring_index(ids, '{SEPARATOR}', -1) AS BIGINT) AS item_id",
-        f"try_cast(substring_index(rest, '{SEPARATOR}', 1) AS DOUBLE) AS rating",
-        f"try_cast(nullif(trim(substring_index(rest, '{SEPARATOR}', -1)), '') AS BIGINT) AS rated_epoch",
-    )
+    """The good lines as typed ratings, after the ``keep`` columns."""
+    return lines.where(is_good_rating_line()).select(*keep, *rating_fields())
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
     """The lines that ``parse_ratings`` leaves out, unchanged, with their ``fault``."""
-    return lines.where(~_is_good_rating_line()).withColumn("fault", rating_line_verdict())
+    return lines.where(~is_good_rating_line()).withColumn("fault", rating_line_verdict())
 
 
 def parse_catalogue(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -75,10 +83,6 @@ def rejected_catalogue_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~_has_item_id()).selectExpr("*", "IF(trim(raw_line) = '', 'blank', 'bad_id') AS fault")
 
 
-def _is_good_rating_line() -> Column:
-    return _matches(F.col("raw_line"), _RATING_LINE)
-
-
 def _has_item_id() -> Column:
     return _matches(F.substring_index("raw_line", SEPARATOR, 1), _ID)
 

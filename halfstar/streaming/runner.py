@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.session import shuffle_partitions
+from halfstar.session import set_defaults, shuffle_partitions
 from halfstar.sources.store import Store
 
 Publish = Callable[[DataFrame, int], None]
@@ -90,11 +90,9 @@ def _consume(batch: DataFrame) -> None:
 
 @contextmanager
 def _where_unset(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
+    """Lend the session defaults for as long as it takes a stream to start and copy them."""
     with _SETTINGS_LOCK:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, settings[key])
+        missing = set_defaults(spark, settings)
         try:
             yield
         finally:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models import bias
+from halfstar.models import bias, recommend
 from halfstar.models.decomposition import taste_components, truncated_svd
 from halfstar.models.factors import FactorModel, fit_factors
 from halfstar.models.recommend import recommend_by_bias, recommend_by_factors
@@ -147,6 +147,15 @@ def test_factor_recommendations_do_not_depend_on_the_short_list(spark, factor_mo
     np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: p[user] @ q[item])), rtol=1e-12)
 
 
+def test_factor_recommendations_are_the_same_from_divided_and_shuffled_cells(
+    spark, factor_model, monkeypatch, no_broadcasts
+):
+    monkeypatch.setattr(recommend, "_ITEMS_PER_PART", 1)
+    p, q = vectors_of(factor_model.users), vectors_of(factor_model.items)
+    found = rows_of(recommend_by_factors(ratings_table(spark, RATINGS), factor_model, shortlist_size=15))
+    np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: p[user] @ q[item])), rtol=1e-12)
+
+
 def test_among_thousands_of_equal_items_the_first_unrated_ones_are_recommended(spark):
     ratings = [(0, item, 4.0) for item in range(3000)] + [(1, item, 4.0) for item in range(40)] + [(2, 5, 4.0)]
     train = ratings_table(spark, ratings)
