@@ -22,7 +22,7 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = N
     A validation error close to the tuning error shows that tuning did not overfit.
     """
     store = Store.at(spark, output)
-    evaluation = run_study(history(spark, data_dir), store, max(store.versions("split"), default=0) + 1)
+    evaluation = run_study(history(spark, data_dir), store, (store.latest("split") or 0) + 1)
     return evaluation.drop("n_ratings", "n_users", "n_items")
 
 
@@ -38,7 +38,7 @@ def archives_to_evaluation(spark: SparkSession, data_dir: str, output: str | Non
 def study_archives(archives: DataFrame, store: Store) -> DataFrame:
     """Land the archives, and run the study that belongs to the latest landing."""
     ratings = land_archives(archives, store).drop("archive_id")
-    return run_study(ratings, store, max(store.versions(LANDINGS)))
+    return run_study(ratings, store, store.latest(LANDINGS))
 
 
 def run_study(ratings: DataFrame, store: Store, number: int) -> DataFrame:
@@ -48,7 +48,7 @@ def run_study(ratings: DataFrame, store: Store, number: int) -> DataFrame:
     """
 
     def is_missing(name: str) -> bool:
-        latest = max(store.versions(name), default=0)
+        latest = store.latest(name) or 0
         if latest > number:
             raise ValueError(f"{store.root} holds a later {name} from another job; give the study its own folder")
         return latest < number

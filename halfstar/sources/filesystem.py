@@ -9,11 +9,20 @@ from pyspark.sql import SparkSession
 MARKER = "_SUCCESS"
 
 
-def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly under ``parent`` that hold a success marker."""
-    literal = re.sub(r"([*?\[\]{}])", r"\\\1", parent)
-    system, pattern = _resolve(spark, f"{literal}/*/{MARKER}")
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of ``folder``; none if it does not exist."""
+    system, path = _resolve(spark, folder)
+    if not system.exists(path):
+        return []
+    # As the one string "{path,path}", a listing of any length is a single call into the JVM.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    return re.findall(r"/([^/,]+)(?:,|}$)", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
+
+
+def is_completed(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds the success marker."""
+    system, marker = _resolve(spark, f"{folder}/{MARKER}")
+    return system.exists(marker)
 
 
 def mark_completed(spark: SparkSession, folder: str) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,14 +37,17 @@ class Store:
         """The store in ``output``, or a new one in the shared folder if no location is given."""
         return cls(spark, str(output or f"{shared_folder(spark)}/halfstar-output-{uuid.uuid4().hex}"))
 
-    def versions(self, name: str) -> dict[int, str]:
-        """The folders of the finished versions of ``name`` by number, oldest first."""
-        found = map(_VERSION_FOLDER.fullmatch, filesystem.completed_folders(self.spark, f"{self.root}/{name}"))
-        return dict(sorted((int(match[1]), f"{self.root}/{name}/{match[0]}") for match in found if match))
+    def versions(self, name: str, since: int = 0) -> dict[int, str]:
+        """The folders of the finished versions of ``name`` from number ``since``, oldest first."""
+        return dict(sorted(self._finished(name, since)))
+
+    def latest(self, name: str) -> int | None:
+        """The number of the latest finished version of ``name``."""
+        return next((number for number, _ in self._finished(name)), None)
 
     def has(self, name: str) -> bool:
         """Whether any version of ``name`` is finished."""
-        return bool(self.versions(name))
+        return self.latest(name) is not None
 
     def write(self, name: str, table: DataFrame, number: int | None = None) -> DataFrame:
         """Write one table as the next version of ``name``, or as version ``number``, and read it back."""
@@ -68,11 +71,11 @@ class Store:
 
     def read(self, name: str, part: str = "") -> DataFrame:
         """The latest version of a table, or of one ``part`` of a bundle."""
-        return self.spark.read.parquet(f"{self._folders(name)[-1]}/{part}")
+        return self.spark.read.parquet(f"{self._latest_folder(name)}/{part}")
 
     def read_bundle(self, name: str, schemas: Mapping[str, str]) -> dict[str, DataFrame]:
         """Several parts of the latest version of a bundle, each under its declared schema."""
-        folder = self._folders(name)[-1]
+        folder = self._latest_folder(name)
         return {part: self.spark.read.schema(schema).parquet(f"{folder}/{part}") for part, schema in schemas.items()}
 
     def read_all(self, name: str, part: str = "", schema: str | None = None) -> DataFrame:
@@ -80,20 +83,32 @@ class Store:
 
         With a declared ``schema``, a result without any version is an empty table.
         """
-        if schema is None:
-            return self.spark.read.parquet(*(f"{folder}/{part}" for folder in self._folders(name)))
         paths = [f"{folder}/{part}" for folder in self.versions(name).values()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+        if paths:
+            return self.spark.read.load(paths, "parquet", schema)
+        if schema is None:
+            raise self._missing(name)
+        return literal_table(self.spark, [], schema)
+
+    def _finished(self, name: str, since: int = 0) -> Iterator[tuple[int, str]]:
+        """Numbers and folders, newest first. Markers are checked one by one, as a stream can have many versions."""
+        matches = map(_VERSION_FOLDER.fullmatch, filesystem.child_names(self.spark, f"{self.root}/{name}"))
+        attempts = [(int(match[1]), f"{self.root}/{name}/{match[0]}") for match in matches if match]
+        for number, folder in sorted(attempts, reverse=True):
+            if number >= since and filesystem.is_completed(self.spark, folder):
+                yield number, folder
+
+    def _latest_folder(self, name: str) -> str:
+        for _, folder in self._finished(name):
+            return folder
+        raise self._missing(name)
 
-    def _folders(self, name: str) -> list[str]:
-        folders = list(self.versions(name).values())
-        if not folders:
-            raise FileNotFoundError(f"{self.root} holds no finished version of {name}")
-        return folders
+    def _missing(self, name: str) -> FileNotFoundError:
+        return FileNotFoundError(f"{self.root} holds no finished version of {name}")
 
     def _new_folder(self, name: str, number: int | None) -> str:
         if number is None:
-            number = max(self.versions(name), default=0) + 1
+            number = (self.latest(name) or 0) + 1
         return f"{self.root}/{name}/{number:06d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, table: DataFrame | Callable[[], DataFrame], path: str) -> DataFrame:

@@ -54,7 +54,7 @@ def run_stream(
     """Call ``publish(batch, number)`` for each batch. Its last write must be version ``number`` of ``name``."""
 
     def publish_once(batch: DataFrame, number: int) -> None:
-        if number in store.versions(name):
+        if number in store.versions(name, since=number):
             _consume(batch)
         else:
             publish(batch, number)

@@ -45,7 +45,7 @@ class UpsertTable:
         folded, recent = self._folders()
         if len(recent) >= self.fold_after:
             self.store.write(f"{self.name}/folded", self.winners(self._read(*folded, *recent.values())), max(recent))
-        if number not in self.store.versions(self.batches):
+        if number not in self.store.versions(self.batches, since=number):
             self.store.write(self.batches, rows.selectExpr("*", f"{number:d}L AS {BATCH_NUMBER}"), number)
 
     def add_to(self, increments: DataFrame) -> DataFrame:
@@ -89,10 +89,11 @@ class UpsertTable:
 
     def _folders(self) -> tuple[list[str], dict[int, str]]:
         """The latest folded table, if any, and the batches after it."""
-        folded = self.store.versions(f"{self.name}/folded")
-        upto = max(folded, default=-1)
-        recent = {number: folder for number, folder in self.store.versions(self.batches).items() if number > upto}
-        return list(folded.values())[-1:], recent
+        upto = self.store.latest(f"{self.name}/folded")
+        if upto is None:
+            return [], self.store.versions(self.batches)
+        folded = self.store.versions(f"{self.name}/folded", since=upto)[upto]
+        return [folded], self.store.versions(self.batches, since=upto + 1)
 
     def _read(self, *folders: str) -> DataFrame:
         return self.store.spark.read.schema(self._stored_schema).parquet(*folders)

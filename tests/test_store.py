@@ -32,6 +32,16 @@ def test_an_unfinished_or_rejected_bundle_is_never_read(spark, store, monkeypatc
     assert rows_of(store.read("result", "part")) == [(0,)]
 
 
+def test_versions_are_found_by_number_under_any_folder_name(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "films, series"))
+    for number in (0, 7, 7, 1_000_000):
+        store.write("numbers", spark.range(number, number + 1), number)
+
+    assert store.latest("numbers") == 1_000_000
+    assert list(store.versions("numbers", since=1)) == [7, 1_000_000]
+    assert rows_of(store.read_all("numbers")) == [(0,), (7,), (1_000_000,)]
+
+
 def test_a_missing_result_is_an_error_unless_its_schema_is_declared(store):
     with pytest.raises(FileNotFoundError):
         store.read("nothing")
