@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from halfstar.functions.numbers import double
-from halfstar.models.bias import DEFAULT_LAMBDA
+from halfstar.models.bias import DEFAULT_LAMBDA, BiasModel
 from halfstar.operators.activity import add_up
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import literal_table
@@ -92,6 +92,13 @@ class RefreshableModel:
             },
         )
 
+    def current(self) -> BiasModel:
+        """The model as it stands, ready to predict."""
+        stored = self.store.read_bundle(self.name, _SCHEMAS)
+        items = Lookup.measured(stored["items"], "item_id").select("n", "effect AS b_i")
+        users = Lookup.measured(stored["users"], "user_id").select("n", "effect AS b_u")
+        return BiasModel(*stored["parameters"].first(), items, users)
+
     def effects(self) -> DataFrame:
         """The current model as ``kind, entity_id, n, mu, effect``."""
         stored = self.store.read_bundle(self.name, _SCHEMAS)

@@ -133,6 +133,9 @@ def _verify(content: bytes | None) -> tuple[zipfile.ZipFile, dict[str, zipfile.Z
         archive = zipfile.ZipFile(io.BytesIO(content))
     except _DAMAGE as error:
         raise _UnusableArchive("not_a_zip") from error
+    # The directory at the end of a ZIP file still opens if its beginning has been cut off.
+    if any(member.header_offset < 0 for member in archive.infolist()):
+        raise _UnusableArchive("not_a_zip")
 
     members = {}
     for name in (RATINGS_MEMBER, CATALOGUE_MEMBER):

@@ -63,13 +63,14 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The current rows."""
         folded, recent = self._folders()
-        start = self.store.read_all(f"{self.name}/start", schema=self._stored_schema)
-        if not folded and not recent:
-            return start.drop(BATCH_NUMBER)
-        changes = self._read(*folded, *recent.values())
+        folders = [*folded, *recent.values()]
+        if not folders:
+            return self.store.read_all(f"{self.name}/start", schema=self.schema)
+        changes = self._read(*folders)
         if not self.store.has(f"{self.name}/start"):
-            return (changes if len(folded) + len(recent) == 1 else self.winners(changes)).drop(BATCH_NUMBER)
+            return (changes if len(folders) == 1 else self.winners(changes)).drop(BATCH_NUMBER)
 
+        start = self.store.read_all(f"{self.name}/start", schema=self._stored_schema)
         touched = Lookup.measured(changes.select(*self.keys), *self.keys)
         if not touched.fits_in_memory:
             return self.winners(start.union(changes)).drop(BATCH_NUMBER)

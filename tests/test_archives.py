@@ -50,6 +50,7 @@ def test_unusable_archives_give_no_rows_and_name_their_fault(spark):
         (None, "not_downloaded"),
         (b"<html>Not found</html>", "not_a_zip"),
         (sound[:-30], "not_a_zip"),
+        (zipped([("notes.txt", "hello"), *members])[10:], "not_a_zip"),
         (zipped(members[:1]), "missing_member"),
         (zipped([*members, ("copy/ratings.dat", "")]), "repeated_member"),
         (sound.replace(b"Kiln", b"Kilt"), "damaged_member"),

@@ -132,5 +132,7 @@ def test_a_refresh_survives_stops_replays_and_stragglers(spark, store, tmp_path,
     assert {row.mu for row in current} == {mu}
     assert {row.entity_id: row.effect for row in current if row.kind == "item"} == pytest.approx(b_i, abs=1e-12)
     assert {row.entity_id: row.effect for row in current if row.kind == "user"} == pytest.approx(b_u, abs=1e-12)
+    predicted = RefreshableModel(store).current().predict(ratings_table(spark, [straggler[1:4]]))
+    assert predicted.first().pred == pytest.approx(mu + b_i[0] + b_u[0])
     with pytest.raises(ValueError, match="lambda"):
         RefreshableModel(store, lam=1).exists()
