@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 MARKER = "_SUCCESS"
 
+_temporary_folders: set[str] = set()
+
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``; none if it does not exist."""
@@ -38,6 +40,15 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+    _temporary_folders.add(folder)
+
+
+def remove_temporary(spark: SparkSession, location: str) -> None:
+    """Remove an entry of a folder that ``make_temporary_folder`` created in this process."""
+    if location.rpartition("/")[0] not in _temporary_folders:
+        raise ValueError(f"{location} is not in a temporary folder of this run")
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
 
 
 def _resolve(spark: SparkSession, location: str):

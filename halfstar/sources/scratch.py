@@ -2,6 +2,7 @@
 
 Staging writes a DataFrame as Parquet under ``spark.checkpoint.dir`` and reads it back. That cuts
 its lineage, lets several consumers share one computation, and survives the loss of any executor.
+The shuffle files that led to a staged table are given up as soon as it is written.
 """
 
 from __future__ import annotations
@@ -9,33 +10,52 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.session import is_local
+from halfstar.session import defaults, is_local
 from halfstar.sources import filesystem
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return _scratch_folder(spark, Path(tempfile.gettempdir()).as_uri())
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in this session's own part of the shared folder."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return the written copy."""
     spark = frame.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    path = scratch_path(spark)
+    with defaults(spark, _DROP_SHUFFLE_FILES):
+        frame.write.parquet(path)
+    staged = spark.read.schema(frame.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned and that nothing will read again. Others are left alone."""
+    for frame in frames:
+        if path := _staged_paths.pop(frame, None):
+            filesystem.remove_temporary(frame.sparkSession, path)
 
 
 def stage_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
