@@ -175,11 +175,13 @@ def _row_hash(rows: DataFrame) -> str:
 
 
 def _variable_bytes(table: DataFrame) -> str:
-    """SQL for the total size of the table's strings and numeric arrays."""
+    """SQL for the total size of the table's strings, and of its arrays of numbers or strings."""
     sizes = ["0L"]
     for column in table.schema:
         if isinstance(column.dataType, StringType):
             sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(column.dataType, ArrayType):
             sizes.append(f"16 + 8L * coalesce(array_size(`{column.name}`), 0)")
+            if isinstance(column.dataType.elementType, StringType):
+                sizes.append(f"coalesce(octet_length(array_join(`{column.name}`, space(8))), 0)")
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
