@@ -166,7 +166,7 @@ def _sample_vectors(labelled: DataFrame, sizes: list, sample_size: int, idf: np.
 
 
 def _cluster(sample: pa.Table, n_centroids: int) -> pa.Table:
-    """Spherical k-means of one language, starting from an even deal of its texts."""
+    """Spherical k-means of one language, starting from an even deal of its texts. An emptied cluster is dropped."""
     features, weights = arrays.one_array(sample["features"]), arrays.one_array(sample["weights"])
     offsets = arrays.offsets_of(features.value_lengths().to_numpy())
     vectors = _Vectors(offsets, features.flatten().to_numpy(), weights.flatten().to_numpy())
