@@ -7,7 +7,7 @@ import pytest
 
 from halfstar.session import build_session
 from halfstar.sources.store import Store
-from tests.support import session_settings
+from tests.support import check_plan, session_settings, watching_actions
 
 
 @pytest.fixture(scope="session")
@@ -18,17 +18,22 @@ def spark(tmp_path_factory):
         # The tables are tiny, so the optimising JIT compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.maxMetadataStringLength": "2000",
         # Far from UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    # Every step of every job in every test has its plan checked, not only the frame that is returned.
+    with watching_actions(check_plan):
+        yield session
 
 
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

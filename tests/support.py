@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from halfstar.jobs import all_jobs
 from halfstar.session import literal_table
@@ -82,6 +84,43 @@ def plan_of(frame):
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def check_plan(frame):
+    """Fail on a plan that pairs all rows with all or calls Python row by row."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    found = [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert not found, f"the plan does not scale: {found}"
+
+
+def shuffled_columns(frame):
+    """For each shuffle that computing ``frame`` would start, the names of the columns that it moves."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    pending, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+        pending.extend(node.children().apply(n) for n in range(node.children().size()))
+    return found
+
+
+@contextmanager
+def watching_actions(watch):
+    """Show ``watch`` every DataFrame before it is staged, published or collected."""
+
+    def watched(action, frame_of):
+        def run(subject, *arguments, **options):
+            watch(frame_of(subject))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched(DataFrameWriter.parquet, lambda writer: writer._df))
+        for name in ("collect", "toArrow"):
+            patch.setattr(DataFrame, name, watched(getattr(DataFrame, name), lambda frame: frame))
+        yield
+
+
 def fit_by_hand(train, lam_item, lam_user=None):
     """The bias model in plain Python: ``mu`` and the dictionaries ``b_i`` and ``b_u``.
 
