@@ -193,8 +193,9 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
     means = [total / n if n else 0 for total, n in zip(sums, n_train, strict=True)]
 
     is_train, is_test = (condition.format(fold="fold") for condition in (folds.is_train, folds.is_test))
+    items = items.with_head("element_at(counts, -1)", n_train[-1]).select("counts", "sums")
     by_fold = (
-        attach(rows, items.select("counts", "sums"), users, how="inner", cluster_by=["user_id"])
+        attach(rows, items, users, how="inner", cluster_by=["user_id"])
         .selectExpr("*", f"posexplode(array({', '.join(map(str, ids))})) AS (i, fold)")
         .where(f"needed[i] AND counts[i] > 0 AND (({is_train}) OR ({is_test}))")
         .selectExpr("*", f"{_doubles(means)}[i] AS mu")

@@ -34,13 +34,17 @@ _ROW_OVERHEAD_BYTES = 24
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table whose size has been counted, to be joined to rows on ``keys``."""
+    """A table whose size has been counted, to be joined to rows on ``keys``.
+
+    ``head`` is a part of it that is small enough to broadcast; see ``with_head``.
+    """
 
     table: DataFrame
     keys: tuple[str, ...]
     n_rows: int
     variable_bytes: int = 0
     totals: Mapping[str, Any] = field(default_factory=dict)
+    head: DataFrame | None = None
 
     @classmethod
     def measured(cls, table: DataFrame, *keys: str) -> Lookup:
@@ -56,7 +60,19 @@ class Lookup:
 
     def select(self, *expressions: str) -> Lookup:
         """The keys with other columns. Expressions must not create new strings or arrays."""
-        return replace(self, table=self.table.selectExpr(*self.keys, *expressions))
+        head = None if self.head is None else self.head.selectExpr(*self.keys, *expressions)
+        return replace(self, table=self.table.selectExpr(*self.keys, *expressions), head=head)
+
+    def with_head(self, weight: str, total_weight: int) -> Lookup:
+        """Set the keys with the most rows apart, in a large table with one equally wide row per key and no nulls.
+
+        ``weight`` is SQL for a key's number of rows. Those rows skip the shuffle by this key, and get their
+        columns by broadcast after all other shuffles. At most ``n`` keys can weigh an n-th of the total.
+        """
+        capacity = broadcast_limit(self.table.sparkSession) * self.n_rows // max(self.n_bytes, 1)
+        if self.fits_in_memory or not capacity:
+            return self
+        return replace(self, head=self.table.where(f"{weight} > {total_weight // capacity}"))
 
     def narrowed_to(self, rows: DataFrame) -> Lookup:
         """For a large table with one row per key: only what ``rows`` ask for, if they are few enough to broadcast.
@@ -69,11 +85,15 @@ class Lookup:
         narrowed = replace(self, table=needed, n_rows=rows.count())
         return narrowed if narrowed.fits_in_memory else self
 
+    @property
+    def n_bytes(self) -> int:
+        """About what the table takes in memory."""
+        return self.n_rows * (_ROW_OVERHEAD_BYTES + 8 * len(self.table.columns)) + self.variable_bytes
+
     @property
     def fits_in_memory(self) -> bool:
         """Whether the table is small enough to hand to every executor."""
-        fixed_bytes = self.n_rows * (_ROW_OVERHEAD_BYTES + 8 * len(self.table.columns))
-        return fixed_bytes + self.variable_bytes < broadcast_limit(self.table.sparkSession)
+        return self.n_bytes < broadcast_limit(self.table.sparkSession)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -103,9 +123,15 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", cluster_by: Seq
     # Shuffles come before broadcast joins, while the rows are still narrow.
     joined, clustered_on = rows, ()
     for lookup in large:
-        joined, clustered_on = _shuffle_join(joined, lookup, hot_keys(rows, lookup.keys), how), lookup.keys
+        if lookup.head is None:
+            joined, clustered_on = _shuffle_join(joined, lookup, hot_keys(rows, lookup.keys), how), lookup.keys
+        else:
+            joined, clustered_on = _join_tail(joined, lookup, hot_keys(_tail(rows, lookup), lookup.keys), how), ()
     if cluster_by and tuple(cluster_by) != clustered_on:
         joined = _cluster(joined, cluster_by, hot_keys(rows, cluster_by))
+    for lookup in large:
+        if lookup.head is not None:
+            joined = _fill_from_head(joined, lookup)
     for lookup in small:
         joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), how)
     return joined.select(*columns, *([F.expr("_salt AS shard")] if cluster_by else []))
@@ -116,6 +142,12 @@ def spread(rows: DataFrame, n_partitions: int) -> DataFrame:
     return rows.repartition(n_partitions, F.expr(_row_hash(rows)))
 
 
+def salted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_salt``: 0 for the rows of an ordinary key, and from 1 up where a hot key has to be divided."""
+    hot = hot_keys(rows, keys)
+    return rows.withColumn("_salt", F.lit(0)) if hot is None else _salted_rows(rows, keys, hot)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would overfill a shuffle partition, as ``(_hot_key, _n_salts)``, or None.
 
@@ -149,6 +181,25 @@ def _shuffle_join(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: s
     return _salted_rows(rows, keys, hot).join(copies.hint("merge"), [*keys, "_salt"], how)
 
 
+def _tail(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    return rows.join(F.broadcast(lookup.head.select(*lookup.keys)), list(lookup.keys), "left_anti")
+
+
+def _join_tail(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: str) -> DataFrame:
+    """Join the rows whose key is not in the lookup's head. The others pass by, with nulls for now."""
+    if how not in ("left", "inner"):
+        raise ValueError("a lookup with a head can only add its columns")
+    passing = rows.join(F.broadcast(lookup.head.select(*lookup.keys)), list(lookup.keys), "left_semi")
+    return _shuffle_join(_tail(rows, lookup), lookup, hot, how).unionByName(passing, allowMissingColumns=True)
+
+
+def _fill_from_head(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    names = lookup.head.drop(*lookup.keys).columns
+    head = lookup.head.withColumnsRenamed({name: f"_head_{name}" for name in names})
+    filled = {name: F.coalesce(name, f"_head_{name}") for name in names}
+    return rows.join(F.broadcast(head), list(lookup.keys), "left").withColumns(filled).select(*rows.columns)
+
+
 def _cluster(rows: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> DataFrame:
     n_partitions = shuffle_partitions(rows.sparkSession)
     if hot is None:
