@@ -95,9 +95,9 @@ class BiasModel(ItemModel):
         parameters = literal_table(self.items.table.sparkSession, [row], _STORED_SCHEMAS["parameters"])
         return {"parameters": parameters, "item_effects": self.items.table, "user_effects": self.users.table}
 
-    def save(self, store: Store, name: str = "model", number: int | None = None) -> None:
+    def save(self, store: Store, name: str = "model") -> None:
         """Publish the model's tables as one bundle."""
-        store.write_bundle(name, self.tables(), number)
+        store.write_bundle(name, self.tables())
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> BiasModel:
@@ -111,7 +111,11 @@ class BiasModel(ItemModel):
 def fit_items(train: DataFrame, lam: float | None = DEFAULT_LAMBDA) -> ItemModel:
     """Fit the mean and the item effects in a single scan."""
     per_item = rating_totals(train, "item_id").drop("mean_rating")
-    totals = Lookup.staged(per_item, "item_id", mu="sum(total) / sum(n)")
+    return from_totals(Lookup.staged(per_item, "item_id", mu="sum(total) / sum(n)"), lam)
+
+
+def from_totals(totals: Lookup, lam: float | None = DEFAULT_LAMBDA) -> ItemModel:
+    """The item effects of a table ``item_id, n, total`` whose totals include the mean ``mu``."""
     mu = totals.totals["mu"]
     return ItemModel(mu, lam, totals.select("n", f"(total - n * {double(mu)}) / (n + {double(lam)}) AS b_i"))
 

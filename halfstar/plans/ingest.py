@@ -9,15 +9,15 @@ from halfstar.functions.catalogue import NO_GENRES, production_year
 from halfstar.functions.times import utc_year
 from halfstar.operators.activity import add_up
 from halfstar.operators.distributions import value_counts
-from halfstar.operators.joins import attach
+from halfstar.operators.joins import Lookup, attach
 from halfstar.plans.inputs import films, history
 from halfstar.sources import text
-from halfstar.sources.archives import unpack
+from halfstar.sources.archives import LANDED_SCHEMA, unpack
+from halfstar.sources.releases import Releases
 from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_COLUMNS, SCHEMAS, read_table
+from halfstar.sources.tables import RATING_COLUMNS, read_table
 
 LANDINGS = "landed"
-_LANDED_SCHEMA = f"archive_id BIGINT, {SCHEMAS['ratings']}, title STRING, genres STRING"
 
 
 def load_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,6 +35,17 @@ def load_archives(spark: SparkSession, data_dir: str, output: str | None = None)
     return land_archives(read_table(spark, data_dir, "release_archives"), Store.at(spark, output))
 
 
+def reload_releases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the landed ratings current: a sound download replaces its predecessor, and a broken one changes nothing.
+
+    One run lands each release's first download, and a second one all that were fetched since.
+    """
+    archives, releases = read_table(spark, data_dir, "release_archives"), Releases(Store.at(spark, output))
+    firsts = archives.groupBy("file_name").agg(F.min("archive_id").alias("archive_id")).select("archive_id")
+    releases.land(attach(archives, Lookup.staged(firsts, "archive_id"), how="left_semi"))
+    return releases.land(archives)
+
+
 def ratings_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the analysis table: every rating with its film's title, genres and year, and its own time and year."""
     details = films(spark, data_dir, "title", "genres", production_year().alias("prod_year"))
@@ -98,7 +109,13 @@ def land_archives(archives: DataFrame, store: Store) -> DataFrame:
     if not store.has(LANDINGS):
         store.write_bundle(LANDINGS, unpack(archives))
     else:
-        new = archives.join(store.read_all(LANDINGS, "archives", "archive_id BIGINT"), "archive_id", "left_anti")
+        landed = Lookup.measured(store.read_all(LANDINGS, "archives", "archive_id BIGINT"), "archive_id")
+        new = attach(archives, landed, how="left_anti")
         if not new.isEmpty():
             store.write_bundle(LANDINGS, unpack(new))
-    return store.read_all(LANDINGS, "ratings", _LANDED_SCHEMA)
+    return store.read_all(LANDINGS, "ratings", LANDED_SCHEMA)
+
+
+def land_folder(archives: DataFrame, store: Store) -> DataFrame:
+    """Bring the landed ratings up to date with the files that ``read_archives`` found, and return them."""
+    return Releases(store, follows_folder=True).land(archives)

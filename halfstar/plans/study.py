@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from halfstar.operators import splits
 from halfstar.plans.ingest import LANDINGS, land_archives
 from halfstar.plans.inputs import history
 from halfstar.plans.tuning import tune
+from halfstar.sources.releases import Releases
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS, read_table
 
@@ -19,53 +24,61 @@ from halfstar.sources.tables import SCHEMAS, read_table
 def tune_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune lambda, refit on all of train, and set the validation error against the tuning and naive errors.
 
-    A validation error close to the tuning error shows that tuning did not overfit.
+    A validation error close to the tuning error shows that tuning did not overfit. Every run writes its
+    steps to a folder of its own.
     """
-    store = Store.at(spark, output)
-    evaluation = run_study(history(spark, data_dir), store, (store.latest("split") or 0) + 1)
-    return evaluation.drop("n_ratings", "n_users", "n_items")
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    steps = Store.at(spark, output).within(f"history_study/{run}")
+    return run_study(history(spark, data_dir), steps).drop("n_ratings", "n_users", "n_items")
 
 
 def archives_to_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study on the ZIP releases: land them, split, tune, refit and evaluate.
 
-    Started again on the same ``output``, it resumes at the first unfinished step. If new archives have
-    arrived, it lands those and repeats the later steps.
+    Started again on the same input and ``output``, it resumes at the first unfinished step. If new archives
+    have arrived, it lands those and repeats the later steps. It reads nothing that another job has written.
     """
-    return study_archives(read_table(spark, data_dir, "release_archives"), Store.at(spark, output))
+    store = archive_study_store(Store.at(spark, output), data_dir)
+    ratings = land_archives(read_table(spark, data_dir, "release_archives"), store)
+    return run_study(ratings.drop("archive_id"), steps_after(store, LANDINGS))
 
 
-def study_archives(archives: DataFrame, store: Store) -> DataFrame:
-    """Land the archives, and run the study that belongs to the latest landing."""
-    ratings = land_archives(archives, store).drop("archive_id")
-    return run_study(ratings, store, store.latest(LANDINGS))
+def study_folder(archives: DataFrame, store: Store) -> DataFrame:
+    """Like ``archives_to_evaluation``, on what the files that ``read_archives`` found hold now."""
+    releases = Releases(store.within("folder_study"), follows_folder=True)
+    ratings = releases.land(archives).drop("file_name", "archive_id")
+    return run_study(ratings, steps_after(releases.store, releases.name))
 
 
-def run_study(ratings: DataFrame, store: Store, number: int) -> DataFrame:
-    """Publish version ``number`` of ``split``, ``tuning``, ``model`` and ``evaluation``, skipping those that exist.
+def archive_study_store(store: Store, data_dir: str) -> Store:
+    """Where the study of the archives in ``data_dir`` keeps its landings and steps."""
+    return store.within(f"archive_study/{hashlib.sha256(str(data_dir).rstrip('/').encode()).hexdigest()[:12]}")
 
-    Each step reads only what the earlier ones published. Lambda is the mean of the repeats' best values.
-    """
 
-    def is_missing(name: str) -> bool:
-        latest = store.latest(name) or 0
-        if latest > number:
-            raise ValueError(f"{store.root} holds a later {name} from another job; give the study its own folder")
-        return latest < number
+def steps_after(store: Store, landings: str) -> Store:
+    """Where the steps lie that were computed from the latest of the ``landings``, and from nothing else."""
+    return store.within(f"steps/{store.stamp(landings)}")
+
 
-    if is_missing("split"):
-        store.write_bundle("split", splits.train_and_validation(splits.holdout(ratings), ratings.columns), number)
+def run_study(ratings: DataFrame, store: Store) -> DataFrame:
+    """Publish ``split``, ``tuning``, ``model`` and ``evaluation``, skipping those that exist.
+
+    ``store`` must belong to these ratings alone. Each step reads only what the earlier ones published.
+    Lambda is the mean of the repeats' best values.
+    """
+    if not store.has("split"):
+        store.write_bundle("split", splits.train_and_validation(splits.holdout(ratings), ratings.columns))
     train, validation = store.read_bundle("split", dict.fromkeys(("train", "validation"), SCHEMAS["ratings"])).values()
 
-    if is_missing("tuning"):
-        tune(train, store, number)
+    if not store.has("tuning"):
+        tune(train, store)
     best = store.read_bundle("tuning", {"best": "lam DOUBLE, rmse DOUBLE"})["best"]
     lam, tuning_rmse = best.selectExpr("avg(lam)", "avg(rmse)").first()
 
-    if is_missing("model"):
-        bias.fit(train, lam).save(store, number=number)
+    if not store.has("model"):
+        bias.fit(train, lam).save(store)
 
-    if not is_missing("evaluation"):
+    if store.has("evaluation"):
         return store.read("evaluation")
     model = bias.BiasModel.load(store)
     errors = model.predict(validation).agg(
@@ -82,4 +95,4 @@ def run_study(ratings: DataFrame, store: Store, number: int) -> DataFrame:
         "n_train",
         *errors.columns,
     )
-    return store.write("evaluation", evaluation, number)
+    return store.write("evaluation", evaluation)

@@ -52,11 +52,11 @@ def signed_lambda_search(spark: SparkSession, data_dir: str, output: str | None
     return _publish_search(errors, Store.at(spark, output), "signed_lambdas")
 
 
-def tune(train: DataFrame, store: Store, number: int | None = None) -> DataFrame:
+def tune(train: DataFrame, store: Store) -> DataFrame:
     """Publish ``tuning`` with all ``errors`` and each repeat's ``best`` lambda, and return the latter."""
     errors = stage(_errors_on_holdouts(train))
     tables = {"errors": errors, "best": sweep.best_lambdas(errors, "repeat_no")}
-    return store.write_bundle("tuning", tables, number)["best"]
+    return store.write_bundle("tuning", tables)["best"]
 
 
 def _errors_on_holdouts(train: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import ship_with_tasks, shuffle_partitions
 from halfstar.sources import text
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage_with_totals
+from halfstar.sources.tables import SCHEMAS
 
 ship_with_tasks(__name__)
 
@@ -25,6 +27,10 @@ ship_with_tasks(__name__)
 RATINGS_MEMBER = "ratings.dat"
 CATALOGUE_MEMBER = "movies.dat"
 
+LANDED_SCHEMA = f"archive_id BIGINT, {SCHEMAS['ratings']}, title STRING, genres STRING"
+# A binary value in Spark and in Arrow holds a little less than 2 GiB.
+MAX_ARCHIVE_BYTES = 2_000_000_000
+
 _CHUNK_CHARS = 1 << 17
 _CHUNKS_PER_BATCH = 128
 _CHUNK_SCHEMA = pa.schema(
@@ -56,10 +62,23 @@ class _UnusableArchive(Exception):
     """Carries the fault under which an archive is quarantined."""
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files under ``path``, up to 2 GB each, as ``archive_id, file_name, zip_bytes``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    return files.selectExpr("xxhash64(path) AS archive_id", "_metadata.file_name AS file_name", "content AS zip_bytes")
+def read_archives(spark: SparkSession, path: str, max_bytes: int = MAX_ARCHIVE_BYTES) -> DataFrame:
+    """The files under ``path`` as downloads: ``archive_id, file_name, zip_bytes, fault``.
+
+    ``file_name`` is the whole path, and the id stands for path and content, so a file that is fetched again
+    is a new download. A file whose name does not end in ``.zip``, in any case, or that exceeds ``max_bytes``
+    is not read but comes with its ``fault``. Spark lists neither empty files nor names that start with
+    ``_`` or ``.``.
+    """
+    listed = spark.read.format("binaryFile").load(path).selectExpr(
+        "xxhash64(path, length, modificationTime) AS archive_id",
+        "path AS file_name",
+        "binary(NULL) AS zip_bytes",
+        f"CASE WHEN path NOT ILIKE '%.zip' THEN 'not_named_zip' WHEN length > {max_bytes:d} THEN 'too_large' END AS fault",
+    )
+    zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
+    readable = zips.where(F.col("length") <= max_bytes).selectExpr("xxhash64(path, content)", "path", "content", "NULL")
+    return listed.where("fault IS NOT NULL").union(readable)
 
 
 def unpack(archives: DataFrame) -> dict[str, DataFrame]:
@@ -71,19 +90,26 @@ def unpack(archives: DataFrame) -> dict[str, DataFrame]:
     - ``quarantined_lines``: the bad lines of the usable ones, unchanged, with their ``fault``.
 
     An archive can only be inflated by one task, which therefore does nothing else: the text leaves it
-    in chunks that are spread over the cluster before they are split and parsed.
+    in chunks that are spread over the cluster before they are split and parsed. Each member is inflated
+    once. If a checksum fails after chunks have left, their lines are taken out again before anything lands.
     """
-    files = archives.select("archive_id", "file_name", "zip_bytes")
+    fault = "fault" if "fault" in archives.columns else "string(NULL) AS fault"
+    files = archives.selectExpr("archive_id", "file_name", "zip_bytes", fault)
     chunks = files.mapInArrow(_inflate, from_arrow_schema(_CHUNK_SCHEMA))
     lines = chunks.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "chunk_no").selectExpr(
-        "archive_id", "file_name", "member", "fault", "explode_outer(split(text, chr(10))) AS raw_line"
+        "archive_id", "file_name", "chunk_no", "member", "fault", "explode_outer(split(text, chr(10))) AS raw_line"
     )
     # Nearly all lines are good ratings. Typing them now means that only the few others are staged as text.
     is_rating = (F.col("member") == RATINGS_MEMBER) & text.is_good_rating_line()
     typed = lines.withColumn("typed", F.when(is_rating, F.struct(*text.rating_fields())))
-    staged = stage(typed.withColumn("raw_line", F.expr("IF(typed IS NULL, raw_line, NULL)")))
+    slim = typed.withColumn("raw_line", F.expr("IF(typed IS NULL, raw_line, NULL)"))
+    failed_late = "fault IS NOT NULL AND chunk_no > 0"
+    staged, counted = stage_with_totals(slim, n_failed_late=f"count_if({failed_late})")
 
     opened = staged.where("member IS NULL").select("archive_id", "file_name", "fault")
+    if counted["n_failed_late"]:
+        damaged = Lookup(staged.where(failed_late).select("archive_id"), ("archive_id",), counted["n_failed_late"])
+        staged = attach(staged, damaged, how="left_anti")
     rating_lines, catalogue_lines = (
         staged.where(f"member = '{member}' AND raw_line IS NOT NULL").select("archive_id", "member", "raw_line")
         for member in (RATINGS_MEMBER, CATALOGUE_MEMBER)
@@ -101,8 +127,8 @@ def unpack(archives: DataFrame) -> dict[str, DataFrame]:
 def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
-        for archive_id, file_name, content in zip(*batch.columns, strict=True):
-            for chunk_no, chunk in enumerate(_chunks(content.as_py())):
+        for archive_id, file_name, content, fault in zip(*batch.columns, strict=True):
+            for chunk_no, chunk in enumerate([{"fault": fault}] if fault.is_valid else _records(content.as_py())):
                 pending.append({"archive_id": archive_id, "file_name": file_name, "chunk_no": chunk_no, **chunk})
                 if len(pending) == _CHUNKS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pending, _CHUNK_SCHEMA)
@@ -111,22 +137,32 @@ def _inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(pending, _CHUNK_SCHEMA)
 
 
-def _chunks(content: bytes | None) -> Iterator[dict]:
-    """One record for the archive itself, then, if it is usable, its members in runs of whole lines."""
+def _records(content: bytes | None) -> Iterator[dict]:
+    """The chunks of an archive's members, and then one record with its ``fault``, if any."""
     try:
-        archive, members = _verify(content)
+        chunks = _chunks(*_open(content))
+        # Most archives end within the first chunks, so that nothing at all leaves a damaged one.
+        yield from list(islice(chunks, _CHUNKS_PER_BATCH))
+        yield from chunks
     except _UnusableArchive as fault:
         yield {"fault": str(fault)}
-        return
-    yield {"fault": None}
-    for name, member in members.items():
-        with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as lines:
-            while chunk := lines.read(_CHUNK_CHARS) + lines.readline():
-                yield {"member": name, "text": chunk.removesuffix("\n")}
+    else:
+        yield {"fault": None}
+
+
+def _chunks(archive: zipfile.ZipFile, members: dict[str, zipfile.ZipInfo]) -> Iterator[dict]:
+    """The members in runs of whole lines. Reading one to its end verifies its checksum."""
+    try:
+        for name, member in members.items():
+            with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as lines:
+                while chunk := lines.read(_CHUNK_CHARS) + lines.readline():
+                    yield {"member": name, "text": chunk.removesuffix("\n")}
+    except _DAMAGE as error:
+        raise _UnusableArchive("damaged_member") from error
 
 
-def _verify(content: bytes | None) -> tuple[zipfile.ZipFile, dict[str, zipfile.ZipInfo]]:
-    """Find both members and check their checksums, before any of their lines is passed on."""
+def _open(content: bytes | None) -> tuple[zipfile.ZipFile, dict[str, zipfile.ZipInfo]]:
+    """The archive and its two members."""
     if content is None:
         raise _UnusableArchive("not_downloaded")
     try:
@@ -143,11 +179,4 @@ def _verify(content: bytes | None) -> tuple[zipfile.ZipFile, dict[str, zipfile.Z
         if len(found) != 1:
             raise _UnusableArchive("repeated_member" if found else "missing_member")
         members[name] = found[0]
-    try:
-        for member in members.values():
-            with archive.open(member) as stream:
-                while stream.read(_CHUNK_CHARS):
-                    pass
-    except _DAMAGE as error:
-        raise _UnusableArchive("damaged_member") from error
     return archive, members

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,6 +38,10 @@ class Store:
         """The store in ``output``, or a new one in the shared folder if no location is given."""
         return cls(spark, str(output or f"{shared_folder(spark)}/halfstar-output-{uuid.uuid4().hex}"))
 
+    def within(self, folder: str) -> Store:
+        """A store in a subfolder, whose names cannot clash with those of other jobs."""
+        return Store(self.spark, f"{self.root}/{folder}")
+
     def versions(self, name: str, since: int = 0) -> dict[int, str]:
         """The folders of the finished versions of ``name`` from number ``since``, oldest first."""
         return dict(sorted(self._finished(name, since)))
@@ -45,6 +50,10 @@ class Store:
         """The number of the latest finished version of ``name``."""
         return next((number for number, _ in self._finished(name)), None)
 
+    def stamp(self, name: str) -> str:
+        """What identifies the latest finished version of ``name``. Unlike its number, no other write shares it."""
+        return self._latest_folder(name).rpartition("/")[2]
+
     def has(self, name: str) -> bool:
         """Whether any version of ``name`` is finished."""
         return self.latest(name) is not None
@@ -61,13 +70,19 @@ class Store:
         A table may be given as a function, so that the work of building it runs concurrently too.
         ``check`` gets the written tables as keyword arguments; if it raises, the version never counts.
         """
+        with self.new_version(name, number) as folder:
+            writes = (partial(self._write, table, f"{folder}/{part}") for part, table in tables.items())
+            written = dict(zip(tables, run_together(self.spark, writes), strict=True))
+            if check:
+                check(**written)
+        return written
+
+    @contextmanager
+    def new_version(self, name: str, number: int | None = None) -> Iterator[str]:
+        """A folder to write a version's parts into. It counts once the block has ended without an error."""
         folder = self._new_folder(name, number)
-        writes = (partial(self._write, table, f"{folder}/{part}") for part, table in tables.items())
-        written = dict(zip(tables, run_together(self.spark, writes), strict=True))
-        if check:
-            check(**written)
+        yield folder
         filesystem.mark_completed(self.spark, folder)
-        return written
 
     def read(self, name: str, part: str = "") -> DataFrame:
         """The latest version of a table, or of one ``part`` of a bundle."""
@@ -78,12 +93,12 @@ class Store:
         folder = self._latest_folder(name)
         return {part: self.spark.read.schema(schema).parquet(f"{folder}/{part}") for part, schema in schemas.items()}
 
-    def read_all(self, name: str, part: str = "", schema: str | None = None) -> DataFrame:
-        """The rows of all versions, for results to which each version adds a batch.
+    def read_all(self, name: str, part: str = "", schema: str | None = None, since: int = 0) -> DataFrame:
+        """The rows of all versions from number ``since``, for results to which each version adds a batch.
 
         With a declared ``schema``, a result without any version is an empty table.
         """
-        paths = [f"{folder}/{part}" for folder in self.versions(name).values()]
+        paths = [f"{folder}/{part}" for folder in self.versions(name, since).values()]
         if paths:
             return self.spark.read.load(paths, "parquet", schema)
         if schema is None:

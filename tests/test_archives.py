@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from halfstar.plans import ingest
 from halfstar.session import literal_table
+from halfstar.sources import archives
 from halfstar.sources.archives import unpack
 from halfstar.sources.tables import SCHEMAS
 from tests.datasets import release, zipped
@@ -69,6 +70,17 @@ def test_a_large_member_comes_through_its_chunks_whole(spark):
     assert tables["quarantined_lines"].isEmpty()
 
 
+def test_lines_that_left_an_archive_before_its_checksum_failed_do_not_land(spark, monkeypatch):
+    monkeypatch.setattr(archives, "_CHUNKS_PER_BATCH", 1)
+    members = [("ratings.dat", "1::2::3::4\nbad line\n" * 20_000), ("movies.dat", "2::Kiln::A")]
+    damaged = zipped(members, zipfile.ZIP_STORED).replace(b"Kiln", b"Kilt")
+    tables = unpack(archives_table(spark, [damaged, release([(8, 3, 1.0, 2)])]))
+
+    assert [row[:2] for row in rows_of(tables["ratings"])] == [(2, 8)]
+    assert tables["quarantined_lines"].isEmpty()
+    assert rows_of(tables["quarantined_archives"]) == [(1, "release.zip", "damaged_member")]
+
+
 def test_reruns_land_each_archive_once_wherever_they_stop(spark, store, monkeypatch):
     contents = [release([(1, 1, 4.0, 1)]), None, release([(1, 1, 4.0, 1)])]
     ingest.land_archives(archives_table(spark, contents[:2]), store)

@@ -38,4 +38,4 @@ def test_a_folder_of_archives_is_landed_once(spark, store, tmp_path, capsys):
         main(["files", "archives", str(downloads), "--output", store.root], spark)
 
     assert "Film 2 (1999)" in capsys.readouterr().out
-    assert [row[1:5] for row in rows_of(store.read_all("landed", "ratings"))] == [(1, 2, 3.0, 4)]
+    assert [row[1:5] for row in rows_of(store.read_all("releases", "ratings"))] == [(1, 2, 3.0, 4)]

@@ -5,9 +5,9 @@ import pytest
 from halfstar.plans import report, study
 from halfstar.sources.store import Store
 from tests.datasets import random_ratings, release, write_awkward
-from tests.support import STATEMENTS, assert_same_table, run_sql, stop_before_commit, write_inputs
+from tests.support import JOBS, STATEMENTS, assert_same_table, run_sql, stop_before_commit, write_inputs
 
-STEPS = ("landed", "split", "tuning", "model", "evaluation")
+STEPS = ("split", "tuning", "model", "evaluation")
 
 
 def test_a_stopped_study_resumes_and_ends_like_one_on_the_loaded_ratings(spark, store, tmp_path, monkeypatch):
@@ -18,17 +18,33 @@ def test_a_stopped_study_resumes_and_ends_like_one_on_the_loaded_ratings(spark,
 
     with stop_before_commit(monkeypatch, "model/000001"):
         study.archives_to_evaluation(spark, folder, store.root)
-    finished = [store.versions(step) for step in STEPS[:3]]
+    own = study.archive_study_store(store, folder)
+    steps = study.steps_after(own, "landed")
+    finished = [own.versions("landed"), steps.versions("split"), steps.versions("tuning")]
     resumed = study.archives_to_evaluation(spark, folder, store.root)
     repeated = study.archives_to_evaluation(spark, folder, store.root)
 
-    assert [store.versions(step) for step in STEPS[:3]] == finished
-    assert [list(store.versions(step)) for step in STEPS] == [[1]] * len(STEPS)
+    assert [own.versions("landed"), steps.versions("split"), steps.versions("tuning")] == finished
+    assert [list(steps.versions(step)) for step in STEPS] == [[1]] * len(STEPS)
     assert resumed.collect() == repeated.collect()
     counts = ["n_ratings", "n_users", "n_items"]
     assert_same_table(resumed.select(*counts), run_sql(STATEMENTS["dataset_counts"], folder))
     assert_same_table(resumed.drop(*counts), run_sql(STATEMENTS["tune_and_evaluate"], folder))
-    assert_same_table(store.read("tuning", "best"), run_sql(STATEMENTS["tune_lambda"], folder))
+    assert_same_table(steps.read("tuning", "best"), run_sql(STATEMENTS["tune_lambda"], folder))
+
+
+def test_a_study_adopts_nothing_from_other_jobs_or_inputs_in_its_folder(spark, store, tmp_path):
+    ratings = random_ratings(900, range(30), range(15))
+    folder, other = (
+        write_inputs(tmp_path / name, ratings=ratings, release_archives=[(1, "a.zip", release(landed))])
+        for name, landed in (("own", ratings[:300]), ("other", ratings[300:]))
+    )
+    alone = study.archives_to_evaluation(spark, folder, str(tmp_path / "fresh")).first()
+    assert alone.n_ratings == 300
+
+    for name in ("tune_and_evaluate", "holdout_split", "score_pairs", "load_archives", "archives_to_evaluation"):
+        JOBS[name](spark, other, store.root)
+        assert tuple(study.archives_to_evaluation(spark, folder, store.root).first()) == pytest.approx(tuple(alone))
 
 
 @pytest.fixture(scope="module")
