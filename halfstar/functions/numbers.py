@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +17,17 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{float(value)}' AS DOUBLE)"
 
 
-def digit_count(count: str) -> Column:
+def exact_fraction(value: Fraction | float) -> Fraction:
+    """The simple fraction that a float stands for, such as 7/100 for 0.07. It converts back to the very same float."""
+    if isinstance(value, Fraction):
+        return value
+    candidates = (Fraction(value).limit_denominator(10**digits) for digits in count())
+    return next(candidate for candidate in candidates if float(candidate) == value)
+
+
+def digit_count(n: str) -> Column:
     """The order of magnitude of a positive count: 1 for 1 to 9, 2 for 10 to 99, and so on."""
-    return F.expr(f"length(CAST({count} AS STRING))")
+    return F.expr(f"length(CAST({n} AS STRING))")
 
 
 def quantile_share(p: float, n: str, n_before: str, n_values: str) -> str:

@@ -21,7 +21,9 @@ N_STAND_INS = 12
 
 def window_size(n_rows, share: Fraction):
     """How many of a group's rows a window holds."""
-    return np.maximum(1, n_rows * share.numerator // share.denominator)
+    # Python's integers do not overflow, however fine the share is.
+    exact = np.asarray(n_rows).astype(np.int64).astype(object) * share.numerator // share.denominator
+    return np.maximum(1, np.asarray(exact, np.int64))
 
 
 def stand_ins(x: np.ndarray, weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, ...]:

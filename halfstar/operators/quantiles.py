@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,18 @@ def exact_quantiles(frame: DataFrame, column: str, probabilities: Sequence[float
     """The quantiles of a column's non-null values; empty if there are none."""
     values = frame.select(F.lit(0).alias("series"), F.col(column).cast("double").alias("value"))
     located = locate(values, probabilities, precision=1).get(0)
-    if located is None:
-        return []
+    return _interpolate(located, probabilities) if located else []
 
+
+def quantiles_of_counts(counts: Mapping[float, int], probabilities: Sequence[float]) -> list[float]:
+    """The quantiles of a few distinct values, given how often each occurs; empty if there are none."""
+    levels = sorted(counts.items())
+    starts = list(accumulate((n for _, n in levels), initial=0))
+    brackets = tuple(Bracket(value, value, below, n) for (value, n), below in zip(levels, starts, strict=False))
+    return _interpolate(Located(starts[-1], brackets), probabilities) if counts else []
+
+
+def _interpolate(located: Located, probabilities: Sequence[float]) -> list[float]:
     def value_at(position: int) -> float:
         return next(bracket.lo for bracket in located.brackets if bracket.holds(position))
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.functions.numbers import exact_fraction
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.local_lines import N_STAND_INS, fit_lines, nearest_windows, stand_ins, window_size
 from halfstar.session import ship_with_tasks, shuffle_partitions
@@ -52,7 +53,7 @@ def loess(
     """
     if not 0 < span <= 1:
         raise ValueError("span must be above 0 and at most 1")
-    share = Fraction(span).limit_denominator(10_000)
+    share = exact_fraction(span)
     rows = frame.selectExpr(f"{by or 0} AS _group", f"double({x}) AS _x", f"double({y}) AS _y", *keep)
     rows = rows.dropna(subset=["_group", "_x", "_y"])
 

@@ -4,10 +4,10 @@ Ratings are cut into strata at their distinct quartiles. In each stratum the row
 seeded MD5 of their content, and exactly the first ``ceil(share * n)`` are drawn. The result depends
 on neither row order nor partitioning.
 
-No stratum is sorted. One scan counts rows by hash prefix to find where each quota ends, and a second
-compares every row with that point. All draws share both scans; a row's outcomes are kept as a bit
-mask in which bit ``k`` stands for the ``k``-th draw. Holdouts come back staged, so reading one several
-times repeats neither the hashing nor a shuffle.
+No stratum is sorted. One scan of the input finds the strata, and a second stages the rows with the first
+digits of their hashes. Counting those prefixes shows where each quota ends. All draws share this work;
+a row's outcomes are kept as a bit mask in which bit ``k`` stands for the ``k``-th draw. Reading a holdout
+several times repeats neither the hashing nor a shuffle.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import double
+from halfstar.functions.numbers import double, exact_fraction
 from halfstar.operators.joins import Lookup, attach, spread
-from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.quantiles import exact_quantiles, quantiles_of_counts
 from halfstar.operators.ranking import rank_rows
 from halfstar.session import literal_table, run_together
 from halfstar.sources.scratch import stage
@@ -38,6 +38,8 @@ KEYS = ("user_id", "item_id")
 
 _MAX_DRAWS = 62
 _STRATA_QUANTILES = (0, 0.25, 0.5, 0.75, 1)
+# Up to this many distinct ratings, their counts give the quantiles without another scan.
+_MAX_LEVELS = 1000
 _CONTENT = "concat_ws('|', user_id, item_id, rated_epoch, bigint(2 * rating))"
 
 # Hashes are counted by their first two hex digits, and by seven where a quota is expected to end.
@@ -129,7 +131,7 @@ def draw(
     ratings: DataFrame, draws: Sequence[int], share: Fraction | float = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``stratum`` and the mask ``drawn``. Each number in ``draws`` seeds one independent draw."""
-    share = Fraction(share).limit_denominator(10_000)
+    share = exact_fraction(share)
     if not 0 < share < 1:
         raise ValueError("the holdout share must lie strictly between 0 and 1")
     if not 0 < len(draws) <= _MAX_DRAWS:
@@ -137,30 +139,35 @@ def draw(
 
     rows, n_rows = _stratify(ratings, len(draws))
     hashes = [f"md5(concat('{seed:d}|{number:d}|', _content))" for number in draws]
-    hashed = rows.selectExpr("*", f"{_CONTENT} AS _content")
-    cuts = _find_cuts(hashed, hashes, share, n_rows)
-    hashed = hashed.selectExpr("*", *(f"{sql} AS _hash{bit}" for bit, sql in enumerate(hashes)))
+    prefixes = (f"{_prefix(f'_hash{bit}', share, n_rows)} AS _prefix{bit}" for bit in range(len(draws)))
+    hashed = stage(
+        rows.selectExpr("*", f"{_CONTENT} AS _content")
+        .selectExpr("*", *(f"{sql} AS _hash{bit}" for bit, sql in enumerate(hashes)))
+        .selectExpr(*rows.columns, *prefixes)
+    )
+    cuts = _find_cuts(hashed, len(draws), share)
 
-    drawn = _mask((cut, f"_hash{cut.bit} < '{cut.prefix}{_PAST if cut.is_clean else ''}'") for cut in cuts)
+    drawn = _mask((cut, f"_prefix{cut.bit} {'<=' if cut.is_clean else '<'} '{cut.prefix}'") for cut in cuts)
     ragged = [cut for cut in cuts if not cut.is_clean]
     if not ragged:
-        return stage(hashed.selectExpr(*rows.columns, f"{drawn} AS drawn"))
+        return hashed.selectExpr(*rows.columns, f"{drawn} AS drawn")
 
-    tied = _mask((cut, f"startswith(_hash{cut.bit}, '{cut.prefix}')") for cut in ragged)
+    tied = _mask((cut, f"_prefix{cut.bit} = '{cut.prefix}'") for cut in ragged)
     flagged = hashed.selectExpr(*rows.columns, f"{drawn} AS drawn", f"{tied} AS _tied")
-    flagged = stage(flagged.selectExpr("*", "IF(_tied != 0, monotonically_increasing_id(), NULL) AS _row"))
     settled = _settle_ties(flagged.where("_tied != 0"), ratings.columns, hashes, ragged)
-    return flagged.where("_tied = 0").unionByName(settled).drop("_tied", "_row")
+    return flagged.where("_tied = 0").unionByName(settled.drop("_row")).drop("_tied")
 
 
 def _stratify(ratings: DataFrame, n_draws: int) -> tuple[DataFrame, int]:
     """The ratings with their ``stratum``, in enough partitions to keep all cores hashing, and their number."""
     spark = ratings.sparkSession
-    per_task = ratings.groupBy(F.spark_partition_id()).count()
-    sizes = per_task.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
-    breaks, (n_rows, largest) = run_together(
-        spark, [partial(exact_quantiles, ratings, "rating", _STRATA_QUANTILES), sizes.first]
-    )
+    per_task = ratings.groupBy(F.spark_partition_id(), "rating").count()
+    levels = per_task.groupBy("rating").agg(F.sum("count"), F.max("count")).take(_MAX_LEVELS + 1)
+    if len(levels) <= _MAX_LEVELS:
+        breaks = quantiles_of_counts({rating: n for rating, n, _ in levels if rating is not None}, _STRATA_QUANTILES)
+        n_rows, largest = sum(level[1] for level in levels), sum(level[2] for level in levels)
+    else:
+        breaks, n_rows, largest = exact_quantiles(ratings, "rating", _STRATA_QUANTILES), ratings.count(), 0
     n_cores = spark.sparkContext.defaultParallelism
     if largest > 2 * n_rows / n_cores and largest * n_draws > _HASHES_WORTH_SHARING:
         ratings = spread(ratings, n_cores)
@@ -168,18 +175,24 @@ def _stratify(ratings: DataFrame, n_draws: int) -> tuple[DataFrame, int]:
     return ratings.selectExpr("*", f"greatest(1, {breaks_below}) AS stratum"), n_rows
 
 
-def _find_cuts(rows: DataFrame, hashes: list[str], share: Fraction, n_rows: int) -> list[_Cut]:
-    """One cut per draw and stratum."""
+def _prefix(column: str, share: Fraction, n_rows: int) -> str:
+    """SQL for the digits of a hash that are worth keeping."""
     # Hashes are uniform, so a quota ends close to ``share`` of the hash range unless many rows are
     # copies. If it ends elsewhere, the cut is merely coarser and leaves more rows to ``_settle_ties``.
     reach = 5 * math.sqrt(share * (1 - share) / max(1, n_rows / 8))
     n_coarse = 16**_COARSE_DIGITS
     near = [min(max(int((share + side * reach) * n_coarse), 0), n_coarse - 1) for side in (-1, 1)]
-    expected = f"hash BETWEEN '{near[0]:0{_COARSE_DIGITS}x}' AND '{near[1]:0{_COARSE_DIGITS}x}{_PAST}'"
-    quota = f"(n_stratum * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+    expected = f"{column} BETWEEN '{near[0]:0{_COARSE_DIGITS}x}' AND '{near[1]:0{_COARSE_DIGITS}x}{_PAST}'"
+    return f"left({column}, IF({expected}, {_FINE_DIGITS}, {_COARSE_DIGITS}))"
+
+
+def _find_cuts(rows: DataFrame, n_draws: int, share: Fraction) -> list[_Cut]:
+    """One cut per draw and stratum."""
+    prefixes = ", ".join(f"_prefix{bit}" for bit in range(n_draws))
+    quota = f"(n_stratum * {share.numerator}BD + {share.denominator - 1}BD) DIV {share.denominator}BD"
     cuts = (
-        rows.selectExpr("stratum", f"posexplode(array({', '.join(hashes)})) AS (bit, hash)")
-        .groupBy("bit", "stratum", F.expr(f"left(hash, IF({expected}, {_FINE_DIGITS}, {_COARSE_DIGITS})) AS prefix"))
+        rows.selectExpr("stratum", f"posexplode(array({prefixes})) AS (bit, prefix)")
+        .groupBy("bit", "stratum", "prefix")
         .agg(F.expr("count(*) AS n"))
         .selectExpr(
             "*",
@@ -203,6 +216,7 @@ def _settle_ties(tied: DataFrame, columns: list[str], hashes: list[str], cuts: l
 
     These are usually two copies of one rating, but they can be any number of them.
     """
+    tied = tied.withColumn("_row", F.monotonically_increasing_id())
     starts = accumulate((cut.n for cut in cuts), initial=0)
     last_places = [(cut.bit, cut.stratum, start + cut.wanted) for cut, start in zip(cuts, starts, strict=False)]
     one_per_cut = literal_table(tied.sparkSession, last_places, "_bit INT, stratum INT, _last_place BIGINT")

@@ -42,6 +42,15 @@ def test_draws_take_exactly_the_first_rows_by_hash(spark, ratings):
         assert taken == draw_by_hand(ratings, draw_no, Fraction(7, 100), 42)
 
 
+@pytest.mark.parametrize(
+    ("share", "per_stratum"), [(1 / 15_000, 3), (Fraction(1, 15_000), 3), (1e-5, 1), (math.pi / 10, 14_138), (1e-12, 1)]
+)
+def test_a_small_or_odd_share_is_taken_as_it_is(spark, share, per_stratum):
+    columns = "id AS user_id", "id % 50 AS item_id", "1D + id % 2 AS rating", "id AS rated_epoch"
+    drawn = splits.draw(spark.range(90_000).selectExpr(*columns), [0], share).where("drawn = 1")
+    assert rows_of(drawn.groupBy("stratum").count()) == [(1, per_stratum), (2, per_stratum)]
+
+
 def test_a_rerun_on_reordered_rows_writes_the_same_covering_split(spark, store, tmp_path):
     written = []
     for number, ratings in enumerate([RATINGS * 2, RATINGS[::-1] * 2]):
