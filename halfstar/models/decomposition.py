@@ -15,19 +15,20 @@ from halfstar.functions.catalogue import genre_names
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import BiasModel
+from halfstar.models.eigen import BLOCK_SIZE, leading_axes, principal_axes
 from halfstar.models.vectors import gram_sums, numbered, random_vector, symmetric, times_matrix
-from halfstar.operators.activity import add_up
+from halfstar.operators.blocks import BlockedRatings
 from halfstar.operators.joins import Lookup, attach
-from halfstar.session import literal_table
-from halfstar.sources.scratch import stage
+from halfstar.session import literal_table, ship_with_tasks
+from halfstar.sources.scratch import release, stage, stage_with_totals
 
-# Up to this many genres, their covariance matrix is small enough to decompose directly: 8 MB.
-MAX_DENSE_GENRES = 1024
+ship_with_tasks(__name__)
+
+# A block of vectors over this many genres takes 64 MB, and it is sent to every task.
+MAX_GENRES = (64 << 20) // (8 * BLOCK_SIZE)
+SCORE_TOLERANCE = 1e-7
 
 _SPARE_VECTORS = 9
-_COMPONENT_TOLERANCE = 2e-7
-# Squared lengths below these, relative to the largest and absolute, are rounding noise.
-_RELATIVE_NOISE, _ABSOLUTE_NOISE = 1e-12, 1e-24
 
 
 @dataclass(frozen=True)
@@ -48,138 +49,121 @@ class SingularVectors:
 
 
 def truncated_svd(
-    cells: DataFrame,
-    n_components: int = 3,
-    tolerance: float = 0.009,
-    centred: bool = False,
-    max_products: int = 2000,
-    seed: int = 1,
+    cells: DataFrame, n_components: int = 3, tolerance: float = 0.009, max_products: int = 2000, seed: int = 1
 ) -> SingularVectors:
     """The leading singular triplets of the sparse matrix ``user_id, item_id, value``, one row per cell.
 
     Subspace iteration multiplies a block of vectors by the matrix and its transpose in turn. Each
     product is a join and a sum, and the vectors stay distributed; only their small matrix of inner
     products is collected, to orthonormalise them. It stops when every triplet's residual is below
-    ``tolerance`` times its value. Singular values of zero are left out. With ``centred``, each item's
-    mean over all users is subtracted first, without filling in the empty cells.
+    ``tolerance`` times its value. Singular values of zero are left out.
 
-    ``cells`` is read once per product, so it should be a stored table.
+    ``cells`` is read again and again, so it should be a stored table.
     """
     columns = numbered("v", n_components + _SPARE_VECTORS)
     rows = cells.selectExpr("*", *random_vector("user_id", columns, seed))
     source = image = squares = None
-
-    for key in islice(cycle(["item_id", "user_id"]), max_products):
-        product, gram = _multiply(rows, key, columns, centred and key == "user_id")
-
-        # The matrix maps ``source`` exactly onto ``image`` times the values. Whatever length the way
-        # back has in excess of them is the residual.
-        if source is not None and (np.diag(gram) - squares <= tolerance**2 * squares)[:n_components].all():
-            by_key = {side.keys[0]: side.select(*columns[:n_components]).table for side in (source, image)}
-            return SingularVectors(np.sqrt(squares[:n_components]).tolist(), by_key["user_id"], by_key["item_id"])
-
-        squares, axes = _principal_axes(gram)
-        if not len(squares):
-            return SingularVectors([], cells.select("user_id").distinct(), cells.select("item_id").distinct())
-        kept = columns[: len(squares)]
-        source = image.select(*times_matrix(columns, axes, kept)) if image else None
-        image = product.select(*times_matrix(columns, axes / np.sqrt(squares), kept))
-        rows, columns = attach(cells, image, how="inner"), kept
+    stored = []
+
+    with BlockedRatings(cells) as matrix:
+        for key in islice(cycle(["item_id", "user_id"]), max_products):
+            product, gram = _multiply(rows, key, columns)
+
+            # The matrix maps ``source`` exactly onto ``image`` times the values. Whatever length the way
+            # back has in excess of them is the residual.
+            if source is not None and (np.diag(gram) - squares <= tolerance**2 * squares)[:n_components].all():
+                release(product.table)
+                by_key = {side.keys[0]: side.select(*columns[:n_components]).table for side in (source, image)}
+                return SingularVectors(np.sqrt(squares[:n_components]).tolist(), by_key["user_id"], by_key["item_id"])
+
+            squares, axes = principal_axes(gram)
+            if not len(squares):
+                return SingularVectors([], cells.select("user_id").distinct(), cells.select("item_id").distinct())
+            kept = columns[: len(squares)]
+            source = image.select(*times_matrix(columns, axes, kept)) if image else None
+            image = product.select(*times_matrix(columns, axes / np.sqrt(squares), kept))
+            rows, columns = matrix.joined_to(image), kept
+            release(*stored[:-1])
+            stored = [*stored[-1:], product.table]
 
     raise RuntimeError(f"the singular vectors did not settle within {max_products} products")
 
 
-def taste_components(
-    train: DataFrame,
-    catalogue: DataFrame,
-    model: BiasModel,
-    n_components: int = 3,
-    max_dense_genres: int = MAX_DENSE_GENRES,
-) -> DataFrame:
-    """``user_id, pc1, pc2, ...``: principal component scores of the users' shrunken residuals per genre.
-
-    A genre that a user never rated counts as 0. Columns are centred but not scaled. Each axis points
-    so that its largest entry is positive, and an axis that does not exist scores 0.
-    """
+def taste_components(train: DataFrame, catalogue: DataFrame, model: BiasModel, n_components: int = 3) -> DataFrame:
+    """``user_id, pc1, pc2, ...``: principal component scores of the users' shrunken residuals per genre."""
     films = Lookup.measured(catalogue.select("item_id", F.explode(genre_names()).alias("genre")), "item_id")
     rows = attach(train.select("user_id", "item_id", "rating"), films, *model.effects, cluster_by=["user_id"])
     value = shrunken_mean(f"rating - {model.prediction}", model.lam).alias("value")
     # Ratings without a genre leave a cell with a null genre, which keeps their user in the result.
-    cells = stage(rows.groupBy("user_id", "genre").agg(value))
+    return principal_scores(stage(rows.groupBy("user_id", "genre").agg(value)), n_components)
+
+
+def principal_scores(cells: DataFrame, n_components: int = 3) -> DataFrame:
+    """``user_id, pc1, pc2, ...`` for the sparse matrix ``user_id, genre, value``, each within ``SCORE_TOLERANCE``.
 
-    column_sums = cells.where("genre IS NOT NULL").groupBy("genre").sum("value").take(max_dense_genres + 1)
-    if len(column_sums) <= max_dense_genres:
-        scores = _scores_from_covariance(cells, dict(sorted(column_sums)), model.users.n_rows, n_components)
-    else:
-        scores = _scores_by_iteration(cells, n_components)
-    return scores.selectExpr("*", *(f"0D AS pc{k}" for k in range(len(scores.columns), n_components + 1)))
+    A missing cell is 0. Columns are centred but not scaled. Each axis points so that its largest entry is
+    positive, and an axis that does not exist scores 0. The covariance matrix is never formed: each pass
+    over the stored rows multiplies it by a block of vectors, and up to 32 genres take a single pass.
+    """
+    column_sums = sorted(cells.where("genre IS NOT NULL").groupBy("genre").sum("value").take(MAX_GENRES + 1))
+    if len(column_sums) > MAX_GENRES or n_components >= BLOCK_SIZE:
+        raise ValueError(f"at most {BLOCK_SIZE - 1} components of {MAX_GENRES} genres can be computed")
+    numbers = [(position, genre) for position, (genre, _) in enumerate(column_sums)]
+    positions = Lookup.measured(literal_table(cells.sparkSession, numbers, "position INT, genre STRING"), "genre")
+    entries = F.expr("collect_list(IF(position IS NULL, NULL, struct(position, value))) AS entries")
+    per_user = attach(cells, positions).groupBy("user_id").agg(entries, F.expr("sum(value * value) AS square"))
+    rows, totals = stage_with_totals(per_user, n_users="count(*)", longest="coalesce(sqrt(max(square)), 0)")
+    means = np.array([total / totals["n_users"] for _, total in column_sums])
+
+    def times_covariance(block: np.ndarray) -> np.ndarray:
+        return _times_gram(rows, block) - totals["n_users"] * np.outer(means, means @ block)
+
+    # A score is off by at most the length of the user's centred row times the error of the axis.
+    longest = max(totals["longest"] + np.linalg.norm(means), 1)
+    axes = np.zeros((len(means), n_components))
+    for k, axis in enumerate(leading_axes(times_covariance, len(means), n_components, SCORE_TOLERANCE / longest).T):
+        axes[:, k] = axis * np.sign(axis[np.abs(axis).argmax()])
+    names = [f"pc{k + 1}" for k in range(n_components)]
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = _sparse_product(*_entries(batch), axes, len(batch)) - means @ axes
+            yield pa.record_batch([batch["user_id"], *scores.T], ["user_id", *names])
 
+    return rows.mapInArrow(project, ", ".join(["user_id BIGINT", *(f"{name} DOUBLE" for name in names)]))
 
-def _multiply(rows: DataFrame, key: str, columns: list[str], centre: bool) -> tuple[Lookup, np.ndarray]:
+
+def _multiply(rows: DataFrame, key: str, columns: list[str]) -> tuple[Lookup, np.ndarray]:
     """Per key, the sum of ``value`` times the rows' vectors; and the inner products of the result's columns."""
     sums = rows.groupBy(key).agg(*(F.expr(f"sum(value * {name}) AS {name}") for name in columns))
-    averages = f"array({', '.join(f'avg({name})' for name in columns)})"
-    product = Lookup.staged(sums, key, gram=gram_sums(columns), means=averages)
-    gram = symmetric(np.array(product.totals["gram"]), len(columns))
-    if not centre:
-        return product, gram
-    means = product.totals["means"]
-    deviations = (f"{name} - {double(mean)} AS {name}" for name, mean in zip(columns, means, strict=True))
-    return product.select(*deviations), gram - product.n_rows * np.outer(means, means)
-
-
-def _scores_from_covariance(cells: DataFrame, column_sums: dict[str, float], n_users: int, n_axes: int) -> DataFrame:
-    genres = list(column_sums)
-    means = np.array([total / n_users for total in column_sums.values()])
-    _, found = _principal_axes(_gram_of_genres(cells, genres) - n_users * np.outer(means, means))
-    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in found.T[:n_axes]]
-
-    schema = ", ".join(["genre STRING", *(f"w{k} DOUBLE" for k in range(len(axes)))])
-    weights = literal_table(cells.sparkSession, list(zip(genres, *axes, strict=True)), schema)
-    scores = (f"coalesce(w{k}, 0D) - {double(means @ axis)} AS pc{k + 1}" for k, axis in enumerate(axes))
-    terms = cells.join(F.broadcast(weights), "genre", "left")
-    terms = terms.selectExpr("user_id", "value", *(f"value * w{k} AS w{k}" for k in range(len(axes))))
-    return add_up(["user_id"], terms).selectExpr("user_id", *scores)
-
-
-def _scores_by_iteration(cells: DataFrame, n_axes: int) -> DataFrame:
-    matrix = cells.selectExpr("user_id", "coalesce(genre, '') AS item_id", "IF(genre IS NULL, 0D, value) AS value")
-    found = truncated_svd(matrix, n_axes, _COMPONENT_TOLERANCE, centred=True)
-    scores = (
-        (F.col(f"v{k}") * value * found.items.selectExpr(f"sign(max_by(v{k}, abs(v{k})))").scalar()).alias(f"pc{k + 1}")
-        for k, value in enumerate(found.values)
-    )
-    return found.users.select("user_id", *scores)
-
-
-def _gram_of_genres(cells: DataFrame, genres: list[str]) -> np.ndarray:
-    """The inner products of the matrix's columns. Every task multiplies its own users, and Spark adds up."""
-    size = len(genres)
-    positions = literal_table(cells.sparkSession, list(enumerate(genres)), "position INT, genre STRING")
-    per_user = (
-        cells.join(F.broadcast(positions), "genre")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(position, value)) AS entries"))
-    )
-
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((size, size))
+    product = Lookup.staged(sums, key, gram=gram_sums(columns))
+    return product, symmetric(np.array(product.totals["gram"]), len(columns))
+
+
+def _times_gram(rows: DataFrame, block: np.ndarray) -> np.ndarray:
+    """The transposed matrix times the matrix times ``block``. Every task multiplies its own users; Spark adds up."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(block.shape)
         for batch in batches:
-            position, value = batch["entries"].flatten().flatten()
-            matrix = np.zeros((len(batch), size))
-            matrix[batch["entries"].value_parent_indices(), position] = value
-            gram += matrix.T @ matrix
-        yield pa.record_batch([np.flatnonzero(gram), gram[gram != 0]], ["cell", "product"])
+            users, positions, values = _entries(batch)
+            per_user = _sparse_product(users, positions, values, block, len(batch))
+            total += _sparse_product(positions, users, values, per_user, len(block))
+        yield pa.record_batch([np.flatnonzero(total), total[total != 0]], ["cell", "product"])
 
-    partials = per_user.select("entries").mapInArrow(partial_gram, "cell BIGINT, product DOUBLE")
+    partials = rows.select("entries").mapInArrow(multiply, "cell BIGINT, product DOUBLE")
     cell, product = partials.groupBy("cell").sum("product").toArrow().columns
-    gram = np.zeros(size * size)
-    gram[cell.to_numpy()] = product.to_numpy()
-    return gram.reshape(size, size)
+    total = np.zeros(block.size)
+    total[cell.to_numpy()] = product.to_numpy()
+    return total.reshape(block.shape)
+
+
+def _entries(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The row, the column and the value of every entry of a batch of users."""
+    entries = batch["entries"]
+    return [part.to_numpy() for part in (entries.value_parent_indices(), *entries.flatten().flatten())]
 
 
-def _principal_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positive eigenvalues of a symmetric matrix, descending, and their eigenvectors as columns."""
-    values, vectors = np.linalg.eigh(gram)
-    real = values > max(_ABSOLUTE_NOISE, _RELATIVE_NOISE * values.max(initial=0))
-    return values[real][::-1], vectors[:, real][:, ::-1]
+def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, n: int) -> np.ndarray:
+    """A sparse matrix of ``n`` rows times a dense one."""
+    return np.column_stack([np.bincount(rows, values * vector[columns], n) for vector in dense.T])

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
-from halfstar.models.bias import DEFAULT_LAMBDA, BiasModel, ItemModel, fit_items
+from halfstar.models.bias import DEFAULT_LAMBDA, BiasModel, fit_items
 from halfstar.models.vectors import gram_sums, symmetric
-from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.blocks import BlockedRatings
+from halfstar.operators.joins import Lookup
+from halfstar.sources.scratch import release
 
 # How many sweeps are remembered for extrapolating the next guess.
 _MEMORY = 4
@@ -25,39 +28,47 @@ def fit_jointly(
     can trade their effects, so each guess mixes the last few sweeps to cancel their steps (Anderson,
     1965), which takes a handful of sweeps instead of hundreds.
     """
-    train = train.select("user_id", "item_id", "rating")
     start = fit_items(train, lam)
-    state, remembered = start.items, []
-
-    for sweep in range(max_sweeps):
-        guess = ItemModel(start.mu, lam, state.select("n", "b_i"))
-        users = Lookup.staged(guess.user_effects(train), "user_id")
-        refit = (
-            attach(train, users.select("b_u"), how="inner")
-            .groupBy("item_id")
-            .agg(shrunken_mean(f"rating - {double(start.mu)} - b_u", lam).alias(f"result{sweep}"))
-        )
-        earlier = remembered[1 - _MEMORY :]
-        remembered = [*earlier, sweep]
-        history = state.table.join(refit, "item_id").selectExpr(
-            "item_id",
-            "n",
-            *(f"result{k}" for k in remembered),
-            *(f"step{k}" for k in earlier),
-            f"result{sweep} - b_i AS step{sweep}",
-        )
-        products = gram_sums([f"sqrt(n + {double(lam)}) * step{k}" for k in remembered])
-        state = Lookup.staged(history, "item_id", largest_step=f"max(abs(step{sweep}))", products=products)
-        if (state.totals["largest_step"] or 0) < tolerance:
-            return BiasModel(start.mu, lam, guess.items, users)
-
-        gram = symmetric(np.array(state.totals["products"]), len(remembered))
-        mix = " + ".join(f"{double(w)} * result{k}" for k, w in zip(remembered, _cancelling_weights(gram), strict=True))
-        state = state.select(*state.table.drop("item_id").columns, f"{mix} AS b_i")
+    state, stored, remembered = start.items, [], []
+
+    with BlockedRatings(train.select("user_id", "item_id", "rating")) as blocked:
+
+        def refit(fixed: Lookup, effect: str, key: str, name: str) -> DataFrame:
+            solved = shrunken_mean(f"rating - {double(start.mu)} - {effect}", lam).alias(name)
+            return blocked.joined_to(fixed.select(effect)).groupBy(key).agg(F.expr("count(*) AS n"), solved)
+
+        for sweep in range(max_sweeps):
+            items = state.select("n", "b_i")
+            users = Lookup.staged(refit(items, "b_i", "user_id", "b_u"), "user_id")
+            remembered = [*remembered[1 - _MEMORY :], sweep]
+            state = _remember(state, refit(users, "b_u", "item_id", f"result{sweep}").drop("n"), remembered, lam)
+            if (state.totals["largest_step"] or 0) < tolerance:
+                release(state.table)
+                return BiasModel(start.mu, lam, items, users)
+
+            release(users.table, *stored)
+            stored = [state.table]
+            weights = _cancelling_weights(symmetric(np.array(state.totals["products"]), len(remembered)))
+            mix = " + ".join(f"{double(w)} * result{k}" for k, w in zip(remembered, weights, strict=True))
+            state = state.select(*state.table.drop("item_id").columns, f"{mix} AS b_i")
 
     raise RuntimeError(f"the effects did not settle within {max_sweeps} sweeps")
 
 
+def _remember(state: Lookup, refitted: DataFrame, sweeps: list[int], lam: float) -> Lookup:
+    """Stage each item's ``result`` and ``step`` in the given sweeps, the last of which has just ``refitted`` it."""
+    *earlier, last = sweeps
+    history = state.table.join(refitted, "item_id").selectExpr(
+        "item_id",
+        "n",
+        *(f"result{k}" for k in sweeps),
+        *(f"step{k}" for k in earlier),
+        f"result{last} - b_i AS step{last}",
+    )
+    products = gram_sums([f"sqrt(n + {double(lam)}) * step{k}" for k in sweeps])
+    return Lookup.staged(history, "item_id", largest_step=f"max(abs(step{last}))", products=products)
+
+
 def _cancelling_weights(gram: np.ndarray) -> np.ndarray:
     """The weights with sum 1 that make the mix of the steps shortest, given their inner products."""
     weights = np.linalg.solve(gram + 1e-10 * np.diag(np.diag(gram)), np.ones(len(gram)))
