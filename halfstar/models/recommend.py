@@ -1,209 +1,89 @@
-"""Each user's best unrated items, exactly, without scoring every user against every item.
+"""Each user's best unrated items in a ranking that all users share, without pairing every user with every item.
 
-Both recommenders first try a short list of strong items, and then find for each user the few other
-items, if any, that could still belong in the answer. Results are ``user_id, place, item_id, pred``;
-the smaller item id wins a tie.
+A short list of leading items serves nearly everybody; only users who have rated most of it go further
+down the ranking. The smaller item id wins a tie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import ItemModel
-from halfstar.models.factors import FactorModel
-from halfstar.models.vectors import as_matrix, dot
-from halfstar.operators.distributions import value_counts
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.ranking import rank_rows, top_per_group
 from halfstar.session import literal_table, shuffle_partitions
-from halfstar.sources.scratch import stage, stage_with_totals
-
-SHORTLIST_SIZE = 2048
+from halfstar.sources.scratch import stage_with_totals
 
 # The leading items that a user has rated are the bits of one BIGINT.
 _N_LEADERS = 63
 _PLACES_PER_RUN = 4096
-_USERS_PER_PRODUCT = 256
-_GRID_STEPS = 32
-_ITEMS_PER_PART = 1024
-# Keeps a bound safe against rounding.
-_SLACK = 1e-9
 
 
 def recommend_by_bias(train: DataFrame, model: ItemModel, k: int = 10) -> DataFrame:
-    """Top ``k`` under the bias model, in which all users rank the items alike."""
-    order = [F.desc("b_i"), "item_id"]
-    leaders = model.items.table.orderBy(*order).take(_N_LEADERS)
-    slots = [(leader.item_id, slot, leader.b_i) for slot, leader in enumerate(leaders)]
-    slots = F.broadcast(literal_table(train.sparkSession, slots, "item_id BIGINT, slot INT, b_i DOUBLE"))
-
-    rated = train.select("user_id", "item_id", "rating")
-    per_user = (
-        attach(rated, model.items.select("b_i"), how="inner")
-        .join(slots.drop("b_i"), "item_id", "left")
+    """``user_id, place, item_id, pred``: the top ``k`` under the bias model."""
+    rated = attach(train.select("user_id", "item_id", "rating"), model.items.select("b_i"), how="inner")
+    b_u = shrunken_mean(model.item_residual, model.lam)
+    picks = first_unrated(train, model.items.select("b_i AS merit"), k, described=rated, b_u=b_u)
+    return picks.selectExpr("user_id", "place", "item_id", f"{double(model.mu)} + merit + b_u AS pred")
+
+
+def first_unrated(
+    train: DataFrame, ranking: Lookup, k: int, described: DataFrame | None = None, **per_user: Column
+) -> DataFrame:
+    """``user_id, item_id, merit, place`` for each user's first ``k`` unrated items of ``item_id, merit``.
+
+    The aggregates ``per_user`` are added on the way; they may read ``described``, the same rows with more columns.
+    """
+    order, carried = [F.desc("merit"), "item_id"], ["user_id", *per_user]
+    leaders = ranking.table.orderBy(*order).take(_N_LEADERS)
+    slots = [(leader.item_id, slot, leader.merit) for slot, leader in enumerate(leaders)]
+    slots = F.broadcast(literal_table(train.sparkSession, slots, "item_id BIGINT, slot INT, merit DOUBLE"))
+
+    totals = (
+        (train if described is None else described)
+        .join(slots.drop("merit"), "item_id", "left")
         .groupBy("user_id")
         .agg(
             F.expr("count(*) AS n"),
-            shrunken_mean(model.item_residual, model.lam).alias("b_u"),
             F.expr("coalesce(bit_or(shiftleft(1L, slot)), 0L) AS taken"),
+            *(figure.alias(name) for name, figure in per_user.items()),
         )
     )
-    is_served = f"{len(leaders)} - bit_count(taken) >= {k:d} OR {len(leaders) == model.items.n_rows}"
-    users, counted = stage_with_totals(per_user, n_unserved=f"count_if(NOT ({is_served}))")
+    is_served = f"{len(leaders)} - bit_count(taken) >= {k:d} OR {len(leaders) == ranking.n_rows}"
+    users, counted = stage_with_totals(totals, n_unserved=f"count_if(NOT ({is_served}))")
 
     slots_to_try = f"sequence(0, least({k - 1} + bit_count(taken), {_N_LEADERS}))"
     free_slots = f"slice(filter({slots_to_try}, slot -> bit_get(taken, slot) = 0), 1, {k})"
     picks = (
         users.where(is_served)
-        .selectExpr("user_id", "b_u", f"posexplode({free_slots}) AS (position, slot)")
+        .selectExpr(*carried, f"posexplode({free_slots}) AS (position, slot)")
         .join(slots, "slot")
-        .selectExpr("user_id", "b_u", "item_id", "b_i", "position + 1 AS place")
+        .selectExpr(*carried, "item_id", "merit", "position + 1 AS place")
     )
-    if counted["n_unserved"]:
-        ranked = Lookup.staged(rank_rows(model.items.select("b_i").table, order, model.items.n_rows), "place")
-        unserved = Lookup(users.where(f"NOT ({is_served})"), ("user_id",), counted["n_unserved"])
-        candidates = attach(_leading_places(unserved.table, k, ranked.n_rows), ranked, how="inner").drop("place")
-        candidates = _unrated(candidates, attach(rated, unserved, how="left_semi"))
-        picks = picks.unionByName(top_per_group(candidates, "user_id", order, k))
-    return picks.selectExpr("user_id", "place", "item_id", f"{double(model.mu)} + b_i + b_u AS pred")
-
-
-def recommend_by_factors(
-    train: DataFrame, model: FactorModel, k: int = 10, shortlist_size: int = SHORTLIST_SIZE
-) -> DataFrame:
-    """Top ``k`` under the factor model.
-
-    An item scores ``b_i + p.q`` for a user, which is at most ``b_i + |p| * |q|``. The user's k-th best
-    score on the short list sets a bar, and only items whose bound reaches that bar are scored as well.
-    Of items that the model cannot tell apart, a user with ``n`` ratings needs only the first ``n + k``.
-    """
-    p, q = model.user_columns, model.item_columns
-    users = model.users.table.join(model.baseline.users.table, "user_id")
-    users = users.selectExpr("*", f"sqrt({dot(p, p)}) AS user_norm", f"n + {k:d} AS last_twin").drop("n")
-    items = model.items.table.join(model.baseline.items.table.drop("n"), "item_id")
-    items, extent = stage_with_totals(
-        items.selectExpr("*", f"sqrt({dot(q, q)}) AS norm"), span="greatest(max(norm), max(b_i) - min(b_i))"
-    )
-    items = _number_twins(items, ["b_i", *q], max(k, shortlist_size // 8))
-
-    typical_norm = model.users.table.selectExpr(f"avg(sqrt({dot(p, p)}))").first()[0]
-    strongest = [F.expr(f"b_i + {double(typical_norm)} * norm").desc(), "item_id"]
-    shortlist = items.where(f"twin_no <= {k:d}").orderBy(*strongest).take(shortlist_size)
-    users = stage(_score_shortlist(users, train, sorted(shortlist), model, k))
-    candidates = users.selectExpr("user_id", "b_u", "inline(picks)")
-
-    if len(shortlist) < model.items.n_rows:
-        others = items.where(f"item_id NOT IN ({', '.join(str(item.item_id) for item in shortlist)})")
-        challengers = _reaching_the_bar(users.drop("picks"), others, (extent["span"] or 1) / _GRID_STEPS)
-        challengers = challengers.selectExpr("user_id", "b_u", "item_id", "bar", f"b_i + {dot(p, q)} AS score")
-        challengers = challengers.where(f"score >= bar - {double(_SLACK)}").drop("bar")
-        candidates = candidates.unionByName(_unrated(challengers, train))
-
-    best = top_per_group(candidates, "user_id", [F.desc("score"), "item_id"], k)
-    return best.selectExpr("user_id", "place", "item_id", f"{double(model.baseline.mu)} + b_u + score AS pred")
+    if not counted["n_unserved"]:
+        return picks
+    ranked = Lookup.staged(rank_rows(ranking.table, order, ranking.n_rows), "place")
+    unserved = Lookup(users.where(f"NOT ({is_served})").drop("taken"), ("user_id",), counted["n_unserved"])
+    candidates = attach(_leading_places(unserved.table, k, ranked.n_rows), ranked, how="inner").drop("place")
+    candidates = unrated(candidates, attach(train.select("user_id", "item_id"), unserved, how="left_semi"))
+    return picks.unionByName(top_per_group(candidates, "user_id", order, k))
 
 
 def _leading_places(users: DataFrame, k: int, n_items: int) -> DataFrame:
     """Places 1 to ``n + k`` for a user with ``n`` ratings, which must hold ``k`` unrated items if any do."""
     return (
-        users.selectExpr("user_id", "b_u", f"least(n + {k}, {n_items}L) AS last_place")
+        users.selectExpr("*", f"least(n + {k}, {n_items}L) AS last_place")
         .selectExpr("*", f"explode(sequence(1L, last_place, {_PLACES_PER_RUN})) AS run")
         .repartition(shuffle_partitions(users.sparkSession), "user_id", "run")
         .selectExpr("*", f"explode(sequence(run, least(run + {_PLACES_PER_RUN - 1}, last_place))) AS place")
-        .drop("run", "last_place")
+        .drop("n", "run", "last_place")
     )
 
 
-def _unrated(candidates: DataFrame, train: DataFrame) -> DataFrame:
+def unrated(candidates: DataFrame, train: DataFrame) -> DataFrame:
+    """The candidates whose user has not rated their item."""
     pair = ["user_id", "item_id"]
     return candidates.join(train.select(*pair).distinct(), pair, "left_anti")
-
-
-def _number_twins(items: DataFrame, traits: list[str], crowd: int) -> DataFrame:
-    """Add ``twin_no``: the item's place by id among those with the same traits, if over ``crowd`` share them, else 1.
-
-    All films whose only rating is the same stars from the same busy user are such twins.
-    """
-    crowds = Lookup.staged(value_counts(items, *traits).where(f"n > {crowd}"), *traits, n_members="sum(n)")
-    if crowds.n_rows == 0:
-        return items.selectExpr("*", "1L AS twin_no")
-    members = rank_rows(attach(items, crowds, how="left_semi"), [*traits, "item_id"], crowds.totals["n_members"])
-    firsts = Lookup(members.groupBy(*traits).agg(F.expr("min(place) AS first")), crowds.keys, crowds.n_rows)
-    numbered = attach(members, firsts).selectExpr(*items.columns, "place - first + 1 AS twin_no")
-    return stage(attach(items, crowds, how="left_anti").selectExpr("*", "1L AS twin_no").union(numbered))
-
-
-def _score_shortlist(users: DataFrame, train: DataFrame, shortlist: list, model: FactorModel, k: int) -> DataFrame:
-    """Add each user's best unrated ``picks`` from the short list, and the ``bar`` that the k-th of them sets."""
-    ids = np.array([item.item_id for item in shortlist], np.int64)
-    biases = np.array([item.b_i for item in shortlist])
-    vectors = np.array([[item[name] for name in model.item_columns] for item in shortlist])
-    user_columns = model.user_columns
-
-    def pick(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tastes = as_matrix(batch, user_columns)
-        scores = biases + tastes @ vectors.T
-        scores[batch["rated"].value_parent_indices(), batch["rated"].flatten()] = -np.inf
-        bar = np.partition(scores, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(batch), -np.inf)
-        user, slot = np.nonzero(scores > bar[:, None] - _SLACK)
-        # Adding in the order that Spark does makes equal items tie exactly, on the list or off it.
-        exact = biases[slot] + sum((tastes[user] * vectors[slot]).T)
-        picks = pa.ListArray.from_arrays(
-            np.searchsorted(user, np.arange(len(batch) + 1)).astype(np.int32),
-            pa.StructArray.from_arrays([ids[slot], exact], ["item_id", "score"]),
-        )
-        return batch.drop_columns("rated").append_column("bar", pa.array(bar)).append_column("picks", picks)
-
-    def pick_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _USERS_PER_PRODUCT):
-                yield pick(batch.slice(start, _USERS_PER_PRODUCT))
-
-    slots = literal_table(train.sparkSession, list(enumerate(ids.tolist())), "slot INT, item_id BIGINT")
-    rated = train.join(F.broadcast(slots), "item_id").groupBy("user_id").agg(F.expr("collect_set(slot) AS rated"))
-    added = ("double(NULL) AS bar", "CAST(NULL AS ARRAY<STRUCT<item_id BIGINT, score DOUBLE>>) AS picks")
-    spread = users.repartition(shuffle_partitions(users.sparkSession), "user_id")
-    return spread.join(rated, "user_id", "left").mapInArrow(pick_all, users.selectExpr("*", *added).schema)
-
-
-def _reaching_the_bar(users: DataFrame, items: DataFrame, step: float) -> DataFrame:
-    """Join each user to the items whose bound may reach the user's bar.
-
-    Items lie on a grid by ``norm`` and ``b_i``, with later twins on tiers of their own. In each band
-    of norms, a user needs only the cells above some ``b_i``, and in most bands none at all. The number
-    of cells is fixed, so a full cell is divided into parts that different tasks can take.
-    """
-    cell = ["band", "tier", "level"]
-    placed = items.selectExpr(
-        "*",
-        f"floor(norm / {double(step)}) AS band",
-        "floor(log2(twin_no)) AS tier",
-        f"floor(b_i / {double(step)}) AS level",
-    )
-    figures = ("count(*) AS n", "min(twin_no) AS twin_no", "max(norm) AS norm", "min(b_i) AS lo", "max(b_i) AS hi")
-    cells, counted = stage_with_totals(placed.groupBy(*cell).agg(*map(F.expr, figures)), n_items="sum(n)")
-    parts = F.broadcast(cells.selectExpr(*cell, f"ceil(n / {_ITEMS_PER_PART}) AS n_parts"))
-    divided = placed.join(parts, cell).selectExpr(*placed.columns, "pmod(xxhash64(item_id), n_parts) AS part")
-
-    limits = (F.min("twin_no"), F.max("norm"), F.min("lo"), F.max("hi"))
-    bands = ", ".join(
-        f"struct({band}L, {tier}L, {', '.join(map(double, found))})"
-        for band, tier, *found in cells.groupBy("band", "tier").agg(*limits).collect()
-    )
-    needed = f"bar - user_norm * max_norm - {double(2 * _SLACK)}"
-    levels = f"sequence(floor(greatest({needed}, min_b) / {double(step)}), floor(max_b / {double(step)}))"
-    wanted = (
-        users.selectExpr("*", f"inline(array({bands})) AS (band, tier, first_twin, max_norm, min_b, max_b)")
-        .where(f"first_twin <= last_twin AND {needed} <= max_b")
-        .selectExpr(*users.columns, "band", "tier", f"explode({levels}) AS level")
-        .join(parts, cell)
-        .selectExpr(*users.columns, *cell, "explode(sequence(0L, n_parts - 1)) AS part")
-    )
-    return attach(wanted, Lookup(divided, (*cell, "part"), counted["n_items"]), how="inner")

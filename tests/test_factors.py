@@ -4,10 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models import bias, recommend
-from halfstar.models.decomposition import taste_components, truncated_svd
+from halfstar.models import bias, factor_search
+from halfstar.models.decomposition import principal_scores, truncated_svd
+from halfstar.models.eigen import leading_axes
+from halfstar.models.factor_search import recommend_by_factors
 from halfstar.models.factors import FactorModel, fit_factors
-from halfstar.models.recommend import recommend_by_bias, recommend_by_factors
+from halfstar.models.item_tree import NO_ITEM, Bars, ItemTree
+from halfstar.models.recommend import recommend_by_bias
 from halfstar.plans import effects, factors
 from halfstar.session import literal_table
 from halfstar.sources.store import Store
@@ -67,21 +70,43 @@ def test_taste_components_match_a_dense_decomposition(spark, sample_dir, residua
     cells = residuals.merge(entries[entries.genre != ""]).groupby(["user_id", "genre"]).residual
     shrunk = cells.sum() / (cells.size() + bias.DEFAULT_LAMBDA)
     matrix = shrunk.unstack().reindex(np.unique(residuals.user_id)).fillna(0)
-    centred = (matrix - matrix.mean()).to_numpy()
+
+    found = np.array(rows_of(factors.user_taste_components(spark, sample_dir)))
+    assert found == pytest.approx(np.column_stack([matrix.index, dense_scores(matrix.to_numpy())]), abs=1e-9)
+
+
+def dense_scores(matrix):
+    centred = matrix - matrix.mean(axis=0)
     axes = np.linalg.svd(centred, full_matrices=False).Vh[:3]
     axes *= np.sign(axes[range(3), np.abs(axes).argmax(axis=1)])[:, None]
+    return centred @ axes.T
 
-    found = np.array(rows_of(factors.user_taste_components(spark, sample_dir)))
-    assert found == pytest.approx(np.column_stack([matrix.index, centred @ axes.T]), abs=1e-9)
 
+def test_scores_keep_their_bound_with_many_genres_and_close_eigenvalues(spark):
+    # Two users pull each of 1,200 genres opposite ways, and the five strongest genres are nearly tied.
+    draw = np.random.default_rng(0)
+    half = np.diag(np.append(2 + 1e-4 * np.arange(5), draw.uniform(0, 1.2, 1195)))
+    half[np.arange(1200), draw.permutation(1200)] += draw.normal(0, 0.01, 1200)
+    matrix = np.vstack([half, -half])
+    cells = [(int(user), f"genre {genre}", matrix[user, genre]) for user, genre in np.argwhere(matrix)]
+    found = principal_scores(literal_table(spark, cells, "user_id BIGINT, genre STRING, value DOUBLE"))
 
-def test_a_vocabulary_too_large_for_one_matrix_gives_the_same_components(spark):
-    train = ratings_table(spark, RATINGS)
-    films = [(item, None, f"a{item % 5}|b{item % 3}") for item in range(1, 90)]
-    arguments = train, literal_table(spark, films, SCHEMAS["catalogue"]), bias.fit(train)
+    np.testing.assert_allclose(np.array(rows_of(found))[:, 1:], dense_scores(matrix), rtol=0, atol=1e-7)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [np.linspace(1, 0, 700), [5, 5, 5, 5, *np.linspace(4, 0, 96)], [3, 1, *[0] * 98], np.linspace(2, 1, 33), [0, 0]],
+    ids=["crowded", "tied", "rank_two", "just_over_a_block", "zero"],
+)
+def test_leading_axes_are_eigenvectors_of_the_largest_values(values):
+    rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(len(values), len(values)))).Q
+    matrix = rotation * values @ rotation.T
+    axes = leading_axes(lambda block: matrix @ block, len(values), 3, 1e-9)
 
-    iterated, direct = taste_components(*arguments, max_dense_genres=2), taste_components(*arguments)
-    np.testing.assert_allclose(rows_of(iterated), rows_of(direct), atol=1e-7)
+    leading = [value for value in values[:3] if value]
+    np.testing.assert_allclose(matrix @ axes, axes * leading, atol=1e-10)
+    np.testing.assert_allclose(axes.T @ axes, np.eye(len(leading)), atol=1e-12)
 
 
 def test_missing_axes_score_zero(spark, tmp_path):
@@ -140,22 +165,47 @@ def test_bias_recommendations_reach_past_the_leading_items(spark):
     np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: 0)), rtol=1e-12)
 
 
-@pytest.mark.parametrize("shortlist_size", [4, 30, 1000])
-def test_factor_recommendations_do_not_depend_on_the_short_list(spark, factor_model, shortlist_size):
+@pytest.mark.parametrize("region_size", [4, 30, 1000])
+def test_factor_recommendations_do_not_depend_on_the_regions(spark, factor_model, region_size):
     p, q = vectors_of(factor_model.users), vectors_of(factor_model.items)
-    found = rows_of(recommend_by_factors(ratings_table(spark, RATINGS), factor_model, shortlist_size=shortlist_size))
+    found = rows_of(recommend_by_factors(ratings_table(spark, RATINGS), factor_model, region_size=region_size))
     np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: p[user] @ q[item])), rtol=1e-12)
 
 
-def test_factor_recommendations_are_the_same_from_divided_and_shuffled_cells(
-    spark, factor_model, monkeypatch, no_broadcasts
-):
-    monkeypatch.setattr(recommend, "_ITEMS_PER_PART", 1)
+def test_factor_recommendations_are_the_same_from_many_shuffled_blocks(spark, factor_model, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(factor_search, "USERS_PER_BLOCK", 2)
     p, q = vectors_of(factor_model.users), vectors_of(factor_model.items)
-    found = rows_of(recommend_by_factors(ratings_table(spark, RATINGS), factor_model, shortlist_size=15))
+    found = rows_of(recommend_by_factors(ratings_table(spark, RATINGS), factor_model, region_size=15))
     np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: p[user] @ q[item])), rtol=1e-12)
 
 
+def test_the_job_equals_brute_force_under_the_factors_that_it_stores(spark, store, tmp_path):
+    ratings = random_ratings(160_000, range(200), range(40_000))
+    found = factors.latent_factor_recommendations(spark, write_inputs(tmp_path, ratings=ratings), store.root)
+
+    model = FactorModel.load(store, "factor_recommendations")
+    p, q, b_u, b_i = (np.array(rows_of(side.table)) for side in (model.users, model.items, model.baseline.users, model.baseline.items))
+    assert len(np.unique(q[:, 1:], axis=0)) > factor_search.REGION_SIZE
+    scores = model.baseline.mu + b_u[:, -1:] + b_i[:, -1] + p[:, 1:] @ q[:, 1:].T
+    scores[[row[0] for row in ratings], np.searchsorted(q[:, 0], [row[1] for row in ratings])] = -np.inf
+    user, place, item, pred = np.array(rows_of(found)).T
+    assert place.tolist() == list(range(1, 11)) * 200 and len(set(zip(user, item, strict=True))) == 2000
+    np.testing.assert_allclose(pred, -np.sort(-scores, axis=1)[:, :10].ravel(), rtol=1e-12)
+    np.testing.assert_allclose(pred, scores[user.astype(int), np.searchsorted(q[:, 0], item)], rtol=1e-12)
+
+
+@pytest.mark.parametrize("n_distinct", [None, 50], ids=["distinct_films", "twins"])
+def test_four_times_the_users_and_films_need_about_five_times_the_scores(n_distinct):
+    def n_scored(n_users, n_items):
+        points = np.resize(np.random.default_rng(0).normal(0, 0.3, (n_distinct or n_items, 7)), (n_items, 7)).T
+        tastes = np.vstack([np.random.default_rng(1).normal(0, 0.3, (6, n_users)), np.ones(n_users)])
+        tree, nothing = ItemTree(points, np.arange(n_items)), np.zeros(0, np.int64)
+        tree.best(tastes, Bars(np.full(n_users, -np.inf), np.full(n_users, NO_ITEM)), (nothing, nothing), 10)
+        return tree.n_scored
+
+    assert n_scored(800, 60_000) < 5.2 * n_scored(200, 15_000) < 5.2 * 200 * 300
+
+
 def test_among_thousands_of_equal_items_the_first_unrated_ones_are_recommended(spark):
     ratings = [(0, item, 4.0) for item in range(3000)] + [(1, item, 4.0) for item in range(40)] + [(2, 5, 4.0)]
     train = ratings_table(spark, ratings)
