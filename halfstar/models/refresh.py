@@ -5,8 +5,12 @@ An item effect splits into two parts that do not involve the mean:
     b_i = level - mu * weight,   level = total / (n + lambda),   weight = n / (n + lambda)
 
 Each user keeps the sums of ``level`` and ``weight`` over their ratings. When the mean moves, every
-effect follows from those sums. When a batch touches an item, only that item's raters are corrected,
-found through a ledger of who rated what; earlier ratings themselves are never read again.
+effect follows from those sums. But when a batch touches an item, all its earlier raters have to be
+corrected, and they are found in a ledger with one row per rating.
+
+So the work comes in two parts. *Merging* a batch appends its own ledger rows and item totals, and costs
+what the batch costs. *Settling* brings the effects up to date with all batches merged since the last
+time. It scans the earlier ledger once, however many batches there are, and rewrites the effect tables.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.numbers import double
 from halfstar.models.bias import DEFAULT_LAMBDA, BiasModel
-from halfstar.operators.activity import add_up
+from halfstar.operators.activity import add_up, rating_totals
 from halfstar.operators.joins import Lookup, attach
 from halfstar.session import literal_table
 from halfstar.sources.store import Store
@@ -27,43 +31,63 @@ _SCHEMAS = {
     "items": "item_id BIGINT, n BIGINT, total DOUBLE, effect DOUBLE",
     "users": "user_id BIGINT, n BIGINT, total DOUBLE, level DOUBLE, weight DOUBLE, effect DOUBLE",
 }
-_LEDGER = "event_id BIGINT, user_id BIGINT, item_id BIGINT"
+_MERGED = {
+    "ledger": "event_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE",
+    "item_totals": "item_id BIGINT, n BIGINT, total DOUBLE",
+}
+# Up to this many touched items are named in the scan of the ledger.
+_PUSHED_ITEMS = 1000
 
 
 @dataclass(frozen=True)
 class RefreshableModel:
-    """The model in ``store``. Every merge commits one new version, together with its ledger rows."""
+    """The model in ``store``: one version of ``name`` per merged batch, and the effects as of some of them."""
 
     store: Store
     lam: float = DEFAULT_LAMBDA
     name: str = "refreshed_model"
 
+    @property
+    def settled(self) -> str:
+        """The name under which version ``n`` holds the effects after the first ``n`` merges."""
+        return f"{self.name}_effects"
+
     def exists(self) -> bool:
-        """Whether anything has been merged yet. Refuses a stored model that has another lambda."""
-        if not self.store.has(self.name):
-            return False
-        stored = self.store.read_bundle(self.name, _SCHEMAS)["parameters"].first().lam
-        if stored != self.lam:
-            raise ValueError(f"the stored model has lambda {stored}, not {self.lam}")
-        return True
+        """Whether anything has been merged yet. Refuses stored effects that have another lambda."""
+        if self.store.has(self.settled):
+            stored = self.store.read_bundle(self.settled, _SCHEMAS)["parameters"].first().lam
+            if stored != self.lam:
+                raise ValueError(f"the stored model has lambda {stored}, not {self.lam}")
+        return self.store.has(self.name)
 
     def unmerged(self, events: DataFrame) -> DataFrame:
         """The events that no finished merge has taken in."""
-        merged = self.store.read_all(self.name, "ledger", _LEDGER).where("event_id IS NOT NULL")
+        merged = self._merged("ledger").where("event_id IS NOT NULL")
         return events.join(merged.select("event_id"), "event_id", "left_anti")
 
     def merge(self, batch: DataFrame) -> None:
         """Take in ``event_id, user_id, item_id, rating`` rows that are all new; see ``unmerged``."""
+        ledger = batch.select("event_id", "user_id", "item_id", "rating")
+        # In order of item, Parquet's statistics let a scan for a few items skip most of the ledger.
+        by_item = ledger.sortWithinPartitions("item_id")
+        totals = rating_totals(batch, "item_id").drop("mean_rating")
+        self.store.write_bundle(self.name, {"ledger": by_item, "item_totals": totals})
+
+    def settle(self) -> None:
+        """Write the effects as of the latest merge, unless they are written."""
+        n_settled, n_merged = (self.store.latest(name) or 0 for name in (self.settled, self.name))
+        if n_settled == n_merged:
+            return
         lam = double(self.lam)
-        rows = batch.selectExpr("user_id", "item_id", "1L AS n", "rating AS total")
-        item_terms = [rows.selectExpr("item_id", "n", "total", "n AS n_new", "total AS total_new")]
+        rows = self._merged("ledger", n_settled + 1).selectExpr("user_id", "item_id", "1L AS n", "rating AS total")
+        item_terms = [self._merged("item_totals", n_settled + 1).selectExpr("*", "n AS n_new", "total AS total_new")]
         user_terms = []
-        if self.store.has(self.name):
-            stored = self.store.read_bundle(self.name, {part: _SCHEMAS[part] for part in ("items", "users")})
+        if n_settled:
+            stored = self.store.read_bundle(self.settled, _SCHEMAS)
+            earlier = self._earlier_ratings(n_settled, item_terms[0])
+            rows = rows.union(earlier.selectExpr("user_id", "item_id", "0L AS n", "0D AS total"))
             item_terms.append(stored["items"].drop("effect"))
             user_terms.append(stored["users"].drop("effect"))
-            ledger = self.store.read_all(self.name, "ledger", _LEDGER)
-            rows = rows.union(ledger.selectExpr("user_id", "item_id", "0L AS n", "0D AS total"))
 
         totals = {"mu": "sum(total) / sum(n)", "n_touched": "count(n_new)"}
         items = Lookup.staged(add_up(["item_id"], *item_terms), "item_id", **totals)
@@ -82,29 +106,38 @@ class RefreshableModel:
         )
         users = add_up(["user_id"], corrections, *user_terms)
         residual_sum = f"(total - level - (n - weight) * {double(mu)})"
-        self.store.write_bundle(
-            self.name,
-            {
-                "users": users.selectExpr("*", f"{residual_sum} / (n + {lam}) AS effect"),
-                "items": items.select("n", "total", f"(total - n * {double(mu)}) / (n + {lam}) AS effect").table,
-                "ledger": batch.select("event_id", "user_id", "item_id"),
-                "parameters": literal_table(self.store.spark, [(mu, self.lam)], _SCHEMAS["parameters"]),
-            },
-        )
+        tables = {
+            "users": users.selectExpr("*", f"{residual_sum} / (n + {lam}) AS effect"),
+            "items": items.select("n", "total", f"(total - n * {double(mu)}) / (n + {lam}) AS effect").table,
+            "parameters": literal_table(self.store.spark, [(mu, self.lam)], _SCHEMAS["parameters"]),
+        }
+        self.store.write_bundle(self.settled, tables, n_merged)
 
     def current(self) -> BiasModel:
-        """The model as it stands, ready to predict."""
-        stored = self.store.read_bundle(self.name, _SCHEMAS)
+        """The model after all merges, ready to predict."""
+        self.settle()
+        stored = self.store.read_bundle(self.settled, _SCHEMAS)
         items = Lookup.measured(stored["items"], "item_id").select("n", "effect AS b_i")
         users = Lookup.measured(stored["users"], "user_id").select("n", "effect AS b_u")
         return BiasModel(*stored["parameters"].first(), items, users)
 
     def effects(self) -> DataFrame:
-        """The current model as ``kind, entity_id, n, mu, effect``."""
-        stored = self.store.read_bundle(self.name, _SCHEMAS)
+        """The model after all merges, as ``kind, entity_id, n, mu, effect``."""
+        self.settle()
+        stored = self.store.read_bundle(self.settled, _SCHEMAS)
         mu = double(stored["parameters"].first().mu)
         items, users = (
             stored[f"{kind}s"].selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", "n", f"{mu} AS mu", "effect")
             for kind in ("item", "user")
         )
         return items.unionByName(users)
+
+    def _merged(self, part: str, since: int = 0) -> DataFrame:
+        return self.store.read_all(self.name, part, _MERGED[part], since)
+
+    def _earlier_ratings(self, n_merges: int, touched: DataFrame) -> DataFrame:
+        """The ledger of the first ``n_merges``, or at least its rows for the ``touched`` items."""
+        folders = [f"{folder}/ledger" for n, folder in self.store.versions(self.name).items() if n <= n_merges]
+        ledger = self.store.spark.read.schema(_MERGED["ledger"]).parquet(*folders)
+        item_ids = [row.item_id for row in touched.select("item_id").distinct().take(_PUSHED_ITEMS + 1)]
+        return ledger.where(ledger.item_id.isin(item_ids)) if len(item_ids) <= _PUSHED_ITEMS else ledger

@@ -53,11 +53,13 @@ def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None)
     """Merge the feed into the stored model, one month of arrivals at a time, and return the current effects.
 
     The first run fits the history. Any later run on the same ``output`` merges only the events that the
-    model has not taken in, so it resumes after a stop and ignores a replayed batch.
+    model has not taken in, so it resumes after a stop and ignores a replayed batch. The effects are derived
+    once, after all pending months.
     """
     model = RefreshableModel(Store.at(spark, output))
     if not model.exists():
         model.merge(history(spark, data_dir).selectExpr("*", "bigint(NULL) AS event_id"))
+        model.settle()
 
     events = newer_ratings(spark, data_dir).withColumn("month", F.trunc(utc_date_of("received_at"), "month"))
     events, found = stage_with_totals(model.unmerged(events), months="collect_set(month)")

@@ -7,13 +7,12 @@ with that number. A batch that is replayed after a crash finds its version and w
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from halfstar.session import set_defaults, shuffle_partitions
+from halfstar.session import defaults, shuffle_partitions
 from halfstar.sources.store import Store
 
 Publish = Callable[[DataFrame, int], None]
@@ -62,7 +61,8 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(publish_once).outputMode(output_mode).trigger(**trigger)
     settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(store.spark))}
-    with _where_unset(store.spark, settings):
+    # The session is lent these defaults only until the stream has started and copied them.
+    with _SETTINGS_LOCK, defaults(store.spark, settings):
         query = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}").start()
     try:
         query.awaitTermination()
@@ -86,15 +86,3 @@ def on_cached_batch(publish: Publish) -> Publish:
 def _consume(batch: DataFrame) -> None:
     """Stateful operators commit their state only when all of the batch is read."""
     batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _where_unset(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Lend the session defaults for as long as it takes a stream to start and copy them."""
-    with _SETTINGS_LOCK:
-        missing = set_defaults(spark, settings)
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)

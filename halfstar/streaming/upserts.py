@@ -1,26 +1,43 @@
-"""A keyed Parquet table that a stream updates without rewriting it."""
+"""A keyed Parquet table that a stream updates at the cost of its batches."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, attach
+from halfstar.session import literal_table
+from halfstar.sources import filesystem
 from halfstar.sources.store import Store
 
 BATCH_NUMBER = "_batch"
 
+_BUCKET = "key_bucket"
+_MANIFEST = "n_buckets BIGINT, bucket BIGINT, version STRING"
+# A table is dealt into more buckets when they have grown to this many times their size.
+_MAX_OVERFILL = 4
+
+
+@dataclass(frozen=True)
+class _Snapshot:
+    """The table before batch ``next_batch``: for each bucket with rows, the version folder that holds them."""
+
+    next_batch: int = 0
+    n_buckets: int = 1
+    versions: dict[int, str] = field(default_factory=dict)
+
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Each batch writes only its own rows, and a read keeps the winning row of each key.
+    """Rows in buckets by a hash of their key, and the recent batches, each of which wrote only its own rows.
 
     The row that is greatest in ``precedence`` wins, null being least; by default that is the latest.
-    So that reads stay quick, batches are folded into one table whenever ``fold_after`` have piled up.
-    The optional starting rows are never rewritten.
+    Batches are compacted into just the buckets that they touch, when ``compact_after`` have piled up or
+    their keys are too many to broadcast. A read therefore never shuffles the buckets.
     """
 
     store: Store
@@ -28,25 +45,44 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = (BATCH_NUMBER,)
-    fold_after: int = 16
+    compact_after: int = 16
+    bucket_rows: int = 2_000_000
 
     @property
     def batches(self) -> str:
         """The name under which the store holds one version per upserted batch."""
         return f"{self.name}/batches"
 
+    @property
+    def compacted(self) -> str:
+        """The name under which version ``n`` holds the buckets that changed in the batches before ``n``."""
+        return f"{self.name}/compacted"
+
     def start_with(self, rows: DataFrame) -> None:
         """Write the winners among ``rows`` as the starting table, unless there is one."""
-        if not self.store.has(f"{self.name}/start"):
-            self.store.write(f"{self.name}/start", self.winners(rows))
+        if not self.store.has(self.compacted):
+            layout = _Snapshot(n_buckets=self._buckets_for(rows.count()))
+            self._write_buckets(rows.selectExpr("*", f"bigint(NULL) AS {BATCH_NUMBER}"), layout, next_batch=0)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Add batch ``number``, which has one row per key. Adding it again changes nothing."""
-        folded, recent = self._folders()
-        if len(recent) >= self.fold_after:
-            self.store.write(f"{self.name}/folded", self.winners(self._read(*folded, *recent.values())), max(recent))
         if number not in self.store.versions(self.batches, since=number):
             self.store.write(self.batches, rows.selectExpr("*", f"{number:d}L AS {BATCH_NUMBER}"), number)
+        if number + 1 - (self.store.latest(self.compacted) or 0) >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the recent batches into the buckets that they touch. The other buckets keep their files."""
+        snapshot = self._snapshot()
+        recent = self.store.versions(self.batches, since=snapshot.next_batch)
+        if not recent:
+            return
+        changes, everything = self._read(list(recent.values())), self._read_buckets(snapshot)
+        n_buckets = self._buckets_for(everything.union(changes).count())
+        if n_buckets > _MAX_OVERFILL * snapshot.n_buckets:
+            self._write_buckets(everything.union(changes), _Snapshot(n_buckets=n_buckets), max(recent) + 1)
+        else:
+            self._write_buckets(self._read_buckets(snapshot, changes).union(changes), snapshot, max(recent) + 1)
 
     def add_to(self, increments: DataFrame) -> DataFrame:
         """``increments``, one row per key, with the values upserted so far added to their other columns."""
@@ -54,29 +90,29 @@ class UpsertTable:
             return increments
         sums = increments.drop(*self.keys).columns
         touched = Lookup.measured(increments.select(*self.keys), *self.keys)
-        stored = attach(self.read(), touched, how="left_semi") if touched.fits_in_memory else self.read()
+        stored = self.read(near=touched.table)
+        stored = attach(stored, touched, how="left_semi") if touched.fits_in_memory else stored
         stored = stored.selectExpr(*self.keys, *(f"{name} AS _stored_{name}" for name in sums))
         return increments.join(stored, list(self.keys), "left").selectExpr(
             *self.keys, *(f"{name} + coalesce(_stored_{name}, 0) AS {name}" for name in sums)
         )
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folded, recent = self._folders()
-        folders = [*folded, *recent.values()]
-        if not folders:
-            return self.store.read_all(f"{self.name}/start", schema=self.schema)
-        changes = self._read(*folders)
-        if not self.store.has(f"{self.name}/start"):
-            return (changes if len(folders) == 1 else self.winners(changes)).drop(BATCH_NUMBER)
-
-        start = self.store.read_all(f"{self.name}/start", schema=self._stored_schema)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``near``, only the buckets that could hold its keys are read."""
+        snapshot = self._snapshot()
+        recent = list(self.store.versions(self.batches, since=snapshot.next_batch).values())
+        stored, changes = self._read_buckets(snapshot, near), self._read(recent)
+        if not recent:
+            return stored.drop(BATCH_NUMBER)
+        if not snapshot.versions:
+            return (changes if len(recent) == 1 else self.winners(changes)).drop(BATCH_NUMBER)
+
         touched = Lookup.measured(changes.select(*self.keys), *self.keys)
         if not touched.fits_in_memory:
-            return self.winners(start.union(changes)).drop(BATCH_NUMBER)
-        # With few changes, the rest of the starting table passes by without a shuffle.
-        contested = attach(start, touched, how="left_semi").union(changes)
-        return attach(start, touched, how="left_anti").union(self.winners(contested)).drop(BATCH_NUMBER)
+            self.compact()
+            return self.read(near)
+        contested = attach(stored, touched, how="left_semi").union(changes)
+        return attach(stored, touched, how="left_anti").union(self.winners(contested)).drop(BATCH_NUMBER)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key."""
@@ -84,17 +120,38 @@ class UpsertTable:
         winner = F.max(F.struct(*self.precedence, *others)).alias("winner")
         return rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*").select(*rows.columns)
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {BATCH_NUMBER} BIGINT"
-
-    def _folders(self) -> tuple[list[str], dict[int, str]]:
-        """The latest folded table, if any, and the batches after it."""
-        upto = self.store.latest(f"{self.name}/folded")
-        if upto is None:
-            return [], self.store.versions(self.batches)
-        folded = self.store.versions(f"{self.name}/folded", since=upto)[upto]
-        return [folded], self.store.versions(self.batches, since=upto + 1)
-
-    def _read(self, *folders: str) -> DataFrame:
-        return self.store.spark.read.schema(self._stored_schema).parquet(*folders)
+    def _buckets_for(self, n_rows: int) -> int:
+        return max(1, math.ceil(n_rows / self.bucket_rows))
+
+    def _bucket(self, snapshot: _Snapshot) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(snapshot.n_buckets))
+
+    def _snapshot(self) -> _Snapshot:
+        next_batch = self.store.latest(self.compacted)
+        if next_batch is None:
+            return _Snapshot()
+        entries = self.store.read_all(self.compacted, "manifest", _MANIFEST, since=next_batch).collect()
+        n_buckets = entries[0].n_buckets if entries else 1
+        return _Snapshot(next_batch, n_buckets, {entry.bucket: entry.version for entry in entries})
+
+    def _write_buckets(self, rows: DataFrame, layout: _Snapshot, next_batch: int) -> None:
+        """Commit the buckets that ``rows`` fall into, with a manifest that takes the others over from ``layout``."""
+        spark = self.store.spark
+        with self.store.new_version(self.compacted, next_batch) as folder:
+            dealt = self.winners(rows).withColumn(_BUCKET, self._bucket(layout)).hint("rebalance", _BUCKET)
+            dealt.write.partitionBy(_BUCKET).parquet(f"{folder}/rows")
+            names = (name.partition("=") for name in filesystem.child_names(spark, f"{folder}/rows"))
+            written = {int(bucket): folder.rpartition("/")[2] for column, _, bucket in names if column == _BUCKET}
+            entries = [(layout.n_buckets, *entry) for entry in (layout.versions | written).items()]
+            literal_table(spark, entries, _MANIFEST).coalesce(1).write.parquet(f"{folder}/manifest")
+
+    def _read_buckets(self, snapshot: _Snapshot, near: DataFrame | None = None) -> DataFrame:
+        buckets = set(snapshot.versions)
+        if near is not None and len(buckets) > 1:
+            buckets &= {bucket for (bucket,) in near.select(self._bucket(snapshot)).distinct().collect()}
+        root = f"{self.store.root}/{self.compacted}"
+        return self._read([f"{root}/{snapshot.versions[bucket]}/rows/{_BUCKET}={bucket}" for bucket in sorted(buckets)])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        spark, schema = self.store.spark, f"{self.schema}, {BATCH_NUMBER} BIGINT"
+        return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)

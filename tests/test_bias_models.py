@@ -1,5 +1,6 @@
 """The bias model, its sweeps, its joint fit and its refresh, against plain Python."""
 
+import re
 from collections import defaultdict
 from itertools import product
 
@@ -13,12 +14,14 @@ from halfstar.plans import effects, predictions, tuning
 from tests.datasets import FEED_START, STARS, awkward_tables, random_events, random_ratings
 from tests.support import (
     add_file,
+    assert_same_table,
     fit_by_hand,
     plan_of,
     ratings_table,
     rows_of,
     session_settings,
     stop_before_commit,
+    watching_actions,
     write_inputs,
 )
 
@@ -136,3 +139,29 @@ def test_a_refresh_survives_stops_replays_and_stragglers(spark, store, tmp_path,
     assert predicted.first().pred == pytest.approx(mu + b_i[0] + b_u[0])
     with pytest.raises(ValueError, match="lambda"):
         RefreshableModel(store, lam=1).exists()
+
+
+def test_pending_months_read_the_ledger_of_the_history_once(spark, store, tmp_path):
+    folder = write_inputs(tmp_path, ratings=random_ratings(100, range(12), range(9)))
+    effects.refresh_model(spark, folder, store.root)
+    add_file(folder, "rating_feed", [(month, 1, 2, 4.0, None, FEED_START.replace(2010, month, 1)) for month in range(1, 6)])
+
+    plans = []
+    with watching_actions(lambda frame: plans.append(plan_of(frame))):
+        effects.refresh_model(spark, folder, store.root)
+    scans = re.findall(r"Location: (.*)\n(?:PushedFilters: (.*)\n)?ReadSchema: (.*)", "".join(plans))
+
+    assert (len(store.versions("refreshed_model")), list(store.versions("refreshed_model_effects"))) == (6, [1, 6])
+    assert not [scan for scan in scans if "ratings.parquet" in scan[0]]
+    (pushed,) = (filters for path, filters, columns in scans if "refreshed_model/000001" in path and "user_id" in columns)
+    assert "EqualTo(item_id,2)" in pushed
+
+
+def test_a_sweep_is_the_same_when_only_the_most_rated_films_are_broadcast(spark):
+    ratings = ratings_table(spark, random_ratings(600, range(40), range(200)) + random_ratings(600, range(40), range(3)))
+    folds = sweep.Folds.disjoint(ratings, 3)
+    expected = sweep.lambda_sweep(folds, [0, 5]).toArrow()
+    with session_settings(spark, {BROADCAST_SETTING: "2000"}):
+        found = sweep.lambda_sweep(folds, [0, 5])
+        assert "_head_counts" in plan_of(found)
+        assert_same_table(found, expected)

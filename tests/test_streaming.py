@@ -12,7 +12,18 @@ from halfstar.streaming import jobs
 from halfstar.streaming.runner import Pace
 from halfstar.streaming.upserts import UpsertTable
 from tests.datasets import FEED_START, awkward_tables
-from tests.support import JOBS, STATEMENTS, Stopped, add_file, assert_same_table, rows_of, run_sql, write_inputs
+from tests.support import (
+    JOBS,
+    STATEMENTS,
+    Stopped,
+    add_file,
+    assert_same_table,
+    rows_of,
+    run_sql,
+    shuffled_columns,
+    stop_before_commit,
+    write_inputs,
+)
 
 ONE_FILE = Pace(files_per_batch=1)
 
@@ -86,8 +97,8 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, store, tmp_path
     assert rows_of(running.result()) == [(1, 1, 2, 3.0, 4), (2, 5, 6, 1.0, None)]
 
 
-def test_folding_batches_changes_no_read(spark, tmp_path):
-    table = UpsertTable(Store(spark, str(tmp_path)), "table", "key INT, value INT", ["key"], fold_after=2)
+def test_compacting_batches_changes_no_read(spark, tmp_path):
+    table = UpsertTable(Store(spark, str(tmp_path)), "table", "key INT, value INT", ["key"], compact_after=2)
     expected = {}
     for number, changes in enumerate([{1: 9, 2: 9}, {1: 8}, {3: 7}, {2: 6}, {3: 5}]):
         table.upsert(literal_table(spark, list(changes.items()), table.schema), number)
@@ -96,4 +107,29 @@ def test_folding_batches_changes_no_read(spark, tmp_path):
 
     table.upsert(literal_table(spark, [(1, 0)], table.schema), 4)
     assert rows_of(table.read()) == sorted(expected.items())
-    assert list(table.store.versions("table/folded")) == [1, 3]
+    assert list(table.store.versions(table.compacted)) == [2, 4]
+
+
+def test_compaction_rewrites_only_touched_buckets_and_reads_need_no_shuffle(spark, store, monkeypatch, no_broadcasts):
+    table = UpsertTable(store, "table", "key BIGINT, value BIGINT", ["key"], bucket_rows=100)
+    table.start_with(spark.range(1000).selectExpr("id AS key", "0L AS value"))
+    files = set(table.read().inputFiles())
+    change = literal_table(spark, [(7, 1)], table.schema)
+    table.upsert(change, 0)
+    with stop_before_commit(monkeypatch, "compacted/000001"):
+        table.compact()
+
+    current = table.read()
+    assert dict(current.collect()) == dict.fromkeys(range(1000), 0) | {7: 1}
+    assert shuffled_columns(current) == []
+    assert (len(files), len(files - set(current.inputFiles()))) == (10, 1)
+    assert len(table.read(near=change).inputFiles()) == 1
+    assert rows_of(table.add_to(change)) == [(7, 2)]
+
+
+def test_a_growing_table_is_dealt_into_more_buckets(spark, store):
+    table = UpsertTable(store, "table", "key BIGINT, value BIGINT", ["key"], compact_after=1, bucket_rows=10)
+    for number, n_rows in enumerate([5, 95]):
+        table.upsert(spark.range(n_rows).selectExpr("id AS key", f"{number}L AS value"), number)
+    assert dict(table.read().collect()) == dict.fromkeys(range(95), 1)
+    assert len(table.read().inputFiles()) == 10
