@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import NO_GENRES, production_year
-from halfstar.functions.numbers import digit_count
+from halfstar.functions.numbers import digit_count, double
 from halfstar.functions.times import sqrt_days, utc_year
 from halfstar.operators import distributions
 from halfstar.operators.activity import activity_distribution, leaderboard, rating_totals, with_tenure
@@ -21,7 +21,7 @@ from halfstar.operators.ranking import place_in, top_per_group
 from halfstar.operators.smoothing import loess
 from halfstar.operators.trends import linear_trend, without_ends
 from halfstar.session import literal_table, run_together
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import stage, stage_with_totals
 from halfstar.sources.tables import RATING_COLUMNS
 
 # The ratings that a film needs before its mean is trusted.
@@ -161,7 +161,8 @@ class Exploration:
 
     def most_rated_items(self, k: int = 10) -> DataFrame:
         """The ``k`` films with the most ratings."""
-        return self.with_titles(leaderboard(self.per_item, "item_id", "n", k)).select("place", "item_id", "title", "n")
+        board = leaderboard(self.per_item, "item_id", "n", k)
+        return self.with_titles(board, at_most=k).select("place", "item_id", "title", "n")
 
     def best_and_worst_items(self, k: int = 10, min_count: int = 1) -> DataFrame:
         """Two boards of ``k`` films by mean rating, among those with at least ``min_count`` ratings."""
@@ -169,11 +170,13 @@ class Exploration:
             leaderboard(self.per_item, "item_id", "mean_rating", k, min_count, ascending).selectExpr("*", board)
             for board, ascending in (("'best' AS board", False), ("'worst' AS board", True))
         )
-        return self.with_titles(best.union(worst)).select("board", "place", "item_id", "title", "mean_rating", "n")
+        boards = self.with_titles(best.union(worst), at_most=2 * k)
+        return boards.select("board", "place", "item_id", "title", "mean_rating", "n")
 
     def popularity_bands(self) -> DataFrame:
         """The level and scatter of film means, by the number of digits of the films' counts."""
-        banded = self.per_item.select("*", digit_count("n").alias("band"), self._global_mean().alias("mu"))
+        per_item, totals = stage_with_totals(self.per_item, mu="sum(total) / sum(n)")
+        banded = per_item.select("*", digit_count("n").alias("band"), F.expr(double(totals["mu"])).alias("mu"))
         return banded.groupBy("band").agg(
             F.expr("count(*) AS n_items"),
             F.expr("sum(n) AS n_ratings"),
@@ -204,7 +207,8 @@ class Exploration:
 
     def rating_drift(self, span: float = DRIFT_SPAN) -> DataFrame:
         """Every user's ratings, smoothed over the square root of their days since the first."""
-        return _smooth_over_tenure(with_tenure(self.ratings.where("rated_epoch IS NOT NULL").drop("item_id")), span)
+        timed = self.ratings.where("rated_epoch IS NOT NULL").drop("item_id")
+        return _smooth_over_tenure(stage(with_tenure(timed).drop("first_epoch")), span)
 
     def top_user_rating_drift(self, k: int = 2, span: float = DRIFT_SPAN) -> DataFrame:
         """``rating_drift`` of the ``k`` most active users. Their ids are pushed down into the scan."""
@@ -231,16 +235,17 @@ class Exploration:
 
     def genre_box_stats(self, match: Match = "token") -> DataFrame:
         """One box per genre, placed by ascending mean, beside the mean of all ratings."""
-        return _as_rating_figures(self._genre_boxes(match)).select(
+        levels, totals = stage_with_totals(self.per_item_level, mu="sum(rating * n) / sum(n)")
+        return _as_rating_figures(self._genre_boxes(levels, match)).select(
             "genre",
             place_in(["mean_rating", "genre"]).alias("place"),
             *("n", "whisker_lo", "q1", "median_rating", "q3", "whisker_hi", "n_outliers", "mean_rating"),
-            self._global_mean().alias("global_mean"),
+            F.expr(double(totals["mu"])).alias("global_mean"),
         )
 
     def genre_box_outliers(self, match: Match = "token") -> DataFrame:
         """``genre, rating, n`` for the star levels beyond the whiskers."""
-        return self._genre_boxes(match).selectExpr("genre", "inline(outliers) AS (rating, n)")
+        return self._genre_boxes(self.per_item_level, match).selectExpr("genre", "inline(outliers) AS (rating, n)")
 
     def genre_leaderboards(self, k: int = 10, min_count: int = MIN_SUPPORT) -> DataFrame:
         """The ``k`` best films of each genre, among those with at least ``min_count`` ratings."""
@@ -250,31 +255,35 @@ class Exploration:
 
     def genre_volume_trends(self) -> DataFrame:
         """Count and mean per genre and full year, with each genre's least-squares line."""
-        ends = self.ratings.select(F.struct(utc_year("min(rated_epoch)"), utc_year("max(rated_epoch)"))).scalar()
         dated = self.ratings.withColumn("rate_year", utc_year("rated_epoch"))
-        per_item_year = rating_totals(dated, "item_id", "rate_year")
+        per_item_year, years = stage_with_totals(
+            rating_totals(dated, "item_id", "rate_year"), first="min(rate_year)", last="max(rate_year)"
+        )
         volumes = (
             by_genre(per_item_year, self.catalogue)
             .groupBy("genre", "rate_year")
             .agg(F.expr("sum(n) AS n"), F.expr("sum(total) / sum(n) AS mean_rating"))
-            .where((F.col("rate_year") > ends["col1"]) & (F.col("rate_year") < ends["col2"]))
+            .where((F.col("rate_year") > years["first"]) & (F.col("rate_year") < years["last"]))
         )
         return linear_trend(volumes, "rate_year", "n", by=["genre"]).select(*volumes.columns, "slope", "fitted")
 
-    def with_titles(self, per_item: DataFrame) -> DataFrame:
-        """Add ``title``, null for an unlisted film, to a table with a few rows per film at most."""
-        return per_item.join(self.catalogue.select("item_id", "title"), "item_id", "left")
+    def with_titles(self, per_item: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Add ``title``, null for an unlisted film, to a table with a few rows per film at most.
+
+        If it is known to have ``at_most`` a few rows, their films are picked out as the catalogue is scanned.
+        """
+        titles = self.catalogue.select("item_id", "title")
+        if at_most is not None and (wanted := Lookup(per_item.select("item_id"), ("item_id",), at_most)).fits_in_memory:
+            titles = F.broadcast(attach(titles, wanted, how="left_semi"))
+        return per_item.join(titles, "item_id", "left")
 
     def _full_years(self) -> DataFrame:
         return without_ends(self.per_year.select("rate_year", "n"), "rate_year")
 
-    def _genre_boxes(self, match: Match) -> DataFrame:
-        levels = by_genre(self.per_item_level, self.catalogue.select("item_id", "genres"), match)
+    def _genre_boxes(self, per_item_level: DataFrame, match: Match) -> DataFrame:
+        levels = by_genre(per_item_level, self.catalogue.select("item_id", "genres"), match)
         return distributions.box_stats(value_counts(levels, "genre", F.expr("rating AS value"), weight="n"), "genre")
 
-    def _global_mean(self) -> Column:
-        return self.per_level.selectExpr("sum(rating * n) / sum(n)").scalar()
-
 
 def _smooth_over_tenure(rows: DataFrame, span: float) -> DataFrame:
     curve = loess(rows, "sqrt_days", "rating", span, by="user_id", keep=["rated_epoch"])

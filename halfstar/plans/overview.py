@@ -40,7 +40,7 @@ def title_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six ratings by user, film and time, with their titles, to see what the data looks like."""
     data = explore(spark, data_dir)
     first = top(data.ratings, ["user_id", "item_id", F.asc_nulls_last("rated_epoch"), "rating"], PREVIEW_ROWS)
-    return data.with_titles(first).select("place", "user_id", "item_id", "rating", "title")
+    return data.with_titles(first, at_most=PREVIEW_ROWS).select("place", "user_id", "item_id", "rating", "title")
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:

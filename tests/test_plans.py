@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import JOBS, plan_of
+from halfstar.sources.scratch import stage
+from tests.support import JOBS, plan_of, session_settings, shuffled_columns, watching_actions
 
 
 @pytest.mark.parametrize(
@@ -33,3 +34,26 @@ def test_leaderboards_are_cut_inside_each_task(spark, sample_dir):
 
 def test_the_top_users_are_pushed_into_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: .*In\(user_id", plan_of(JOBS["top_user_rating_drift"](spark, sample_dir)))
+
+
+def test_a_cross_join_is_caught_even_if_only_its_stored_result_is_returned(spark, store):
+    pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    for step in (stage, lambda frame: store.write_bundle("result", {"part": frame}), lambda frame: frame.first()):
+        with pytest.raises(AssertionError, match="does not scale"):
+            step(pairs)
+
+
+def test_a_large_catalogue_is_not_shuffled_to_label_ten_rows(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert not any("title" in columns for columns in shuffled_columns(JOBS["most_rated_items"](spark, sample_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "n_scans"),
+    [("genre_box_stats", 1), ("rating_by_popularity_band", 1), ("genre_volume_trends", 1), ("holdout_split", 2)],
+)
+def test_the_ratings_are_not_scanned_again_for_a_scalar(spark, sample_dir, name, n_scans):
+    plans = []
+    with watching_actions(lambda frame: plans.append(plan_of(frame))):
+        JOBS[name](spark, sample_dir).collect()
+    assert "".join(plans).count("/ratings.parquet]") == n_scans
