@@ -20,8 +20,8 @@ from halfstar.streaming.runner import CATCH_UP, Pace
 _FILE_JOBS = {
     "ratings": (read_lines, ingest.land_rating_lines),
     "catalogue": (read_lines, ingest.land_catalogue_lines),
-    "archives": (read_archives, ingest.land_archives),
-    "study": (read_archives, study.study_archives),
+    "archives": (read_archives, ingest.land_folder),
+    "study": (read_archives, study.study_folder),
 }
 
 # Keep texts exactly as they are, and quote them the way spreadsheets expect.
@@ -47,6 +47,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = all_jobs()[options.job]
     offered = {"output": options.output, "pace": Pace(options.files_per_batch, options.every)}
+    if options.pattern:
+        offered["patterns"] = options.pattern
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     if "output" in accepted:
         accepted["output"] = Store.at(spark, options.output).root
@@ -76,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="FOLDER", help="where the job publishes its tables, if it writes any")
     run.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, help="for streaming jobs")
     run.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, e.g. '1 minute'")
+    run.add_argument("--pattern", action="append", metavar="REGEX", help="for genre_regex_filter; may be repeated")
 
     files = commands.add_parser("files", parents=[shared], help="load raw files, or run the whole study on ZIP files")
     files.add_argument("kind", choices=_FILE_JOBS)

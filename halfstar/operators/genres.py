@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,9 @@ from halfstar.sources.scratch import stage
 
 Match = Literal["token", "search"]
 
+# An escape, a quoted stretch, a character class, or the end anchor, in a Java regular expression.
+_ANCHOR_OR_OPAQUE = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$", re.DOTALL)
+
 
 def by_genre(per_item: DataFrame, catalogue: DataFrame, match: Match = "token") -> DataFrame:
     """Repeat each row once for every ``genre`` of its film, adding the catalogue's columns.
@@ -39,6 +44,16 @@ def genre_totals(item_totals: DataFrame, catalogue: DataFrame, match: Match = "t
     )
 
 
+def matching_patterns(catalogue: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """``item_id, genres, pattern_no`` for each regular expression, numbered from 1, that is found in a film's genres.
+
+    A dot matches line breaks too, and ``^`` and ``$`` match only at the very start and end of the text.
+    """
+    numbers = [F.when(F.col("genres").rlike(_over_whole_text(pattern)), n) for n, pattern in enumerate(patterns, 1)]
+    found = F.array_compact(F.array(*numbers).cast("array<int>"))
+    return catalogue.select("item_id", "genres", F.explode(found).alias("pattern_no"))
+
+
 def genres_found_in(films: DataFrame) -> Lookup:
     """For each distinct ``genres`` text of these films, every ``genre`` name of theirs that occurs in it.
 
@@ -59,3 +74,8 @@ def genres_found_in(films: DataFrame) -> Lookup:
     )
     found = attach(pieces, Lookup.staged(inner_names, "piece"), how="inner")
     return Lookup.staged(found.select("genres", "genre").distinct(), "genres")
+
+
+def _over_whole_text(pattern: str) -> str:
+    """Left alone, Java's ``$`` would also match before a last line break."""
+    return "(?s)" + _ANCHOR_OR_OPAQUE.sub(lambda found: r"\z" if found[0] == "$" else found[0], pattern)

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_entries
-from halfstar.operators.genres import by_genre
+from halfstar.operators.activity import add_up
+from halfstar.operators.genres import by_genre, matching_patterns
 from halfstar.operators.joins import Lookup, attach
 from halfstar.plans.inputs import explore, films, history
+from halfstar.session import literal_table
+from halfstar.sources.store import Store
+
+# The patterns that ``genre_regex_filter`` looks for unless it is given others.
+GENRE_PATTERNS = ("Opera|Noir", "(^|[|])Opera([|]|$)", "[Ff]arce.*Quest", "^[^|]*$", "(no genres listed)")
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +69,21 @@ def ratings_by_genre_search(spark: SparkSession, data_dir: str) -> DataFrame:
     data = explore(spark, data_dir)
     matches = by_genre(data.per_item.select("item_id"), data.catalogue.drop("title"), match="search")
     return attach(data.ratings, Lookup.staged(matches.select("item_id", "genre"), "item_id"), how="inner")
+
+
+def genre_regex_filter(
+    spark: SparkSession, data_dir: str, output: str | None = None, patterns: Sequence[str] = GENRE_PATTERNS
+) -> DataFrame:
+    """One row per rating and regular expression that is found in its film's genres text.
+
+    It also writes ``genre_patterns``: each pattern with its number of ratings and their mean.
+    """
+    data = explore(spark, data_dir)
+    matches = Lookup.staged(matching_patterns(data.catalogue, patterns), "item_id")
+    totals = add_up(["pattern_no"], data.per_item.join(matches.table, "item_id").select("pattern_no", "n", "total"))
+    report = literal_table(spark, list(enumerate(patterns, 1)), "pattern_no INT, pattern STRING").join(
+        totals, "pattern_no", "left"
+    )
+    figures = report.selectExpr("pattern_no", "pattern", "coalesce(n, 0) AS n", "total / n AS mean_rating")
+    Store.at(spark, output).write("genre_patterns", figures)
+    return attach(data.ratings, matches, how="inner").select("pattern_no", *data.ratings.columns, "genres")

@@ -72,3 +72,11 @@ lines AS (
     FROM volumes GROUP BY genre HAVING count(*) > 1
 )
 SELECT volumes.*, slope, intercept + slope * rate_year AS fitted FROM volumes LEFT JOIN lines USING (genre)"""
+
+GENRE_REGEX_FILTER = """
+SELECT pattern_no, ratings.*, genres
+FROM ratings JOIN catalogue USING (item_id)
+JOIN (
+    VALUES (1, 'Opera|Noir'), (2, '(^|[|])Opera([|]|$)'), (3, '[Ff]arce.*Quest'), (4, '^[^|]*$'),
+           (5, '(no genres listed)')
+) patterns(pattern_no, pattern) ON regexp_matches(genres, pattern, 's')"""
