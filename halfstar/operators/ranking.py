@@ -50,3 +50,22 @@ def rank_rows(frame: DataFrame, order: Order, n_rows: int | None = None) -> Data
     shifts = [(size["_range"], start - size.first) for size, start in zip(sizes, starts, strict=False)]
     one_per_range = literal_table(frame.sparkSession, shifts, "_range INT, _shift BIGINT")
     return ranges.join(F.broadcast(one_per_range), "_range").select(F.expr("_serial + _shift AS place"), *frame.columns)
+
+
+def running_totals(frame: DataFrame, by: str, order: Order, columns: Sequence[str]) -> DataFrame:
+    """Replace ``columns`` by their sums over the group's rows up to and including this one, however large a group is.
+
+    The rows are sorted into ranges of even size, which cuts a large group into several. Only the first
+    group of a range can have begun earlier, so what is carried over is at most one row per range.
+    """
+    ranges = stage(frame.repartitionByRange(by, *order).selectExpr("*", "spark_partition_id() AS _range"))
+    earlier = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.groupBy(by, "_range").agg(
+        F.count("*").over(earlier).alias("_n_earlier"),
+        *(F.sum(F.sum(name)).over(earlier).alias(f"_carried_{name}") for name in columns),
+    )
+    within = Window.partitionBy(by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.withColumns({name: F.sum(name).over(within) for name in columns})
+    totals = {name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in columns}
+    joined = summed.join(F.broadcast(carried.where("_n_earlier > 0")), [by, "_range"], "left")
+    return joined.withColumns(totals).select(*frame.columns)

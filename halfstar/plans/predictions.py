@@ -10,13 +10,22 @@ from halfstar.functions.ratings import rmse
 from halfstar.functions.times import utc_year
 from halfstar.models import bias, extensions
 from halfstar.models.bias import DEFAULT_LAMBDA
+from halfstar.models.ranking_quality import judge_rankings
 from halfstar.models.recommend import recommend_by_bias
 from halfstar.models.sweep import Folds, lambda_sweep
-from halfstar.operators.joins import attach
+from halfstar.operators.activity import rating_totals
+from halfstar.operators.exploration import MIN_SUPPORT
+from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.ranking import running_totals
 from halfstar.plans.inputs import history, newer_ratings, standard_split
+from halfstar.sources.feed import is_valid_event
+from halfstar.sources.scratch import stage
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 
+# From this many stars, a user counts as liking a film.
+LIKED_FROM = 4
+
 
 def validation_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit on the train set and predict every validation rating; write the model, predictions and error."""
@@ -43,6 +52,45 @@ def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None =
     return Store.at(spark, output).write("recommendations", recommend_by_bias(ratings, bias.fit_items(ratings)))
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge popularity, supported means and the bias model as top-ten lists, by the films that users went on to like."""
+    ratings = history(spark, data_dir)
+    is_supported = f"n >= {MIN_SUPPORT}"
+    figures = {"mu": "sum(total) / sum(n)", "n_supported": f"count_if({is_supported})"}
+    films = Lookup.staged(rating_totals(ratings, "item_id"), "item_id", **figures)
+    supported = Lookup(films.table.where(is_supported), films.keys, films.totals["n_supported"])
+    rankings = {
+        "most_rated": films.select("double(n) AS merit"),
+        "best_supported": supported.select("mean_rating AS merit"),
+        "bias": bias.from_totals(films).items.select("b_i AS merit"),
+    }
+    likes = read_table(spark, data_dir, "rating_feed").where(is_valid_event() & (F.col("rating") >= LIKED_FROM))
+    known = stage(attach(likes.select("user_id", "item_id").distinct(), films.select(), how="left_semi"))
+    return judge_rankings(ratings, known, rankings)
+
+
+def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the request log: predict each request from the history and the events its user had sent before it.
+
+    The mean and the film effects stay as the history gives them. A new user is scored after their first event.
+    """
+    model = bias.fit(history(spark, data_dir))
+    items, lam = model.items.select("b_i"), double(model.lam)
+    events = attach(newer_ratings(spark, data_dir), items, how="inner").selectExpr(
+        *("user_id", "received_at AS time", "true AS is_event", "event_id AS id", "item_id"),
+        *("1L AS n_new", f"{model.item_residual} AS residuals"),
+    )
+    requests = read_table(spark, data_dir, "score_requests").selectExpr(
+        "user_id", "requested_at", "false", "request_id", "item_id", "0L", "0D"
+    )
+    # At the same instant, the request comes first and so does not see the event.
+    timeline = running_totals(stage(events.union(requests)), "user_id", ["time", "is_event", "id"], ["n_new", "residuals"])
+    before = model.users.select("n AS n_old", f"b_u * (n + {lam}) AS old_residuals")
+    known = attach(stage(timeline.where("NOT is_event")), items, before).selectExpr("*", "n_new + coalesce(n_old, 0) AS n")
+    scored = known.selectExpr("*", f"IF(n > 0, (residuals + coalesce(old_residuals, 0)) / (n + {lam}), NULL) AS b_u")
+    return scored.selectExpr("id AS request_id", "user_id", "item_id", "n_new", "n", f"{model.prediction} AS pred")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What film effects, user effects and shrinkage each gain on newer ratings over predicting the mean."""
     errors = lambda_sweep(Folds.single(history(spark, data_dir), newer_ratings(spark, data_dir)), [0, DEFAULT_LAMBDA])

@@ -2,7 +2,7 @@
 
 from halfstar.plans.effects_sql import GENRE_EFFECTS, ITEM_EFFECTS, TIME_DEPENDENT_USER_EFFECTS
 from halfstar.plans.holdouts_sql import SPLIT
-from halfstar.plans.inputs_sql import VALID_EVENTS, bias_model, utc_year
+from halfstar.plans.inputs_sql import ITEM_MEANS, VALID_EVENTS, bias_model, utc_year
 from halfstar.plans.tuning_sql import NEWER_RATINGS, fold_errors
 
 VALIDATION_PREDICTIONS = f"""
@@ -70,3 +70,54 @@ SELECT fold AS rate_year, n_train, coalesce(errors.n_scored, 0) AS n_scored,
        n_year - coalesce(errors.n_scored, 0) AS n_unscored, rmse, naive_rmse
 FROM sizes LEFT JOIN errors USING (fold)
 WHERE n_train > 0"""
+
+EVALUATE_RECOMMENDATIONS = f"""
+WITH {bias_model()}, {ITEM_MEANS},
+liked AS (
+    SELECT DISTINCT user_id, item_id
+    FROM rating_feed SEMI JOIN item_bias USING (item_id) ANTI JOIN ratings USING (user_id, item_id)
+    WHERE rating IN (4, 4.5, 5)
+),
+judged AS (SELECT user_id, n_user, count(*) AS m FROM liked JOIN user_bias USING (user_id) GROUP BY ALL),
+ranked AS (
+    SELECT ranking, item_id, row_number() OVER (PARTITION BY ranking ORDER BY merit DESC, item_id) AS overall
+    FROM (
+        SELECT 'most_rated' AS ranking, item_id, n::DOUBLE AS merit FROM item_means
+        UNION ALL SELECT 'best_supported', item_id, mean_rating FROM item_means WHERE n >= 20
+        UNION ALL SELECT 'bias', item_id, b_i FROM item_bias
+    )
+),
+listed AS (
+    SELECT ranking, user_id, item_id, row_number() OVER (PARTITION BY ranking, user_id ORDER BY overall) AS place
+    FROM (SELECT user_id, unnest(range(1, n_user + 11)) AS overall FROM judged)
+    JOIN ranked USING (overall)
+    ANTI JOIN ratings USING (user_id, item_id)
+    QUALIFY place <= 10
+),
+hits AS (
+    SELECT ranking, user_id, count(*) AS n, sum(1 / log2(place + 1)) AS gain
+    FROM listed SEMI JOIN liked USING (user_id, item_id) GROUP BY ALL
+),
+scored AS (
+    SELECT ranking, m, CASE WHEN m > 0 THEN coalesce(n, 0) END AS n,
+           coalesce(gain, 0) / list_sum([1 / log2(p + 1) FOR p IN range(1, m + 1) IF p <= 10]) AS ndcg
+    FROM (SELECT * FROM (VALUES ('most_rated'), ('best_supported'), ('bias')) names(ranking) LEFT JOIN judged ON true)
+    LEFT JOIN hits USING (ranking, user_id)
+)
+SELECT ranking, count(m) AS n_users, coalesce(sum(n), 0)::BIGINT AS n_hits,
+       (SELECT count(DISTINCT item_id) FROM listed WHERE listed.ranking = scored.ranking) AS n_items,
+       avg((n > 0)::INTEGER) AS hit_rate, avg(n / 10) AS mean_precision, avg(n / m) AS mean_recall,
+       avg(ndcg) AS mean_ndcg
+FROM scored GROUP BY ranking"""
+
+POINT_IN_TIME_SCORES = f"""
+WITH {bias_model()}, {VALID_EVENTS},
+residuals AS (SELECT user_id, received_at, rating - mu - b_i AS e FROM valid_events JOIN item_bias USING (item_id)),
+so_far AS (
+    SELECT request_id, r.user_id, item_id, count(e) AS n_new, coalesce(sum(e), 0) AS total
+    FROM score_requests r LEFT JOIN residuals ON r.user_id = residuals.user_id AND received_at < requested_at
+    GROUP BY ALL
+)
+SELECT request_id, user_id, item_id, n_new, n_new + coalesce(n_user, 0) AS n,
+       CASE WHEN n > 0 THEN mu + b_i + (total + coalesce(b_u * (n_user + 4.775), 0)) / (n + 4.775) END AS pred
+FROM so_far LEFT JOIN user_bias USING (user_id) LEFT JOIN item_bias USING (item_id)"""

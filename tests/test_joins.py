@@ -1,10 +1,13 @@
 """Lookups: the size check, and the salted join beyond it."""
 
+from itertools import accumulate, groupby
+
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import BROADCAST_SETTING, Lookup, attach, hot_keys
-from tests.support import assert_same_table, plan_of, session_settings
+from halfstar.operators.ranking import running_totals
+from tests.support import assert_same_table, plan_of, rows_of, session_settings
 
 N_ROWS = 48_000
 
@@ -66,3 +69,12 @@ def test_a_few_rows_get_a_large_table_narrowed_instead_of_shuffled(spark, rows):
 def test_keys_of_different_types_are_refused(rows, lookup):
     with pytest.raises(TypeError):
         attach(rows.selectExpr("int(key) AS key"), lookup)
+
+
+def test_running_totals_carry_a_hot_key_across_ranges(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, id % 7, 4) AS user_id", "id", "id AS total")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(running_totals(rows, "user_id", ["id"], ["total"]))
+
+    by_user = groupby(rows_of(rows), lambda row: row[0])
+    assert [row[2] for row in found] == [total for _, group in by_user for total in accumulate(row[2] for row in group)]
