@@ -53,7 +53,7 @@ def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge popularity, supported means and the bias model as top-ten lists, by the films that users went on to like."""
+    """Judge popularity, supported means and the bias model as top-ten lists, by what users went on to like."""
     ratings = history(spark, data_dir)
     is_supported = f"n >= {MIN_SUPPORT}"
     figures = {"mu": "sum(total) / sum(n)", "n_supported": f"count_if({is_supported})"}
@@ -84,10 +84,12 @@ def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "requested_at", "false", "request_id", "item_id", "0L", "0D"
     )
     # At the same instant, the request comes first and so does not see the event.
-    timeline = running_totals(stage(events.union(requests)), "user_id", ["time", "is_event", "id"], ["n_new", "residuals"])
+    order = ["time", "is_event", "id"]
+    timeline = running_totals(stage(events.union(requests)), "user_id", order, ["n_new", "residuals"])
     before = model.users.select("n AS n_old", f"b_u * (n + {lam}) AS old_residuals")
-    known = attach(stage(timeline.where("NOT is_event")), items, before).selectExpr("*", "n_new + coalesce(n_old, 0) AS n")
-    scored = known.selectExpr("*", f"IF(n > 0, (residuals + coalesce(old_residuals, 0)) / (n + {lam}), NULL) AS b_u")
+    known = attach(stage(timeline.where("NOT is_event")), items, before)
+    b_u = f"IF(n > 0, (residuals + coalesce(old_residuals, 0)) / (n + {lam}), NULL) AS b_u"
+    scored = known.selectExpr("*", "n_new + coalesce(n_old, 0) AS n").selectExpr("*", b_u)
     return scored.selectExpr("id AS request_id", "user_id", "item_id", "n_new", "n", f"{model.prediction} AS pred")
 
 

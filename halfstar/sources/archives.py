@@ -74,7 +74,7 @@ def read_archives(spark: SparkSession, path: str, max_bytes: int = MAX_ARCHIVE_B
         "xxhash64(path, length, modificationTime) AS archive_id",
         "path AS file_name",
         "binary(NULL) AS zip_bytes",
-        f"CASE WHEN path NOT ILIKE '%.zip' THEN 'not_named_zip' WHEN length > {max_bytes:d} THEN 'too_large' END AS fault",
+        f"IF(path ILIKE '%.zip', IF(length > {max_bytes:d}, 'too_large', NULL), 'not_named_zip') AS fault",
     )
     zips = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
     readable = zips.where(F.col("length") <= max_bytes).selectExpr("xxhash64(path, content)", "path", "content", "NULL")

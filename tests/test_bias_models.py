@@ -144,7 +144,7 @@ def test_a_refresh_survives_stops_replays_and_stragglers(spark, store, tmp_path,
 def test_pending_months_read_the_ledger_of_the_history_once(spark, store, tmp_path):
     folder = write_inputs(tmp_path, ratings=random_ratings(100, range(12), range(9)))
     effects.refresh_model(spark, folder, store.root)
-    add_file(folder, "rating_feed", [(month, 1, 2, 4.0, None, FEED_START.replace(2010, month, 1)) for month in range(1, 6)])
+    add_file(folder, "rating_feed", [(n, 1, 2, 4.0, None, FEED_START.replace(2010, n, 1)) for n in range(1, 6)])
 
     plans = []
     with watching_actions(lambda frame: plans.append(plan_of(frame))):
@@ -153,13 +153,13 @@ def test_pending_months_read_the_ledger_of_the_history_once(spark, store, tmp_pa
 
     assert (len(store.versions("refreshed_model")), list(store.versions("refreshed_model_effects"))) == (6, [1, 6])
     assert not [scan for scan in scans if "ratings.parquet" in scan[0]]
-    (pushed,) = (filters for path, filters, columns in scans if "refreshed_model/000001" in path and "user_id" in columns)
+    (pushed,) = (filters for path, filters, read in scans if "refreshed_model/000001" in path and "user_id" in read)
     assert "EqualTo(item_id,2)" in pushed
 
 
 def test_a_sweep_is_the_same_when_only_the_most_rated_films_are_broadcast(spark):
-    ratings = ratings_table(spark, random_ratings(600, range(40), range(200)) + random_ratings(600, range(40), range(3)))
-    folds = sweep.Folds.disjoint(ratings, 3)
+    ratings = random_ratings(600, range(40), range(200)) + random_ratings(600, range(40), range(3))
+    folds = sweep.Folds.disjoint(ratings_table(spark, ratings), 3)
     expected = sweep.lambda_sweep(folds, [0, 5]).toArrow()
     with session_settings(spark, {BROADCAST_SETTING: "2000"}):
         found = sweep.lambda_sweep(folds, [0, 5])

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.models import bias, factor_search
+from halfstar.models import bias, factor_search, neighbours
 from halfstar.models.decomposition import principal_scores, truncated_svd
 from halfstar.models.eigen import leading_axes
 from halfstar.models.factor_search import recommend_by_factors
@@ -14,7 +14,6 @@ from halfstar.models.recommend import recommend_by_bias
 from halfstar.plans import effects, factors
 from halfstar.session import literal_table
 from halfstar.sources.store import Store
-from halfstar.sources.tables import SCHEMAS
 from tests.datasets import random_ratings, write_empty, write_unanimous
 from tests.support import fit_by_hand, ratings_table, rows_of, run_sql, write_inputs
 
@@ -136,6 +135,27 @@ def test_factors_beat_the_bias_model_on_newer_ratings_and_can_be_loaded(spark, s
     assert list(again.pred) == list(table.pred)
 
 
+@pytest.mark.parametrize("min_common", [1, 6])
+def test_closest_items_equal_dense_cosines_over_common_raters(spark, monkeypatch, no_broadcasts, min_common):
+    monkeypatch.setattr(neighbours, "_PRODUCTS_AT_ONCE", 50)
+    draw = np.random.default_rng(0)
+    # The first users have rated everything, items 0 and 1 are twins, and item 2 has no direction.
+    rated = draw.random((40, 30)) < np.append([1, 1], np.full(38, 0.3))[:, None]
+    values = draw.normal(size=rated.shape) * rated
+    rated[:, 1], values[:, 1], values[:, 2] = rated[:, 0], values[:, 0], 0
+    cells = [(int(user), int(item), values[user, item]) for user, item in np.argwhere(rated)]
+    table = literal_table(spark, cells, "user_id BIGINT, item_id BIGINT, value DOUBLE")
+
+    expected = []
+    for item in range(30):
+        both = ((other, values[rated[:, item] & rated[:, other]][:, [item, other]].T) for other in range(30))
+        usable = ((other, x, y) for other, (x, y) in both if other != item and len(x) >= min_common and x @ x * (y @ y))
+        scored = [(other, len(x), x @ y / np.sqrt(x @ x * (y @ y))) for other, x, y in usable]
+        closest = sorted(scored, key=lambda row: (-round(row[2], 9), row[0]))[:5]
+        expected += [(item, place, *row) for place, row in enumerate(closest, 1)]
+    np.testing.assert_allclose(rows_of(neighbours.closest_items(table, 5, min_common)), expected, atol=1e-12)
+
+
 def vectors_of(side):
     return {row[0]: np.array(row[1:]) for row in side.table.collect()}
 
@@ -184,7 +204,7 @@ def test_the_job_equals_brute_force_under_the_factors_that_it_stores(spark, stor
     found = factors.latent_factor_recommendations(spark, write_inputs(tmp_path, ratings=ratings), store.root)
 
     model = FactorModel.load(store, "factor_recommendations")
-    p, q, b_u, b_i = (np.array(rows_of(side.table)) for side in (model.users, model.items, model.baseline.users, model.baseline.items))
+    p, q, b_i, b_u = (np.array(rows_of(side.table)) for side in (model.users, model.items, *model.baseline.effects))
     assert len(np.unique(q[:, 1:], axis=0)) > factor_search.REGION_SIZE
     scores = model.baseline.mu + b_u[:, -1:] + b_i[:, -1] + p[:, 1:] @ q[:, 1:].T
     scores[[row[0] for row in ratings], np.searchsorted(q[:, 0], [row[1] for row in ratings])] = -np.inf

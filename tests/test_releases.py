@@ -57,7 +57,8 @@ def test_a_file_counts_with_the_last_sound_content_that_it_had(spark, store, tmp
     (downloads := tmp_path / "downloads").mkdir()
     (downloads / "B.ZIP").write_bytes(rated_by(9))
     first, second = rated_by(1, 2), rated_by(3)
-    steps = [(first[:-30], [9]), (first, [1, 2, 9]), (first, [1, 2, 9]), (second, [3, 9]), (b"?", [3, 9]), (first, [1, 2, 9])]
+    steps = [(first[:-30], [9]), (first, [1, 2, 9]), (first, [1, 2, 9])]
+    steps += [(second, [3, 9]), (b"?", [3, 9]), (first, [1, 2, 9])]
     for content, users in steps:
         (downloads / "a.zip").write_bytes(content)
         ratings = ingest.land_folder(read_archives(spark, str(downloads)), store)

@@ -19,7 +19,7 @@ GENRE_TERM = RESIDUAL / (2 + 4.775) / 2
 # User 1 rated at the tenures 0 and 2.
 SLOPE = -RESIDUAL / (2 + 10_000)
 
-MARCH = [date(2009, 3, 1) + timedelta(days) for days in range(-1, 20)]
+MARCH = {day: date(2009, 3, day) for day in range(1, 32)}
 
 
 def arrival(day):
@@ -35,6 +35,7 @@ FEED = [
 ]
 # Only events 1 and 2 can be scored. They are predicted as 3 + 2 * EFFECT and as 3.
 ERRORS = (1 - 2 * EFFECT, -1)
+LIKES = [(3, 2, 4.0), (3, 2, 5.0), (3, 1, 4.2), (3, 8, 5.0), (1, 7, 4.5), (2, 1, 5.0), (9, 1, 5.0)]
 
 
 def rms(*errors):
@@ -45,8 +46,8 @@ def in_year(year, days=0):
     return int(datetime(year, 1, 1, tzinfo=timezone.utc).timestamp()) + round(days * DAY)
 
 
-def volumes(item, stars, **per_year):
-    return [(1, item, stars, in_year(int(name[1:]))) for name, n in per_year.items() for _ in range(n)]
+def volumes(item, stars, per_year):
+    return [(1, item, stars, in_year(year)) for year, n in per_year.items() for _ in range(n)]
 
 
 EXAMPLES = {
@@ -96,7 +97,13 @@ EXAMPLES = {
     ),
     "genre_volume_trends": (
         # The first year is that of an unlisted film. Noir counts 1, 5 and 3: a slope of 1 through their mean.
-        {"ratings": volumes(9, 1.0, y2000=1) + volumes(1, 5.0, y2002=1) + volumes(2, 2.5, y2001=1, y2002=4, y2003=3, y2004=9)},
+        {
+            "ratings": [
+                *volumes(9, 1.0, {2000: 1}),
+                *volumes(1, 5.0, {2002: 1}),
+                *volumes(2, 2.5, {2001: 1, 2002: 4, 2003: 3, 2004: 9}),
+            ]
+        },
         [
             ("Farce", 2002, 1, 5, None, None),
             ("Noir", 2001, 1, 2.5, 1, 2),
@@ -105,7 +112,7 @@ EXAMPLES = {
         ],
     ),
     "yearly_volume_ratio": (
-        {"ratings": RATINGS + volumes(1, 3.0, y2001=5, y2003=2, y2004=3, y2005=40)},
+        {"ratings": RATINGS + volumes(1, 3.0, {2001: 5, 2003: 2, 2004: 3, 2005: 40})},
         [(3, 5, 2, 2.5, 200)],
     ),
     "ratings_integrity_audit": (
@@ -128,10 +135,7 @@ EXAMPLES = {
         # all three. User 2 likes only a film that they have rated, and user 9 has no history.
         {
             "ratings": RATINGS + [(3, 7, 3.0, None)] * 20,
-            "rating_feed": [
-                (n, *like, None, arrival(1))
-                for n, like in enumerate([(3, 2, 4.0), (3, 2, 5.0), (3, 1, 4.2), (3, 8, 5.0), (1, 7, 4.5), (2, 1, 5.0), (9, 1, 5.0)])
-            ],
+            "rating_feed": [(n, *like, None, arrival(1)) for n, like in enumerate(LIKES)],
         },
         [
             ("best_supported", 2, 1, 1, 0.5, 0.05, 0.5, 0.5),
@@ -158,7 +162,10 @@ EXAMPLES = {
             (6, None, 1, 0, 0, None),
         ],
     ),
-    "stream_item_stats": ({}, [(1, "Kiln (1997)", 2, 3, False), (2, "Attic (1990)", 1, 5, False), (7, None, 1, 3, False)]),
+    "stream_item_stats": (
+        {},
+        [(1, "Kiln (1997)", 2, 3, False), (2, "Attic (1990)", 1, 5, False), (7, None, 1, 3, False)],
+    ),
     "stream_genre_windows": (
         {},
         [
@@ -176,7 +183,10 @@ EXAMPLES = {
         {},
         [(1, 1, 3, (3 - EFFECT) / 7.775), (2, 1, 3, (-3 - EFFECT) / 7.775), (9, 1, 1, (2 + EFFECT) / 5.775)],
     ),
-    "stream_daily_rmse": ({}, [(MARCH[10], 1, 0, ERRORS[0], 1), (MARCH[12], 1, 1, 1, 1), (MARCH[19], 0, 1, None, None)]),
+    "stream_daily_rmse": (
+        {},
+        [(MARCH[10], 1, 0, ERRORS[0], 1), (MARCH[12], 1, 1, 1, 1), (MARCH[19], 0, 1, None, None)],
+    ),
 }
 
 
