@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.tables import identified, texts_of, whole_text, without
 from halfstar.operators.joins import Lookup, attach
+from halfstar.sources.scratch import stage
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
 _PLACEHOLDERS = {_NUMBER: "<number>", _NAME: "<name>", _UNIT: "<unit>"}
@@ -23,6 +24,9 @@ _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
 # Any capitalised word counts as a name, so that a template does not depend on where sentences begin.
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
+# The Bloom filter of a large benchmark has at most this many 64-bit words, which takes 32 MB as a table.
+_MAX_FILTER_WORDS = 1 << 21
+
 # English number words and units of measure, in lower case.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -64,7 +68,8 @@ class Decontaminator:
         widths = sorted({self.window, *index.totals["widths"]})
         words = texts_of(identified(documents)).select("doc_id", _words(F.col("text")).alias("words"))
         sized = _templates(words, F.lit(True)).withColumn("width", F.explode(F.lit(widths)))
-        hits = attach(_windows(sized).select("doc_id", "place", "key", "values"), index, how="inner")
+        windows = _windows(sized).select("doc_id", "place", "key", "values")
+        hits = attach(windows if index.fits_in_memory else stage(_sifted(windows, index)), index, how="inner")
         covered = _covered_words(hits).groupBy("doc_id", "item", "item_id", "item_size")
         found = covered.agg(F.count("*").alias("n_words"), F.expr("NOT every(is_verbatim) AS altered"))
         shares = found.selectExpr("doc_id", "item_id", "n_words", "n_words / item_size AS share", "altered")
@@ -148,6 +153,18 @@ def _windows(templates: DataFrame) -> DataFrame:
     return placed.selectExpr("*", f"{key} AS key", "slice(lowered, place, width) AS values")
 
 
+def _sifted(windows: DataFrame, index: Lookup) -> DataFrame:
+    """The windows that pass a Bloom filter of the index's keys: all that match, and few others.
+
+    An index too large to broadcast is joined by a shuffle, which this spares nearly the whole corpus.
+    """
+    word = F.expr(f"pmod(shiftright(key, 18), {min(index.n_rows + 1, _MAX_FILTER_WORDS)}) AS filter_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = F.broadcast(index.table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS set_bits")))
+    probed = windows.select("*", word).join(bloom, "filter_word")
+    return probed.where(f"({bits}) & ~set_bits = 0").select(windows.columns)
+
+
 def _covered_words(hits: DataFrame) -> DataFrame:
     """One row for each word of an item that a document covers, verbatim or in a consistent occurrence."""
     pair = ["doc_id", "item", "item_id", "item_size"]

@@ -12,7 +12,8 @@ QUESTION = (
     "If {b} also walks {x} {u}, how far do they walk together?"
 )
 ORIGINAL = QUESTION.format(a="Alice", b="Bob", x=3, y=12, u="miles")
-ITEMS = [(1, ORIGINAL), (2, prose(60, 1)), (3, "Which river flows through old Kolema?"), (4, "Yes"), (5, None), (9, ORIGINAL)]
+SHORT = "Which river flows through old Kolema?"
+ITEMS = [(1, ORIGINAL), (2, prose(60, 1)), (3, SHORT), (4, "Yes"), (5, None), (9, ORIGINAL)]
 
 
 def benchmark(spark, items=ITEMS):
@@ -37,7 +38,8 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, broadcast_thresho
         8: (prose(100_000, 9) + " " + ORIGINAL, 1, False),
     }
     clean = {20: inside(" ".join(passage[10:22])), 21: "Yes", 22: None, 23: "", 24: " ".join(reversed(passage))}
-    rows = [*((doc_id, case[0]) for doc_id, case in leaking.items()), *clean.items(), (4, leaking[4][0]), (None, ORIGINAL)]
+    rows = [*((doc_id, case[0]) for doc_id, case in leaking.items()), *clean.items()]
+    rows += [(4, leaking[4][0]), (None, ORIGINAL)]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         report = Decontaminator().report(documents(spark, rows), benchmark(spark))
         assert not any(step in plan_of(report) for step in ("Python", "Arrow", "Pandas"))
