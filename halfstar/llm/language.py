@@ -151,7 +151,7 @@ def _sample_vectors(labelled: DataFrame, sizes: list, sample_size: int, idf: np.
     """``(lang, draw, features, weights)`` for each language's texts with the lowest hashes."""
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.chunks(batches):
+        for rows in arrays.chunks(_first_copies(batches)):
             offsets, *entries = _weighted(_gram_counts(rows["text"]), idf)
             columns = [rows["lang"], rows["draw"], *(pa.ListArray.from_arrays(offsets, part) for part in entries)]
             yield pa.record_batch(columns, ["lang", "draw", "features", "weights"]).filter(np.diff(offsets) > 0)
@@ -165,6 +165,16 @@ def _sample_vectors(labelled: DataFrame, sizes: list, sample_size: int, idf: np.
     return vectors.dropDuplicates(["lang", "draw"]).withColumn("place", place).where(F.col("place") <= sample_size)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each drawn text once per task, as one of them may be a large share of the corpus."""
+    seen: set[tuple[str, float]] = set()
+    for batch in batches:
+        keys = zip(batch["lang"].to_pylist(), batch["draw"].to_pylist(), strict=True)
+        new = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(new)
+        yield batch.take(pa.array(new.values(), pa.int64()))
+
+
 def _cluster(sample: pa.Table, n_centroids: int) -> pa.Table:
     """Spherical k-means of one language, starting from an even deal of its texts. An emptied cluster is dropped."""
     features, weights = arrays.one_array(sample["features"]), arrays.one_array(sample["weights"])
