@@ -165,15 +165,15 @@ def _minimise_logistic_loss(differences: np.ndarray, ridge: float) -> np.ndarray
 
 
 def _histogram(strengths: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
-    """For each occupied ``level`` of strength, ascending: ``n`` documents, of which ``good`` and ``bad`` are labelled."""
+    """For each occupied ``level`` of strength, ascending: ``n`` documents and their ``good`` and ``bad`` labels."""
     levels = strengths.join(labels, "doc_id", "left").groupBy(F.expr(f"floor(strength * {_LEVELS_PER_UNIT}) AS level"))
-    counts = levels.agg(*map(F.expr, ["count(*) AS n", "count_if(quality = 1) AS good", "count_if(quality = 0) AS bad"]))
-    table = counts.toArrow().sort_by("level")
+    counts = ["count(*) AS n", "count_if(quality = 1) AS good", "count_if(quality = 0) AS bad"]
+    table = levels.agg(*map(F.expr, counts)).toArrow().sort_by("level")
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
 def _best_share(histogram: dict[str, np.ndarray]) -> float:
-    """The share of the corpus whose rejection contradicts the fewest labels; among equals, the one at the widest gap."""
+    """The share of the corpus whose rejection contradicts the fewest labels. The widest gap wins a tie."""
     if not histogram["bad"].any() or not histogram["good"].any():
         return float(histogram["bad"].any())
     rejected, good, bad = (arrays.offsets_of(histogram[name]) for name in ("n", "good", "bad"))

@@ -3,13 +3,14 @@
 import hashlib
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from halfstar.llm import jobs
+from halfstar.llm import cli, jobs, jobs_sql
 from halfstar.llm.vocabulary import tokenizer_path
 from halfstar.session import literal_table
 from halfstar.sources.scratch import stage
@@ -33,13 +34,14 @@ def texts(data_dir):
     return column(data_dir, "documents", "doc_id", "text")
 
 
-def token_ids(file_name, text):
-    return Tokenizer.from_file(tokenizer_path(file_name)).encode_batch(list(text), add_special_tokens=False)
+def token_ids(file_name, texts):
+    tokenizer = Tokenizer.from_file(tokenizer_path(file_name))
+    return {key: tokenizer.encode(texts[key], add_special_tokens=False).ids for key in sorted(texts)}
 
 
 def test_packing_wastes_at_most_two_sequences(spark, data_dir, texts):
-    ids = {key: [*found.ids, 1] for key, found in zip(texts, token_ids(jobs.PACKING_TOKENIZER, texts.values()), strict=True)}
-    cut = [(key, start, ids[key][start : start + 4096]) for key in sorted(ids) for start in range(0, len(ids[key]), 4096)]
+    ids = {key: [*found, 1] for key, found in token_ids(jobs.PACKING_TOKENIZER, texts).items()}
+    cut = [(key, start, ids[key][start : start + 4096]) for key in ids for start in range(0, len(ids[key]), 4096)]
     found = rows_of(jobs.best_fit_packing(spark, data_dir))
     assert [row[:5] for row in found] == [
         (key, start // 4096, start, len(piece), zlib.crc32(np.array(piece, "<u4"))) for key, start, piece in cut
@@ -48,7 +50,7 @@ def test_packing_wastes_at_most_two_sequences(spark, data_dir, texts):
 
 
 def test_token_counts(spark, data_dir, texts):
-    counts = dict(zip(texts, map(len, token_ids(jobs.COUNTING_TOKENIZER, texts.values())), strict=True))
+    counts = {key: len(ids) for key, ids in token_ids(jobs.COUNTING_TOKENIZER, texts).items()}
     expected = [(key, len(texts[key].encode()), counts[key], counts[key] > 1024) for key in sorted(texts)]
     assert rows_of(jobs.token_counts(spark, data_dir)) == expected
 
@@ -73,7 +75,10 @@ def test_personal_data_spans(spark, data_dir, texts):
 
 @pytest.mark.parametrize(
     ("job", "table", "truth", "answer", "fold"),
-    [(jobs.quality_classifier, "labels", "quality", "predicted", (1, 3)), (jobs.language_id, "documents", "lang", "lang_pred", (2, 4))],
+    [
+        (jobs.quality_classifier, "labels", "quality", "predicted", (1, 3)),
+        (jobs.language_id, "documents", "lang", "lang_pred", (2, 4)),
+    ],
 )
 def test_classifiers_are_accurate_on_held_out_rows(spark, data_dir, job, table, truth, answer, fold):
     truths, found = column(data_dir, table, "doc_id", truth), job(spark, data_dir).collect()
@@ -86,13 +91,22 @@ def test_every_verbatim_item_is_reported(spark, data_dir, texts):
     verbatim = {key for key, text in texts.items() if any(item in text for item in items.values())}
     found = jobs.benchmark_decontamination(spark, data_dir).where("contaminated").collect()
     assert verbatim and verbatim <= {row.doc_id for row in found}
-    assert all(brute_force.shingles(texts[row.doc_id], 8) & brute_force.shingles(items[row.item_id], 8) for row in found)
+    for row in found:
+        assert brute_force.shingles(texts[row.doc_id], 8) & brute_force.shingles(items[row.item_id], 8)
 
 
 def test_exact_top_k_search(spark, data_dir):
     vectors = column(data_dir, "embeddings", "vec_id", "embedding")
     expected = brute_force.top_matches(vectors, [key for key in vectors if key % 20 == 0], 20)
     assert rows_of(jobs.exact_top_k_search(spark, data_dir)) == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+        assert sorted(connection.sql(jobs_sql.EXACT_TOP_K_SEARCH).fetchall()) == expected
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, texts, tmp_path):
+    cli.main(["token_counts", "--input", data_dir, "--output", str(tmp_path / "counts")], spark)
+    assert pq.read_table(tmp_path / "counts").num_rows == len(texts)
 
 
 def test_every_page_gets_a_verdict_and_every_copy_its_class(spark, data_dir, texts):
@@ -128,7 +142,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(row.doc_id for row in packed) == sorted(expected)
     (ids,) = (np.frombuffer(row.ids, "<u4").tolist() for row in packed if row.doc_id == 304)
-    assert ids == [*token_ids(jobs.PACKING_TOKENIZER, [masked])[0].ids, 1]
+    assert ids == [*token_ids(jobs.PACKING_TOKENIZER, {304: masked})[304], 1]
 
 
 @pytest.mark.parametrize(("rows", "kept"), [([], set()), ([(1, None), (2, ""), (3, prose(50_000, 1))], {1, 3})])

@@ -60,7 +60,7 @@ def test_the_bound_on_disclosure_decides(spark):
 
 
 def test_overlapping_spans_leave_nothing_and_lengths_follow(spark):
-    rows = [(1, "é +4111 1111 1111 1111; 10.0.0.1@a.bc!"), (2, "+1 192.0.2.25 77 x"), (3, "1.2.3.400"), (3, "1.2.3.400")]
+    rows = [(1, "é +4111 1111 1111 1111; 10.0.0.1@a.bc!"), (2, "+1 192.0.2.25 77 x"), *[(3, "1.2.3.400")] * 2]
     cleaned = Sanitiser().sanitise(documents(spark, rows).selectExpr("*", "-1L AS n"), length_column="n")
     assert rows_of(cleaned.select("doc_id", "text", "n", "row")) == [
         (1, "é +[CARD]; [EMAIL]!", 19, "extra"),

@@ -60,7 +60,8 @@ def test_the_longest_fitting_rule_wins(spark, no_broadcasts):
 
 def test_words_of_blocked_hosts_carry_over_to_unlisted_ones(spark):
     rules = [("cheapcasino.test", "/", "block"), ("citylibrary.test", None, "allow"), ("citynews.test", "/", "allow")]
-    hosts = ["cheapcasino.test"] * 50 + ["citylibrary.test", "citynews.test", "casinocheap.example", "librarynews.example"]
+    hosts = ["cheapcasino.test"] * 50 + ["citylibrary.test", "citynews.test"]
+    hosts += ["casinocheap.example", "librarynews.example"]
     pages = [(n, f"https://{host}/") for n, host in enumerate(hosts)]
     found = judge(spark, pages, rules, "A cheap casino, the city library and the news: a test example.")
     assert (found[52].host_words, found[52].rule, found[52].verdict) == ("casino cheap example", None, "block")
