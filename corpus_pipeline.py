@@ -8,14 +8,16 @@ until packing, and an empty corpus gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.llm import jobs
 from halfstar.llm.decontamination import Decontaminator
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.personal_data import Sanitiser
 from halfstar.llm.tables import read_table, without
+from halfstar.session import build_session
 from halfstar.sources.scratch import release, stage
 
 
@@ -61,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, previous = stage(function(spark, docs, sf_dir)), docs
         release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
