@@ -2,12 +2,15 @@
 
 Two documents are linked if the weighted Jaccard similarity of their word shingles reaches the
 threshold; a class is whatever links connect. Exact copies are set aside first, and the other
-documents meet in *buckets*, one for each band of their signatures. Then come two comparisons:
+documents meet in *buckets*, one for each band of their signatures. Then:
 
 1. Every member is compared with its bucket's smallest id. That joins a group of near copies of any
    size at linear cost.
-2. Where a bucket still holds several classes, the members outside its largest class are compared with
-   all others. So every pair that shares a bucket is either compared or already in one class.
+2. A bucket that is still crowded, as by a million pages on one template, is thinned by an exact bound:
+   shingles that no other class has limit how similar a document can be to anything. Those that remain
+   are compared with the plainest of them. This too is linear.
+3. Where a bucket still holds several classes, the members outside its largest class are compared with
+   all others. So every pair that shares a bucket is compared, ruled out, or already in one class.
 
 Comparisons are exact and run in tiles of bounded size, which return a spanning forest and no pairs.
 """
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from halfstar.llm import arrays, darts
 from halfstar.llm.components import connected_components
 from halfstar.llm.tables import identified, texts_of, without
-from halfstar.sources.scratch import release, stage
+from halfstar.operators.joins import Lookup, attach
+from halfstar.sources.scratch import release, stage, stage_with_totals
 
 # A text counts as at least this long, which bounds the rows of a tile as well as its bytes.
 _LEAST_BYTES = 2048
@@ -61,11 +65,15 @@ class NearDuplicates:
         release(sketches)
         candidates = stage(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
-        around_leaders = members.selectExpr("leader AS bucket", "doc_id", "size", "doc_id = leader AS is_probe")
-        first = connected_components(self._compare(around_leaders.distinct(), candidates))
-        undecided = stage(_undecided(members.where("doc_id != leader"), first))
-        roots = connected_components(first.union(self._compare(undecided, candidates)))
-        release(members, candidates, first, undecided)
+        roots = connected_components(self._compare(_around_leaders(members), candidates))
+        is_crowded = f"probe_bytes > {2 * self.block_bytes}"
+        undecided, counted = stage_with_totals(_undecided(members, roots), n_crowded=f"count_if({is_crowded})")
+        if counted["n_crowded"]:
+            hopeful = self._hopeful(undecided.where(is_crowded), candidates)
+            roots = connected_components(roots.union(self._compare(_around_leaders(hopeful), candidates)))
+            undecided = stage(undecided.where(f"NOT {is_crowded}").union(_undecided(hopeful, roots)))
+        roots = connected_components(roots.union(self._compare(undecided, candidates)))
+        release(members, candidates, undecided)
         rooted = copies.join(roots.toDF("original", "root"), "original", "left")
         return rooted.selectExpr("doc_id", "coalesce(root, original) AS class_id")
 
@@ -89,6 +97,33 @@ class NearDuplicates:
         digested = texts.select("*", F.unhex(F.sha2("text", 256)).alias("digest"))
         return digested.mapInArrow(sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
 
+    def _hopeful(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
+        """``(bucket, doc_id, size, leader)`` for the members that could still be linked to another class.
+
+        A document's *novelty* is the weight that no other class in the crowd has, over the rest of its
+        weight. Two documents' similarity is at most ``1 / (1 + novelty + other novelty)``. The new leader is
+        the member with the least novelty.
+        """
+        shingle_words = self.shingle_words
+
+        def list_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in arrays.chunks(batches):
+                found = darts.shingle_sets(rows["text"], shingle_words).strips()
+                owners = rows.drop_columns("text").take(found.owners)
+                yield owners.append_column("strip", pa.array(found.elements.view(np.int64)))
+
+        classed = crowd.select("doc_id", "class_id").distinct().join(texts, "doc_id")
+        strips = stage(classed.mapInArrow(list_strips, "doc_id BIGINT, class_id BIGINT, strip BIGINT"))
+        shared = strips.groupBy("strip").agg(F.expr("min(class_id) != max(class_id) AS is_shared")).where("is_shared")
+        novelty = F.expr("try_divide(count(*) - count(is_shared), count(is_shared)) AS novelty")
+        novelties = stage(attach(strips, Lookup.staged(shared, "strip")).groupBy("doc_id").agg(novelty).dropna())
+        release(strips)
+        rated = crowd.join(novelties, "doc_id")
+        plainest = rated.groupBy("bucket").agg(F.min(F.struct("novelty", "doc_id")).alias("plainest"))
+        bound = F.expr("1 / (1 + novelty + plainest.novelty)")
+        hopeful = rated.join(plainest, "bucket").where(bound >= self.threshold - 1e-9)
+        return stage(hopeful.selectExpr("bucket", "doc_id", "size", "plainest.doc_id AS leader"))
+
     def _compare(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Links that connect every probe of a bucket with all members that are similar to it."""
         shingle_words, threshold = self.shingle_words, self.threshold
@@ -118,13 +153,18 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return entries.join(ranges.where("leader != last").drop("last"), "bucket")
 
 
+def _around_leaders(members: DataFrame) -> DataFrame:
+    """One bucket for each leader, who probes it, with everyone they lead in any band."""
+    return members.selectExpr("leader AS bucket", "doc_id", "size", "doc_id = leader AS is_probe").distinct()
+
+
 def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The buckets that hold several classes, with all but the largest class as probes.
+    """The buckets that hold several classes besides their leader, with all but the largest class as probes.
 
     A bucket is renamed by a hash of its members, so the same documents are compared once, in however
     many bands they meet.
     """
-    rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = members.where("doc_id != leader").join(roots.toDF("doc_id", "root"), "doc_id", "left")
     labelled = rooted.selectExpr("bucket", "doc_id", "size", "coalesce(root, doc_id) AS class_id")
     classes = labelled.groupBy("bucket", "class_id").agg(
         F.sum("size").alias("weight"), F.expr("sum(CAST(xxhash64(doc_id) AS DECIMAL(28))) AS fingerprint")
@@ -132,10 +172,13 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     buckets = classes.groupBy("bucket").agg(
         F.expr("count(*) AS n_classes"),
         F.expr("max(struct(weight, class_id)).class_id AS largest"),
+        F.expr("sum(weight) - max(weight) AS probe_bytes"),
         F.expr("xxhash64(sum(fingerprint)) AS name"),
     )
     mixed = labelled.join(buckets.where("n_classes > 1"), "bucket")
-    return mixed.selectExpr("name AS bucket", "doc_id", "size", "class_id != largest AS is_probe").distinct()
+    return mixed.selectExpr(
+        "name AS bucket", "doc_id", "size", "class_id", "class_id != largest AS is_probe", "probe_bytes"
+    ).distinct()
 
 
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import darts
+from halfstar.llm import darts, near_duplicates
 from halfstar.llm.components import connected_components
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.session import literal_table
@@ -25,7 +25,8 @@ def weighted_sets(*weights):
 )
 def test_signatures_agree_as_often_as_the_weights_overlap(one, other):
     first, second = darts.signatures(weighted_sets(one, other), 4096)
-    assert (first == second).mean() == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
+    assert (first == second).mean() == pytest.approx(similarity, abs=0.03)
 
 
 def test_a_signature_does_not_depend_on_its_batch():
@@ -73,3 +74,15 @@ def test_deduplication_keeps_one_row_of_the_first_document_with_its_columns(spar
 
 def test_an_empty_table_gives_no_rows(spark):
     assert NearDuplicates().deduplicate(documents(spark, {})).count() == 0
+
+
+@pytest.mark.parametrize("shortest_tail", [2, 30])
+def test_pages_on_one_template_are_not_compared_in_pairs(spark, monkeypatch, shortest_tail):
+    texts = {n: f"{prose(150, 0)} {prose(shortest_tail + (99 - n) % 45, n)}" for n in range(1, 401)}
+    n_tiled, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *args: n_tiled.append(tiles(*args).count()) or tiles(*args))
+    found = NearDuplicates(block_bytes=1 << 14).classes(documents(spark, texts))
+
+    assert rows_of(found) == sorted(brute_force.duplicate_classes(texts).items())
+    # In pairs of blocks, each text would travel to about a hundred tiles.
+    assert sum(n_tiled) < 20 * len(texts)
