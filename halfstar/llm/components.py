@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.tables import joined_back
 from halfstar.sources.scratch import release, stage
 
 
@@ -28,13 +29,13 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of each node to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "root"), "root", "left")
+    joined = joined_back(edges, _least_neighbours(edges, "root"), "root", "left")
     return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges, "node"), "node")
+    joined = joined_back(edges, _least_neighbours(edges, "node"), "node")
     return joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, darts
 from halfstar.llm.components import connected_components
-from halfstar.llm.tables import identified, texts_of, without
+from halfstar.llm.tables import identified, joined_back, texts_of, without
 from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import release, stage, stage_with_totals
 
@@ -60,7 +60,8 @@ class NearDuplicates:
         texts = texts_of(identified(documents))
         sketches = stage(self._sketches(texts))
         originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
-        copies = stage(sketches.join(originals, "digest").groupBy("doc_id").agg(F.min("original").alias("original")))
+        per_document = joined_back(sketches, originals, "digest").groupBy("doc_id")
+        copies = stage(per_document.agg(F.min("original").alias("original")))
         members = stage(_shared_buckets(sketches.join(copies.where("doc_id = original"), "doc_id", "left_semi")))
         release(sketches)
         candidates = stage(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
@@ -121,7 +122,7 @@ class NearDuplicates:
         rated = crowd.join(novelties, "doc_id")
         plainest = rated.groupBy("bucket").agg(F.min(F.struct("novelty", "doc_id")).alias("plainest"))
         bound = F.expr("1 / (1 + novelty + plainest.novelty)")
-        hopeful = rated.join(plainest, "bucket").where(bound >= self.threshold - 1e-9)
+        hopeful = joined_back(rated, plainest, "bucket").where(bound >= self.threshold - 1e-9)
         return stage(hopeful.selectExpr("bucket", "doc_id", "size", "plainest.doc_id AS leader"))
 
     def _compare(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -150,12 +151,12 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``(bucket, doc_id, size, leader)`` for the buckets with several documents."""
     entries = sketches.select("doc_id", "size", F.explode("bands").alias("bucket"))
     ranges = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return entries.join(ranges.where("leader != last").drop("last"), "bucket")
+    return joined_back(entries, ranges.where("leader != last").drop("last"), "bucket")
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
     """One bucket for each leader, who probes it, with everyone they lead in any band."""
-    return members.selectExpr("leader AS bucket", "doc_id", "size", "doc_id = leader AS is_probe").distinct()
+    return stage(members.selectExpr("leader AS bucket", "doc_id", "size", "doc_id = leader AS is_probe").distinct())
 
 
 def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
         F.expr("sum(weight) - max(weight) AS probe_bytes"),
         F.expr("xxhash64(sum(fingerprint)) AS name"),
     )
-    mixed = labelled.join(buckets.where("n_classes > 1"), "bucket")
+    mixed = joined_back(labelled, buckets.where("n_classes > 1"), "bucket")
     return mixed.selectExpr(
         "name AS bucket", "doc_id", "size", "class_id", "class_id != largest AS is_probe", "probe_bytes"
     ).distinct()
@@ -191,7 +192,7 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
         F.expr(f"ceil(sum(if(is_probe, size, 0)) / {block_bytes}) AS n_probing"),
         F.expr(f"ceil(sum(if(is_probe, 0, size)) / {block_bytes}) AS n_other"),
     )
-    dealt = members.join(totals, "bucket").selectExpr(
+    dealt = joined_back(members, totals, "bucket").selectExpr(
         "*",
         "if(is_small, 1, n_probing + n_other) AS n_blocks",
         """CASE WHEN is_small THEN 0

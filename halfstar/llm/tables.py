@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup
+from halfstar.sources.scratch import stage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,15 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull())
 
 
+def joined_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate to rows of which one ``key`` may hold a large share.
+
+    Spark splits a hot key over many tasks only if both sides of a join come straight from a shuffle of
+    their own. Staging the aggregate gives it one.
+    """
+    return rows.join(stage(totals), key, how)
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The identified rows, unchanged, whose ``doc_id`` is not in ``unwanted``.
 
