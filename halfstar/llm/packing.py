@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +73,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
         state = shared.value
         if "cache" not in state:
             tokenizer = vocabulary.load(state["definition"])
-            state["cache"] = vocabulary.WordCache(tokenizer, partial(vocabulary.encode, tokenizer))
+            state["cache"] = vocabulary.WordCache(tokenizer, vocabulary.WordEncoder(tokenizer))
         for rows in arrays.chunks(batches, "text", vocabulary.TEXT_BYTES_AT_ONCE, vocabulary.TEXT_ROWS_AT_ONCE):
             ids, offsets = state["cache"].numbers(rows["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1

@@ -34,8 +34,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         # A worker keeps a broadcast value from task to task, and with it the words that it has met.
         state = shared.value
         if "cache" not in state:
-            counter = _WordCounter(vocabulary.load(state["definition"]), state["whole"])
-            state["cache"] = vocabulary.WordCache(counter.tokenizer, lambda words: map(counter.count, words))
+            loaded = vocabulary.load(state["definition"])
+            state["cache"] = vocabulary.WordCache(loaded, _WordCounter(loaded, state["whole"]))
         for rows in arrays.chunks(batches, "text", vocabulary.TEXT_BYTES_AT_ONCE, vocabulary.TEXT_ROWS_AT_ONCE):
             numbers, offsets = state["cache"].numbers(rows["text"])
             direct, merged = (arrays.sum_between(numbers[first::2], offsets // 2) for first in (0, 1))
@@ -59,13 +59,15 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 
 class _WordCounter:
     def __init__(self, tokenizer: Tokenizer, whole: frozenset[str]):
-        self.tokenizer = tokenizer
         self._whole = whole
         self._pre_tokenize, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         special = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._around_special = re.compile("|".join(map(re.escape, reversed(special))) or "(?!)").split
 
-    def count(self, word: str) -> tuple[int, int]:
+    def __call__(self, words: pa.Array) -> pa.Array:
+        return vocabulary.packed(map(self._count, vocabulary.strings(words)))
+
+    def _count(self, word: str) -> tuple[int, int]:
         """The tokens of ``word`` that are counted directly, and those that need merging."""
         parts = self._around_special(word)
         direct, merged = len(parts) - 1, 0

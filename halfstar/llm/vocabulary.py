@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ TEXT_BYTES_AT_ONCE = 4 << 20
 TEXT_ROWS_AT_ONCE = 1 << 16
 
 _CACHE_BYTES = 32 << 20
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1024
+_MARKER = " ~"
+_MARKS = ".,;:!?#$%&*"
 # The first UTF-8 bytes of control characters and of all Unicode white space.
 _MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _PROBE_TEXT = "It's  one of the 1234 tests,\n\nof the cuts. \n In the café"
@@ -37,10 +40,10 @@ def read_definition(path: str) -> str:
     """The JSON of a ``tokenizers`` file, to be sent to the executors. Its tokens must not span words."""
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = load(definition)
-    words, _ = _split_words(pa.array([_PROBE_TEXT]), _may_begin_word(tokenizer))
-    whole, *parts = encode(tokenizer, [_PROBE_TEXT, *words.cast(pa.string()).to_pylist()])
-    added = json.loads(definition)["added_tokens"]
-    spaced = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+    words, _ = _Cuts(tokenizer).split(pa.array([_PROBE_TEXT]))
+    whole, *parts = _encode(tokenizer, [_PROBE_TEXT, *words.cast(pa.string()).to_pylist()])
+    added = tokenizer.get_added_tokens_decoder().values()
+    spaced = any(one.lstrip or one.rstrip or one.single_word or re.search(r"\s", one.content) for one in added)
     if spaced or whole != [token for part in parts for token in part]:
         raise ValueError(f"The tokens of {path} depend on neighbouring words, which is not supported.")
     return definition
@@ -54,27 +57,49 @@ def load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    """The ids of each text, without begin or end tokens, computed on the task's own core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+class WordEncoder:
+    """Gives the token ids of words, as a ``WordCache`` wants them.
+
+    The library takes longer to set up for a text than to encode a word. So words that begin with their
+    own blank are encoded as one text, with a marker word after each to tell their ids apart again.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._cuts = tokenizer, _Cuts(tokenizer)
+        (self._marker_ids,) = _encode(tokenizer, [_MARKER])
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        joinable = self._cuts.begin_with_blank(words)
+        groups = [self._joined(words.filter(joinable)), self._singly(words.filter(~joinable))]
+        return pa.concat_arrays(groups).take(np.argsort(np.argsort(~joinable, kind="stable")))
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        ids = np.array(_encode(self._tokenizer, [_MARKER.join([*strings(words), ""])])[0], np.uint32)
+        is_marker = np.isin(ids, self._marker_ids)
+        if len(self._marker_ids) != 1 or is_marker.sum() != len(words):
+            return self._singly(words)
+        ends = np.flatnonzero(is_marker) - np.arange(len(words))
+        return arrays.binary_array(ids[~is_marker], 4 * np.append(0, ends))
+
+    def _singly(self, words: pa.Array) -> pa.Array:
+        return packed(_encode(self._tokenizer, strings(words)))
 
 
 class WordCache:
     """Remembers a list of numbers for each word, such as its token ids, in a bounded amount of memory.
 
-    A word here runs from one blank or line break that precedes other text up to the next such place.
-    No token spans these cuts, so a text's numbers are those of its words, joined.
+    A word here is what lies between two ``_Cuts``, so a text's numbers are those of its words, joined.
+    ``compute`` is given new words and returns their numbers as ``packed`` does.
     """
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._may_begin_word = _may_begin_word(tokenizer)
+    def __init__(self, tokenizer: Tokenizer, compute: Callable[[pa.Array], pa.Array]):
+        self._cuts = _Cuts(tokenizer)
         self._compute = compute
         self._words = self._values = pa.array([], pa.binary())
 
     def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words as unsigned 32-bit values, and each text's offsets in them."""
-        words, word_offsets = _split_words(texts, self._may_begin_word)
+        words, word_offsets = self._cuts.split(texts)
         encoded = words.dictionary_encode()
         if self._words.nbytes + self._values.nbytes > _CACHE_BYTES:
             # Frequent words tend to be met first, so the older half is the one worth keeping.
@@ -87,27 +112,60 @@ class WordCache:
         return data.view(np.uint32), offsets[word_offsets] // 4
 
     def _learn(self, words: pa.Array) -> None:
-        values = [self._values]
         batch = pa.record_batch({"text": words.cast(pa.string())})
-        for rows in arrays.chunks([batch], max_bytes=1 << 16, max_rows=_WORDS_AT_ONCE):
-            computed = self._compute(rows["text"].to_numpy(zero_copy_only=False).tolist())
-            values.append(pa.array([array("I", numbers).tobytes() for numbers in computed], pa.binary()))
-        self._words, self._values = pa.concat_arrays([self._words, words]), pa.concat_arrays(values)
-
-
-def _may_begin_word(tokenizer: Tokenizer) -> np.ndarray:
-    """By first byte: whether a character is surely neither white space nor the start of a special string."""
-    allowed = np.ones(256, bool)
-    allowed[_MAY_BEGIN_SPACE] = False
-    allowed[[token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]] = False
-    return allowed
-
-
-def _split_words(texts: pa.Array, may_begin_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = arrays.flat_bytes(texts)
-    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = may_begin_word[data[blanks + 1]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return arrays.binary_array(data, cuts), np.searchsorted(cuts, offsets)
+        computed = [self._compute(rows["text"]) for rows in arrays.chunks([batch], "text", 1 << 16, _WORDS_AT_ONCE)]
+        self._words, self._values = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._values, *computed])
+
+
+def strings(words: pa.Array) -> list[str]:
+    """A string array as a list."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def packed(lists: Iterable[Sequence[int]]) -> pa.Array:
+    """Each list of numbers as one binary value of unsigned 32-bit entries."""
+    return pa.array([array("I", numbers).tobytes() for numbers in lists], pa.binary())
+
+
+class _Cuts:
+    """Places that no token spans.
+
+    They lie before a blank or line break that precedes other text, and between a letter and a punctuation
+    mark if the tokenizer parts the two.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
+        marks = [mark for mark in _MARKS if len(parts(f"a{mark}")) == 2 and mark not in "".join(special)]
+        self._is_mark = _byte_set("".join(marks).encode())
+        self._is_letter, self._is_blank = _byte_set(ascii_letters.encode()), _byte_set(b" \n")
+        # The white space before a special string ends a text of its own, so it must stay in one piece.
+        self._begins_word = ~_byte_set(bytes([*_MAY_BEGIN_SPACE, *(content.encode()[0] for content in special)]))
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and each text's offsets in them."""
+        data, offsets = arrays.flat_bytes(texts)
+        places = np.flatnonzero(data < ord("A"))
+        here, before, after = (data.take(places + step, mode="clip") for step in (0, -1, 1))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places] = self._is_blank[here] & self._begins_word[after] | self._is_mark[here] & self._is_letter[before]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return arrays.binary_array(data, cuts), np.searchsorted(cuts, offsets)
+
+    def begin_with_blank(self, words: pa.Array) -> np.ndarray:
+        """Whether each word would begin at a cut whatever stood before it."""
+        data, offsets = arrays.flat_bytes(words)
+        second = data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        return self._is_blank[data[offsets[:-1]]] & self._begins_word[second]
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    """The ids of each text, without begin or end tokens, computed on the task's own core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
