@@ -98,13 +98,16 @@ def streams_for(documents: DataFrame) -> int:
     return max(1, math.ceil(documents.count() / _DOCUMENTS_PER_STREAM))
 
 
-def pack(pieces: DataFrame, n_streams: int, capacity: int = 4096, max_open: int = 4096) -> DataFrame:
+def pack(pieces: DataFrame, n_streams: int, capacity: int = 4096, max_open: int = 512) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces ``(doc_id, piece, length, ...)``, replacing such columns.
 
-    Pieces are dealt by hash into ``n_streams`` streams, and each stream passes, longest first, through a
-    ``BestFit`` with ``max_open`` bins. A task's memory does not depend on the length of its streams. Ties
-    go by id, so the result depends neither on the input's partitions nor on retries. Repeated rows are
-    packed as often as they occur, and an empty table gives no rows.
+    Pieces are dealt by hash into ``n_streams`` streams, and each stream passes through a ``BestFit`` with
+    ``max_open`` bins, so a task's memory does not depend on its length. A stream arrives in waves of about
+    ``max_open`` documents, each longest first: the short pieces of a wave then fill the bins that its long
+    ones opened, before those have to close.
+
+    Ties go by id, so the result depends neither on the input's partitions nor on retries. Repeated rows
+    are packed as often as they occur, and an empty table gives no rows.
     """
     if max_open < 1:
         raise ValueError("max_open must be at least 1")
@@ -124,8 +127,9 @@ def pack(pieces: DataFrame, n_streams: int, capacity: int = 4096, max_open: int
                 places[row] = packer.place(size)
             yield pa.record_batch([*batch.columns[:-2], streams + places[:, 0], places[:, 1]], batch.schema.names)
 
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
-    return ordered.mapInArrow(place, dealt.schema)
+    wave = F.pmod(F.hash("doc_id", "piece"), F.lit(math.ceil(_DOCUMENTS_PER_STREAM / max_open)))
+    order = ["sequence_id", wave, F.desc("length"), "doc_id", "piece"]
+    return dealt.repartition("sequence_id").sortWithinPartitions(*order).mapInArrow(place, dealt.schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
