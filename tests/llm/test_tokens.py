@@ -17,8 +17,8 @@ from tests.support import rows_of
 
 # Pieces of text that tokenizers treat specially, to be joined at random.
 AWKWARD = [
-    *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", "　", "\0"),
-    *("the", "It", "'s", "'LL", "ΟΔΟΣ", "İ", "e", "́", "ñ", "語", "🙂", "1234", "½", "!?", "<", "«"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u3000", "\0"),
+    *("the", "It", "'s", "'LL", "ΟΔΟΣ", "İ", "e", "\u0301", "ñ", "語", "🙂", "1234", "½", "!?", "<", "«"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
