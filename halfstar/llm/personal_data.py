@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import identified, texts_of, whole_text
-from halfstar.operators.joins import Lookup
+from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import release, stage
 
 # The kinds of entity and their shapes. Possessive repeats and the look-behinds change no match; they keep
@@ -69,7 +69,7 @@ class Sanitiser:
     stem_letters: int = 3
 
     def find(self, documents: DataFrame) -> DataFrame:
-        """``(doc_id, spans)`` for every row, with spans ``(kind, start, end)`` in the order of ``KINDS``, then of start.
+        """``(doc_id, spans)`` for every row, with spans ``(kind, start, end)`` by ``KINDS``, then by start.
 
         Places count code points from 0, ends exclusive. Spans of different kinds may overlap.
         """
@@ -141,16 +141,17 @@ class Sanitiser:
         """``(entity, clue, disclosure)``, where a clue is a term or a stem."""
         beside = mentions.select("doc_id", "entity", F.explode(self._clues(F.col("context"))).alias("clue"))
         pairs = beside.groupBy("entity", "clue").agg(F.count_distinct("doc_id").alias("n_both"))
-        pairs = Lookup.staged(pairs.where(F.col("n_both") >= self.min_documents), "clue")
+        pairs = stage(pairs.where(F.col("n_both") >= self.min_documents))
+        wanted = Lookup.staged(pairs.select("clue").distinct(), "clue")
         terms = texts.select(F.array_distinct(_terms(F.col("text"))).alias("terms"))
         clues = terms.select(F.explode(self._clues(F.col("terms"))).alias("clue"))
-        if pairs.fits_in_memory:
-            clues = clues.join(F.broadcast(pairs.table.select("clue")), "clue", "left_semi")
+        if wanted.fits_in_memory:
+            clues = attach(clues, wanted, how="left_semi")
         per_clue = clues.groupBy("clue").agg(F.count("*").alias("n_clue"))
         per_entity = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
         information = F.log(F.lit(texts.count()) / F.col("n_entity"))
         doubt = F.log(F.greatest("n_clue", "n_both") / F.col("n_both"))
-        counted = pairs.table.join(per_clue, "clue").join(per_entity, "entity")
+        counted = pairs.join(per_clue, "clue").join(per_entity, "entity")
         return counted.select("entity", "clue", (1 - F.try_divide(doubt, information)).alias("disclosure"))
 
     def _stem(self, term: Column) -> Column:
@@ -210,7 +211,8 @@ def _with_reach(spans: DataFrame) -> DataFrame:
 
 def _edit_lists(spans: DataFrame) -> DataFrame:
     """``(doc_id, edits)`` in text order, without the spans that lie inside others."""
-    edit = F.struct(*(F.col(name).cast("int").alias(name) for name in ("byte_end", "byte_start", "reach")), "replacement")
+    places = (F.col(name).cast("int").alias(name) for name in ("byte_end", "byte_start", "reach"))
+    edit = F.struct(*places, "replacement")
     return spans.where("byte_end > reach").groupBy("doc_id").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
 
