@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import identified, texts_of, whole_text
+from halfstar.llm.tables import identified, joined_back, texts_of, whole_text
 from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import release, stage
 
@@ -151,7 +151,7 @@ class Sanitiser:
         per_entity = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
         information = F.log(F.lit(texts.count()) / F.col("n_entity"))
         doubt = F.log(F.greatest("n_clue", "n_both") / F.col("n_both"))
-        counted = pairs.join(per_clue, "clue").join(per_entity, "entity")
+        counted = joined_back(joined_back(pairs, per_clue, "clue"), per_entity, "entity")
         return counted.select("entity", "clue", (1 - F.try_divide(doubt, information)).alias("disclosure"))
 
     def _stem(self, term: Column) -> Column:
