@@ -63,7 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, corpus: DataFrame) -> DataFra
     judged = scored.select(
         "host", "path", "rule", verdict.alias("verdict"), probability.alias("block_probability"), "host_words"
     )
-    return attach(parsed, Lookup.staged(judged, "host", "path"))
+    return parsed.join(stage(judged), ["host", "path"]).select("page_id", *judged.columns)
 
 
 def segment_hosts(hosts: DataFrame, corpus: DataFrame) -> DataFrame:
