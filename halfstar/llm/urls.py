@@ -75,7 +75,8 @@ def segment_hosts(hosts: DataFrame, corpus: DataFrame) -> DataFrame:
     lexicon, totals = stage_with_totals(words.groupBy("word").agg(F.count("*").alias("n")), n="coalesce(sum(n), 0)")
     n_words = totals["n"]
     found = F.regexp_extract_all(F.lower("host"), F.lit(_HOST_RUN), 0)
-    placed = hosts.select("host", F.posexplode_outer(found).alias("place", "run"))
+    keyed = hosts.select("host", _digest("host").alias("key"))
+    placed = keyed.select("key", F.posexplode_outer(found).alias("place", "run"))
     inner = f"""explode(array_distinct(flatten(transform(sequence(1, length(run)), first ->
         transform(sequence(1, least({_LONGEST_WORD}, length(run) - first + 1)), size -> substring(run, first, size))
     )))) AS word"""
@@ -91,7 +92,8 @@ def segment_hosts(hosts: DataFrame, corpus: DataFrame) -> DataFrame:
 
     segmented = attach(placed, Lookup.staged(known.mapInArrow(split, "run STRING, words STRING"), "run"))
     in_order = "sort_array(collect_list(struct(place, words))).words"
-    return segmented.groupBy("host").agg(F.expr(f"array_join({in_order}, ' ') AS host_words"))
+    per_host = segmented.groupBy("key").agg(F.expr(f"array_join({in_order}, ' ') AS host_words"))
+    return keyed.join(per_host, "key").drop("key")
 
 
 def segment(run: str, counts: Mapping[str, int], n_words: int) -> list[str]:
@@ -112,6 +114,11 @@ def segment(run: str, counts: Mapping[str, int], n_words: int) -> list[str]:
     return words[::-1]
 
 
+def _digest(*columns: str) -> Column:
+    """A short key to travel with the words of a host or path, which would otherwise be copied for each of them."""
+    return F.unhex(F.sha2(F.concat(*columns), 256).substr(1, 32))
+
+
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the winning ``rule`` and its ``ruling``, by joining each host's last labels to the rules' hosts."""
     named = rules.dropna(subset=["host", "verdict"]).selectExpr(
@@ -133,8 +140,7 @@ def _with_evidence(addresses: DataFrame) -> DataFrame:
     path_tokens = F.regexp_extract_all(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), F.lit(_PATH_TOKEN), 0)
     marked = F.transform(path_tokens, lambda token: F.concat(F.lit("/"), token))
     tokens = F.concat(F.array_remove(F.split("host_words", " "), ""), marked)
-    # Tokens travel with a digest of their address, as a long path would otherwise be copied for each of them.
-    keyed = addresses.withColumn("address", F.unhex(F.md5(F.concat("host", "path"))))
+    keyed = addresses.withColumn("address", _digest("host", "path"))
     uses = keyed.select("address", "ruling", F.explode(tokens).alias("token"))
     counts = uses.where("ruling IS NOT NULL").groupBy("token")
     counts = counts.agg(*(F.count_if(F.col("ruling") == verdict).alias(f"n_{verdict}") for verdict in (BLOCK, ALLOW)))
