@@ -35,6 +35,7 @@ from halfstar.sources.scratch import stage
 
 _ANCHOR_BYTES = 24
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_TEXT_BYTES_PER_TASK = 256 << 20
 _BUFFER_BYTES = 24 << 20
 
 # Crowded anchors are spotted in a sample. The sample only steers where windows go; it never decides a result.
@@ -43,7 +44,7 @@ _MAX_CROWDED_ANCHORS = 100_000
 
 _SEGMENTS = "doc_id BIGINT, start INT, bytes BINARY, anchor BIGINT"
 _SPANS = "doc_id BIGINT, start INT, end INT"
-_PARCELS = "bucket BIGINT, parcel BINARY"
+_PARCELS = "bucket INT, parcel BINARY"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
 
@@ -67,7 +68,8 @@ def remove_repeats(
         "CAST(doc_id AS BIGINT) AS doc_id", "CAST(coalesce(text, '') AS BINARY) AS bytes"
     )
     n_bytes = texts.selectExpr("coalesce(sum(length(bytes)), 0)").first()[0]
-    n_buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
+    n_tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(n_bytes / _TEXT_BYTES_PER_TASK))
+    n_buckets = n_tasks * max(1, math.ceil(n_bytes / n_tasks / _TEXT_BYTES_PER_BUCKET))
     pieces = _pieces(texts, length, shard_bytes)
     finder = _RepeatFinder(length, shard_bytes, n_buckets)
     finder = replace(finder, crowded=_crowded_anchors(pieces, finder, crowded_segments))
@@ -76,7 +78,8 @@ def remove_repeats(
         for spans in finder.merge_bucket(parcels):
             yield from spans.to_batches()
 
-    spans = stage(pieces.mapInArrow(finder.sort_shards, _PARCELS).groupBy("bucket").applyInArrow(merge, _SPANS))
+    parcels = pieces.mapInArrow(finder.sort_shards, _PARCELS).repartitionById(n_tasks, "bucket")
+    spans = stage(parcels.groupBy("bucket").applyInArrow(merge, _SPANS))
     per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return texts.join(per_document, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
 
@@ -243,7 +246,7 @@ class _RepeatFinder:
         """The rows for each bucket as one compressed Arrow stream."""
         if not table.num_rows:
             return
-        buckets = (arrays.mix(keys.view(np.uint64)) % np.uint64(self.n_buckets)).astype(np.int64)
+        buckets = (arrays.mix(keys.view(np.uint64)) % np.uint64(self.n_buckets)).astype(np.int32)
         table = table.take(np.argsort(buckets, kind="stable")).combine_chunks()
         buckets, counts = arrays.sorted_counts(buckets)
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
