@@ -67,5 +67,6 @@ def running_totals(frame: DataFrame, by: str, order: Order, columns: Sequence[st
     within = Window.partitionBy(by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranges.withColumns({name: F.sum(name).over(within) for name in columns})
     totals = {name: F.expr(f"{name} + coalesce(_carried_{name}, 0)") for name in columns}
-    joined = summed.join(F.broadcast(carried.where("_n_earlier > 0")), [by, "_range"], "left")
+    carries = carried.where("_n_earlier > 0").withColumnsRenamed({by: "_group", "_range": "_into"})
+    joined = summed.join(F.broadcast(carries), F.expr(f"{by} <=> _group AND _range = _into"), "left")
     return joined.withColumns(totals).select(*frame.columns)

@@ -13,7 +13,7 @@ several times repeats neither the hashing nor a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -99,7 +99,7 @@ def repeated_holdouts(
 
     The holdouts may overlap: they are not folds. Each rating is still one row, whatever ``repeats`` is.
     """
-    return _repair(draw(ratings, range(1, repeats + 1), share, seed)).drop("stratum")
+    return _repair(stage(draw(ratings, range(1, repeats + 1), share, seed).drop("stratum")))
 
 
 def rows_of_repeat(holdouts: DataFrame, repeat_no: int) -> tuple[DataFrame, DataFrame]:
@@ -147,12 +147,12 @@ def draw(
     )
     cuts = _find_cuts(hashed, len(draws), share)
 
-    drawn = _mask((cut, f"_prefix{cut.bit} {'<=' if cut.is_clean else '<'} '{cut.prefix}'") for cut in cuts)
+    drawn = _mask("<", {cut: cut.prefix + _PAST * cut.is_clean for cut in cuts})
     ragged = [cut for cut in cuts if not cut.is_clean]
     if not ragged:
         return hashed.selectExpr(*rows.columns, f"{drawn} AS drawn")
 
-    tied = _mask((cut, f"_prefix{cut.bit} = '{cut.prefix}'") for cut in ragged)
+    tied = _mask("=", {cut: cut.prefix for cut in ragged})
     flagged = hashed.selectExpr(*rows.columns, f"{drawn} AS drawn", f"{tied} AS _tied")
     settled = _settle_ties(flagged.where("_tied != 0"), ratings.columns, hashes, ragged)
     return flagged.where("_tied = 0").unionByName(settled.drop("_row")).drop("_tied")
@@ -205,10 +205,14 @@ def _find_cuts(rows: DataFrame, n_draws: int, share: Fraction) -> list[_Cut]:
     return [_Cut(*row) for row in sorted(cuts.collect())]
 
 
-def _mask(conditions: Iterable[tuple[_Cut, str]]) -> str:
-    """SQL for the mask with a cut's bit set where the row is in its stratum and meets its condition."""
-    bits = [f"IF(stratum = {cut.stratum} AND {condition}, {1 << cut.bit}L, 0L)" for cut, condition in conditions]
-    return " | ".join(["0L", *bits])
+def _mask(comparison: str, bounds: Mapping[_Cut, str]) -> str:
+    """SQL for the mask with a draw's bit set where the row's prefix compares so with the bound of its stratum's cut."""
+    bits = ["0L"]
+    for bit in sorted({cut.bit for cut in bounds}):
+        by_stratum = {cut.stratum: f"'{bound}'" for cut, bound in bounds.items() if cut.bit == bit}
+        listed = ", ".join(by_stratum.get(stratum, "NULL") for stratum in range(len(_STRATA_QUANTILES) + 1))
+        bits.append(f"IF(_prefix{bit} {comparison} array({listed})[stratum], {1 << bit}L, 0L)")
+    return " | ".join(bits)
 
 
 def _settle_ties(tied: DataFrame, columns: list[str], hashes: list[str], cuts: list[_Cut]) -> DataFrame:

@@ -72,7 +72,7 @@ def test_keys_of_different_types_are_refused(rows, lookup):
 
 
 def test_running_totals_carry_a_hot_key_across_ranges(spark):
-    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, id % 7, 4) AS user_id", "id", "id AS total")
+    rows = spark.range(3000).selectExpr("array(id % 7, 4, NULL)[int(id % 3)] AS user_id", "id", "id AS total")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = rows_of(running_totals(rows, "user_id", ["id"], ["total"]))
 
