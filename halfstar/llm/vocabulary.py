@@ -150,6 +150,8 @@ class _Cuts:
         here, before, after = (data.take(places + step, mode="clip") for step in (0, -1, 1))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[places] = self._is_blank[here] & self._begins_word[after] | self._is_mark[here] & self._is_letter[before]
+        # What follows a text's last byte belongs to the next text, and justifies no cut.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return arrays.binary_array(data, cuts), np.searchsorted(cuts, offsets)

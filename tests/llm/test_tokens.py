@@ -43,6 +43,11 @@ def test_counts_equal_the_library(spark, rows):
     assert {row[:3] for row in counts} == {(key, len((text or "").encode()), len(ids[key])) for key, text in rows}
 
 
+def test_the_end_of_a_text_does_not_depend_on_the_next_one(spark):
+    frame = documents(spark, dict.fromkeys(range(3), "end\n\n"), 1)
+    assert {row.n_tokens for row in count_tokens(frame, vocabulary.tokenizer_path(COUNTING_TOKENIZER)).collect()} == {2}
+
+
 def test_common_words_are_counted_without_merging(spark):
     frame = documents(spark, {1: "the house is red", 2: "the kodarima"})
     common, rare = rows_of(count_tokens(frame, vocabulary.tokenizer_path(COUNTING_TOKENIZER)))
