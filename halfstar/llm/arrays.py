@@ -50,7 +50,7 @@ def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``flat_bytes``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -81,9 +81,13 @@ def word_hashes(points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     symbols = map_characters(points, _word_symbol, np.uint32)
     inside = symbols > 0
     starts, ends = runs(inside, offsets)
-    lengths = ends - starts
-    placed = mix(counting(lengths).view(np.uint64) << np.uint64(32) | symbols[inside])
-    return mix(sum_between(placed, offsets_of(lengths), np.uint64)), np.searchsorted(starts, offsets)
+    return sequence_hashes(symbols[inside], ends - starts), np.searchsorted(starts, offsets)
+
+
+def sequence_hashes(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the consecutive sequences of unsigned ``symbols`` with these ``lengths``."""
+    placed = mix(counting(lengths).view(np.uint64) << np.uint64(32) | symbols)
+    return mix(sum_between(placed, offsets_of(lengths), np.uint64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

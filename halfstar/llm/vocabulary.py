@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 
 from halfstar.llm import arrays
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 TEXT_ROWS_AT_ONCE = 1 << 16
 
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 20 << 20
 _WORDS_AT_ONCE = 1024
 _MARKER = " ~"
 _MARKS = ".,;:!?#$%&*"
@@ -95,26 +95,44 @@ class WordCache:
     def __init__(self, tokenizer: Tokenizer, compute: Callable[[pa.Array], pa.Array]):
         self._cuts = _Cuts(tokenizer)
         self._compute = compute
-        self._words = self._values = pa.array([], pa.binary())
+        self._words, self._values = _Shelf(), _Shelf()
+        # The words' hashes in ascending order, and where on the shelves each word lies.
+        self._hashes, self._slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words as unsigned 32-bit values, and each text's offsets in them."""
+        if self._words.n_bytes + self._values.n_bytes > _CACHE_BYTES:
+            # Frequent words tend to be met first, so the older ones are worth keeping.
+            self._keep_first(self._words.size * 3 // 4)
         words, word_offsets = self._cuts.split(texts)
         encoded = words.dictionary_encode()
-        if self._words.nbytes + self._values.nbytes > _CACHE_BYTES:
-            # Frequent words tend to be met first, so the older half is the one worth keeping.
-            self._words, self._values = (part[: len(part) // 2] for part in (self._words, self._values))
-        slots = pc.index_in(encoded.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
-        self._learn(encoded.dictionary.take(missing))
-        data, offsets = arrays.flat_bytes(self._values.take(slots[encoded.indices.to_numpy()]))
+        slots = self._slots_of(encoded.dictionary)[encoded.indices.to_numpy()]
+        data, offsets = arrays.flat_bytes(self._values.take(slots))
         return data.view(np.uint32), offsets[word_offsets] // 4
 
-    def _learn(self, words: pa.Array) -> None:
-        batch = pa.record_batch({"text": words.cast(pa.string())})
-        computed = [self._compute(rows["text"]) for rows in arrays.chunks([batch], "text", 1 << 16, _WORDS_AT_ONCE)]
-        self._words, self._values = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._values, *computed])
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words lie, after shelving the new ones. A hash only proposes a slot; the bytes decide."""
+        data, offsets = arrays.flat_bytes(words)
+        hashes = arrays.sequence_hashes(data, np.diff(offsets))
+        order = np.argsort(hashes)
+        places, slots = np.searchsorted(self._hashes, hashes[order]), np.zeros(len(words), np.int32)
+        is_new = np.ones(len(words), bool)
+        if self._words.size:
+            slots[order] = self._slots.take(places, mode="clip")
+            is_new = pc.not_equal(self._words.take(slots), words).to_numpy(zero_copy_only=False)
+        new, places = order[is_new[order]], places[is_new[order]]
+        slots[new] = self._words.size + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._slots = np.insert(self._slots, places, slots[new])
+        batch = pa.record_batch({"text": words.take(new).cast(pa.string())})
+        for rows in arrays.chunks([batch], "text", 1 << 16, _WORDS_AT_ONCE):
+            self._words.extend(rows["text"])
+            self._values.extend(self._compute(rows["text"]))
+        return slots
+
+    def _keep_first(self, size: int) -> None:
+        self._words.size = self._values.size = size
+        self._hashes, self._slots = self._hashes[self._slots < size], self._slots[self._slots < size]
 
 
 def strings(words: pa.Array) -> list[str]:
@@ -127,6 +145,35 @@ def packed(lists: Iterable[Sequence[int]]) -> pa.Array:
     return pa.array([array("I", numbers).tobytes() for numbers in lists], pa.binary())
 
 
+class _Shelf:
+    """A binary array that grows in place."""
+
+    def __init__(self):
+        self.size = 0
+        self._data, self._offsets = np.zeros(0, np.uint8), np.zeros(1, np.int32)
+
+    @property
+    def n_bytes(self) -> int:
+        return int(self._offsets[self.size])
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = arrays.flat_bytes(values)
+        self._data = _written(self._data, self.n_bytes, data)
+        self._offsets = _written(self._offsets, self.size, self.n_bytes + offsets)
+        self.size += len(values)
+
+    def take(self, slots: np.ndarray) -> pa.Array:
+        return arrays.binary_array(self._data, self._offsets[: self.size + 1]).take(slots)
+
+
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    end = start + len(values)
+    if end > len(buffer):
+        buffer = np.concatenate([buffer[:start], np.zeros(len(values) + end // 4, buffer.dtype)])
+    buffer[start:end] = values
+    return buffer
+
+
 class _Cuts:
     """Places that no token spans.
 
