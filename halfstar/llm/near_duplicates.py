@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, darts
 from halfstar.llm.components import connected_components
-from halfstar.llm.tables import identified, joined_back, texts_of, without
+from halfstar.llm.tables import identified, joined_back, only, texts_of, without
 from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import release, stage, stage_with_totals
 
@@ -80,7 +80,11 @@ class NearDuplicates:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One row, with all its columns, of the document with the smallest id in each class."""
-        return without(documents, self.classes(documents).where("doc_id != class_id")).dropDuplicates(["doc_id"])
+        copies = self.classes(documents).where("doc_id != class_id").select("doc_id")
+        repeated = stage(identified(documents).groupBy("doc_id").count().where("count > 1").select("doc_id"))
+        # Only the few texts of repeated rows have to be shuffled to leave one of each.
+        once_each = only(documents, repeated.subtract(copies)).dropDuplicates(["doc_id"])
+        return without(documents, copies.union(repeated)).union(once_each)
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
         """``(doc_id, digest, size, bands)``; a text without words has no bands."""

@@ -39,11 +39,18 @@ def joined_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The identified rows, unchanged, whose ``doc_id`` is not in ``unwanted``.
+    """The identified rows, unchanged, whose ``doc_id`` is not in ``unwanted``."""
+    return _filtered(documents, unwanted, "left_anti")
 
-    The ids are counted first. If they are few enough to broadcast, the texts are not shuffled.
-    """
-    ids = Lookup.staged(unwanted.select("doc_id").distinct(), "doc_id")
+
+def only(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``doc_id`` is in ``wanted``."""
+    return _filtered(documents, wanted, "left_semi")
+
+
+def _filtered(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The ids are counted first. If they are few enough to broadcast, the texts are not shuffled."""
+    ids = Lookup.staged(listed.select("doc_id").distinct(), "doc_id")
     table = ids.table.hint("broadcast" if ids.fits_in_memory else "merge")
     rows = identified(documents)
-    return rows.join(table, rows["doc_id"] == table["doc_id"], "left_anti")
+    return rows.join(table, rows["doc_id"] == table["doc_id"], how)
