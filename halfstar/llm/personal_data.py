@@ -217,8 +217,11 @@ def _edit_lists(spans: DataFrame) -> DataFrame:
 
 
 def _edited() -> Column:
-    """``text`` after its ``edits``, or null without any. It is cut as bytes, whose places need no search."""
-    kept = "string(substring(binary(text), edit.reach + 1, greatest(edit.byte_start - edit.reach, 0)))"
+    """``text`` after its ``edits``, or null without any.
+
+    It is cut as bytes, whose places need no search. Binding them to a variable converts the text once.
+    """
+    kept = "string(substring(bytes, edit.reach + 1, greatest(edit.byte_start - edit.reach, 0)))"
     body = f"array_join(transform(edits, edit -> concat({kept}, edit.replacement)), '')"
-    tail = "string(substring(binary(text), element_at(edits, -1).byte_end + 1))"
-    return F.expr(f"concat({body}, {tail})")
+    tail = "string(substring(bytes, element_at(edits, -1).byte_end + 1))"
+    return F.expr(f"transform(array(binary(text)), bytes -> concat({body}, {tail}))[0]")

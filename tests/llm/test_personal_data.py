@@ -69,5 +69,10 @@ def test_overlapping_spans_leave_nothing_and_lengths_follow(spark):
     ]
 
 
+def test_a_very_long_text_full_of_entities_is_masked_throughout(spark):
+    text = " é ".join(f"10.0.{n // 256}.{n % 256}" for n in range(60_000))
+    assert Sanitiser().sanitise(documents(spark, {1: text})).first().text == " é ".join(["[IP]"] * 60_000)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert Sanitiser().find(documents(spark, {})).count() == 0
