@@ -74,3 +74,10 @@ def test_the_task_arithmetic_follows_the_definition_for_any_gaps(steps, span):
     first, last = nearest_windows(distinct, n, np.array([0]), at, Fraction(str(span)))
     smooth = fit_lines(distinct, n.astype(float), np.bincount(point, y), at, first, last)
     assert smooth == pytest.approx([smooth_by_hand(x, y, span, value) for value in distinct], abs=1e-6)
+
+
+def test_a_small_span_is_taken_as_it_is(spark):
+    # In a window of five points only the two neighbours have weight. At 1/10,000 it would hold seven.
+    spike = spark.range(75_000).selectExpr("id AS x", "IF(id = 500, 1D, 0D) AS y")
+    lifted = loess(spike, "x", "y", span=1 / 15_000).where("abs(smooth) > 1e-6")
+    assert sorted(row.x for row in lifted.collect()) == [499, 500, 501]

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from halfstar.sources.scratch import shared_folder, stage_with_totals
+from halfstar.sources import filesystem
+from halfstar.sources.scratch import release, shared_folder, stage, stage_with_totals
 from halfstar.sources.store import Store
 from tests.support import rows_of, stop_before_commit
 
@@ -57,6 +59,18 @@ def test_intermediates_and_unplaced_outputs_go_to_the_shared_folder(spark):
     assert Path(Store.at(spark, None).root).parent == Path(shared)
 
 
+def test_only_tables_staged_in_this_run_can_be_released(spark, store):
+    staged, published = stage(spark.range(4)), store.write("kept", spark.range(4))
+    folder = Path(urlparse(staged.inputFiles()[0]).path).parent
+    release(staged.select("id"), published)
+    assert folder.exists() and published.count() == 4
+
+    release(staged, staged)
+    assert not folder.exists()
+    with pytest.raises(ValueError, match="temporary folder"):
+        filesystem.remove_temporary(spark, f"{store.root}/kept")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
