@@ -64,9 +64,9 @@ def loess(
     else:
         # At this size, the stand-ins of all slabs together are no more than one slab.
         slab_size = max(max_group_rows // 3, math.isqrt(N_STAND_INS * large.totals["largest"]))
-        smoothed = _smooth_whole(attach(rows, large, how="left_anti"), share).unionByName(
-            _smooth_in_pieces(attach(rows, large, how="left_semi"), share, slab_size)
-        )
+        smoothed = _smooth_in_pieces(attach(rows, large, how="left_semi") if by else rows, share, slab_size)
+        if by:
+            smoothed = _smooth_whole(attach(rows, large, how="left_anti"), share).unionByName(smoothed)
     group = [f"_group AS {by}"] if by else []
     return smoothed.selectExpr(*group, *keep, f"_x AS {x}", "_n AS n", "smooth")
 
