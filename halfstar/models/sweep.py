@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
@@ -32,6 +32,7 @@ from halfstar.sources.scratch import stage
 LAMBDA_GRID = tuple(step / 4 for step in range(41))
 
 _COLUMNS = ("user_id", "item_id", "rating")
+_WORD = 63
 _SIDES = {"train": "NOT is_test", "test": "is_test"}
 _RMSE = "sqrt(greatest(squares + change, 0D) / n_scored) AS rmse"
 
@@ -175,9 +176,12 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
         _array((f"sum(IF({train}, rating, 0D))" for train, _ in sides), "sums"),
         _array((f"count_if({test})" for _, test in sides), "tests"),
     )
-    per_user = rows.groupBy("user_id").agg(
-        _array((f"bool_or({train}) AND bool_or({test})" for train, test in sides), "needed")
-    )
+    # A user is needed in the folds in which they have rows on both sides. Each fold is one bit of a word.
+    words = [zip(*sides[first : first + _WORD], strict=True) for first in range(0, len(sides), _WORD)]
+    needed = _array((f"bit_or({_bits(trains)}) & bit_or({_bits(tests)})" for trains, tests in words), "needed")
+    per_user = rows.groupBy("user_id").agg(needed, F.expr("count(*) AS n"))
+    busiest = Observation()
+    per_user = per_user.observe(busiest, F.expr("coalesce(max(n) / sum(n), 0) AS share")).drop("n")
     totals = {
         name: f"array({', '.join(f'coalesce(sum({name}[{i}]), 0)' for i in range(len(ids)))})"
         for name in ("counts", "sums", "tests")
@@ -186,7 +190,7 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
         rows.sparkSession,
         [
             partial(Lookup.staged, per_item, "item_id", **totals),
-            partial(Lookup.staged, per_user.where("array_contains(needed, true)"), "user_id"),
+            partial(Lookup.staged, per_user.where("array_max(needed) > 0"), "user_id"),
         ],
     )
     n_train, sums, n_test = items.totals.values()
@@ -195,9 +199,10 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
     is_train, is_test = (condition.format(fold="fold") for condition in (folds.is_train, folds.is_test))
     items = items.with_head("element_at(counts, -1)", n_train[-1]).select("counts", "sums")
     by_fold = (
-        attach(rows, items, users, how="inner", cluster_by=["user_id"])
+        attach(rows, items, users, how="inner", cluster_by=["user_id"], largest_share=busiest.get["share"])
         .selectExpr("*", f"posexplode(array({', '.join(map(str, ids))})) AS (i, fold)")
-        .where(f"needed[i] AND counts[i] > 0 AND (({is_train}) OR ({is_test}))")
+        .where(f"bit_get(needed[int(i DIV {_WORD})], i % {_WORD}) = 1")
+        .where(f"counts[i] > 0 AND (({is_train}) OR ({is_test}))")
         .selectExpr("*", f"{_doubles(means)}[i] AS mu")
         .selectExpr(
             "fold",
@@ -262,6 +267,10 @@ def _change(train_sum: str, test_sum: str, lam: str) -> str:
     return f"{b_u} * (t * {b_u} - 2 * ({test_sum}))"
 
 
+def _bits(conditions: Iterable[str]) -> str:
+    return " | ".join(f"IF({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(conditions))
+
+
 def _each(lambdas: Sequence[float], position: str) -> str:
     return f"explode(sequence(0, {len(lambdas) - 1})) AS {position}"
 

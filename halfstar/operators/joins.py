@@ -103,13 +103,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", cluster_by: Sequence[str] = ()) -> DataFrame:
+def attach(
+    rows: DataFrame, *lookups: Lookup, how: str = "left", cluster_by: Sequence[str] = (), largest_share: float = 1
+) -> DataFrame:
     """Join each lookup to ``rows``; ``how`` is left, inner, left_semi or left_anti.
 
     ``cluster_by`` also brings rows with equal values together, which pays before an aggregate with a
     wide buffer. It adds the column ``shard``, which is 0 unless the value is hot and its rows are
-    divided among shards from 1. Grouping by the value and its shard needs no further shuffle.
+    divided among shards from 1. Grouping by the value and its shard needs no further shuffle. A caller
+    that knows the ``largest_share`` of the rows that any such value has may save the search for hot ones.
     """
+
+    def hot(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        is_even = largest_share * _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession) <= 1
+        return None if is_even and tuple(keys) == tuple(cluster_by) else hot_keys(frame, keys)
+
     columns = rows.columns
     small, large = [], []
     for lookup in lookups:
@@ -124,11 +132,11 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left", cluster_by: Seq
     joined, clustered_on = rows, ()
     for lookup in large:
         if lookup.head is None:
-            joined, clustered_on = _shuffle_join(joined, lookup, hot_keys(rows, lookup.keys), how), lookup.keys
+            joined, clustered_on = _shuffle_join(joined, lookup, hot(rows, lookup.keys), how), lookup.keys
         else:
-            joined, clustered_on = _join_tail(joined, lookup, hot_keys(_tail(rows, lookup), lookup.keys), how), ()
+            joined, clustered_on = _join_tail(joined, lookup, hot(_tail(rows, lookup), lookup.keys), how), ()
     if cluster_by and tuple(cluster_by) != clustered_on:
-        joined = _cluster(joined, cluster_by, hot_keys(rows, cluster_by))
+        joined = _cluster(joined, cluster_by, hot(rows, cluster_by))
     for lookup in large:
         if lookup.head is not None:
             joined = _fill_from_head(joined, lookup)
