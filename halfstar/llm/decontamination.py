@@ -3,18 +3,23 @@
 Texts become *templates*: lower-cased words in which every number, name and unit is a typed placeholder,
 a *slot*. Windows of templates are joined by hash. The windows that place an item at the same spot of a
 document form one occurrence, whose slots must be filled consistently: a value that the item repeats is
-repeated in the document, and different names stay different. Everything here is built-in Spark functions.
+repeated in the document, and different names stay different.
+
+A document's matching windows are its *excerpt*, and each different excerpt is judged once. So an instruction
+that opens thousands of items and recurs on a million pages costs their sum, not their product. Everything
+here is built-in Spark functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import identified, texts_of, whole_text, without
 from halfstar.operators.joins import Lookup, attach
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import stage
 
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
@@ -24,6 +29,8 @@ _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
 # Any capitalised word counts as a name, so that a template does not depend on where sentences begin.
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
 
+_PAIR = ["excerpt", "item", "item_id", "item_size"]
+
 # The Bloom filter of a large benchmark has at most this many 64-bit words, which takes 32 MB as a table.
 _MAX_FILTER_WORDS = 1 << 21
 
@@ -64,16 +71,8 @@ class Decontaminator:
 
         ``altered`` says that some of the covered words match only with other values in their slots.
         """
-        index = Lookup.staged(self._item_windows(benchmark), "key", widths="collect_set(size(item_values))")
-        widths = sorted({self.window, *index.totals["widths"]})
-        words = texts_of(identified(documents)).select("doc_id", _words(F.col("text")).alias("words"))
-        sized = _templates(words, F.lit(True)).withColumn("width", F.explode(F.lit(widths)))
-        windows = _windows(sized).select("doc_id", "place", "key", "values")
-        hits = attach(windows if index.fits_in_memory else stage(_sifted(windows, index)), index, how="inner")
-        covered = _covered_words(hits).groupBy("doc_id", "item", "item_id", "item_size")
-        found = covered.agg(F.count("*").alias("n_words"), F.expr("NOT every(is_verbatim) AS altered"))
-        shares = found.selectExpr("doc_id", "item_id", "n_words", "n_words / item_size AS share", "altered")
-        return shares.where((F.col("n_words") >= self.min_words) | (F.col("share") >= self.min_share))
+        holders, found = self._judged_excerpts(documents, benchmark)
+        return attach(holders, Lookup.staged(found, "excerpt"), how="inner").drop("excerpt")
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``(doc_id, contaminated, n_items, item_id, share, altered)`` for every document.
@@ -81,20 +80,50 @@ class Decontaminator:
         The last three describe the best-covered item, the one with the smallest id on a tie.
         """
         best = F.min(F.struct(-F.col("share"), "item_id", "share", "altered")).alias("best")
-        found = self.leaks(documents, benchmark).groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
+        holders, found = self._judged_excerpts(documents, benchmark)
+        summaries = found.groupBy("excerpt").agg(F.count("*").alias("n_items"), best)
+        summaries = summaries.select("excerpt", "n_items", "best.item_id", "best.share", "best.altered")
+        leaking = attach(holders, Lookup.staged(summaries, "excerpt"), how="inner")
         everyone = texts_of(identified(documents)).select("doc_id").distinct()
-        return everyone.join(found, "doc_id", "left").selectExpr(
+        return everyone.join(leaking, "doc_id", "left").selectExpr(
             "doc_id",
             "n_items IS NOT NULL AS contaminated",
             "coalesce(n_items, 0) AS n_items",
-            "best.item_id",
-            "coalesce(best.share, 0) AS share",
-            "coalesce(best.altered, false) AS altered",
+            "item_id",
+            "coalesce(share, 0) AS share",
+            "coalesce(altered, false) AS altered",
         )
 
     def remove(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, with all their columns, of the documents that leak no item."""
-        return without(documents, self.leaks(documents, benchmark))
+        holders, found = self._judged_excerpts(documents, benchmark)
+        leaking = Lookup.staged(found.select("excerpt").distinct(), "excerpt")
+        return without(documents, attach(holders, leaking, how="left_semi"))
+
+    def _judged_excerpts(self, documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``(doc_id, excerpt)`` for the documents with a match, and ``(excerpt, item_id, ...)`` for what each leaks."""
+        index = Lookup.staged(self._item_windows(benchmark), "key", widths="collect_set(size(item_values))")
+        excerpts = stage(_excerpts(self._matching_windows(documents, index)))
+        windows = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
+        # A few windows may meet many items, so the number of tasks is not left to Spark.
+        dealt = windows.repartition(shuffle_partitions(documents.sparkSession), "excerpt", "place")
+        covered = _covered_words(attach(dealt, index, how="inner")).groupBy(*_PAIR)
+        found = covered.agg(F.count("*").alias("n_words"), F.expr("NOT every(is_verbatim) AS altered"))
+        shares = found.selectExpr("excerpt", "item_id", "n_words", "n_words / item_size AS share", "altered")
+        is_leak = (F.col("n_words") >= self.min_words) | (F.col("share") >= self.min_share)
+        return excerpts.select("doc_id", "excerpt"), shares.where(is_leak)
+
+    def _matching_windows(self, documents: DataFrame, index: Lookup) -> DataFrame:
+        """``(doc_id, place, key, values, wording)``, where ``wording`` is null unless an item has these very words."""
+        widths = sorted({self.window, *index.totals["widths"]})
+        words = texts_of(identified(documents)).select("doc_id", _words(F.col("text")).alias("words"))
+        sized = _templates(words, F.lit(True)).withColumn("width", F.explode(F.lit(widths)))
+        windows = _windows(sized).select("doc_id", "place", "key", "values")
+        likely = windows if index.fits_in_memory else stage(_sifted(windows, index))
+        keys = Lookup(index.table.select("key").distinct(), ("key",), index.n_rows)
+        worded = index.table.selectExpr("item_wording AS words_hash", "item_wording AS wording").distinct()
+        matching = attach(likely, keys, how="left_semi").withColumn("words_hash", F.xxhash64("values"))
+        return attach(matching, Lookup(worded, ("words_hash",), index.n_rows)).drop("words_hash")
 
     def _item_windows(self, benchmark: DataFrame) -> DataFrame:
         """Every item's windows, once with names as slots and once, for copies that lost their case, without."""
@@ -109,6 +138,7 @@ class Decontaminator:
             "size(words) AS item_size",
             "place AS item_place",
             "values AS item_values",
+            "xxhash64(values) AS item_wording",
             "slice(kinds, place, width) AS item_kinds",
         )
         return windows.distinct()
@@ -165,17 +195,31 @@ def _sifted(windows: DataFrame, index: Lookup) -> DataFrame:
     return probed.where(f"({bits}) & ~set_bits = 0").select(windows.columns)
 
 
+def _excerpts(matching: DataFrame) -> DataFrame:
+    """``(doc_id, windows, excerpt)``: each document's matching windows in a canonical form, and their digest.
+
+    Places count from the first match, and each value becomes the place where it first occurs. Documents
+    that fill the same slots in the same pattern thus have one excerpt, whatever their numbers and names.
+    """
+    window = ["doc_id", "place", "key", "wording"]
+    words = matching.repartition("doc_id").select(*window, F.posexplode("values").alias("ahead", "value"))
+    moved = words.withColumn("place", F.col("place") - F.min("place").over(Window.partitionBy("doc_id")))
+    numbered = moved.withColumn("value", F.min(F.expr("place + ahead")).over(Window.partitionBy("doc_id", "value")))
+    windows = numbered.groupBy(*window).agg(F.expr("sort_array(collect_set(struct(ahead, value))).value AS values"))
+    in_order = F.expr("sort_array(collect_list(struct(place, key, wording, values))) AS windows")
+    return windows.groupBy("doc_id").agg(in_order).withColumn("excerpt", F.sha2(F.to_json("windows"), 256))
+
+
 def _covered_words(hits: DataFrame) -> DataFrame:
-    """One row for each word of an item that a document covers, verbatim or in a consistent occurrence."""
-    pair = ["doc_id", "item", "item_id", "item_size"]
+    """One row for each word of an item that an excerpt covers, verbatim or in a consistent occurrence."""
     described = hits.selectExpr(
-        *pair,
+        *_PAIR,
         "place - item_place AS shift",
         "sequence(item_place, item_place + size(values) - 1) AS places",
-        "values = item_values AS is_verbatim",
+        "wording <=> item_wording AS is_verbatim",
         f"filter(arrays_zip(item_kinds, item_values, values), slot -> slot.item_kinds != {_LITERAL}) AS slots",
     )
-    occurrences = described.groupBy(*pair, "shift").agg(
+    occurrences = described.groupBy(*_PAIR, "shift").agg(
         F.expr("array_distinct(flatten(collect_set(places))) AS matched"),
         F.expr("array_distinct(flatten(collect_set(if(is_verbatim, places, NULL)))) AS verbatim"),
         F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
@@ -184,6 +228,6 @@ def _covered_words(hits: DataFrame) -> DataFrame:
     repeats_stay = "size(array_distinct(slots.item_values)) = size(slots)"
     names_stay_apart = "size(array_distinct(names.values)) = size(names)"
     altered = f"if({repeats_stay} AND {names_stay_apart}, array_except(matched, verbatim), array())"
-    parts = named.selectExpr(*pair, f"stack(2, true, verbatim, false, {altered}) AS (is_verbatim, places)")
-    words = parts.select(*pair, "is_verbatim", F.explode("places").alias("word"))
-    return words.groupBy(*pair, "word").agg(F.expr("any(is_verbatim) AS is_verbatim"))
+    parts = named.selectExpr(*_PAIR, f"stack(2, true, verbatim, false, {altered}) AS (is_verbatim, places)")
+    words = parts.select(*_PAIR, "is_verbatim", F.explode("places").alias("word"))
+    return words.groupBy(*_PAIR, "word").agg(F.expr("any(is_verbatim) AS is_verbatim"))

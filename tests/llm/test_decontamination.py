@@ -2,10 +2,11 @@
 
 import pytest
 
+from halfstar.llm import decontamination
 from halfstar.llm.decontamination import Decontaminator
 from halfstar.session import literal_table
 from tests.llm.corpus import documents, edited, prose, with_clashes
-from tests.support import plan_of, rows_of, session_settings
+from tests.support import plan_of, rows_of, session_settings, watching_actions
 
 QUESTION = (
     "{a} walks {x} {u} to the market and buys {y} apples, and then {b} asks {a} for half of them. "
@@ -69,6 +70,33 @@ def test_a_row_of_numbers_matches_only_itself(spark):
     assert rows_of(kept) == rows_of(frame.where("doc_id > 1"))
 
 
+def test_a_shared_preamble_meets_the_items_once_for_all_its_documents(spark, monkeypatch):
+    preamble = prose(14, 0)
+    items = [(n, f"{preamble} {prose(10, n)}") for n in range(1, 51)]
+    # The fifteenth word is a name everywhere, and each document has one that no item has.
+    texts = {n: f"{prose(n % 17, n)} {preamble} X{prose(1, n).lower()}" for n in range(100, 300)}
+    texts[1] = inside(items[6][1])
+    n_hits, covered_words = [], decontamination._covered_words
+
+    def counted(hits):
+        n_hits.append(hits.count())
+        return covered_words(hits)
+
+    monkeypatch.setattr(decontamination, "_covered_words", counted)
+    few = Decontaminator().leaks(documents(spark, {n: texts[n] for n in (1, 100)}), benchmark(spark, items))
+    report = Decontaminator().report(documents(spark, texts), benchmark(spark, items))
+    assert n_hits[0] == n_hits[1]
+    assert rows_of(few.select("doc_id", "item_id")) == [(doc_id, n) for doc_id in (1, 100) for n in range(1, 51)]
+    assert rows_of(report) == [(1, True, 50, 7, 1, False), *((n, True, 50, 1, 15 / 24, False) for n in range(100, 300))]
+
+
+def test_no_step_leaves_the_jvm(spark):
+    plans = []
+    with watching_actions(lambda frame: plans.append(plan_of(frame))):
+        assert not Decontaminator().remove(documents(spark, {1: ORIGINAL}), benchmark(spark)).collect()
+    assert not any(step in plan for plan in plans for step in ("Python", "Arrow", "Pandas"))
+
+
 def test_empty_tables(spark):
     assert Decontaminator().report(documents(spark, {}), benchmark(spark)).count() == 0
     assert Decontaminator().remove(documents(spark, {1: ORIGINAL}), benchmark(spark, [])).count() == 1
