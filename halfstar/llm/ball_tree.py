@@ -70,15 +70,13 @@ class Ball:
 
     def _visit(self, best: BestMatches, active: np.ndarray, bounds: np.ndarray) -> None:
         """Descend with all queries at once, each into its more promising half first."""
-        highest, bars = np.floor(bounds), best.scores[active, -1]
+        highest, bars = np.floor(bounds).clip(NO_SCORE), best.scores[active, -1]
         active = active[(highest > bars) | (highest == bars) & (self.least_id < best.ids[active, -1])]
         if not len(active):
             return
         if not self.halves:
-            # Floating point is faster, and exact as long as all sums stay below 2 ** 53.
-            kind = np.float64 if best.norms[active].max() * self.longest < 2.0**52 else np.int64
-            scores = best.queries[active].astype(kind, copy=False) @ self.vectors.astype(kind, copy=False).T
-            best.offer(active, self.ids, scores.astype(np.int64))
+            reach = best.norms[active].max() * self.longest
+            best.offer(active, self.ids, _inner_products(best.queries[active], self.vectors, reach))
             return
         left, right = self.halves
         left_bounds, right_bounds = left._bounds(best, active), right._bounds(best, active)
@@ -86,3 +84,12 @@ class Ball:
         left._visit(best, active[left_first], left_bounds[left_first])
         right._visit(best, active, right_bounds)
         left._visit(best, active[~left_first], left_bounds[~left_first])
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, reach: float) -> np.ndarray:
+    """All scores, in the fastest arithmetic that is exact for sums up to ``reach``."""
+    if reach < 2.0**52:
+        return (queries @ vectors.T).astype(np.int64)
+    kind = np.int64 if reach < 2.0**62 else object
+    queries, vectors = (matrix.astype(np.int64).astype(kind, copy=False) for matrix in (queries, vectors))
+    return (queries @ vectors.T).clip(NO_SCORE, -NO_SCORE).astype(np.int64)

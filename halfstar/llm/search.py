@@ -23,20 +23,20 @@ from halfstar.sources.scratch import release, stage, stage_with_totals
 
 _MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 _WAVE_GROWTH = 4
+# The largest double that is also a 64-bit integer.
+_LARGEST = 2**63 - 1024
 
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
     """``(vec_id, vector)`` with each component ``x`` of ``embedding`` as ``floor(scale * x)``.
 
-    Rows are left out if their id or vector is null, if a component is null or not finite, or if the vector
-    is so long (3e9 after scaling) that its inner products could overflow 64 bits. Other columns are ignored.
+    Rows are left out if their id or vector is null, or if a component is null or not finite. A component
+    beyond 64 bits becomes the nearest number that fits. Other columns are ignored.
     """
-    scaled = embeddings.selectExpr(
-        "CAST(vec_id AS BIGINT) AS vec_id", f"transform(embedding, x -> {scale} * CAST(x AS DOUBLE)) AS scaled"
-    )
-    # A null component makes this sum null, and Spark sorts NaN above every number.
-    usable = scaled.where("vec_id IS NOT NULL AND aggregate(scaled, 0D, (total, x) -> total + x * x) < 9e18")
-    return usable.selectExpr("vec_id", "transform(scaled, x -> floor(x)) AS vector")
+    # A null component makes this test null, and Spark sorts NaN above infinity.
+    usable = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('inf'))")
+    component = f"floor(greatest(least({scale} * double(x), {_LARGEST}D), -{_LARGEST}D))"
+    return usable.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", f"transform(embedding, x -> {component}) AS vector")
 
 
 def top_matches(
@@ -46,7 +46,8 @@ def top_matches(
 
     Both tables are as ``quantise`` returns them. A query never matches the vector with its own id, and
     ties go to the smaller id. A shorter vector counts as padded with zeros, and a repeated row is one
-    vector. If either table is empty there are no rows. The three sizes do not change the result.
+    vector. Scores are exact; one beyond 64 bits counts as the nearest of ``2**63 - 1`` and its negative.
+    If either table is empty there are no rows. The three sizes do not change the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -30,7 +30,16 @@ def test_matches_equal_brute_force_with_ties_and_odd_vectors(spark, sizes):
 
 def test_large_scores_are_exact_and_short_lists_are_whole(spark):
     vectors = {0: [2.0**24, 1 / 64], 1: [2.0**24, 1 / 64], 2: [2.0**24, 2 / 64], 3: [-(2.0**24), 0.0]}
-    assert top_matches(spark, [*vectors.items(), (4, [1e30])], 20) == brute_force.top_matches(vectors, [0], 20)
+    assert top_matches(spark, list(vectors.items()), 20) == brute_force.top_matches(vectors, [0], 20)
+
+
+def test_huge_vectors_take_part_and_only_overflowing_scores_are_clipped(spark):
+    vectors = {0: [1 / 64, 1 / 64], 1: [2.0**50, 3 / 64], 2: [2.0**56, -(2.0**56)], 3: [-1e10, 0.5], 4: [1.0, 1.0]}
+    assert top_matches(spark, list(vectors.items()), 3, leaf_size=1) == brute_force.top_matches(vectors, [0], 3)
+
+    most, rows = 2**63 - 1, [(0, [1.0]), (1, [-1e308]), (2, [-1e30]), (3, [1e30]), (4, [1e308]), (6, [2.0])]
+    expected = [(0, 1, 3, most), (0, 2, 4, most), (0, 3, 6, 8192), (0, 4, 1, -most), (0, 5, 2, -most)]
+    assert top_matches(spark, rows, 20, leaf_size=1) == expected
 
 
 def test_bounds_and_a_shared_bar_spare_most_vectors():
