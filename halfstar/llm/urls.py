@@ -25,7 +25,6 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A label of a real host has at most 63 characters; a longer run is segmented in stretches of that length.
 _HOST_RUN = r"\p{L}{1,63}"
 _PATH_TOKEN = r"\p{L}+|[0-9]"
-_LONGEST_WORD = 24
 # The log-probability that each letter costs a word the corpus does not know.
 _UNKNOWN_LETTER = -math.log(10)
 
@@ -77,8 +76,8 @@ def segment_hosts(hosts: DataFrame, corpus: DataFrame) -> DataFrame:
     found = F.regexp_extract_all(F.lower("host"), F.lit(_HOST_RUN), 0)
     keyed = hosts.select("host", _digest("host").alias("key"))
     placed = keyed.select("key", F.posexplode_outer(found).alias("place", "run"))
-    inner = f"""explode(array_distinct(flatten(transform(sequence(1, length(run)), first ->
-        transform(sequence(1, least({_LONGEST_WORD}, length(run) - first + 1)), size -> substring(run, first, size))
+    inner = """explode(array_distinct(flatten(transform(sequence(1, length(run)), first ->
+        transform(sequence(1, length(run) - first + 1), size -> substring(run, first, size))
     )))) AS word"""
     candidates = placed.select("run").dropna().distinct().selectExpr("run", inner).join(lexicon, "word", "left")
     known = candidates.groupBy("run").agg(F.expr("collect_list(if(n > 0, struct(word, n), NULL)) AS known"))

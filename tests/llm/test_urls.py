@@ -71,6 +71,12 @@ def test_words_of_blocked_hosts_carry_over_to_unlisted_ones(spark):
     assert found[52].block_probability == pytest.approx(odds / (1 + odds))
 
 
+def test_a_known_word_of_any_length_is_found_in_a_host(spark):
+    compound = "donaudampfschifffahrtsgesellschaft"
+    found = judge(spark, [(1, f"http://die{compound}x.example/")], [], f"Die {compound}, ein Example: Donau.")
+    assert found[1].host_words == f"die {compound} x example"
+
+
 def test_empty_tables(spark):
     assert judge(spark, [], URL_RULES) == {}
     assert judge(spark, [(1, "http://a.example/")], [])[1].verdict == "allow"
