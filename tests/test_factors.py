@@ -199,6 +199,15 @@ def test_factor_recommendations_are_the_same_from_many_shuffled_blocks(spark, fa
     np.testing.assert_allclose(found, list(recommend_by_hand(lambda user, item: p[user] @ q[item])), rtol=1e-12)
 
 
+@pytest.mark.parametrize("x", ["randn(1)", "0D"], ids=["distinct_films", "twins"])
+def test_regions_that_are_cut_in_several_steps_are_even(spark, monkeypatch, x):
+    monkeypatch.setattr(factor_search, "_LEVELS_AT_ONCE", 2)
+    items = spark.range(32_000).selectExpr("id AS item_id", f"{x} AS x", "double(id % 3 = 0) AS y")
+    cuts = factor_search._region_cuts(items, 32_000, ["x", "y"], depth=5)
+    sizes = dict(rows_of(factor_search._placed(items, ["x", "y"], cuts).groupBy("region").count()))
+    assert list(sizes) == list(range(32)) and all(500 < size < 1500 for size in sizes.values())
+
+
 def test_the_job_equals_brute_force_under_the_factors_that_it_stores(spark, store, tmp_path):
     ratings = random_ratings(160_000, range(200), range(40_000))
     found = factors.latent_factor_recommendations(spark, write_inputs(tmp_path, ratings=ratings), store.root)
