@@ -202,7 +202,8 @@ def _excerpts(matching: DataFrame) -> DataFrame:
     that fill the same slots in the same pattern thus have one excerpt, whatever their numbers and names.
     """
     window = ["doc_id", "place", "key", "wording"]
-    words = matching.repartition("doc_id").select(*window, F.posexplode("values").alias("ahead", "value"))
+    # From an inner explode, Spark would infer a filter on the values and apply it to every window of the corpus.
+    words = matching.repartition("doc_id").select(*window, F.posexplode_outer("values").alias("ahead", "value"))
     moved = words.withColumn("place", F.col("place") - F.min("place").over(Window.partitionBy("doc_id")))
     numbered = moved.withColumn("value", F.min(F.expr("place + ahead")).over(Window.partitionBy("doc_id", "value")))
     windows = numbered.groupBy(*window).agg(F.expr("sort_array(collect_set(struct(ahead, value))).value AS values"))
