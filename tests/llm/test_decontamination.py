@@ -87,7 +87,7 @@ def test_a_shared_preamble_meets_the_items_once_for_all_its_documents(spark, mon
     report = Decontaminator().report(documents(spark, texts), benchmark(spark, items))
     assert n_hits[0] == n_hits[1]
     assert rows_of(few.select("doc_id", "item_id")) == [(doc_id, n) for doc_id in (1, 100) for n in range(1, 51)]
-    assert rows_of(report) == [(1, True, 50, 7, 1, False), *((n, True, 50, 1, 15 / 24, False) for n in range(100, 300))]
+    assert rows_of(report) == [(1, True, 50, 7, 1, False), *((n, True, 50, 1, 15 / 24, True) for n in range(100, 300))]
 
 
 def test_no_step_leaves_the_jvm(spark):
