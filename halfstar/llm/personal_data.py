@@ -1,7 +1,7 @@
 """Masking personal data, and the words that would give it away again.
 
 The *protected entities* are the e-mail addresses, IP addresses, card numbers and phone numbers found by
-pattern. Masking one is not enough if a word next to it, such as a rare surname, occurs with nothing else.
+pattern. Masking one is not enough if a word of its text, such as a rare surname, occurs with nothing else.
 After Sanchez and Batet ("C-sanitized", 2016), a term's *disclosure* of an entity is their pointwise mutual
 information as a share of the entity's information content::
 
@@ -19,9 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import identified, joined_back, texts_of, whole_text
-from halfstar.operators.joins import Lookup, attach
-from halfstar.sources.scratch import release, stage
+from halfstar.llm.tables import identified, joined_back, only, texts_of, whole_text, without
+from halfstar.sources.scratch import release, stage, stage_with_totals
 
 # The kinds of entity and their shapes. Possessive repeats and the look-behinds change no match; they keep
 # the search linear and off the stack in long runs of letters or digits.
@@ -52,11 +51,10 @@ _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGI
 class Sanitiser:
     """Masks entities, and terms whose disclosure of one reaches ``max_disclosure``.
 
-    A term occurs with an entity if it is among the ``context_words`` on either side of a mention, short of
-    the next match of that kind; this must happen in ``min_documents`` to count. Such a term is *generalised*
-    to its first ``stem_letters`` if that stem's own disclosure is below the bound, and else *removed*.
-    That holds for all its occurrences in the documents where it stands by the entity, so a document without
-    an entity is never changed.
+    A term occurs with an entity if a document holds both, however far apart; this must happen in
+    ``min_documents`` to count. A disclosing term is *generalised* to its first ``stem_letters`` if that stem's
+    own disclosure is below the bound, and else *removed*. That holds for all its occurrences in the documents
+    that hold the entity, so a document without an entity is never changed.
 
     A null text has no spans and stays null, and long texts are searched whole. Rows without an id are left
     out. Each copy of a repeated row gets the same result. Other columns never matter, whatever their names,
@@ -64,7 +62,6 @@ class Sanitiser:
     """
 
     max_disclosure: float = 0.9
-    context_words: int = 10
     min_documents: int = 2
     stem_letters: int = 3
 
@@ -100,32 +97,42 @@ class Sanitiser:
         """Every span with its ``kind`` and ``replacement``."""
         texts = texts_of(identified(documents))
         suspects = stage(texts.where(_has_candidate(F.col("text"))).dropDuplicates(["doc_id"]))
-        mentions = stage(self._mentions(suspects))
-        verdicts = stage(self._telling_terms(texts, mentions))
+        mentions = stage(_mentions(suspects))
+        pairs = self._possible_pairs(texts, suspects, mentions)
+        verdicts = stage(self._telling_terms(pairs))
         words = _matches(suspects.join(verdicts, "doc_id", "left_semi"), {"term": _TERM})
         terms = words.select(*_PLACE, F.lower("value").alias("term")).join(verdicts, ["doc_id", "term"])
         entities = mentions.select(*_PLACE, "kind", F.expr("concat('[', upper(kind), ']') AS replacement"))
         both = entities.union(terms.select(*_PLACE, "kind", "replacement"))
         outermost = _with_reach(both).where(F.col("kind").isin(*PATTERNS) | (F.col("byte_end") > F.col("reach")))
         spans = stage(outermost)
-        release(suspects, mentions, verdicts)
+        release(suspects, mentions, pairs, verdicts)
         return spans
 
-    def _mentions(self, texts: DataFrame) -> DataFrame:
-        """The valid matches, each with the ``entity`` it names and the terms of its ``context``."""
-        before, after = F.reverse(_terms(F.col("before"))), _terms(F.col("after"))
-        context = F.array_union(*(F.slice(side, 1, self.context_words) for side in (before, after)))
-        found = _matches(texts, PATTERNS, context.alias("context"))
-        valid = found.withColumn("digits", F.regexp_replace("value", "[^0-9]", "")).where(_IS_VALID)
-        entity = "concat(kind, ':', if(kind IN ('card', 'phone'), digits, lower(value))) AS entity"
-        return valid.selectExpr(*_PLACE, "kind", entity, "context")
-
-    def _telling_terms(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
-        """``(doc_id, term, kind, replacement)`` for the terms that disclose an entity they stand by."""
-        telling = self._disclosures(texts, mentions).where(F.col("disclosure") >= self.max_disclosure - 1e-12)
-        telling = stage(telling.select("entity", "clue"))
-        nearby = mentions.select("doc_id", "entity", F.explode("context").alias("term"))
-        terms = nearby.join(telling.toDF("entity", "term"), ["entity", "term"], "left_semi")
+    def _possible_pairs(self, texts: DataFrame, suspects: DataFrame, mentions: DataFrame) -> DataFrame:
+        """A staged row for each document, entity and clue in it that is rare enough to disclose the entity.
+
+        A clue is a term or a stem. It shares at most ``min(n_clue, n_entity)`` documents with an entity, so
+        a pair that stays below the bound even then need not be counted.
+        """
+        copies, totals = stage_with_totals(texts.groupBy("doc_id").count(), n_documents="count(*)")
+        repeated = copies.where("count > 1")
+        once_each = without(texts, repeated).union(only(texts, repeated).distinct())
+        per_clue = self._clues(once_each).groupBy("clue").agg(F.count("*").alias("n_clue"))
+        clues = joined_back(self._clues(suspects.join(mentions, "doc_id", "left_semi")), per_clue, "clue")
+        information = F.log(F.lit(totals["n_documents"]) / F.col("n_entity"))
+        entities = _distinguishable_entities(mentions).withColumn("information", information)
+        pairs = stage(clues.join(entities, "doc_id").where(self._discloses(F.least("n_clue", "n_entity"))))
+        release(copies)
+        return pairs
+
+    def _telling_terms(self, pairs: DataFrame) -> DataFrame:
+        """``(doc_id, term, kind, replacement)`` for the terms that disclose an entity of their document."""
+        counted = pairs.groupBy("entity", "clue", "n_clue", "information").agg(F.count("*").alias("n_both"))
+        counted = counted.where(F.col("n_both") >= self.min_documents)
+        telling = stage(counted.where(self._discloses(F.col("n_both"))).select("entity", "clue"))
+        held = pairs.where(~F.col("clue").endswith("*")).selectExpr("doc_id", "entity", "clue AS term")
+        terms = held.join(telling.toDF("entity", "term"), ["entity", "term"], "left_semi")
         stems = telling.selectExpr("entity", "clue AS stem", "true AS stem_tells")
         judged = terms.withColumn("stem", self._stem(F.col("term"))).join(stems, ["entity", "stem"], "left")
         verdicts = judged.groupBy("doc_id", "term", "stem").agg(F.count("stem_tells").alias("n_told"))
@@ -137,29 +144,39 @@ class Sanitiser:
             f"if({is_safe}, stem, '[REMOVED]') AS replacement",
         )
 
-    def _disclosures(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
-        """``(entity, clue, disclosure)``, where a clue is a term or a stem."""
-        beside = mentions.select("doc_id", "entity", F.explode(self._clues(F.col("context"))).alias("clue"))
-        pairs = beside.groupBy("entity", "clue").agg(F.count_distinct("doc_id").alias("n_both"))
-        pairs = stage(pairs.where(F.col("n_both") >= self.min_documents))
-        wanted = Lookup.staged(pairs.select("clue").distinct(), "clue")
-        terms = texts.select(F.array_distinct(_terms(F.col("text"))).alias("terms"))
-        clues = terms.select(F.explode(self._clues(F.col("terms"))).alias("clue"))
-        if wanted.fits_in_memory:
-            clues = attach(clues, wanted, how="left_semi")
-        per_clue = clues.groupBy("clue").agg(F.count("*").alias("n_clue"))
-        per_entity = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
-        information = F.log(F.lit(texts.count()) / F.col("n_entity"))
-        doubt = F.log(F.greatest("n_clue", "n_both") / F.col("n_both"))
-        counted = joined_back(joined_back(pairs, per_clue, "clue"), per_entity, "entity")
-        return counted.select("entity", "clue", (1 - F.try_divide(doubt, information)).alias("disclosure"))
+    def _discloses(self, n_both: Column) -> Column:
+        """Whether a clue reaches the bound if ``n_both`` of its ``n_clue`` documents hold the entity."""
+        doubt = F.log(F.col("n_clue") / n_both)
+        return 1 - F.try_divide(doubt, F.col("information")) >= self.max_disclosure - 1e-12
 
     def _stem(self, term: Column) -> Column:
         """A term's generalisation; null if the term is too short to have one."""
         return F.when(F.length(term) > self.stem_letters, F.concat(term.substr(1, self.stem_letters), F.lit("*")))
 
-    def _clues(self, terms: Column) -> Column:
-        return F.concat(terms, F.array_compact(F.array_distinct(F.transform(terms, lambda term: self._stem(term)))))
+    def _clues(self, texts: DataFrame) -> DataFrame:
+        """``(doc_id, clue)`` for the different terms and stems of each text."""
+        terms = texts.select("doc_id", F.array_distinct(_terms(F.col("text"))).alias("terms"))
+        stems = F.array_compact(F.array_distinct(F.transform("terms", lambda term: self._stem(term))))
+        return terms.select("doc_id", F.explode(F.concat("terms", stems)).alias("clue"))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """The valid matches, each with the ``entity`` it names."""
+    valid = _matches(texts, PATTERNS).withColumn("digits", F.regexp_replace("value", "[^0-9]", "")).where(_IS_VALID)
+    entity = "concat(kind, ':', if(kind IN ('card', 'phone'), digits, lower(value))) AS entity"
+    return valid.selectExpr(*_PLACE, "kind", entity)
+
+
+def _distinguishable_entities(mentions: DataFrame) -> DataFrame:
+    """``(entity, doc_id, n_entity)``, where one entity stands for all that occur in the very same documents.
+
+    The same terms disclose them all, so a directory does not pair each of its addresses with each of its names.
+    """
+    held = mentions.select("entity", "doc_id").distinct()
+    fingerprint = F.expr("struct(min(doc_id), max(doc_id), bit_xor(xxhash64(doc_id))) AS documents")
+    per_entity = held.groupBy("entity").agg(F.count("*").alias("n_entity"), fingerprint)
+    chosen = per_entity.groupBy("n_entity", "documents").agg(F.min("entity").alias("entity"))
+    return joined_back(held, chosen.drop("documents"), "entity")
 
 
 def _terms(text: Column) -> Column:
@@ -172,8 +189,8 @@ def _has_candidate(text: Column) -> Column:
     return text.contains("@") & text.rlike(PATTERNS["email"]) | text.rlike("[0-9]") & text.rlike(numeric)
 
 
-def _matches(texts: DataFrame, patterns: Mapping[str, str], *described: Column) -> DataFrame:
-    """Every match with its ``kind``, ``value`` and place, and with columns made of the text ``before`` and ``after``.
+def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Every match with its ``kind``, ``value`` and place.
 
     No built-in function lists the places of matches, but they are running sums of the lengths of the
     matches and of the gaps that splitting at them leaves.
@@ -194,7 +211,6 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], *described: Column)
         "*",
         F.expr("length(before) + length(value) AS step"),
         F.expr("octet_length(before) + octet_length(value) AS byte_step"),
-        *described,
     )
     so_far = Window.partitionBy("doc_id", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     ends = {"end": F.sum("step").over(so_far), "byte_end": F.sum("byte_step").over(so_far)}

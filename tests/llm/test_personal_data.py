@@ -51,6 +51,17 @@ def test_terms_that_imply_an_entity_are_generalised_or_removed(spark, no_broadca
     assert list(map(tuple, spans)) == [("email", 17, 30), ("generalised", 35, 46), ("removed", 2, 8)]
 
 
+def test_a_term_counts_and_is_masked_however_far_from_the_entity(spark):
+    body = "and so on " * 20
+    letters = {1: "Zyxton z@example.org", 2: "z@example.org Zyxton", 3: f"Zyxton {body}z@example.org"}
+    letters[4] = f"z@example.org {body}Zyxton"
+    others = dict.fromkeys(range(5, 40), body)
+    # A repeated row is one document, and no evidence against the term.
+    rows = [*letters.items(), *others.items(), *[(3, letters[3])] * 3]
+    expected = [(key, text.replace("Zyxton", "[REMOVED]").replace("z@example.org", "[EMAIL]")) for key, text in rows]
+    assert rows_of(Sanitiser().sanitise(documents(spark, rows)).select("doc_id", "text")) == sorted(expected)
+
+
 def test_the_bound_on_disclosure_decides(spark):
     # Of 32 documents, 2 have the address and 4 the word: its disclosure is log(8) / log(16) = 0.75.
     texts = dict.fromkeys(range(32), "other") | {0: "fox 10.0.0.1", 1: "10.0.0.1 fox", 2: "fox", 3: "fox"}
