@@ -51,10 +51,10 @@ _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGI
 class Sanitiser:
     """Masks entities, and terms whose disclosure of one reaches ``max_disclosure``.
 
-    A term occurs with an entity if a document holds both, however far apart; this must happen in
-    ``min_documents`` to count. A disclosing term is *generalised* to its first ``stem_letters`` if that stem's
-    own disclosure is below the bound, and else *removed*. That holds for all its occurrences in the documents
-    that hold the entity, so a document without an entity is never changed.
+    A term occurs with an entity if a document holds both, however far apart. One document is enough, so a
+    word found nowhere else discloses the entities of its text. A disclosing term is *generalised* to its first
+    ``stem_letters`` if that stem's own disclosure is below the bound, and else *removed*. That holds for all its
+    occurrences in the documents that hold the entity, so a document without an entity is never changed.
 
     A null text has no spans and stays null, and long texts are searched whole. Rows without an id are left
     out. Each copy of a repeated row gets the same result. Other columns never matter, whatever their names,
@@ -62,7 +62,6 @@ class Sanitiser:
     """
 
     max_disclosure: float = 0.9
-    min_documents: int = 2
     stem_letters: int = 3
 
     def find(self, documents: DataFrame) -> DataFrame:
@@ -129,7 +128,6 @@ class Sanitiser:
     def _telling_terms(self, pairs: DataFrame) -> DataFrame:
         """``(doc_id, term, kind, replacement)`` for the terms that disclose an entity of their document."""
         counted = pairs.groupBy("entity", "clue", "n_clue", "information").agg(F.count("*").alias("n_both"))
-        counted = counted.where(F.col("n_both") >= self.min_documents)
         telling = stage(counted.where(self._discloses(F.col("n_both"))).select("entity", "clue"))
         held = pairs.where(~F.col("clue").endswith("*")).selectExpr("doc_id", "entity", "clue AS term")
         terms = held.join(telling.toDF("entity", "term"), ["entity", "term"], "left_semi")

@@ -75,6 +75,33 @@ def entity_spans(text):
     ]
 
 
+def telling_spans(texts, bound=0.9):
+    """For each id: ``(kind, start, end)`` of the words, outside its entities, that disclose one of them."""
+    words = {key: list(re.finditer(r"[^\W\d_]+", text or "")) for key, text in texts.items()}
+    holders, entities = defaultdict(set), defaultdict(dict)
+    for key, text in texts.items():
+        for term in {word[0].lower() for word in words[key]}:
+            holders[term].add(key)
+            holders[_stem(term)].add(key)
+        for kind, start, end in entity_spans(text):
+            value = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
+            holders[kind, value].add(key)
+            entities[key][start, end] = (kind, value)
+
+    def tells(clue, entity):
+        prior, given = len(holders[entity]) / len(texts), len(holders[clue] & holders[entity]) / len(holders[clue])
+        return prior < 1 and math.log(given / prior) / math.log(1 / prior) >= bound - 1e-12
+
+    spans = {key: [] for key in texts}
+    for key, held in entities.items():
+        for word in words[key]:
+            told = [entity for entity in held.values() if tells(word[0].lower(), entity)]
+            if told and not any(start <= word.start() and word.end() <= end for start, end in held):
+                stem_tells = any(tells(_stem(word[0].lower()), entity) for entity in told)
+                spans[key].append(("removed" if stem_tells else "generalised", *word.span()))
+    return spans
+
+
 def top_matches(embeddings, query_ids, k, scale=64):
     """``(query_id, rank, vec_id, score)`` rows."""
     vectors = {
@@ -93,6 +120,10 @@ def top_matches(embeddings, query_ids, k, scale=64):
     ]
 
 
+def _stem(term):
+    return f"{term[:3]}*" if len(term) > 3 else term
+
+
 def _is_valid(kind, value):
     digits = [int(character) for character in value if character.isdigit()]
     if kind == "ip":

@@ -65,12 +65,14 @@ def test_suffix_array_dedup(spark, data_dir, texts):
 def test_personal_data_spans(spark, data_dir, texts):
     found = jobs.personal_data_spans(spark, data_dir).collect()
     assert len(found) == len(texts)
+    telling = brute_force.telling_spans(texts)
     for row in found:
         spans = brute_force.entity_spans(texts[row.doc_id])
         written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in brute_force.PLAIN_PATTERNS]
         assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
         assert row.spans.startswith(written) and bool(row.spans) == bool(spans)
+        assert row.spans == ",".join(":".join(map(str, span)) for span in spans + sorted(telling[row.doc_id]))
 
 
 @pytest.mark.parametrize(
@@ -137,6 +139,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert docs.columns == columns
         assert {row.doc_id for row in docs.collect()} == expected
     masked = texts[304].replace("a@example.org", "[EMAIL]")
+    for kind, start, end in reversed(brute_force.telling_spans({key: texts[key] for key in expected})[304]):
+        replacement = "[REMOVED]" if kind == "removed" else f"{masked[start : start + 3].lower()}*"
+        masked = masked[:start] + replacement + masked[end:]
     assert rows_of(docs.where("doc_id = 304").select("text", "n_chars")) == [(masked, len(masked))]
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()

@@ -2,9 +2,10 @@
 
 import random
 
+from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.personal_data import PATTERNS, Sanitiser
 from tests.llm import brute_force
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words
 from tests.support import rows_of
 
 FRAGMENTS = [
@@ -28,7 +29,12 @@ def test_very_long_runs_take_neither_the_stack_nor_quadratic_time(spark):
     runs = ["a" * 500_000, "1" * 500_000, "1 " * 250_000, "+1" + "(" * 499_998, "x@y" + "-" * 499_997]
     texts = dict(enumerate(f"{run}, a@b.cd" for run in runs)) | {9: "a@b" + ".c" * 100_000}
     found = {doc_id: list(map(tuple, spans)) for doc_id, spans in Sanitiser().find(documents(spark, texts)).collect()}
-    assert found == dict.fromkeys(range(5), [("email", 500_002, 500_008)]) | {9: [("email", 0, 200_003)]}
+    address = ("email", 500_002, 500_008)
+    assert found == dict.fromkeys(range(1, 4), [address]) | {
+        0: [address, ("removed", 0, 500_000)],
+        4: [address, ("removed", 0, 1), ("removed", 2, 3)],
+        9: [("email", 0, 200_003)],
+    }
 
 
 def test_terms_that_imply_an_entity_are_generalised_or_removed(spark, no_broadcasts):
@@ -42,9 +48,9 @@ def test_terms_that_imply_an_entity_are_generalised_or_removed(spark, no_broadca
     cleaned = Sanitiser().sanitise(frame)
     assert cleaned.columns == frame.columns
     assert dict(rows_of(cleaned.select("doc_id", "text"))) == others | {
-        1: "Write to Dr qua* at [EMAIL] or visit [REMOVED]. qua* replies.",
+        1: "Write to Dr qua* [REMOVED] [EMAIL] [REMOVED] [REMOVED] [REMOVED]. qua* [REMOVED].",
         2: "🙂 [REMOVED] clinic: [EMAIL] (Dr qua*)",
-        50: "Dr Unique, [EMAIL]",
+        50: "Dr [REMOVED], [EMAIL]",
         51: None,
     }
     spans = Sanitiser().find(frame).where("doc_id = 2").first().spans
@@ -62,6 +68,21 @@ def test_a_term_counts_and_is_masked_however_far_from_the_entity(spark):
     assert rows_of(Sanitiser().sanitise(documents(spark, rows)).select("doc_id", "text")) == sorted(expected)
 
 
+def test_a_rare_surname_by_an_address_seen_once_is_masked_after_deduplication(spark):
+    body = prose(100, 0)
+    letter = f"{body} Dr Quarrington, q@example.org"
+    others = {n: f"Dr Lee on quality. {body} {prose(100, n)}" for n in range(3, 12)}
+    unique = NearDuplicates().deduplicate(documents(spark, {1: letter, 2: f"{letter} Thanks."} | others))
+    cleaned = Sanitiser().sanitise(unique)
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == others | {1: f"{body} Dr qua*, [EMAIL]"}
+
+
+def test_a_directory_loses_every_name_without_pairing_it_with_every_address(spark):
+    entries = [f"{name} at {n}@example.org" for n, name in enumerate(words(30_000, 1))]
+    cleaned = Sanitiser().sanitise(documents(spark, {1: "; ".join(entries), 2: "at"}))
+    assert cleaned.where("doc_id = 1").first().text.split("; ") == ["[REMOVED] at [EMAIL]"] * len(entries)
+
+
 def test_the_bound_on_disclosure_decides(spark):
     # Of 32 documents, 2 have the address and 4 the word: its disclosure is log(8) / log(16) = 0.75.
     texts = dict.fromkeys(range(32), "other") | {0: "fox 10.0.0.1", 1: "10.0.0.1 fox", 2: "fox", 3: "fox"}
@@ -74,8 +95,8 @@ def test_overlapping_spans_leave_nothing_and_lengths_follow(spark):
     rows = [(1, "é +4111 1111 1111 1111; 10.0.0.1@a.bc!"), (2, "+1 192.0.2.25 77 x"), *[(3, "1.2.3.400")] * 2]
     cleaned = Sanitiser().sanitise(documents(spark, rows).selectExpr("*", "-1L AS n"), length_column="n")
     assert rows_of(cleaned.select("doc_id", "text", "n", "row")) == [
-        (1, "é +[CARD]; [EMAIL]!", 19, "extra"),
-        (2, "[PHONE] x", 9, "extra"),
+        (1, "[REMOVED] +[CARD]; [EMAIL]!", 27, "extra"),
+        (2, "[PHONE] [REMOVED]", 17, "extra"),
         *[(3, "1.2.3.400", -1, "extra")] * 2,
     ]
 
