@@ -55,6 +55,8 @@ class Decontaminator:
 
     An item shorter than ``window`` words is matched whole, and one below ``shortest_item`` words is too
     common a phrase to count. Punctuation, spacing and a change to all upper or all lower case do not matter.
+    A window of which over two thirds are slots matches word for word, or by template in an occurrence that an
+    ordinary window has anchored.
 
     Null and empty texts match nothing, and long ones are searched whole. Documents without an id are left
     out, a repeated row is one document, and items with the same words are one item under their smallest id.
@@ -102,23 +104,24 @@ class Decontaminator:
 
     def _judged_excerpts(self, documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``(doc_id, excerpt)`` for the documents with a match, and ``(excerpt, item_id, ...)`` for what each leaks."""
-        index = Lookup.staged(self._item_windows(benchmark), "key", widths="collect_set(size(item_values))")
-        excerpts = stage(_excerpts(self._matching_windows(documents, index)))
+        totals = {"widths": "collect_set(size(item_values))", "longest": "coalesce(max(item_size), 0)"}
+        index = Lookup.staged(self._item_windows(benchmark), "key", n_loose="count_if(is_loose)", **totals)
+        excerpts = stage(_excerpts(self._matching_windows(documents, index), index.totals["longest"]))
         windows = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
         # A few windows may meet many items, so the number of tasks is not left to Spark.
         dealt = windows.repartition(shuffle_partitions(documents.sparkSession), "excerpt", "place")
-        covered = _covered_words(attach(dealt, index, how="inner")).groupBy(*_PAIR)
+        covered = _covered_words(_hits(dealt, index)).groupBy(*_PAIR)
         found = covered.agg(F.count("*").alias("n_words"), F.expr("NOT every(is_verbatim) AS altered"))
         shares = found.selectExpr("excerpt", "item_id", "n_words", "n_words / item_size AS share", "altered")
         is_leak = (F.col("n_words") >= self.min_words) | (F.col("share") >= self.min_share)
         return excerpts.select("doc_id", "excerpt"), shares.where(is_leak)
 
     def _matching_windows(self, documents: DataFrame, index: Lookup) -> DataFrame:
-        """``(doc_id, place, key, values, wording)``, where ``wording`` is null unless an item has these very words."""
+        """``(doc_id, place, key, is_loose, values, wording)``; the last is null unless an item has these very words."""
         widths = sorted({self.window, *index.totals["widths"]})
         words = texts_of(identified(documents)).select("doc_id", _words(F.col("text")).alias("words"))
         sized = _templates(words, F.lit(True)).withColumn("width", F.explode(F.lit(widths)))
-        windows = _windows(sized).select("doc_id", "place", "key", "values")
+        windows = _windows(sized).select("doc_id", "place", "key", "is_loose", "values")
         likely = windows if index.fits_in_memory else stage(_sifted(windows, index))
         keys = Lookup(index.table.select("key").distinct(), ("key",), index.n_rows)
         worded = index.table.selectExpr("item_wording AS words_hash", "item_wording AS wording").distinct()
@@ -133,6 +136,7 @@ class Decontaminator:
         )
         windows = _windows(_templates(forms, F.col("has_names"))).selectExpr(
             "key",
+            "is_loose",
             "xxhash64(words) AS item",
             "item_id",
             "size(words) AS item_size",
@@ -173,14 +177,21 @@ def _templates(rows: DataFrame, has_names: Column) -> DataFrame:
 def _windows(templates: DataFrame) -> DataFrame:
     """A row for each window of ``width`` words, with its ``place`` from 1, its ``values`` and its join ``key``.
 
-    A window that is nearly all slots, like a row of a table, fits too much; it has to match word for word.
+    A window that is nearly all slots, like a row of a table, fits too much, so its key is its wording. It gets a
+    second, *loose* row with the key of its template, which counts only together with an ordinary window.
     """
     placed = templates.selectExpr(
         "*", "explode(if(size(kinds) >= width, sequence(1, size(kinds) - width + 1), NULL)) AS place"
     )
-    n_slots = f"size(array_remove(slice(kinds, place, width), {_LITERAL}))"
-    key = f"xxhash64(slice(if(3 * {n_slots} <= 2 * width, template, lowered), place, width))"
-    return placed.selectExpr("*", f"{key} AS key", "slice(lowered, place, width) AS values")
+    by_template, by_wording = (f"xxhash64(slice({words}, place, width))" for words in ("template", "lowered"))
+    keys = f"if({_is_ordinary('slice(kinds, place, width)')}, array({by_template}), array({by_wording}, {by_template}))"
+    keyed = placed.selectExpr("*", f"posexplode_outer({keys}) AS (key_number, key)")
+    return keyed.selectExpr("*", "key_number = 1 AS is_loose", "slice(lowered, place, width) AS values")
+
+
+def _is_ordinary(kinds: str, width: str = "width") -> str:
+    """SQL for whether at most two thirds of a window's words are slots."""
+    return f"3 * size(array_remove({kinds}, {_LITERAL})) <= 2 * {width}"
 
 
 def _sifted(windows: DataFrame, index: Lookup) -> DataFrame:
@@ -195,26 +206,53 @@ def _sifted(windows: DataFrame, index: Lookup) -> DataFrame:
     return probed.where(f"({bits}) & ~set_bits = 0").select(windows.columns)
 
 
-def _excerpts(matching: DataFrame) -> DataFrame:
+def _within_reach(matching: DataFrame, reach: int) -> DataFrame:
+    """The windows without the loose ones that are too far from all other kinds to lie in one item with any."""
+    firm_place = F.when(~F.col("is_loose"), F.col("place"))
+    is_near = F.lit(False)
+    for order in (F.asc("place"), F.desc("place")):
+        nearest = F.last(firm_place, ignorenulls=True).over(Window.partitionBy("doc_id").orderBy(order))
+        is_near |= F.abs(F.col("place") - nearest) < reach
+    return matching.withColumn("is_near", is_near).where("is_near").drop("is_near")
+
+
+def _excerpts(matching: DataFrame, longest_item: int) -> DataFrame:
     """``(doc_id, windows, excerpt)``: each document's matching windows in a canonical form, and their digest.
 
     Places count from the first match, and each value becomes the place where it first occurs. Documents
     that fill the same slots in the same pattern thus have one excerpt, whatever their numbers and names.
     """
-    window = ["doc_id", "place", "key", "wording"]
+    window = ["doc_id", "place", "key", "is_loose", "wording"]
+    usable = _within_reach(matching.repartition("doc_id"), longest_item)
     # From an inner explode, Spark would infer a filter on the values and apply it to every window of the corpus.
-    words = matching.repartition("doc_id").select(*window, F.posexplode_outer("values").alias("ahead", "value"))
+    words = usable.select(*window, F.posexplode_outer("values").alias("ahead", "value"))
     moved = words.withColumn("place", F.col("place") - F.min("place").over(Window.partitionBy("doc_id")))
     numbered = moved.withColumn("value", F.min(F.expr("place + ahead")).over(Window.partitionBy("doc_id", "value")))
     windows = numbered.groupBy(*window).agg(F.expr("sort_array(collect_set(struct(ahead, value))).value AS values"))
-    in_order = F.expr("sort_array(collect_list(struct(place, key, wording, values))) AS windows")
+    in_order = F.expr("sort_array(collect_list(struct(place, key, is_loose, wording, values))) AS windows")
     return windows.groupBy("doc_id").agg(in_order).withColumn("excerpt", F.sha2(F.to_json("windows"), 256))
 
 
+def _hits(windows: DataFrame, index: Lookup) -> DataFrame:
+    """Each window with the item windows that it matches. A loose one is looked for only where an anchor puts it."""
+    firm = attach(windows.where("NOT is_loose").drop("is_loose"), index, how="inner")
+    if not index.totals["n_loose"]:
+        return firm
+    ordinary = firm.where(_is_ordinary("item_kinds", "size(item_kinds)"))
+    anchors = ordinary.selectExpr("excerpt", "item", "place - item_place AS shift").distinct()
+    expected = anchors.join(index.table.where("is_loose"), "item").withColumn("place", F.expr("item_place + shift"))
+    loose = expected.join(windows.where("is_loose").drop("is_loose"), ["excerpt", "place", "key"])
+    return firm.unionByName(loose.drop("shift"))
+
+
 def _covered_words(hits: DataFrame) -> DataFrame:
-    """One row for each word of an item that an excerpt covers, verbatim or in a consistent occurrence."""
+    """One row for each word of an item that an excerpt covers, verbatim or in a consistent occurrence.
+
+    Loose windows only add to an occurrence: if they make it inconsistent, it is judged without them.
+    """
     described = hits.selectExpr(
         *_PAIR,
+        "is_loose",
         "place - item_place AS shift",
         "sequence(item_place, item_place + size(values) - 1) AS places",
         "wording <=> item_wording AS is_verbatim",
@@ -224,11 +262,18 @@ def _covered_words(hits: DataFrame) -> DataFrame:
         F.expr("array_distinct(flatten(collect_set(places))) AS matched"),
         F.expr("array_distinct(flatten(collect_set(if(is_verbatim, places, NULL)))) AS verbatim"),
         F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
+        F.expr("array_distinct(flatten(collect_set(if(is_loose, NULL, places)))) AS firm"),
+        F.expr("array_distinct(flatten(collect_set(if(is_loose, NULL, slots)))) AS firm_slots"),
     )
-    named = occurrences.selectExpr("*", f"filter(slots, slot -> slot.item_kinds = {_NAME}) AS names")
-    repeats_stay = "size(array_distinct(slots.item_values)) = size(slots)"
-    names_stay_apart = "size(array_distinct(names.values)) = size(names)"
-    altered = f"if({repeats_stay} AND {names_stay_apart}, array_except(matched, verbatim), array())"
-    parts = named.selectExpr(*_PAIR, f"stack(2, true, verbatim, false, {altered}) AS (is_verbatim, places)")
+    fitting = f"if({_is_consistent('slots')}, matched, if({_is_consistent('firm_slots')}, firm, array()))"
+    altered = f"array_except({fitting}, verbatim)"
+    parts = occurrences.selectExpr(*_PAIR, f"stack(2, true, verbatim, false, {altered}) AS (is_verbatim, places)")
     words = parts.select(*_PAIR, "is_verbatim", F.explode("places").alias("word"))
     return words.groupBy(*_PAIR, "word").agg(F.expr("any(is_verbatim) AS is_verbatim"))
+
+
+def _is_consistent(slots: str) -> str:
+    """SQL for whether the values that an item repeats are repeated, and its different names stay different."""
+    names = f"filter({slots}, slot -> slot.item_kinds = {_NAME})"
+    repeats_stay = f"size(array_distinct({slots}.item_values)) = size({slots})"
+    return f"{repeats_stay} AND size(array_distinct({names}.values)) = size({names})"

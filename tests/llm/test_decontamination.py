@@ -70,6 +70,20 @@ def test_a_row_of_numbers_matches_only_itself(spark):
     assert rows_of(kept) == rows_of(frame.where("doc_id > 1"))
 
 
+def test_a_run_of_other_numbers_continues_an_anchored_occurrence(spark):
+    story = prose(14, 3)
+    items = [(1, "What is the mean of 12, 15, 18, 21, 24, 27 and 30?"), (2, f"{story} 1 2 3 4 5 6 7 7")]
+    texts = {
+        1: inside("What is the mean of 2, 4, 8, 16, 32, 64 and 128?"),
+        2: inside("2, 4, 8, 16, 32, 64 and 128"),
+        3: "What is the mean of 2, 4, 8 or 3, 5, 9, 16, 32, 64 and 128?",
+        4: f"{story} 11 12 13 14 15 16 17 17",
+        5: f"{story} 11 12 13 14 15 16 17 18",
+    }
+    found = Decontaminator().leaks(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found) == [(1, 1, 13, 1.0, True), (4, 2, 22, 1.0, True), (5, 2, 19, 19 / 22, True)]
+
+
 def test_a_shared_preamble_meets_the_items_once_for_all_its_documents(spark, monkeypatch):
     preamble = prose(14, 0)
     items = [(n, f"{preamble} {prose(10, n)}") for n in range(1, 51)]
