@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -23,6 +26,7 @@ from halfstar.sources import filesystem
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_paths: ContextVar[set[str]] = ContextVar("scope_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +48,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and return the written copy."""
     spark = frame.sparkSession
     path = scratch_path(spark)
+    _scope_paths.get(set()).add(path)
     with defaults(spark, _DROP_SHUFFLE_FILES):
         frame.write.parquet(path)
     staged = spark.read.schema(frame.schema).parquet(path)
@@ -58,6 +63,29 @@ def release(*frames: DataFrame) -> None:
             filesystem.remove_temporary(frame.sparkSession, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the tables that this thread staged inside it.
+
+    The block gets a function ``keep``, which hands a staged table on to the enclosing scope and returns it.
+    """
+    enclosing, own = _scope_paths.get(set()), set()
+
+    def keep(frame: DataFrame) -> DataFrame:
+        if (path := _staged_paths.get(frame)) in own:
+            own.remove(path)
+            enclosing.add(path)
+        return frame
+
+    token = _scope_paths.set(own)
+    try:
+        yield keep
+    finally:
+        _scope_paths.reset(token)
+        for path in own:
+            filesystem.remove_temporary(spark, path)
+
+
 def stage_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``frame`` and evaluate the named SQL aggregates over it in the same pass."""
     observation = Observation()

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 
 from halfstar.sources import filesystem
-from halfstar.sources.scratch import release, shared_folder, stage, stage_with_totals
+from halfstar.sources.scratch import release, scratch_scope, shared_folder, stage, stage_with_totals
 from halfstar.sources.store import Store
-from tests.support import rows_of, stop_before_commit
+from tests.support import Stopped, rows_of, stop_before_commit
 
 
 def test_a_new_version_supersedes_the_old_one_without_touching_it(spark, store):
@@ -71,6 +71,21 @@ def test_only_tables_staged_in_this_run_can_be_released(spark, store):
         filesystem.remove_temporary(spark, f"{store.root}/kept")
 
 
+def test_a_scope_removes_what_was_staged_in_it_and_not_kept(spark):
+    def staged():
+        frame = stage(spark.range(2))
+        return frame, Path(urlparse(frame.inputFiles()[0]).path)
+
+    earlier, earlier_file = staged()
+    with pytest.raises(Stopped), scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            (_, step_file), (result, result_file) = staged(), staged()
+            assert keep(result) is result and keep(earlier) is earlier
+        assert result.count() == 2 and not step_file.exists()
+        raise Stopped
+    assert earlier_file.exists() and not result_file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
