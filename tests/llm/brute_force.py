@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, groupby
 
 # The shapes of personal data, without the library's guards against slow searches.
@@ -102,13 +103,43 @@ def telling_spans(texts, bound=0.9):
     return spans
 
 
-def top_matches(embeddings, query_ids, k, scale=64):
-    """``(query_id, rank, vec_id, score)`` rows."""
-    vectors = {
+def quantised(embeddings, scale):
+    return {
         vec_id: [math.floor(scale * x) for x in vector]
         for vec_id, vector in embeddings.items()
         if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     }
+
+
+def hard_negatives(embeddings, labels, anchor_ids, n_positives=5, n_negatives=3):
+    """``(anchor_id, positive_id, rank, negative_id, positive_score, negative_score)`` rows."""
+    vectors = {key: vector for key, vector in quantised(embeddings, 256).items() if labels[key] is not None}
+    rows = []
+    for anchor in set(anchor_ids) & set(vectors):
+        scores = {key: sum(map(int.__mul__, vectors[anchor], vectors[key])) for key in set(vectors) - {anchor}}
+        ranked = sorted(scores, key=lambda key: (-scores[key], key))
+        others = [key for key in ranked if labels[key] != labels[anchor]]
+        for positive in [key for key in ranked if labels[key] == labels[anchor]][:n_positives]:
+            hard = [key for key in others if 50 * scores[positive] <= 100 * scores[key] <= 95 * scores[positive]]
+            for rank, key in enumerate(hard[:n_negatives], 1):
+                rows.append((anchor, positive, rank, key, scores[positive], scores[key]))
+    return sorted(rows)
+
+
+def water_filled(sizes, weights, budget, max_epochs):
+    """Each source's target, in exact fractions."""
+    targets, free = {}, {source for source in sizes if weights.get(source)}
+    while free:
+        level = Fraction(budget - sum(targets.values())) / sum(Fraction(weights[source]) for source in free)
+        above = {source for source in free if level * weights[source] > max_epochs * sizes[source]}
+        targets |= {source: min(level * weights[source], max_epochs * sizes[source]) for source in above or free}
+        free -= targets.keys()
+    return {source: float(targets.get(source, 0)) for source in sizes}
+
+
+def top_matches(embeddings, query_ids, k, scale=64):
+    """``(query_id, rank, vec_id, score)`` rows."""
+    vectors = quantised(embeddings, scale)
     scores = defaultdict(list)
     for query in set(query_ids) & set(vectors):
         for vec_id in set(vectors) - {query}:
