@@ -4,44 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 
-from halfstar.llm import arrays
-
-NO_SCORE = -np.iinfo(np.int64).max
-NO_ID = np.iinfo(np.int64).max
+from halfstar.llm.matches import BestMatches, inner_products
 
 # Bounds are computed in floating point, so they are raised by far more than any rounding error.
 _SLACK = 1e-9
 
 
-class BestMatches:
-    """Each query's ``k`` best matches so far, by falling score and then rising id.
-
-    They start as ``k`` stand-ins at the query's *bar*, the k-th best match known from other shards,
-    so only what beats the bar is ever kept.
-    """
-
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, bars: np.ndarray, bar_ids: np.ndarray):
-        self.query_ids, self.queries, self.k = query_ids, queries, k
-        self.norms = np.linalg.norm(queries, axis=1)
-        self.scores, self.ids = np.repeat(bars[:, None], k, axis=1), np.repeat(bar_ids[:, None], k, axis=1)
-        self.is_real = np.zeros(self.scores.shape, bool)
-        self.n_scored = 0
-
-    def offer(self, active: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in the ``scores`` of the queries ``active`` against the vectors ``ids``, but for a query's own."""
-        self.n_scored += scores.size
-        bars, bar_ids = self.scores[active, -1:], self.ids[active, -1:]
-        better = ((scores > bars) | (scores == bars) & (ids < bar_ids)) & (ids != self.query_ids[active, None])
-        rows, columns = np.nonzero(better)
-        changed, n_new = arrays.sorted_counts(active[rows])
-        owners = np.concatenate([np.repeat(changed, self.k), active[rows]])
-        scores = np.concatenate([self.scores[changed].ravel(), scores[rows, columns]])
-        ids = np.concatenate([self.ids[changed].ravel(), ids[columns]])
-        is_real = np.concatenate([self.is_real[changed].ravel(), np.ones(len(rows), bool)])
-        best = np.lexsort((ids, -scores, owners))[arrays.offsets_of(n_new + self.k)[:-1, None] + np.arange(self.k)]
-        self.scores[changed], self.ids[changed], self.is_real[changed] = scores[best], ids[best], is_real[best]
-
-
 class Ball:
     """A node: the ball around some vectors, and either its two halves or, in a leaf, the vectors themselves."""
 
@@ -70,13 +38,12 @@ class Ball:
 
     def _visit(self, best: BestMatches, active: np.ndarray, bounds: np.ndarray) -> None:
         """Descend with all queries at once, each into its more promising half first."""
-        highest, bars = np.floor(bounds).clip(NO_SCORE), best.scores[active, -1]
-        active = active[(highest > bars) | (highest == bars) & (self.least_id < best.ids[active, -1])]
+        active = active[best.could_beat(active, bounds, self.least_id)]
         if not len(active):
             return
         if not self.halves:
             reach = best.norms[active].max() * self.longest
-            best.offer(active, self.ids, _inner_products(best.queries[active], self.vectors, reach))
+            best.offer(active, self.ids, inner_products(best.queries[active], self.vectors, reach))
             return
         left, right = self.halves
         left_bounds, right_bounds = left._bounds(best, active), right._bounds(best, active)
@@ -84,12 +51,3 @@ class Ball:
         left._visit(best, active[left_first], left_bounds[left_first])
         right._visit(best, active, right_bounds)
         left._visit(best, active[~left_first], left_bounds[~left_first])
-
-
-def _inner_products(queries: np.ndarray, vectors: np.ndarray, reach: float) -> np.ndarray:
-    """All scores, in the fastest arithmetic that is exact for sums up to ``reach``."""
-    if reach < 2.0**52:
-        return (queries @ vectors.T).astype(np.int64)
-    kind = np.int64 if reach < 2.0**62 else object
-    queries, vectors = (matrix.astype(np.int64).astype(kind, copy=False) for matrix in (queries, vectors))
-    return (queries @ vectors.T).clip(NO_SCORE, -NO_SCORE).astype(np.int64)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import packing, personal_data, search, urls
+from halfstar.llm import alignment, packing, personal_data, search, urls
 from halfstar.llm.decontamination import Decontaminator
+from halfstar.llm.hard_negatives import mine_negatives
 from halfstar.llm.language import LanguageModel
+from halfstar.llm.matches import quantise
+from halfstar.llm.mixing import Mixer
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.quality import classify_quality
 from halfstar.llm.repeats import remove_repeats
@@ -21,6 +24,8 @@ END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+SOURCE_WEIGHTS = (5, 2, 1)
 
 # Host, start of the path, and verdict.
 URL_RULES = [
@@ -128,10 +133,34 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product in steps of 1/64."""
-    vectors = search.quantise(read_table(spark, data_dir, "embeddings"), scale=64)
+    vectors = quantise(read_table(spark, data_dir, "embeddings"), scale=64)
     return search.top_matches(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes, if sources weigh 5, 2 and 1 in turn and repeat at most 3 times."""
+    mix = Mixer(budget=1, max_epochs=3).plan(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return mix.allotments().select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def hard_negative_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding and each of its five positives, three negatives that score 0.5 to 0.95 of it."""
+    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    vectors = quantise(read_table(spark, data_dir, "embeddings").withColumn("label", label), scale=256, keep=["label"])
+    anchors = vectors.where("vec_id % 50 = 0")
+    return mine_negatives(anchors, vectors, n_positives=5, n_negatives=3, window=(0.5, 0.95))
+
+
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual those links are in the corpus."""
+    files = (tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), *files, outputs=["groups", "links"])
+    digested = aligned.withColumn("groups_sha256", F.expr("if(groups = '', '', sha2(groups, 256))")).drop("groups")
+    return alignment.LinkCounts.of(digested).per_document().select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id``, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

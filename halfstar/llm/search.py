@@ -1,102 +1,46 @@
 """Exact top-k search by integer inner product.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one
-shard's ball tree for one block. Shards are visited in waves of growing size. After each wave, every
-query's k-th best match is shared with all later shards, which prune against it and return only what
-beats it. So a query costs about ``k`` shuffled matches per wave, not per shard.
+Vectors are cut into shards by position, and a task searches one shard's ball tree for one block of queries.
+A query's k-th best match so far is shared with all later shards: those whose bounding ball cannot beat it are
+never visited, and the others prune against it and return only what beats it.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from halfstar.llm import arrays
-from halfstar.llm.ball_tree import NO_ID, NO_SCORE, Ball, BestMatches
-from halfstar.session import literal_table
-from halfstar.sources.scratch import release, stage, stage_with_totals
-
-_MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
-_WAVE_GROWTH = 4
-# The largest double that is also a 64-bit integer.
-_LARGEST = 2**63 - 1024
-
-
-def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
-    """``(vec_id, vector)`` with each component ``x`` of ``embedding`` as ``floor(scale * x)``.
+from pyspark.sql import DataFrame
 
-    Rows are left out if their id or vector is null, or if a component is null or not finite. A component
-    beyond 64 bits becomes the nearest number that fits. Other columns are ignored.
-    """
-    # A null component makes this test null, and Spark sorts NaN above infinity.
-    usable = embeddings.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(double(x)) < double('inf'))")
-    component = f"floor(greatest(least({scale} * double(x), {_LARGEST}D), -{_LARGEST}D))"
-    return usable.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", f"transform(embedding, x -> {component}) AS vector")
+from halfstar.llm.ball_tree import Ball
+from halfstar.llm.matches import BestMatches
+from halfstar.llm.shards import Shards, probes_of
+from halfstar.sources.scratch import scratch_scope
 
 
 def top_matches(
-    queries: DataFrame, vectors: DataFrame, k: int, shard_size: int = 8192, block_size: int = 2048, leaf_size: int = 128
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    shard_size: int = 4096,
+    block_size: int = 4096,
+    leaf_size: int = 128,
+    fan_out: int = 256,
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products, or all if there are fewer.
+    """``(query_id, rank, vec_id, score, is_clipped)``: each query's ``k`` highest inner products, or all if fewer.
 
     Both tables are as ``quantise`` returns them. A query never matches the vector with its own id, and
     ties go to the smaller id. A shorter vector counts as padded with zeros, and a repeated row is one
-    vector. Scores are exact; one beyond 64 bits counts as the nearest of ``2**63 - 1`` and its negative.
-    If either table is empty there are no rows. The three sizes do not change the result.
+    vector. Scores are exact unless ``is_clipped``: then a component or the score lies beyond 64 bits, and the
+    match is scored and ranked with the nearest number that fits. If either table is empty there are no rows.
+    The sizes and the fan-out do not change the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards, n_shards = _dealt(vectors, shard_size, "shard")
-    blocks, n_blocks = _dealt(queries, block_size, "block")
-    blocks = blocks.withColumnsRenamed({"vec_id": "query_id", "vector": "query"})
-    search = partial(_search_shard, k=k, leaf_size=leaf_size)
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = literal_table(vectors.sparkSession, [], f"{_MATCHES}, rank INT")
-    n_done = 0
-    while n_done < n_shards:
-        last = min(max(n_done * _WAVE_GROWTH, 1), n_shards) - 1
-        bars = best.where(F.col("rank") == k).selectExpr("query_id", "score AS bar", "vec_id AS bar_id")
-        asking = blocks.join(bars, "query_id", "left").selectExpr("*", f"explode(sequence({n_done}L, {last})) AS shard")
-        wave = shards.where(F.col("shard").between(n_done, last))
-        offered = wave.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-        tiles = asking.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
-        found = tiles.applyInArrow(lambda block, shard: search(block, shard), _MATCHES)
-        ranked = best.drop("rank").union(found).withColumn("rank", place)
-        best, previous = stage(ranked.where(F.col("rank") <= k)), best
-        release(previous)
-        n_done = last + 1
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def _dealt(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Distinct vectors in parts of about ``size``. Dealing by id spreads even a million equal vectors evenly."""
-    distinct, totals = stage_with_totals(vectors.select("vec_id", "vector").dropDuplicates(["vec_id"]), n="count(*)")
-    n_parts = max(1, math.ceil(totals["n"] / size))
-    return distinct.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))), n_parts
-
-
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_size: int) -> pa.Table:
-    if not block.num_rows or not shard.num_rows:
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.zeros(0, np.int64)))
-    queries, vectors = _matrices(block["query"], shard["vector"])
-    bars, bar_ids = block["bar"].fill_null(NO_SCORE).to_numpy(), block["bar_id"].fill_null(NO_ID).to_numpy()
-    best = BestMatches(block["query_id"].to_numpy(), queries, k, bars, bar_ids)
-    Ball(shard["vec_id"].to_numpy(), vectors, leaf_size).search(best)
-    query_ids = np.repeat(best.query_ids, best.is_real.sum(axis=1))
-    return pa.table({"query_id": query_ids, "vec_id": best.ids[best.is_real], "score": best.scores[best.is_real]})
 
+    def search(best: BestMatches, matrix: np.ndarray, _: pa.Table, shard: pa.Table) -> None:
+        Ball(shard["vec_id"].to_numpy(), matrix, leaf_size).search(best)
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """List columns as matrices of one width, padded with zeros."""
-    lists = [arrays.one_array(column) for column in columns]
-    lengths = [column.value_lengths().to_numpy() for column in lists]
-    width = max(length.max() for length in lengths)
-    matrices = [np.zeros((len(column), width)) for column in lists]
-    for matrix, column, length in zip(matrices, lists, lengths, strict=True):
-        matrix[np.arange(width) < length[:, None]] = column.flatten().to_numpy()
-    return matrices
+    with scratch_scope(vectors.sparkSession) as keep:
+        shards = Shards.cut(vectors.select("vec_id", "vector"), shard_size, fan_out)
+        best = keep(shards.best_matches(probes_of(queries.select("vec_id", "vector")), k, search, block_size))
+    return best.select("query_id", "rank", "vec_id", "score", "is_clipped")

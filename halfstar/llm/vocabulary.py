@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -89,11 +90,14 @@ class WordCache:
     """Remembers a list of numbers for each word, such as its token ids, in a bounded amount of memory.
 
     A word here is what lies between two ``_Cuts``, so a text's numbers are those of its words, joined.
-    ``compute`` is given new words and returns their numbers as ``packed`` does.
+    ``compute`` is given new words and returns their numbers as ``packed`` does. No cut parts two bytes that
+    are neighbours in one of ``other_tokens``, so that a word also holds whole tokens of a second vocabulary.
     """
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[pa.Array], pa.Array]):
-        self._cuts = _Cuts(tokenizer)
+    def __init__(
+        self, tokenizer: Tokenizer, compute: Callable[[pa.Array], pa.Array], other_tokens: Iterable[bytes] = ()
+    ):
+        self._cuts = _Cuts(tokenizer, other_tokens)
         self._compute = compute
         self._words, self._values = _Shelf(), _Shelf()
         # The words' hashes in ascending order, and where on the shelves each word lies.
@@ -181,7 +185,10 @@ class _Cuts:
     mark if the tokenizer parts the two.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, other_tokens: Iterable[bytes] = ()):
+        self._is_spanned = np.zeros((256, 256), bool)
+        for pair in {pair for token in other_tokens for pair in pairwise(token)}:
+            self._is_spanned[pair] = True
         special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         parts = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: [text]
         marks = [mark for mark in _MARKS if len(parts(f"a{mark}")) == 2 and mark not in "".join(special)]
@@ -197,6 +204,7 @@ class _Cuts:
         here, before, after = (data.take(places + step, mode="clip") for step in (0, -1, 1))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[places] = self._is_blank[here] & self._begins_word[after] | self._is_mark[here] & self._is_letter[before]
+        is_cut[places[self._is_spanned[before, here]]] = False
         # What follows a text's last byte belongs to the next text, and justifies no cut.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True

@@ -2,6 +2,8 @@
 
 import hashlib
 import zlib
+from collections import Counter
+from itertools import cycle
 
 import duckdb
 import numpy as np
@@ -14,7 +16,7 @@ from halfstar.llm import cli, jobs, jobs_sql
 from halfstar.llm.vocabulary import tokenizer_path
 from halfstar.session import literal_table
 from halfstar.sources.scratch import stage
-from tests.llm import brute_force
+from tests.llm import brute_force, plain_alignment
 from tests.llm.corpus import documents, edited, junk, prose
 from tests.support import rows_of
 
@@ -97,13 +99,47 @@ def test_every_verbatim_item_is_reported(spark, data_dir, texts):
         assert brute_force.shingles(texts[row.doc_id], 8) & brute_force.shingles(items[row.item_id], 8)
 
 
+def over_embeddings(statement, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+        return sorted(connection.sql(statement).fetchall())
+
+
 def test_exact_top_k_search(spark, data_dir):
     vectors = column(data_dir, "embeddings", "vec_id", "embedding")
-    expected = brute_force.top_matches(vectors, [key for key in vectors if key % 20 == 0], 20)
+    expected = [(*row, False) for row in brute_force.top_matches(vectors, [key for key in vectors if key % 20 == 0], 20)]
     assert rows_of(jobs.exact_top_k_search(spark, data_dir)) == expected
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
-        assert sorted(connection.sql(jobs_sql.EXACT_TOP_K_SEARCH).fetchall()) == expected
+    assert over_embeddings(jobs_sql.EXACT_TOP_K_SEARCH, data_dir) == expected
+
+
+def test_hard_negative_mining(spark, data_dir):
+    vectors, given = (column(data_dir, "embeddings", "vec_id", name) for name in ("embedding", "label"))
+    labels = {key: label if key % 7 else (label + 1) % 10 for key, label in given.items()}
+    triplets = brute_force.hard_negatives(vectors, labels, [key for key in vectors if key % 50 == 0])
+    expected = [(*row, False) for row in triplets]
+    assert expected and rows_of(jobs.hard_negative_mining(spark, data_dir)) == expected
+    assert over_embeddings(jobs_sql.HARD_NEGATIVE_MINING, data_dir) == expected
+
+
+def test_source_mixing(spark, data_dir, texts):
+    sources, totals, taken = column(data_dir, "documents", "doc_id", "source"), Counter(), Counter()
+    for key, text in texts.items():
+        totals[sources[key]] += len(text.encode().split())
+    targets = brute_force.water_filled(totals, dict(zip(sorted(totals), cycle([5, 2, 1]))), totals.total(), 3)
+    found = rows_of(jobs.source_mixing(spark, data_dir))
+    assert [row[:4] for row in found] == [
+        (key, len(texts[key].encode().split()), totals[sources[key]], pytest.approx(targets[sources[key]]))
+        for key in sorted(texts)
+    ]
+    for key, size, _, _, n_words, *_ in found:
+        assert n_words in (0, size, 2 * size, 3 * size)
+        taken[sources[key]] += n_words
+    assert taken == pytest.approx(targets, rel=0.01)
+
+
+def test_cross_tokenizer_alignment(spark, data_dir, texts):
+    expected = plain_alignment.digests(sorted(texts.items()))
+    assert rows_of(jobs.cross_tokenizer_alignment(spark, data_dir)) == expected
 
 
 def test_a_job_runs_from_the_command_line(spark, data_dir, texts, tmp_path):

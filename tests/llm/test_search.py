@@ -5,21 +5,29 @@ import math
 import numpy as np
 import pytest
 
-from halfstar.llm import search
-from halfstar.llm.ball_tree import NO_ID, NO_SCORE, Ball, BestMatches
+from halfstar.llm import search, shards
+from halfstar.llm.ball_tree import Ball
+from halfstar.llm.matches import NO_ID, NO_SCORE, BestMatches, quantise
 from halfstar.session import literal_table
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashes
 from tests.support import rows_of
 
 
-def top_matches(spark, rows, k, **sizes):
-    table = with_clashes(literal_table(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>"))
-    vectors = search.quantise(table, 64)
+def marked_matches(spark, rows, k, **sizes):
+    vectors = quantise(with_clashes(literal_table(spark, rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")), 64)
     return rows_of(search.top_matches(vectors.where("vec_id % 5 = 0"), vectors, k, **sizes))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_size": 40, "block_size": 25, "leaf_size": 4}])
+def top_matches(spark, rows, k, **sizes):
+    found = marked_matches(spark, rows, k, **sizes)
+    assert not any(is_clipped for *_, is_clipped in found)
+    return [row[:-1] for row in found]
+
+
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_size": 40, "block_size": 25, "leaf_size": 4}, {"shard_size": 6, "fan_out": 8}]
+)
 def test_matches_equal_brute_force_with_ties_and_odd_vectors(spark, sizes):
     draw = np.random.default_rng(1)
     vectors = {n: [0.5, -0.25, 0.1] if n % 3 == 0 else draw.normal(0, 0.2, 3).tolist() for n in range(-50, 250)}
@@ -39,7 +47,36 @@ def test_huge_vectors_take_part_and_only_overflowing_scores_are_clipped(spark):
 
     most, rows = 2**63 - 1, [(0, [1.0]), (1, [-1e308]), (2, [-1e30]), (3, [1e30]), (4, [1e308]), (6, [2.0])]
     expected = [(0, 1, 3, most), (0, 2, 4, most), (0, 3, 6, 8192), (0, 4, 1, -most), (0, 5, 2, -most)]
-    assert top_matches(spark, rows, 20, leaf_size=1) == expected
+    assert marked_matches(spark, rows, 20, leaf_size=1, shard_size=2) == [(*row, row[2] != 6) for row in expected]
+    # The clipped components cancel, so the score alone would not show it.
+    assert marked_matches(spark, [(0, [1.0, 1.0]), (1, [1e30, -1e29])], 1) == [(0, 1, 1, 0, True)]
+
+
+def test_clustered_vectors_are_shuffled_in_proportion_to_their_number(spark, monkeypatch):
+    meet, n_shuffled = shards._meet, []
+
+    def counted(guests, sizes, id_columns, hosts, function, *arguments):
+        def count_and_apply(block, few):
+            rows.add(block.num_rows + few.num_rows)
+            return function(block, few)
+
+        return meet(guests, sizes, id_columns, hosts, count_and_apply, *arguments)
+
+    monkeypatch.setattr(shards, "_meet", counted)
+    for n_clusters in (8, 32):
+        draw, rows = np.random.default_rng(n_clusters), spark.sparkContext.accumulator(0)
+        points = np.repeat(draw.normal(0, 1, (n_clusters, 24)), 50, axis=0) + draw.normal(0, 0.05, (50 * n_clusters, 24))
+        vectors = dict(zip(draw.permutation(len(points)).tolist(), points.tolist(), strict=True))
+        found = top_matches(spark, list(vectors.items()), 5, shard_size=40, block_size=20)
+        assert found == brute_force.top_matches(vectors, range(0, len(vectors), 5), 5)
+        n_shuffled.append(rows.value)
+    assert n_shuffled[1] <= 6 * n_shuffled[0]
+
+
+def test_copies_of_one_vector_are_spread_over_shards_of_bounded_size(spark, no_broadcasts):
+    vectors = spark.range(900).selectExpr("id AS vec_id", "if(id % 3 = 0, array(7L, 7L), array(id, -id)) AS vector")
+    sizes = dict(shards.Shards.cut(vectors, shard_size=30).vectors.groupBy("cell").count().collect())
+    assert sum(sizes.values()) == 900 and max(sizes.values()) <= 60
 
 
 def test_bounds_and_a_shared_bar_spare_most_vectors():
