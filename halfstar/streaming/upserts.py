@@ -2,42 +2,29 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, attach
-from halfstar.session import literal_table
-from halfstar.sources import filesystem
+from halfstar.session import literal_table, shuffle_partitions
 from halfstar.sources.store import Store
 
 BATCH_NUMBER = "_batch"
 
-_BUCKET = "key_bucket"
-_MANIFEST = "n_buckets BIGINT, bucket BIGINT, version STRING"
-# A table is dealt into more buckets when they have grown to this many times their size.
-_MAX_OVERFILL = 4
-
-
-@dataclass(frozen=True)
-class _Snapshot:
-    """The table before batch ``next_batch``: for each bucket with rows, the version folder that holds them."""
-
-    next_batch: int = 0
-    n_buckets: int = 1
-    versions: dict[int, str] = field(default_factory=dict)
+_PARTITIONS = "version STRING, key_bucket BIGINT"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Rows in buckets by a hash of their key, and the recent batches, each of which wrote only its own rows.
+    """Parquet partitioned by version and by a hash of the key, and the recent batches, each with only its own rows.
 
-    The row that is greatest in ``precedence`` wins, null being least; by default that is the latest.
-    Batches are compacted into just the buckets that they touch, when ``compact_after`` have piled up or
-    their keys are too many to broadcast. A read therefore never shuffles the buckets.
+    The row that is greatest in ``precedence`` wins, null being least; by default that is the latest. When
+    ``compact_after`` batches have piled up or their keys are too many to broadcast, a new version of just the
+    buckets that they touch is appended. A read filters on the partition columns and never shuffles the buckets.
     """
 
     store: Store
@@ -46,7 +33,6 @@ class UpsertTable:
     keys: Sequence[str]
     precedence: Sequence[str] = (BATCH_NUMBER,)
     compact_after: int = 16
-    bucket_rows: int = 2_000_000
 
     @property
     def batches(self) -> str:
@@ -55,14 +41,27 @@ class UpsertTable:
 
     @property
     def compacted(self) -> str:
-        """The name under which version ``n`` holds the buckets that changed in the batches before ``n``."""
+        """The name under which version ``n`` says that the batches before ``n`` are in the buckets."""
         return f"{self.name}/compacted"
 
+    @property
+    def path(self) -> str:
+        """The folder of the partitioned table."""
+        return f"{self.store.root}/{self.name}/rows"
+
+    @cached_property
+    def n_buckets(self) -> int:
+        """As with a stream's own state, this is the number of shuffle partitions of the first run, for good."""
+        name, spark = f"{self.name}/settings", self.store.spark
+        if self.store.has(name):
+            return self.store.read(name).first().n_buckets
+        self.store.write(name, literal_table(spark, [(shuffle_partitions(spark),)], "n_buckets BIGINT"))
+        return shuffle_partitions(spark)
+
     def start_with(self, rows: DataFrame) -> None:
         """Write the winners among ``rows`` as the starting table, unless there is one."""
         if not self.store.has(self.compacted):
-            layout = _Snapshot(n_buckets=self._buckets_for(rows.count()))
-            self._write_buckets(rows.selectExpr("*", f"bigint(NULL) AS {BATCH_NUMBER}"), layout, next_batch=0)
+            self._append(rows.selectExpr("*", f"bigint(NULL) AS {BATCH_NUMBER}"), next_batch=0)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Add batch ``number``, which has one row per key. Adding it again changes nothing."""
@@ -73,16 +72,9 @@ class UpsertTable:
 
     def compact(self) -> None:
         """Fold the recent batches into the buckets that they touch. The other buckets keep their files."""
-        snapshot = self._snapshot()
-        recent = self.store.versions(self.batches, since=snapshot.next_batch)
-        if not recent:
-            return
-        changes, everything = self._read(list(recent.values())), self._read_buckets(snapshot)
-        n_buckets = self._buckets_for(everything.union(changes).count())
-        if n_buckets > _MAX_OVERFILL * snapshot.n_buckets:
-            self._write_buckets(everything.union(changes), _Snapshot(n_buckets=n_buckets), max(recent) + 1)
-        else:
-            self._write_buckets(self._read_buckets(snapshot, changes).union(changes), snapshot, max(recent) + 1)
+        recent, changes = self._recent_batches()
+        if recent:
+            self._append(self._buckets(near=changes).union(changes), max(recent) + 1)
 
     def add_to(self, increments: DataFrame) -> DataFrame:
         """``increments``, one row per key, with the values upserted so far added to their other columns."""
@@ -99,18 +91,17 @@ class UpsertTable:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``near``, only the buckets that could hold its keys are read."""
-        snapshot = self._snapshot()
-        recent = list(self.store.versions(self.batches, since=snapshot.next_batch).values())
-        stored, changes = self._read_buckets(snapshot, near), self._read(recent)
+        recent, changes = self._recent_batches()
         if not recent:
-            return stored.drop(BATCH_NUMBER)
-        if not snapshot.versions:
+            return self._buckets(near).drop(BATCH_NUMBER)
+        if not self.store.has(self.compacted):
             return (changes if len(recent) == 1 else self.winners(changes)).drop(BATCH_NUMBER)
 
         touched = Lookup.measured(changes.select(*self.keys), *self.keys)
         if not touched.fits_in_memory:
             self.compact()
             return self.read(near)
+        stored = self._buckets(near)
         contested = attach(stored, touched, how="left_semi").union(changes)
         return attach(stored, touched, how="left_anti").union(self.winners(contested)).drop(BATCH_NUMBER)
 
@@ -120,38 +111,40 @@ class UpsertTable:
         winner = F.max(F.struct(*self.precedence, *others)).alias("winner")
         return rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*").select(*rows.columns)
 
-    def _buckets_for(self, n_rows: int) -> int:
-        return max(1, math.ceil(n_rows / self.bucket_rows))
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {BATCH_NUMBER} BIGINT"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).alias("key_bucket")
 
-    def _bucket(self, snapshot: _Snapshot) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(snapshot.n_buckets))
+    def _recent_batches(self) -> tuple[list[int], DataFrame]:
+        """The numbers and the rows of the batches that are not yet in the buckets."""
+        since = self.store.latest(self.compacted) or 0
+        numbers = list(self.store.versions(self.batches, since))
+        return numbers, self.store.read_all(self.batches, schema=self._stored_schema, since=since)
 
-    def _snapshot(self) -> _Snapshot:
-        next_batch = self.store.latest(self.compacted)
-        if next_batch is None:
-            return _Snapshot()
-        entries = self.store.read_all(self.compacted, "manifest", _MANIFEST, since=next_batch).collect()
-        n_buckets = entries[0].n_buckets if entries else 1
-        return _Snapshot(next_batch, n_buckets, {entry.bucket: entry.version for entry in entries})
+    def _append(self, rows: DataFrame, next_batch: int) -> None:
+        """Append a version of the buckets that ``rows`` fall into. If the job stops halfway, no read will choose it."""
+        with self.store.new_version(self.compacted, next_batch) as folder:
+            dealt = self.winners(rows).select("*", F.lit(_stamp(folder)).alias("version"), self._bucket())
+            dealt.hint("rebalance", "key_bucket").write.parquet(self.path, "append", ["version", "key_bucket"])
 
-    def _write_buckets(self, rows: DataFrame, layout: _Snapshot, next_batch: int) -> None:
-        """Commit the buckets that ``rows`` fall into, with a manifest that takes the others over from ``layout``."""
+    def _buckets(self, near: DataFrame | None) -> DataFrame:
+        """The latest finished version of each bucket. The filter has one value per bucket, however large they grow."""
         spark = self.store.spark
-        with self.store.new_version(self.compacted, next_batch) as folder:
-            dealt = self.winners(rows).withColumn(_BUCKET, self._bucket(layout)).hint("rebalance", _BUCKET)
-            dealt.write.partitionBy(_BUCKET).parquet(f"{folder}/rows")
-            names = (name.partition("=") for name in filesystem.child_names(spark, f"{folder}/rows"))
-            written = {int(bucket): folder.rpartition("/")[2] for column, _, bucket in names if column == _BUCKET}
-            entries = [(layout.n_buckets, *entry) for entry in (layout.versions | written).items()]
-            literal_table(spark, entries, _MANIFEST).coalesce(1).write.parquet(f"{folder}/manifest")
-
-    def _read_buckets(self, snapshot: _Snapshot, near: DataFrame | None = None) -> DataFrame:
-        buckets = set(snapshot.versions)
-        if near is not None and len(buckets) > 1:
-            buckets &= {bucket for (bucket,) in near.select(self._bucket(snapshot)).distinct().collect()}
-        root = f"{self.store.root}/{self.compacted}"
-        return self._read([f"{root}/{snapshot.versions[bucket]}/rows/{_BUCKET}={bucket}" for bucket in sorted(buckets)])
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        spark, schema = self.store.spark, f"{self.schema}, {BATCH_NUMBER} BIGINT"
-        return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
+        finished = [_stamp(folder) for folder in self.store.versions(self.compacted).values()]
+        # Read as files, the table gives its partition values in one row per file instead of one per record.
+        files = spark.read.load(self.path, "binaryFile") if finished else None
+        if files is None or "key_bucket" not in files.columns:
+            return literal_table(spark, [], self._stored_schema)
+        table = spark.read.schema(f"{self._stored_schema}, {_PARTITIONS}").parquet(self.path)
+        if near is not None:
+            files = files.join(near.select(self._bucket()).distinct(), "key_bucket", "left_semi")
+        partition, number = F.concat_ws("/", "version", "key_bucket"), F.expr("bigint(split_part(version, '-', 1))")
+        latest = files.where(F.col("version").isin(finished)).groupBy("key_bucket").agg(F.max_by(partition, number))
+        return table.where(partition.isin([name for _, name in latest.collect()])).drop("version", "key_bucket")
+
+
+def _stamp(folder: str) -> str:
+    return folder.rpartition("/")[2]

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,6 +21,7 @@ from tests.support import (
     assert_same_table,
     rows_of,
     run_sql,
+    session_settings,
     shuffled_columns,
     stop_before_commit,
     write_inputs,
@@ -110,26 +112,46 @@ def test_compacting_batches_changes_no_read(spark, tmp_path):
     assert list(table.store.versions(table.compacted)) == [2, 4]
 
 
+def files_behind(frame):
+    return {name for (name,) in frame.selectExpr("input_file_name()").distinct().collect()}
+
+
 def test_compaction_rewrites_only_touched_buckets_and_reads_need_no_shuffle(spark, store, monkeypatch, no_broadcasts):
-    table = UpsertTable(store, "table", "key BIGINT, value BIGINT", ["key"], bucket_rows=100)
+    table = UpsertTable(store, "table", "key BIGINT, value BIGINT", ["key"])
     table.start_with(spark.range(1000).selectExpr("id AS key", "0L AS value"))
-    files = set(table.read().inputFiles())
+    files = files_behind(table.read())
     change = literal_table(spark, [(7, 1)], table.schema)
     table.upsert(change, 0)
     with stop_before_commit(monkeypatch, "compacted/000001"):
         table.compact()
 
     current = table.read()
-    assert dict(current.collect()) == dict.fromkeys(range(1000), 0) | {7: 1}
+    assert rows_of(current) == [(key, int(key == 7)) for key in range(1000)]
     assert shuffled_columns(current) == []
-    assert (len(files), len(files - set(current.inputFiles()))) == (10, 1)
-    assert len(table.read(near=change).inputFiles()) == 1
+    live = files_behind(current)
+    assert (len(files), len(files - live)) == (table.n_buckets, 1)
+    assert len(files_behind(table.read(near=change))) == 1
     assert rows_of(table.add_to(change)) == [(7, 2)]
 
+    # The superseded file and that of the stopped attempt are spoiled on purpose: a read must not even open them.
+    stale = [file for file in Path(table.path).rglob("*.parquet") if not any(str(file) in name for name in live)]
+    for file in stale:
+        file.write_bytes(b"not Parquet")
+    assert len(stale) == 2 and len(table.read().collect()) == 1000
+
+
+def test_a_table_keeps_its_buckets_when_a_later_session_has_other_partitions(spark, store):
+    for number, (n_rows, n_partitions) in enumerate([(50, "3"), (95, "5")]):
+        table = UpsertTable(store, "table", "key BIGINT, value BIGINT", ["key"], compact_after=1)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            table.upsert(spark.range(n_rows).selectExpr("id AS key", f"{number}L AS value"), 999_998 + number)
+    assert rows_of(table.read()) == [(key, 1) for key in range(95)]
+    assert len(files_behind(table.read())) == 3
+
 
-def test_a_growing_table_is_dealt_into_more_buckets(spark, store):
-    table = UpsertTable(store, "table", "key BIGINT, value BIGINT", ["key"], compact_after=1, bucket_rows=10)
-    for number, n_rows in enumerate([5, 95]):
-        table.upsert(spark.range(n_rows).selectExpr("id AS key", f"{number}L AS value"), number)
-    assert dict(table.read().collect()) == dict.fromkeys(range(95), 1)
-    assert len(table.read().inputFiles()) == 10
+def test_a_table_may_start_empty(spark, store):
+    table = UpsertTable(store, "table", "key BIGINT, value BIGINT", ["key"], compact_after=1)
+    table.start_with(literal_table(spark, [], table.schema))
+    assert rows_of(table.read()) == []
+    table.upsert(literal_table(spark, [(1, 2)], table.schema), 0)
+    assert rows_of(table.read()) == [(1, 2)]
