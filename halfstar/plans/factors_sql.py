@@ -1,4 +1,4 @@
-"""What a job about tastes returns, in DuckDB SQL, where SQL can state it."""
+"""What the jobs about tastes return, in DuckDB SQL, where SQL can state it."""
 
 from halfstar.plans.inputs_sql import bias_model
 
@@ -22,3 +22,23 @@ SELECT item_id,
        neighbour_id, n_common, similarity
 FROM pairs
 QUALIFY place <= 10"""
+
+NEIGHBOUR_RECOMMENDATIONS = f"""
+WITH closest AS MATERIALIZED ({SIMILAR_ITEMS}), {bias_model()},
+residuals AS MATERIALIZED (
+    SELECT user_id, item_id, avg(rating - mu - b_i - b_u) AS value
+    FROM ratings JOIN item_bias USING (item_id) JOIN user_bias USING (user_id)
+    GROUP BY user_id, item_id
+),
+scores AS (
+    SELECT user_id, neighbour_id AS item_id, sum(similarity * value) AS score, count(*) AS n_sources,
+           first(residuals.item_id ORDER BY round(similarity * value, 9) DESC, residuals.item_id) AS because_item_id
+    FROM residuals JOIN closest USING (item_id)
+    WHERE round(similarity, 9) > 0
+    GROUP BY user_id, neighbour_id
+)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id))::INTEGER AS place,
+       item_id, score, n_sources, because_item_id
+FROM scores ANTI JOIN residuals USING (user_id, item_id)
+WHERE round(score, 9) > 0
+QUALIFY place <= 10"""

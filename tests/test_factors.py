@@ -156,6 +156,33 @@ def test_closest_items_equal_dense_cosines_over_common_raters(spark, monkeypatch
     np.testing.assert_allclose(rows_of(neighbours.closest_items(table, 5, min_common)), expected, atol=1e-12)
 
 
+def test_two_films_that_everybody_has_rated_leave_every_tile_bounded(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS_PER_BLOCK", 100)
+    values = np.random.default_rng(1).normal(size=(4000, 3))
+    # The third film has just the raters that it needs, and they fall into different parts.
+    cells = [(user, item, values[user, item]) for user in range(4000) for item in range(3 if user < 20 else 2)]
+    table = literal_table(spark, cells, "user_id BIGINT, item_id BIGINT, value DOUBLE")
+    sizes = neighbours._tiles(table, n_blocks=80).groupBy("low", "high", "part").count()
+    assert max(row["count"] for row in sizes.collect()) < 500
+
+    found = neighbours.closest_items(table).collect()
+    assert len(found) == 6
+    for row in found:
+        x, y = values[: 20 if 2 in (row.item_id, row.neighbour_id) else 4000, [row.item_id, row.neighbour_id]].T
+        assert (row.n_common, row.similarity) == (len(x), pytest.approx(x @ y / np.sqrt(x @ x * (y @ y))))
+
+
+def test_neighbour_recommendations_worked_out_by_hand(spark):
+    cells = [(1, 1, 1.0), (1, 2, 2.0), (1, 3, -1.0), (2, 3, 0.0), (3, 2, -1.0)]
+    closest = [(1, 2, 0.9), (1, 7, 0.5), (2, 7, 0.25), (3, 7, 0.5), (1, 6, 0.5), (3, 8, -0.5), (1, 9, 0.5), (3, 9, 0.5)]
+    found = neighbours.recommend_by_neighbours(
+        literal_table(spark, cells, "user_id BIGINT, item_id BIGINT, value DOUBLE"),
+        literal_table(spark, closest, "item_id BIGINT, neighbour_id BIGINT, similarity DOUBLE"),
+    )
+    # Film 2 is rated, 8 is dissimilar and 9 sums to zero. Films 6 and 7 tie, as do the two best reasons for 7.
+    assert rows_of(found) == [(1, 1, 6, 0.5, 1, 1), (1, 2, 7, 0.5, 3, 1)]
+
+
 def vectors_of(side):
     return {row[0]: np.array(row[1:]) for row in side.table.collect()}
 
