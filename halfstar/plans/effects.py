@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import double
 from halfstar.functions.times import utc_date_of
-from halfstar.models import bias, extensions
+from halfstar.models import bias, content, extensions
 from halfstar.models.joint import fit_jointly
 from halfstar.models.refresh import RefreshableModel
 from halfstar.plans.inputs import history, newer_ratings
@@ -42,6 +42,17 @@ def genre_effects(spark: SparkSession, data_dir: str, output: str | None = None)
     return items
 
 
+def catalogue_rating_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the rating that each film can expect from its genres and decade, and from its own ratings if it has any.
+
+    The bundle ``catalogue_model`` holds these ``predictions``, and the model's ``parameters`` and ``weights``.
+    """
+    films = content.describe_films(history(spark, data_dir), read_table(spark, data_dir, "catalogue"))
+    model = content.fit(films)
+    tables = {**model.tables(), "predictions": model.predict(films)}
+    return Store.at(spark, output).write_bundle("catalogue_model", tables)["predictions"]
+
+
 def joint_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film and user effects refitted against each other until neither moves by 0.001."""
     model = fit_jointly(history(spark, data_dir))
