@@ -13,6 +13,7 @@ from halfstar.models.bias import DEFAULT_LAMBDA
 from halfstar.models.ranking_quality import judge_rankings
 from halfstar.models.recommend import recommend_by_bias
 from halfstar.models.sweep import Folds, lambda_sweep
+from halfstar.models.uncertainty import error_intervals
 from halfstar.operators.activity import rating_totals
 from halfstar.operators.exploration import MIN_SUPPORT
 from halfstar.operators.joins import Lookup, attach
@@ -38,6 +39,13 @@ def validation_predictions(spark: SparkSession, data_dir: str, output: str | Non
     return predictions
 
 
+def validation_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for the validation error, the naive error and the model's gain, by resampling whole users."""
+    sides = standard_split(spark, data_dir)
+    model = bias.fit(sides["train"])
+    return error_intervals(model.predict(sides["validation"]), model.mu)
+
+
 def score_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the fitted model and predict every requested pair from it; null for an unknown user or film."""
     store = Store.at(spark, output)
