@@ -1,279 +1,269 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Texts become *templates*: lower-cased words in which every number, name and unit is a typed placeholder,
-a *slot*. Windows of templates are joined by hash. The windows that place an item at the same spot of a
-document form one occurrence, whose slots must be filled consistently: a value that the item repeats is
+Texts become templates, and windows of templates are joined by hash. The windows that place an item at the same
+spot of a document form one occurrence, whose slots must be filled consistently: a value that the item repeats is
 repeated in the document, and different names stay different.
 
-A document's matching windows are its *excerpt*, and each different excerpt is judged once. So an instruction
-that opens thousands of items and recurs on a million pages costs their sum, not their product. Everything
-here is built-in Spark functions.
+Real benchmarks repeat themselves, and two rules keep the join linear all the same. Items that differ only in their
+values are one *family* and are searched once. A window that far more families share than a family's rarest, such as
+an instruction, is not the family's *own* and is not searched for it. Everything here is built-in Spark functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import identified, texts_of, whole_text, without
+from halfstar.llm.tables import among, identified, joined_back, texts_of, whole_text, without
+from halfstar.llm.templates import NAME, plain_words, with_common_words, with_templates
 from halfstar.operators.joins import Lookup, attach
-from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import stage
-
-_LITERAL, _NUMBER, _NAME, _UNIT = range(4)
-_PLACEHOLDERS = {_NUMBER: "<number>", _NAME: "<name>", _UNIT: "<unit>"}
-
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
-# Any capitalised word counts as a name, so that a template does not depend on where sentences begin.
-_CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
-
-_PAIR = ["excerpt", "item", "item_id", "item_size"]
-
-# The Bloom filter of a large benchmark has at most this many 64-bit words, which takes 32 MB as a table.
-_MAX_FILTER_WORDS = 1 << 21
-
-# English number words and units of measure, in lower case.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
-""".split()
-UNITS = """
-    mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers
-    kilometre kilometres inch inches ft foot feet yard yards mile miles mph
-    mg g kg gram grams kilogram kilograms ton tons oz ounce ounces lb lbs pound pounds
-    ml liter liters litre litres gallon gallons cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years
-    cent cents dollar dollars euro euros percent degree degrees
-""".split()
+from halfstar.session import literal_table
+from halfstar.sources.scratch import scratch_scope, stage
+
+_LEAKS = "doc_id BIGINT, item_id {}, n_words BIGINT, share DOUBLE, altered BOOLEAN"
+_PAIR = ["doc_id", "family", "size", "first_id"]
+# First symbols are hashed into this many lanes, which bounds the table of the window widths to try.
+_LANES = 1 << 16
+
+# Each token of an item. Its ``slot`` is 0 for a literal and else the first place of its value, negative for a name.
+# A name's ``opening`` is its first word if that must stay.
+_TOKENS = f"""transform(values, (value, i) -> named_struct(
+    'place', i + 1,
+    'value', value,
+    'symbol', symbols[i],
+    'slot', if(symbols[i] = value, 0, array_position(values, value) * if(symbols[i] = '{NAME}', -1, 1)),
+    'opening', if(symbols[i] = '{NAME}' AND array_contains(common, substring_index(value, ' ', 1)),
+                  substring_index(value, ' ', 1), NULL)))"""
+# The same tokens as a copy has them that is all in lower or upper case.
+_CASELESS_TOKENS = """flatten(transform(tokens, token -> if(token.slot >= 0, array(token), transform(
+    split(token.value, ' '),
+    word -> named_struct('place', token.place, 'value', word, 'symbol', word, 'slot', 0L, 'opening', string(NULL))))))"""
 
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """A document leaks an item if matching windows cover ``min_words`` of the item's words, or ``min_share`` of them.
+    """A document leaks an item if matching windows cover ``min_words`` of the item's tokens, or ``min_share`` of them.
+
+    Only an item's own windows count: those in at most ``max_sharing`` times as many families as its rarest. A window
+    of which over two thirds are slots matches word for word, or by template in an occurrence that an ordinary window
+    has anchored. Punctuation, spacing and a change to all upper or all lower case do not matter.
 
-    An item shorter than ``window`` words is matched whole, and one below ``shortest_item`` words is too
-    common a phrase to count. Punctuation, spacing and a change to all upper or all lower case do not matter.
-    A window of which over two thirds are slots matches word for word, or by template in an occurrence that an
-    ordinary window has anchored.
+    An item of up to ``window`` tokens is matched whole, and below ``shortest_template`` tokens only word for word.
+    One or two words of under ``shortest_phrase`` bytes in all, like ``Yes``, are a bare answer that leaks nothing;
+    ``bare_answers`` lists such items, and a bound of 0 searches them too.
 
-    Null and empty texts match nothing, and long ones are searched whole. Documents without an id are left
-    out, a repeated row is one document, and items with the same words are one item under their smallest id.
-    Other columns are ignored. An empty benchmark flags nothing, and an empty corpus gives no rows.
+    A family's leak is reported under the item with the rarest wording that the document shares, and else under its
+    smallest id, which also wins ties. Null and empty texts match nothing, and long ones are searched whole. Documents
+    without an id are left out, and a repeated row is one document. Other columns are ignored. An empty benchmark
+    flags nothing, and an empty corpus gives no rows.
     """
 
     window: int = 8
     min_words: int = 13
     min_share: float = 0.8
-    shortest_item: int = 5
+    max_sharing: int = 3
+    shortest_template: int = 5
+    shortest_phrase: int = 12
 
     def leaks(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``(doc_id, item_id, n_words, share, altered)`` for each item ``(item_id, text)`` that a document leaks.
 
-        ``altered`` says that some of the covered words match only with other values in their slots.
+        ``altered`` says that some of the covered tokens match only with other values in their slots.
         """
-        holders, found = self._judged_excerpts(documents, benchmark)
-        return attach(holders, Lookup.staged(found, "excerpt"), how="inner").drop("excerpt")
+        texts = texts_of(identified(documents))
+        with scratch_scope(documents.sparkSession) as keep:
+            distinct = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
+            described = with_common_words(stage(distinct.withColumn("item", F.xxhash64("text"))), texts)
+            items = stage(with_templates(described.withColumn("words", plain_words(F.col("text")))))
+            found = self._by_template(texts, items).unionByName(self._word_for_word(texts, items))
+            is_leak = (F.col("n_words") >= self.min_words) | (F.col("share") >= self.min_share)
+            best = F.expr("max(struct(share, NOT altered, n_words, altered)) AS best")
+            once_each = found.where(is_leak).groupBy("doc_id", "item_id").agg(best)
+            return keep(stage(once_each.select("doc_id", "item_id", "best.n_words", "best.share", "best.altered")))
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``(doc_id, contaminated, n_items, item_id, share, altered)`` for every document.
 
-        The last three describe the best-covered item, the one with the smallest id on a tie.
+        The last three describe the best-covered item. On a tie that is an unaltered one, and then the smallest id.
         """
-        best = F.min(F.struct(-F.col("share"), "item_id", "share", "altered")).alias("best")
-        holders, found = self._judged_excerpts(documents, benchmark)
-        summaries = found.groupBy("excerpt").agg(F.count("*").alias("n_items"), best)
-        summaries = summaries.select("excerpt", "n_items", "best.item_id", "best.share", "best.altered")
-        leaking = attach(holders, Lookup.staged(summaries, "excerpt"), how="inner")
+        best = F.min(F.struct(-F.col("share"), "altered", "item_id", "share")).alias("best")
+        leaking = self.leaks(documents, benchmark).groupBy("doc_id").agg(F.count("*").alias("n_items"), best)
         everyone = texts_of(identified(documents)).select("doc_id").distinct()
         return everyone.join(leaking, "doc_id", "left").selectExpr(
             "doc_id",
             "n_items IS NOT NULL AS contaminated",
             "coalesce(n_items, 0) AS n_items",
-            "item_id",
-            "coalesce(share, 0) AS share",
-            "coalesce(altered, false) AS altered",
+            "best.item_id",
+            "coalesce(best.share, 0) AS share",
+            "coalesce(best.altered, false) AS altered",
         )
 
     def remove(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, with all their columns, of the documents that leak no item."""
-        holders, found = self._judged_excerpts(documents, benchmark)
-        leaking = Lookup.staged(found.select("excerpt").distinct(), "excerpt")
-        return without(documents, attach(holders, leaking, how="left_semi"))
-
-    def _judged_excerpts(self, documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``(doc_id, excerpt)`` for the documents with a match, and ``(excerpt, item_id, ...)`` for what each leaks."""
-        totals = {"widths": "collect_set(size(item_values))", "longest": "coalesce(max(item_size), 0)"}
-        index = Lookup.staged(self._item_windows(benchmark), "key", n_loose="count_if(is_loose)", **totals)
-        excerpts = stage(_excerpts(self._matching_windows(documents, index), index.totals["longest"]))
-        windows = excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows"))
-        # A few windows may meet many items, so the number of tasks is not left to Spark.
-        dealt = windows.repartition(shuffle_partitions(documents.sparkSession), "excerpt", "place")
-        covered = _covered_words(_hits(dealt, index)).groupBy(*_PAIR)
-        found = covered.agg(F.count("*").alias("n_words"), F.expr("NOT every(is_verbatim) AS altered"))
-        shares = found.selectExpr("excerpt", "item_id", "n_words", "n_words / item_size AS share", "altered")
-        is_leak = (F.col("n_words") >= self.min_words) | (F.col("share") >= self.min_share)
-        return excerpts.select("doc_id", "excerpt"), shares.where(is_leak)
-
-    def _matching_windows(self, documents: DataFrame, index: Lookup) -> DataFrame:
-        """``(doc_id, place, key, is_loose, values, wording)``; the last is null unless an item has these very words."""
-        widths = sorted({self.window, *index.totals["widths"]})
-        words = texts_of(identified(documents)).select("doc_id", _words(F.col("text")).alias("words"))
-        sized = _templates(words, F.lit(True)).withColumn("width", F.explode(F.lit(widths)))
-        windows = _windows(sized).select("doc_id", "place", "key", "is_loose", "values")
-        likely = windows if index.fits_in_memory else stage(_sifted(windows, index))
-        keys = Lookup(index.table.select("key").distinct(), ("key",), index.n_rows)
-        worded = index.table.selectExpr("item_wording AS words_hash", "item_wording AS wording").distinct()
-        matching = attach(likely, keys, how="left_semi").withColumn("words_hash", F.xxhash64("values"))
-        return attach(matching, Lookup(worded, ("words_hash",), index.n_rows)).drop("words_hash")
-
-    def _item_windows(self, benchmark: DataFrame) -> DataFrame:
-        """Every item's windows, once with names as slots and once, for copies that lost their case, without."""
-        items = benchmark.groupBy(_words(whole_text()).alias("words")).agg(F.min("item_id").alias("item_id"))
-        forms = items.where(F.size("words") >= self.shortest_item).selectExpr(
-            "*", f"least(size(words), {self.window}) AS width", "explode(array(true, false)) AS has_names"
+        return without(documents, self.leaks(documents, benchmark))
+
+    def bare_answers(self, benchmark: DataFrame) -> DataFrame:
+        """``(item_id, text)`` of the items that no document can leak, because they are empty or say too little."""
+        worded = benchmark.select("item_id", "text", plain_words(whole_text()).alias("words"))
+        return worded.where(f"NOT ({self._says_enough})").drop("words")
+
+    @property
+    def _says_enough(self) -> str:
+        return f"size(words) > 2 OR octet_length(array_join(words, '')) >= {max(self.shortest_phrase, 1)}"
+
+    def _word_for_word(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        """Whole copies of the short items, whatever is capitalised in or around them."""
+        short = items.where(F.size("values") <= self.window).where(self._says_enough)
+        phrases = short.groupBy("words").agg(F.expr("min(item_id) AS item_id"), F.expr("max(size(values)) AS n_words"))
+        keyed = phrases.selectExpr("*", "xxhash64(words) AS key", "words[0] AS opener", "size(words) AS width")
+        index = _index(keyed.drop("words"))
+        if not index.n_rows:
+            return _no_leaks(items)
+        words = texts.select("doc_id", plain_words(F.col("text")).alias("symbols")).selectExpr("*", "symbols AS values")
+        hits = attach(stage(_matching_windows(words, index).select("doc_id", "key")), index, how="inner")
+        return hits.selectExpr("doc_id", "item_id", "bigint(n_words) AS n_words", "1D AS share", "false AS altered")
+
+    def _by_template(self, texts: DataFrame, items: DataFrame) -> DataFrame:
+        """How much of each family each document covers, verbatim or in consistent occurrences."""
+        index = _index(self._item_windows(items), n_loose="count_if(is_loose)")
+        if not index.n_rows:
+            return _no_leaks(items)
+        matching = stage(_matching_windows(with_templates(texts), index))
+        verbatim, fitting = _verbatim_hits(matching, index), _consistent_places(_template_hits(matching, index))
+        pairs = verbatim.unionByName(fitting, allowMissingColumns=True).groupBy(*_PAIR).agg(
+            F.expr("size(array_distinct(flatten(collect_set(places)))) AS n_words"),
+            F.expr("size(array_distinct(flatten(collect_set(if(source IS NULL, NULL, places))))) AS n_verbatim"),
+            F.expr("min(source) AS source"),
         )
-        windows = _windows(_templates(forms, F.col("has_names"))).selectExpr(
-            "key",
-            "is_loose",
-            "xxhash64(words) AS item",
-            "item_id",
-            "size(words) AS item_size",
-            "place AS item_place",
-            "values AS item_values",
-            "xxhash64(values) AS item_wording",
-            "slice(kinds, place, width) AS item_kinds",
+        return pairs.selectExpr(
+            "doc_id",
+            "if(source IS NULL, first_id, source.item_id) AS item_id",
+            "bigint(n_words) AS n_words",
+            "n_words / size AS share",
+            "n_verbatim < n_words AS altered",
         )
-        return windows.distinct()
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
 
-def _templates(rows: DataFrame, has_names: Column) -> DataFrame:
-    """Add ``lowered``, ``kinds`` and ``template``, each with one entry for each of the ``words``."""
-
-    def kind(word: Column, lowered: Column) -> Column:
-        # A token begins with a letter or a digit, and only digits sort before the colon.
-        return (
-            F.when((word < ":") | lowered.isin(NUMBER_WORDS), _NUMBER)
-            .when(lowered.isin(UNITS), _UNIT)
-            .when(has_names & (word != lowered) & word.rlike(_CAPITALISED), _NAME)
-            .otherwise(_LITERAL)
+    def _item_windows(self, items: DataFrame) -> DataFrame:
+        """The own windows of all items, with and without case, and the ``size`` that they cover of their family."""
+        listed = items.where(F.size("values") >= self.shortest_template).selectExpr("item_id", f"{_TOKENS} AS tokens")
+        named = listed.selectExpr(
+            "item_id",
+            "xxhash64(tokens.symbol, tokens.slot, tokens.opening) AS family",
+            f"greatest(size(tokens) - {self.window - 1}, 1) AS last_place",
+            f"stack(2, true, tokens, false, {_CASELESS_TOKENS}) AS (has_case, tokens)",
+        )
+        windows = stage(_windows_of_items(named, self.window))
+        places = self._own_places(windows.where("has_case"))
+        started = windows.withColumn("start", F.least("item_place", "last_place"))
+        return started.join(places, ["family", "start"]).drop("start", "last_place", "has_case").distinct()
+
+    def _own_places(self, windows: DataFrame) -> DataFrame:
+        """``(family, start, size, first_id)`` for the own windows. Loose ones are compared among themselves."""
+        marked = windows.groupBy("family", "item_place", "width", "is_loose", F.expr("if(is_loose, wording, key) AS mark"))
+        marks = marked.agg(F.min("item_id").alias("item_id"))
+        sharing = marks.groupBy("mark").agg(F.count_distinct("family").alias("n_families"))
+        starts = joined_back(marks, sharing, "mark").groupBy("family", "item_place", "width", "is_loose").agg(
+            F.min("n_families").alias("n_families"), F.min("item_id").alias("item_id")
+        )
+        family = Window.partitionBy("family")
+        rarest = F.min("n_families").over(Window.partitionBy("family", "is_loose"))
+        rated = starts.repartition("family").withColumn("is_own", F.col("n_families") <= self.max_sharing * rarest)
+        n_new = F.least("width", F.col("item_place") - F.lag("item_place").over(family.orderBy("item_place")))
+        return rated.where("is_own").withColumn("n_new", n_new).select(
+            "family",
+            F.col("item_place").alias("start"),
+            F.sum("n_new").over(family).alias("size"),
+            F.min("item_id").over(family).alias("first_id"),
         )
 
-    def masked(lowered: Column, kind: Column) -> Column:
-        return F.when(kind == _LITERAL, lowered).otherwise(F.element_at(F.lit(list(_PLACEHOLDERS.values())), kind))
-
-    return (
-        rows.withColumn("lowered", F.expr("transform(words, word -> lower(word))"))
-        .withColumn("kinds", F.zip_with("words", "lowered", kind))
-        .withColumn("template", F.zip_with("lowered", "kinds", masked))
-    )
-
-
-def _windows(templates: DataFrame) -> DataFrame:
-    """A row for each window of ``width`` words, with its ``place`` from 1, its ``values`` and its join ``key``.
-
-    A window that is nearly all slots, like a row of a table, fits too much, so its key is its wording. It gets a
-    second, *loose* row with the key of its template, which counts only together with an ordinary window.
-    """
-    placed = templates.selectExpr(
-        "*", "explode(if(size(kinds) >= width, sequence(1, size(kinds) - width + 1), NULL)) AS place"
-    )
-    by_template, by_wording = (f"xxhash64(slice({words}, place, width))" for words in ("template", "lowered"))
-    keys = f"if({_is_ordinary('slice(kinds, place, width)')}, array({by_template}), array({by_wording}, {by_template}))"
-    keyed = placed.selectExpr("*", f"posexplode_outer({keys}) AS (key_number, key)")
-    return keyed.selectExpr("*", "key_number = 1 AS is_loose", "slice(lowered, place, width) AS values")
-
-
-def _is_ordinary(kinds: str, width: str = "width") -> str:
-    """SQL for whether at most two thirds of a window's words are slots."""
-    return f"3 * size(array_remove({kinds}, {_LITERAL})) <= 2 * {width}"
 
+def _no_leaks(items: DataFrame) -> DataFrame:
+    return literal_table(items.sparkSession, [], _LEAKS.format(items.schema["item_id"].dataType.simpleString()))
 
-def _sifted(windows: DataFrame, index: Lookup) -> DataFrame:
-    """The windows that pass a Bloom filter of the index's keys: all that match, and few others.
 
-    An index too large to broadcast is joined by a shuffle, which this spares nearly the whole corpus.
-    """
-    word = F.expr(f"pmod(shiftright(key, 18), {min(index.n_rows + 1, _MAX_FILTER_WORDS)}) AS filter_word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
-    bloom = F.broadcast(index.table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS set_bits")))
-    probed = windows.select("*", word).join(bloom, "filter_word")
-    return probed.where(f"({bits}) & ~set_bits = 0").select(windows.columns)
+def _index(windows: DataFrame, **totals: str) -> Lookup:
+    return Lookup.staged(windows, "key", narrowest="min(width)", widest="max(width)", **totals)
 
 
-def _within_reach(matching: DataFrame, reach: int) -> DataFrame:
-    """The windows without the loose ones that are too far from all other kinds to lie in one item with any."""
-    firm_place = F.when(~F.col("is_loose"), F.col("place"))
-    is_near = F.lit(False)
-    for order in (F.asc("place"), F.desc("place")):
-        nearest = F.last(firm_place, ignorenulls=True).over(Window.partitionBy("doc_id").orderBy(order))
-        is_near |= F.abs(F.col("place") - nearest) < reach
-    return matching.withColumn("is_near", is_near).where("is_near").drop("is_near")
+def _windows_of_items(items: DataFrame, width: int) -> DataFrame:
+    """A row for each window of ``tokens``. It is *loose* if it is nearly all slots, like a row of a table."""
+    placed = items.selectExpr("*", f"explode_outer(sequence(1, greatest(size(tokens) - {width - 1}, 1))) AS first")
+    return placed.withColumn("tokens", F.slice("tokens", "first", F.lit(width))).selectExpr(
+        *items.drop("tokens").columns,
+        "xxhash64(tokens.symbol) AS key",
+        "xxhash64(tokens.value) AS wording",
+        "tokens[0].symbol AS opener",
+        "size(tokens) AS width",
+        "tokens[0].place AS item_place",
+        "tokens.place AS places",
+        "tokens.slot AS slots",
+        "tokens.opening AS openings",
+        "3 * size(array_remove(tokens.slot, 0L)) > 2 * size(tokens) AS is_loose",
+    )
 
 
-def _excerpts(matching: DataFrame, longest_item: int) -> DataFrame:
-    """``(doc_id, windows, excerpt)``: each document's matching windows in a canonical form, and their digest.
+def _matching_windows(texts: DataFrame, index: Lookup) -> DataFrame:
+    """``(doc_id, place, key, values)`` for the windows of ``symbols`` that the index has, in one pass.
 
-    Places count from the first match, and each value becomes the place where it first occurs. Documents
-    that fill the same slots in the same pattern thus have one excerpt, whatever their numbers and names.
+    Where its windows differ in width, a place is tried only with the widths of those that begin like it.
     """
-    window = ["doc_id", "place", "key", "is_loose", "wording"]
-    usable = _within_reach(matching.repartition("doc_id"), longest_item)
-    # From an inner explode, Spark would infer a filter on the values and apply it to every window of the corpus.
-    words = usable.select(*window, F.posexplode_outer("values").alias("ahead", "value"))
-    moved = words.withColumn("place", F.col("place") - F.min("place").over(Window.partitionBy("doc_id")))
-    numbered = moved.withColumn("value", F.min(F.expr("place + ahead")).over(Window.partitionBy("doc_id", "value")))
-    windows = numbered.groupBy(*window).agg(F.expr("sort_array(collect_set(struct(ahead, value))).value AS values"))
-    in_order = F.expr("sort_array(collect_list(struct(place, key, is_loose, wording, values))) AS windows")
-    return windows.groupBy("doc_id").agg(in_order).withColumn("excerpt", F.sha2(F.to_json("windows"), 256))
-
-
-def _hits(windows: DataFrame, index: Lookup) -> DataFrame:
-    """Each window with the item windows that it matches. A loose one is looked for only where an anchor puts it."""
-    firm = attach(windows.where("NOT is_loose").drop("is_loose"), index, how="inner")
+    # From an inner explode, Spark would infer a filter that tokenises every text once more.
+    placed = texts.select("*", F.posexplode_outer("symbols").alias("place", "opener"))
+    if index.totals["narrowest"] == index.totals["widest"]:
+        sized = placed.withColumn("width", F.lit(index.totals["widest"]))
+    else:
+        lane = F.expr(f"xxhash64(opener) & {_LANES - 1} AS lane")
+        sized = placed.select("*", lane).join(F.broadcast(index.table.select(lane, "width").distinct()), "lane")
+    cut = "xxhash64(slice(symbols, place + 1, width)) AS key", "slice(values, place + 1, width) AS values"
+    return among(sized.selectExpr("doc_id", "place", *cut), index)
+
+
+def _verbatim_hits(matching: DataFrame, index: Lookup) -> DataFrame:
+    """The ``places`` of each window that has an item's very words, and as its ``source`` the items that have them."""
+    source = F.expr("struct(count(DISTINCT item_id) AS n_items, min(item_id) AS item_id) AS source")
+    wordings = Lookup.staged(index.table.groupBy("wording", *_PAIR[1:], "places").agg(source), "wording")
+    worded = matching.select("doc_id", F.xxhash64("values").alias("wording"))
+    return attach(worded, wordings, how="inner").drop("wording")
+
+
+def _template_hits(matching: DataFrame, index: Lookup) -> DataFrame:
+    """Each window with the family windows that it fits. A loose one is looked for only where an anchor puts it."""
+    described = index.table.select("key", *_PAIR[1:], "is_loose", "item_place", "places", "slots", "openings").distinct()
+    ordinary = attach(matching, Lookup.staged(described.where("NOT is_loose"), "key"), how="inner")
+    stays = "opening IS NULL OR opening = substring_index(value, ' ', 1)"
+    keeps_openings = f"array_min(zip_with(openings, values, (opening, value) -> {stays}))"
+    firm = ordinary.where(keeps_openings)
     if not index.totals["n_loose"]:
         return firm
-    ordinary = firm.where(_is_ordinary("item_kinds", "size(item_kinds)"))
-    anchors = ordinary.selectExpr("excerpt", "item", "place - item_place AS shift").distinct()
-    expected = anchors.join(index.table.where("is_loose"), "item").withColumn("place", F.expr("item_place + shift"))
-    loose = expected.join(windows.where("is_loose").drop("is_loose"), ["excerpt", "place", "key"])
-    return firm.unionByName(loose.drop("shift"))
+    anchors = firm.selectExpr("doc_id", "family", "place - item_place AS shift").distinct()
+    expected = attach(anchors, Lookup.staged(described.where("is_loose"), "family"), how="inner")
+    loose = expected.withColumn("place", F.expr("item_place + shift")).join(matching, ["doc_id", "place", "key"])
+    return firm.unionByName(loose.where(keeps_openings).drop("shift"))
 
 
-def _covered_words(hits: DataFrame) -> DataFrame:
-    """One row for each word of an item that an excerpt covers, verbatim or in a consistent occurrence.
+def _consistent_places(hits: DataFrame) -> DataFrame:
+    """The ``places`` of its family that each consistent occurrence covers.
 
     Loose windows only add to an occurrence: if they make it inconsistent, it is judged without them.
     """
-    described = hits.selectExpr(
-        *_PAIR,
-        "is_loose",
-        "place - item_place AS shift",
-        "sequence(item_place, item_place + size(values) - 1) AS places",
-        "wording <=> item_wording AS is_verbatim",
-        f"filter(arrays_zip(item_kinds, item_values, values), slot -> slot.item_kinds != {_LITERAL}) AS slots",
-    )
-    occurrences = described.groupBy(*_PAIR, "shift").agg(
-        F.expr("array_distinct(flatten(collect_set(places))) AS matched"),
-        F.expr("array_distinct(flatten(collect_set(if(is_verbatim, places, NULL)))) AS verbatim"),
-        F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
-        F.expr("array_distinct(flatten(collect_set(if(is_loose, NULL, places)))) AS firm"),
-        F.expr("array_distinct(flatten(collect_set(if(is_loose, NULL, slots)))) AS firm_slots"),
+
+    def merged(lists: str, name: str) -> str:
+        return f"array_distinct(flatten(collect_set({lists}))) AS {name}"
+
+    filled = hits.selectExpr(
+        "*", "place - item_place AS shift", "filter(arrays_zip(slots, values), one -> one.slots != 0) AS filled"
     )
-    fitting = f"if({_is_consistent('slots')}, matched, if({_is_consistent('firm_slots')}, firm, array()))"
-    altered = f"array_except({fitting}, verbatim)"
-    parts = occurrences.selectExpr(*_PAIR, f"stack(2, true, verbatim, false, {altered}) AS (is_verbatim, places)")
-    words = parts.select(*_PAIR, "is_verbatim", F.explode("places").alias("word"))
-    return words.groupBy(*_PAIR, "word").agg(F.expr("any(is_verbatim) AS is_verbatim"))
+    lists = [merged(name, name) for name in ("places", "filled")]
+    firm_lists = [merged(f"if(is_loose, NULL, {name})", f"firm_{name}") for name in ("places", "filled")]
+    occurrences = filled.groupBy(*_PAIR, "shift").agg(*map(F.expr, lists + firm_lists))
+    places = f"CASE WHEN {_is_consistent('filled')} THEN places WHEN {_is_consistent('firm_filled')} THEN firm_places END"
+    return occurrences.selectExpr(*_PAIR, f"{places} AS places")
 
 
-def _is_consistent(slots: str) -> str:
+def _is_consistent(filled: str) -> str:
     """SQL for whether the values that an item repeats are repeated, and its different names stay different."""
-    names = f"filter({slots}, slot -> slot.item_kinds = {_NAME})"
-    repeats_stay = f"size(array_distinct({slots}.item_values)) = size({slots})"
+    names = f"filter({filled}, one -> one.slots < 0)"
+    repeats_stay = f"size(array_distinct({filled}.slots)) = size({filled})"
     return f"{repeats_stay} AND size(array_distinct({names}.values)) = size({names})"

@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Lookup
+from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import stage
 
+# A Bloom filter has at most this many 64-bit words, which take 32 MB as a table.
+_MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_FILTER_WORD = 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short name that changes whenever a file of these tables is added, removed or rewritten."""
+    files = spark.read.load([f"{data_dir}/{name}.parquet" for name in names], "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("lower(hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)))").first()[0]
+
+
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -38,6 +48,23 @@ def joined_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     return rows.join(stage(totals), key, how)
 
 
+def among(rows: DataFrame, index: Lookup, exact: bool = True) -> DataFrame:
+    """The rows whose 64-bit hash ``key`` is in the index; unless ``exact``, a few others may come along.
+
+    An index that is too large to broadcast is stood in for by a Bloom filter of bounded size. Only the rows that
+    pass it are shuffled, and only if the result must be exact.
+    """
+    keys = Lookup(index.table.select("key"), ("key",), index.n_rows)
+    if keys.fits_in_memory:
+        return attach(rows, keys, how="left_semi")
+    n_words = min(index.n_rows // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright(key, 18), {n_words}) AS filter_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
+    bloom = F.broadcast(keys.table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS set_bits")))
+    likely = rows.select("*", word).join(bloom, "filter_word").where(f"({bits}) & ~set_bits = 0").select(rows.columns)
+    return attach(stage(likely), keys, how="left_semi") if exact else likely
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The identified rows, unchanged, whose ``doc_id`` is not in ``unwanted``."""
     return _filtered(documents, unwanted, "left_anti")

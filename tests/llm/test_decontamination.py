@@ -1,11 +1,14 @@
 """Benchmark leaks, verbatim and with other values in their slots. The questions are made up for these tests."""
 
+import random
+
 import pytest
 
 from halfstar.llm import decontamination
 from halfstar.llm.decontamination import Decontaminator
 from halfstar.session import literal_table
-from tests.llm.corpus import documents, edited, prose, with_clashes
+from tests.llm import plain_leaks
+from tests.llm.corpus import documents, edited, prose, with_clashes, words
 from tests.support import plan_of, rows_of, session_settings, watching_actions
 
 QUESTION = (
@@ -84,24 +87,83 @@ def test_a_run_of_other_numbers_continues_an_anchored_occurrence(spark):
     assert rows_of(found) == [(1, 1, 13, 1.0, True), (4, 2, 22, 1.0, True), (5, 2, 19, 19 / 22, True)]
 
 
-def test_a_shared_preamble_meets_the_items_once_for_all_its_documents(spark, monkeypatch):
-    preamble = prose(14, 0)
-    items = [(n, f"{preamble} {prose(10, n)}") for n in range(1, 51)]
-    # The fifteenth word is a name everywhere, and each document has one that no item has.
-    texts = {n: f"{prose(n % 17, n)} {preamble} X{prose(1, n).lower()}" for n in range(100, 300)}
-    texts[1] = inside(items[6][1])
-    n_hits, covered_words = [], decontamination._covered_words
-
-    def counted(hits):
-        n_hits.append(hits.count())
-        return covered_words(hits)
-
-    monkeypatch.setattr(decontamination, "_covered_words", counted)
-    few = Decontaminator().leaks(documents(spark, {n: texts[n] for n in (1, 100)}), benchmark(spark, items))
-    report = Decontaminator().report(documents(spark, texts), benchmark(spark, items))
-    assert n_hits[0] == n_hits[1]
-    assert rows_of(few.select("doc_id", "item_id")) == [(doc_id, n) for doc_id in (1, 100) for n in range(1, 51)]
-    assert rows_of(report) == [(1, True, 50, 7, 1, False), *((n, True, 50, 1, 15 / 24, True) for n in range(100, 300))]
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    chinese, short = "一列火车以每小时六十公里的速度行驶，三小时后走了多远？", "Define anisotropic magnetoresistance precisely."
+    items = benchmark(spark, [(1, chinese), (2, short), (3, "Who is Jo Lund"), (4, "Yes"), (5, None), (6, "光合作用")])
+    leaking = {1: f"请回答{chinese}谢谢", 2: inside(f"Exercise {short.title()}"), 3: inside("Who is Jo Lund"), 6: "是光合作用吗"}
+    clean = {11: "一列火车进站了。", 12: "Define anisotropic magnetoresistance loosely.", 13: "Who is Jo Berg? Yes."}
+    frame = documents(spark, leaking | clean)
+    found = Decontaminator().leaks(frame, items)
+    assert rows_of(found.drop("n_words")) == [(n, n, 1.0, False) for n in leaking]
+    assert rows_of(Decontaminator().bare_answers(items)) == [(4, "Yes"), (5, None)]
+    assert rows_of(Decontaminator(shortest_phrase=0).leaks(frame, items.where("item_id = 4"))) == [(13, 4, 1, 1.0, False)]
+
+
+def test_slots_may_change_their_length_but_common_words_are_no_names(spark):
+    apples = "{0} has {1} apples and buys 4 more. How many apples does {0} have now?"
+    items = [
+        (1, apples.format("Tom", 3)),
+        (2, "Who is the author of Hamlet?"),
+        (3, "What is the capital of France?"),
+        (4, "Water boils at 100 degrees at sea level."),
+        (5, "Mark owes Ida 5 coins, so what does Mark pay back?"),
+    ]
+    texts = {
+        1: inside(apples.format("Mary Ann", "forty-two")),
+        4: "Water boils at 212 degrees at sea level.",
+        5: "Jean-Luc owes Bo 2 million coins, so what does Jean-Luc pay back?",
+        11: apples.format("Mary Ann", 3).replace("does Mary Ann", "does Mary Lou").replace("4", "5"),
+        12: "She is the author of Winter Gardens, a cookbook.",
+        13: "Sacramento is the capital of California.",
+        14: "Ethanol boils at 78 degrees at sea level, unlike water: water, water, water.",
+        15: "on your mark, mark the mark",
+    }
+    found = Decontaminator().leaks(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found.drop("n_words")) == [(n, n, 1.0, True) for n in (1, 4, 5)]
+
+
+@pytest.mark.parametrize("wording", [lambda n: prose(10, n), lambda n: f"Kim adds {n} to {n + 7} and halves the sum."])
+def test_items_on_one_instruction_cost_their_number_and_the_instruction_leaks_none(spark, monkeypatch, wording):
+    preamble, n_hits, hits = prose(16, 0), [], decontamination._consistent_places
+    monkeypatch.setattr(decontamination, "_consistent_places", lambda found: n_hits.append(found.count()) or hits(found))
+    others = [(-n, f"{preamble} {prose(12, 1000 + n)}") for n in range(1, 5)]
+    quoting = {-n: f"{prose(n % 17, n)} {preamble} X{prose(1, n).lower()}" for n in range(2000, 2200)}
+    for n_items in (100, 400):
+        items = [(n, f"{preamble} {wording(n)}") for n in range(1, n_items + 1)]
+        texts = {n: inside(text) for n, text in items} | quoting
+        found = Decontaminator().leaks(documents(spark, texts), benchmark(spark, items + others))
+        assert rows_of(found.drop("n_words")) == [(n, n, 1.0, False) for n, _ in items]
+    assert n_hits[1] <= 4.1 * n_hits[0]
+
+
+def test_leaks_equal_a_plain_search_on_questions_with_random_values(spark):
+    draw = random.Random(3)
+    values = {
+        "ab": ["Tom", "Sue", "Mary Ann", "Jean-Luc", "Zoë"],
+        "xyz": ["3", "12", "1,200.5", "seven", "forty-two", "2 million"],
+        "u": ["km", "miles", "hours"],
+    }
+
+    def filled(template, n_slips=0):
+        chosen = {slot: draw.choice(options) for slots, options in values.items() for slot in slots}
+        for slot in draw.sample("abx", n_slips):
+            template = template.replace(f"{{{slot}}}", "99" if slot == "x" else "Raj", 1)
+        return template.format(**chosen)
+
+    def invent(seed):
+        parts = [f"{{{draw.choice('abxyzu')}}}," if draw.random() < 0.35 else word for word in words(14 + 2 * seed, seed)]
+        return f"Suppose {words(1, seed)[0]} {' '.join(parts)}?"
+
+    templates = {n: invent(n) for n in range(8)}
+    items, texts = {n: filled(template) for n, template in templates.items()}, {0: "suppose " * 200}
+    for doc_id in range(1, 160):
+        n = draw.randrange(8)
+        copy = draw.choice([items[n], *(filled(templates[n], n_slips) for n_slips in (0, 0, 1))]).split()
+        part = copy if doc_id % 2 else copy[draw.randint(0, 6) : len(copy) - draw.randint(0, 9)]
+        texts[doc_id] = f"{prose(4, doc_id)} {' '.join(part)}".replace("Suppose", draw.choice(["Suppose", "Maybe"]))
+    expected = plain_leaks.leaks(texts, items)
+    assert 30 < len(expected) < 130 and {row[4] for row in expected} == {True, False}
+    assert rows_of(Decontaminator().leaks(documents(spark, texts), benchmark(spark, list(items.items())))) == expected
 
 
 def test_no_step_leaves_the_jvm(spark):
