@@ -8,7 +8,8 @@ start earlier: in a document with a smaller id, or earlier in the same one.
 2. The other windows have to meet their equals from all other shards. A window's *anchor* is the least
    hash of any short string inside it, so equal windows have equal anchors, and so do most neighbours.
    A run of windows with one anchor travels as one *segment* of text to the bucket of that anchor. That
-   moves the text about 3.5 times, where single windows would move it ``length`` times.
+   is about 3.5 times the text before compression, where single windows would be ``length`` times.
+   Segments travel in parcels: in one hop up to about 32 GB of text, and in two up to 256 TB.
 3. A bucket drops copies of segments and segments that are alone with their anchor. It cuts the rest
    into shards in corpus order and merges their suffix arrays one by one: a window that binary search
    finds in the merged array is a repeat, and one that it does not find is inserted.
@@ -28,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm import arrays, suffix_arrays
+from halfstar.llm import arrays, parcels, suffix_arrays
 from halfstar.llm.tables import identified
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import stage
@@ -36,26 +37,28 @@ from halfstar.sources.scratch import stage
 _ANCHOR_BYTES = 24
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _TEXT_BYTES_PER_TASK = 256 << 20
-_BUFFER_BYTES = 24 << 20
 
 # Crowded anchors are spotted in a sample. The sample only steers where windows go; it never decides a result.
 _CROWDED_SAMPLE_HITS = 200
 _MAX_CROWDED_ANCHORS = 100_000
 
-_SEGMENTS = "doc_id BIGINT, start INT, bytes BINARY, anchor BIGINT"
-_SPANS = "doc_id BIGINT, start INT, end INT"
-_PARCELS = "bucket INT, parcel BINARY"
+_SEGMENTS = "doc_id BIGINT, start INT, size INT, bytes BINARY, anchor BIGINT"
+_SPANS = "doc_id BIGINT, start INT, size INT"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 100, shard_bytes: int = 1 << 18, crowded_segments: int = 50_000
+    documents: DataFrame,
+    length: int = 100,
+    shard_bytes: int = 1 << 18,
+    crowded_segments: int = 50_000,
+    fan_out: int = parcels.Route.fan_out,
 ) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)``: each text without the bytes that a repeated window covers.
 
     ``removed`` lists the longest removed byte ranges, ends exclusive. ``kept`` is binary, because a cut
     can fall inside a character. Windows are judged on the input and may overlap their earlier copy.
-    ``shard_bytes`` and ``crowded_segments`` bound the memory of a task and do not change the result.
+    ``shard_bytes``, ``crowded_segments`` and ``fan_out`` bound the work of a task and do not change the result.
 
     A null text is empty, and a text shorter than ``length`` stays whole. A long text is spread over
     several shards. Rows without an id are left out. A repeated row is one document: it does not count
@@ -64,6 +67,8 @@ def remove_repeats(
     """
     if not 8 <= length <= shard_bytes // 2 or shard_bytes > suffix_arrays.MAX_SHARD_BYTES:
         raise ValueError(f"Need 8 <= length <= shard_bytes / 2 and shard_bytes <= {suffix_arrays.MAX_SHARD_BYTES}")
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     texts = identified(documents).selectExpr(
         "CAST(doc_id AS BIGINT) AS doc_id", "CAST(coalesce(text, '') AS BINARY) AS bytes"
     )
@@ -71,16 +76,16 @@ def remove_repeats(
     n_tasks = max(shuffle_partitions(texts.sparkSession), math.ceil(n_bytes / _TEXT_BYTES_PER_TASK))
     n_buckets = n_tasks * max(1, math.ceil(n_bytes / n_tasks / _TEXT_BYTES_PER_BUCKET))
     pieces = _pieces(texts, length, shard_bytes)
-    finder = _RepeatFinder(length, shard_bytes, n_buckets)
+    finder = _RepeatFinder(length, shard_bytes, parcels.Route(n_buckets, fan_out))
     finder = replace(finder, crowded=_crowded_anchors(pieces, finder, crowded_segments))
 
-    def merge(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in finder.merge_bucket(parcels):
+    def merge(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in finder.merge_bucket(bucket):
             yield from spans.to_batches()
 
-    parcels = pieces.mapInArrow(finder.sort_shards, _PARCELS).repartitionById(n_tasks, "bucket")
-    spans = stage(parcels.groupBy("bucket").applyInArrow(merge, _SPANS))
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    posted = pieces.mapInArrow(finder.sort_shards, parcels.SCHEMA)
+    spans = stage(finder.route.deliver(posted, n_tasks).applyInArrow(merge, _SPANS))
+    per_document = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, start + size AS end)) AS spans"))
     return texts.join(per_document, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
 
 
@@ -137,8 +142,9 @@ class _Shard:
         firsts, ends = arrays.runs(windows, np.flatnonzero(arrays.changes(anchors)))
         sizes = ends - firsts + self.length - 1
         text = arrays.binary_array(self.data[arrays.counting(sizes, firsts)], arrays.offsets_of(sizes))
+        contents = {"bytes": text, "anchor": anchors[firsts]}
         doc_ids, starts = self._locate(firsts)
-        return pa.table({"doc_id": doc_ids, "start": starts, "bytes": text, "anchor": anchors[firsts]})
+        return pa.table({"doc_id": doc_ids, "start": starts, "size": sizes.astype(np.int32), **contents})
 
     def differ(self, positions: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether two positions are different places of the corpus. A repeated row brings one place twice."""
@@ -156,7 +162,7 @@ class _RepeatFinder:
 
     length: int
     shard_bytes: int
-    n_buckets: int
+    route: parcels.Route
     crowded: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def all_segments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,28 +178,20 @@ class _RepeatFinder:
             spans.append(shard.spans(repeated))
             segments.append(shard.segments(shard.is_window & ~repeated, self._anchors(shard.data)))
             buffered += spans[-1].nbytes + segments[-1].nbytes
-            if buffered > _BUFFER_BYTES:
+            if buffered > parcels.BUFFER_BYTES:
                 yield from self._post(spans, segments)
                 spans, segments, buffered = [], [], 0
         if segments:
             yield from self._post(spans, segments)
 
-    def merge_bucket(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def merge_bucket(self, bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """The repeats among one bucket's segments. Copies are dropped on arrival, so they take no memory."""
-        held, unchecked = [], 0
-        for table in _unpack(parcels):
-            if "bytes" not in table.column_names:
-                yield table
-                continue
-            held.append(table)
-            unchecked += table.nbytes
-            if unchecked > _BUFFER_BYTES:
-                distinct, copies = _without_copies(held)
-                held, unchecked = [distinct], 0
-                yield copies
-        if held:
-            distinct, copies = _without_copies(held)
-            yield copies
+        distinct = None
+        for table in parcels.unpack(bucket):
+            if "bytes" in table.column_names:
+                distinct, table = _without_copies([table] if distinct is None else [distinct, table])
+            yield table.select(["doc_id", "start", "size"])
+        if distinct is not None:
             _, anchor, n_segments = np.unique(distinct["anchor"].to_numpy(), return_inverse=True, return_counts=True)
             yield from self._merge_shards(distinct.filter(n_segments[anchor] > 1))
 
@@ -237,33 +235,9 @@ class _RepeatFinder:
     def _post(self, spans: list[pa.Table], segments: list[pa.Table]) -> Iterator[pa.RecordBatch]:
         """Send segments to their anchor's bucket, where 32 bits of it suffice. Spans only pass through a bucket."""
         distinct, copies = _without_copies(segments)
-        anchors = distinct["anchor"].to_numpy()
-        yield from self._pack(distinct.set_column(3, "anchor", pa.array(anchors.astype(np.int32))), anchors)
+        yield from self.route.post(distinct, distinct["anchor"].to_numpy())
         found = pa.concat_tables([*spans, copies])
-        yield from self._pack(found, found["doc_id"].to_numpy())
-
-    def _pack(self, table: pa.Table, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The rows for each bucket as one compressed Arrow stream."""
-        if not table.num_rows:
-            return
-        buckets = (arrays.mix(keys.view(np.uint64)) % np.uint64(self.n_buckets)).astype(np.int32)
-        table = table.take(np.argsort(buckets, kind="stable")).combine_chunks()
-        buckets, counts = arrays.sorted_counts(buckets)
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        parcels = []
-        for first, count in zip(arrays.offsets_of(counts)[:-1], counts, strict=True):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-                writer.write_table(table.slice(first, count))
-            parcels.append(sink.getvalue().to_pybytes())
-        yield pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for batch in batches:
-        for parcel in batch["parcel"]:
-            yield pa.ipc.open_stream(parcel.as_py(), options=options).read_all()
+        yield from self.route.post(found, found["doc_id"].to_numpy())
 
 
 def _without_copies(tables: list[pa.Table]) -> tuple[pa.Table, pa.Table]:
@@ -275,12 +249,12 @@ def _without_copies(tables: list[pa.Table]) -> tuple[pa.Table, pa.Table]:
     order = np.lexsort((starts, doc_ids, codes))
     earliest = order[arrays.changes(codes[order])][codes]
     later = (doc_ids != doc_ids[earliest]) | (starts != starts[earliest])
-    sizes = pc.binary_length(segments["bytes"]).to_numpy()
+    sizes = segments["size"].to_numpy()
     return segments.filter(earliest == np.arange(len(codes))), _span_table(doc_ids[later], starts[later], sizes[later])
 
 
 def _span_table(doc_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    return pa.table({"doc_id": doc_ids, "start": starts, "end": (starts + sizes).astype(np.int32)})
+    return pa.table({"doc_id": doc_ids, "start": starts, "size": sizes.astype(np.int32)})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
