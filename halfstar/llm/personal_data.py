@@ -8,7 +8,12 @@ information as a share of the entity's information content::
     log(P(entity | term) / P(entity)) / log(1 / P(entity))
 
 It is 0 for a term that says nothing about the entity, and 1 for a term that implies it. The probabilities
-are shares of the documents of the corpus. Everything here is built-in Spark functions.
+are shares of the documents of the corpus.
+
+A document's terms are not paired with all its entities. Pairs that share just this document are settled by
+its rarest entity alone. A pair that recurs also occurs outside the entity's *home*, its document with the most
+entities, so it is found there and only looked up at home. A directory thus costs its length and not the square.
+Everything here is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import identified, joined_back, only, texts_of, whole_text, without
-from halfstar.sources.scratch import release, stage, stage_with_totals
+from halfstar.operators.joins import Lookup
+from halfstar.sources.scratch import scratch_scope, stage, stage_with_totals
 
 # The kinds of entity and their shapes. Possessive repeats and the look-behinds change no match; they keep
 # the search linear and off the stack in long runs of letters or digits.
@@ -44,6 +50,7 @@ _IS_VALID = f"""CASE kind
     WHEN 'phone' THEN length(digits) BETWEEN 9 AND 15
     ELSE true END"""
 _PLACE = ["doc_id", "start", "end", "byte_start", "byte_end"]
+_TOLD = ["doc_id", "entity", "clue", "n_clue", "information"]
 _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>)"
 
 
@@ -56,6 +63,9 @@ class Sanitiser:
     ``stem_letters`` if that stem's own disclosure is below the bound, and else *removed*. That holds for all its
     occurrences in the documents that hold the entity, so a document without an entity is never changed.
 
+    A disclosure equal to the bound reaches it. Where spans overlap, the one that starts first is replaced first; of
+    two that start together the longer one wins, and of two equal ones the kind that comes first by name.
+
     A null text has no spans and stays null, and long texts are searched whole. Rows without an id are left
     out. Each copy of a repeated row gets the same result. Other columns never matter, whatever their names,
     and an empty table gives no rows.
@@ -95,45 +105,66 @@ class Sanitiser:
     def _spans(self, documents: DataFrame) -> DataFrame:
         """Every span with its ``kind`` and ``replacement``."""
         texts = texts_of(identified(documents))
-        suspects = stage(texts.where(_has_candidate(F.col("text"))).dropDuplicates(["doc_id"]))
-        mentions = stage(_mentions(suspects))
-        pairs = self._possible_pairs(texts, suspects, mentions)
-        verdicts = stage(self._telling_terms(pairs))
-        words = _matches(suspects.join(verdicts, "doc_id", "left_semi"), {"term": _TERM})
-        terms = words.select(*_PLACE, F.lower("value").alias("term")).join(verdicts, ["doc_id", "term"])
-        entities = mentions.select(*_PLACE, "kind", F.expr("concat('[', upper(kind), ']') AS replacement"))
-        both = entities.union(terms.select(*_PLACE, "kind", "replacement"))
-        outermost = _with_reach(both).where(F.col("kind").isin(*PATTERNS) | (F.col("byte_end") > F.col("reach")))
-        spans = stage(outermost)
-        release(suspects, mentions, pairs, verdicts)
-        return spans
-
-    def _possible_pairs(self, texts: DataFrame, suspects: DataFrame, mentions: DataFrame) -> DataFrame:
-        """A staged row for each document, entity and clue in it that is rare enough to disclose the entity.
-
-        A clue is a term or a stem. It shares at most ``min(n_clue, n_entity)`` documents with an entity, so
-        a pair that stays below the bound even then need not be counted.
-        """
+        with scratch_scope(documents.sparkSession) as keep:
+            suspects = stage(texts.where(_has_candidate(F.col("text"))).dropDuplicates(["doc_id"]))
+            mentions = stage(_mentions(suspects))
+            clues, n_documents = self._counted_clues(suspects.join(mentions, "doc_id", "left_semi"), texts)
+            information = F.log(F.lit(n_documents) / F.col("n_entity"))
+            entities = stage(_distinguishable_entities(mentions).withColumn("information", information))
+            told = self._told_once(clues, entities).unionByName(self._told_by_recurring(clues, entities))
+            verdicts = stage(self._verdicts(stage(told)))
+            words = _matches(suspects.join(verdicts, "doc_id", "left_semi"), {"term": _TERM})
+            terms = words.select(*_PLACE, F.lower("value").alias("term")).join(verdicts, ["doc_id", "term"])
+            masked = mentions.select(*_PLACE, "kind", F.expr("concat('[', upper(kind), ']') AS replacement"))
+            both = _with_reach(masked.union(terms.select(*_PLACE, "kind", "replacement")))
+            return keep(stage(both.where(F.col("kind").isin(*PATTERNS) | (F.col("byte_end") > F.col("reach")))))
+
+    def _counted_clues(self, holders: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+        """``(doc_id, clue, n_clue)`` for the terms and stems of ``holders``, and the number of documents in all."""
         copies, totals = stage_with_totals(texts.groupBy("doc_id").count(), n_documents="count(*)")
         repeated = copies.where("count > 1")
         once_each = without(texts, repeated).union(only(texts, repeated).distinct())
         per_clue = self._clues(once_each).groupBy("clue").agg(F.count("*").alias("n_clue"))
-        clues = joined_back(self._clues(suspects.join(mentions, "doc_id", "left_semi")), per_clue, "clue")
-        information = F.log(F.lit(totals["n_documents"]) / F.col("n_entity"))
-        entities = _distinguishable_entities(mentions).withColumn("information", information)
-        pairs = stage(clues.join(entities, "doc_id").where(self._discloses(F.least("n_clue", "n_entity"))))
-        release(copies)
-        return pairs
-
-    def _telling_terms(self, pairs: DataFrame) -> DataFrame:
-        """``(doc_id, term, kind, replacement)`` for the terms that disclose an entity of their document."""
-        counted = pairs.groupBy("entity", "clue", "n_clue", "information").agg(F.count("*").alias("n_both"))
-        telling = stage(counted.where(self._discloses(F.col("n_both"))).select("entity", "clue"))
-        held = pairs.where(~F.col("clue").endswith("*")).selectExpr("doc_id", "entity", "clue AS term")
-        terms = held.join(telling.toDF("entity", "term"), ["entity", "term"], "left_semi")
-        stems = telling.selectExpr("entity", "clue AS stem", "true AS stem_tells")
-        judged = terms.withColumn("stem", self._stem(F.col("term"))).join(stems, ["entity", "stem"], "left")
-        verdicts = judged.groupBy("doc_id", "term", "stem").agg(F.count("stem_tells").alias("n_told"))
+        return stage(joined_back(self._clues(holders), per_clue, "clue")), totals["n_documents"]
+
+    def _told_once(self, clues: DataFrame, entities: DataFrame) -> DataFrame:
+        """The clues that disclose their document's rarest entity even if the two share no other document."""
+        rarest = entities.groupBy("doc_id").agg(F.max("information").alias("information"))
+        told = clues.join(rarest, "doc_id").where(self._discloses(F.lit(1)))
+        return told.withColumn("entity", F.lit(None).cast("string")).select(*_TOLD)
+
+    def _possible_pairs(self, clues: DataFrame, entities: DataFrame) -> DataFrame:
+        """A staged row for each entity, document other than its home, and clue there that could disclose it.
+
+        A clue shares at most ``min(n_clue, n_entity)`` documents with an entity, so a pair that stays below the
+        bound even then need not be counted.
+        """
+        pairs = clues.where("n_clue > 1").join(entities.where("doc_id != home"), "doc_id")
+        return stage(pairs.where(self._discloses(F.least("n_clue", "n_entity"))))
+
+    def _told_by_recurring(self, clues: DataFrame, entities: DataFrame) -> DataFrame:
+        """The counted pairs that reach the bound, in each of their documents."""
+        pairs = self._possible_pairs(clues, entities)
+        away = pairs.groupBy("entity", "clue", "n_clue", "information", "home").agg(F.count("*").alias("n_away"))
+        at_home = away.join(clues.selectExpr("doc_id AS home", "clue", "doc_id"), ["home", "clue"], "left")
+        telling = stage(at_home.where(self._discloses(F.expr("n_away + int(doc_id IS NOT NULL)"))).select(*_TOLD))
+        return pairs.join(telling, ["entity", "clue"], "left_semi").select(*_TOLD).union(identified(telling))
+
+    def _verdicts(self, told: DataFrame) -> DataFrame:
+        """``(doc_id, term, kind, replacement)`` for the terms that disclose an entity of their document.
+
+        A stem is no way out if it discloses one of the same entities: one that was counted for both, or the
+        rarest that the stem discloses, if a single shared document is enough for the term to disclose that.
+        """
+        is_stem = F.col("clue").endswith("*")
+        stems = told.where(is_stem).selectExpr("doc_id", "entity", "clue AS stem", "information")
+        rarest = stems.groupBy("doc_id", "stem").agg(F.max("information").alias("information"))
+        counted = stems.selectExpr("doc_id", "entity", "stem", "true AS is_counted")
+        terms = told.where(~is_stem).selectExpr("doc_id", "entity", "clue AS term", "n_clue")
+        stemmed = terms.withColumn("stem", self._stem(F.col("term")))
+        judged = stemmed.join(counted, ["doc_id", "entity", "stem"], "left").join(rarest, ["doc_id", "stem"], "left")
+        stem_tells = F.col("is_counted") | self._discloses(F.lit(1))
+        verdicts = judged.groupBy("doc_id", "term", "stem").agg(F.count_if(stem_tells).alias("n_told"))
         is_safe = "stem IS NOT NULL AND n_told = 0"
         return verdicts.selectExpr(
             "doc_id",
@@ -166,14 +197,16 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _distinguishable_entities(mentions: DataFrame) -> DataFrame:
-    """``(entity, doc_id, n_entity)``, where one entity stands for all that occur in the very same documents.
+    """``(entity, doc_id, n_entity, home)``, where one entity stands for all that occur in the very same documents.
 
     The same terms disclose them all, so a directory does not pair each of its addresses with each of its names.
     """
     held = mentions.select("entity", "doc_id").distinct()
     fingerprint = F.expr("struct(min(doc_id), max(doc_id), bit_xor(xxhash64(doc_id))) AS documents")
-    per_entity = held.groupBy("entity").agg(F.count("*").alias("n_entity"), fingerprint)
-    chosen = per_entity.groupBy("n_entity", "documents").agg(F.min("entity").alias("entity"))
+    crowded = held.withColumn("n_held", F.count("*").over(Window.partitionBy("doc_id")))
+    home = F.expr("max(struct(n_held, doc_id)).doc_id AS home")
+    per_entity = crowded.groupBy("entity").agg(F.count("*").alias("n_entity"), fingerprint, home)
+    chosen = per_entity.groupBy("n_entity", "documents", "home").agg(F.min("entity").alias("entity"))
     return joined_back(held, chosen.drop("documents"), "entity")
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.personal_data import PATTERNS, Sanitiser
 from tests.llm import brute_force
@@ -83,6 +85,41 @@ def test_a_directory_loses_every_name_without_pairing_it_with_every_address(spar
     assert cleaned.where("doc_id = 1").first().text.split("; ") == ["[REMOVED] at [EMAIL]"] * len(entries)
 
 
+def added_spans(sanitiser, frame):
+    found = sanitiser.find(frame).collect()
+    return {doc_id: [tuple(span) for span in spans if span.kind not in PATTERNS] for doc_id, spans in found}
+
+
+def test_a_directory_whose_addresses_recur_costs_its_length(spark, monkeypatch):
+    n_pairs, possible_pairs = [], Sanitiser._possible_pairs
+
+    def counted(*arguments):
+        pairs = possible_pairs(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(Sanitiser, "_possible_pairs", counted)
+    for length in (100, 400):
+        entries = {n: f"{name} at {n}@example.org" for n, name in enumerate(words(length, 1))}
+        texts = entries | {-1: "; ".join(entries.values())}
+        expected = {key: sorted(spans) for key, spans in brute_force.telling_spans(texts).items()}
+        assert added_spans(Sanitiser(), documents(spark, texts)) == expected
+    assert 0 < n_pairs[1] <= 5 * n_pairs[0]
+
+
+@pytest.mark.parametrize("bound", [0.9, 0.6])
+def test_terms_equal_brute_force_where_entities_and_words_overlap_at_random(spark, bound):
+    draw, vocabulary = random.Random(4), words(160, 4)
+    texts = {}
+    for doc_id in range(150):
+        people = draw.sample(range(80), draw.choice([0, 0, 1, 1, 2, 6]))
+        parts = [f"10.0.0.{n}," for n in people] + [vocabulary[n] for n in people if draw.random() < 0.7]
+        texts[doc_id] = " ".join(parts + draw.sample(vocabulary, 2))
+    expected = {key: sorted(spans) for key, spans in brute_force.telling_spans(texts, bound).items()}
+    assert {span[0] for spans in expected.values() for span in spans} == {"generalised", "removed"}
+    assert added_spans(Sanitiser(max_disclosure=bound), documents(spark, texts)) == expected
+
+
 def test_the_bound_on_disclosure_decides(spark):
     # Of 32 documents, 2 have the address and 4 the word: its disclosure is log(8) / log(16) = 0.75.
     texts = dict.fromkeys(range(32), "other") | {0: "fox 10.0.0.1", 1: "10.0.0.1 fox", 2: "fox", 3: "fox"}
