@@ -1,150 +1,117 @@
-"""Judging URLs by rules, and where no rule fits, by what the rules teach about the words in a URL.
+"""Judging URLs by rules, and where no rule fits, by multinomial naive Bayes on their host words and path tokens.
 
-Host names run words together, as in ``cheapcasinochips.example``. A unigram model of a text corpus
-splits them by the Viterbi algorithm. Multinomial naive Bayes then learns from the URLs that rules
-decide which host words and path tokens speak for blocking.
+The model learns from three kinds of example: labelled URLs, the name of each site that a rule decides whole, and
+the URLs that rules decide. The last teach only what their rule leaves open. That a rule for ``example.com/en/``
+blocks a million pages says nothing about ``/en/`` on other sites.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.host_words import digest, segment_hosts
 from halfstar.llm.tables import whole_text
 from halfstar.operators.joins import Lookup, attach
-from halfstar.sources.scratch import stage, stage_with_totals
+from halfstar.sources.scratch import scratch_scope, stage, stage_with_totals
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# A label of a real host has at most 63 characters; a longer run is segmented in stretches of that length.
-_HOST_RUN = r"\p{L}{1,63}"
 _PATH_TOKEN = r"\p{L}+|[0-9]"
-# The log-probability that each letter costs a word the corpus does not know.
-_UNKNOWN_LETTER = -math.log(10)
 
 
 def visible_text(html: Column) -> Column:
-    """A page's text without its tags, which is enough for counting words."""
-    return F.regexp_replace(html, r"<[^<>]*+>", " ")
+    """A page's text without its tags, comments, scripts and styles, which is enough for counting words."""
+    return F.regexp_replace(html, r"(?is)<(?:(script|style)\b.*?(?:</\1\s*+>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)", " ")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, corpus: DataFrame) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, corpus: DataFrame, labelled: DataFrame | None = None, block_above: float = 0.8
+) -> DataFrame:
     """``(page_id, host, path, rule, verdict, block_probability, host_words)`` for every row of ``(page_id, url)``.
 
     A rule ``(host, path, verdict)`` fits its host and all subdomains if the URL's path starts with its own.
-    The longest rule wins, and blocking wins a tie. Without a rule, a URL is blocked if its
-    ``block_probability`` is above one half. ``corpus`` has the ``text`` whose words split the hosts. The
-    model counts each distinct host and path once, so a page fetched a million times does not swamp it.
-
-    A null URL or one without ``://`` has an empty host and path and is judged by the prior. If the rules
-    decide no URL, all are allowed. Every row gives one row, also if it is repeated or its id is null, and
-    long URLs count whole. Other columns are ignored, and an empty table gives no rows.
-    """
-    url = whole_text("url")
-    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower())
-    parsed = pages.select("page_id", host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"))
-    addresses, totals = stage_with_totals(
-        _with_rules(parsed.select("host", "path").distinct(), rules),
-        blocked=f"count_if(ruling = '{BLOCK}')",
-        allowed=f"count_if(ruling = '{ALLOW}')",
-    )
-    hosts = Lookup.staged(segment_hosts(addresses.select("host").distinct(), corpus), "host")
-    prior = math.log((totals["blocked"] + 1) / (totals["allowed"] + 1))
-    scored = _with_evidence(attach(addresses, hosts))
-    probability = 1 / (1 + F.exp(-(F.col("evidence") + prior)))
-    verdict = F.coalesce("ruling", F.when(probability > 0.5, BLOCK).otherwise(ALLOW))
-    judged = scored.select(
-        "host", "path", "rule", verdict.alias("verdict"), probability.alias("block_probability"), "host_words"
-    )
-    return parsed.join(stage(judged), ["host", "path"]).select("page_id", *judged.columns)
-
-
-def segment_hosts(hosts: DataFrame, corpus: DataFrame) -> DataFrame:
-    """``(host, host_words)``: the likeliest words of the runs of letters in each distinct ``host``, joined by blanks.
-
-    The lexicon stays a table. Each run is joined to just the words that it contains.
+    The longest rule wins, and blocking wins a tie. Without a rule, a URL is blocked if its own tokens speak for that
+    and its ``block_probability`` exceeds ``block_above``; the default holds losing a good page four times as bad as
+    keeping a bad one. ``labelled`` has ``(url, verdict)`` to learn from, and ``corpus`` the ``text`` whose words split
+    the hosts. Each distinct host and path counts once, so a page fetched a million times does not swamp the model.
+
+    A null URL or one without ``://`` has an empty host and path and is allowed. So is every unruled URL unless there
+    are examples of both verdicts. Every row gives one row, also if it is repeated or its id is null, and long URLs
+    count whole. Other columns and other labels are ignored, and an empty table gives no rows.
     """
-    words = corpus.select(F.explode(F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}+"), 0)).alias("word"))
-    lexicon, totals = stage_with_totals(words.groupBy("word").agg(F.count("*").alias("n")), n="coalesce(sum(n), 0)")
-    n_words = totals["n"]
-    found = F.regexp_extract_all(F.lower("host"), F.lit(_HOST_RUN), 0)
-    keyed = hosts.select("host", _digest("host").alias("key"))
-    placed = keyed.select("key", F.posexplode_outer(found).alias("place", "run"))
-    inner = """explode(array_distinct(flatten(transform(sequence(1, length(run)), first ->
-        transform(sequence(1, length(run) - first + 1), size -> substring(run, first, size))
-    )))) AS word"""
-    candidates = placed.select("run").dropna().distinct().selectExpr("run", inner).join(lexicon, "word", "left")
-    known = candidates.groupBy("run").agg(F.expr("collect_list(if(n > 0, struct(word, n), NULL)) AS known"))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = ({entry["word"]: entry["n"] for entry in entries.as_py()} for entries in batch["known"])
-            rows = zip(batch["run"].to_pylist(), counts, strict=True)
-            joined = [" ".join(segment(run, known_words, n_words)) for run, known_words in rows]
-            yield pa.record_batch({"run": batch["run"], "words": pa.array(joined, pa.string())})
-
-    segmented = attach(placed, Lookup.staged(known.mapInArrow(split, "run STRING, words STRING"), "run"))
-    in_order = "sort_array(collect_list(struct(place, words))).words"
-    per_host = segmented.groupBy("key").agg(F.expr(f"array_join({in_order}, ' ') AS host_words"))
-    return keyed.join(per_host, "key").drop("key")
-
-
-def segment(run: str, counts: Mapping[str, int], n_words: int) -> list[str]:
-    """The likeliest split of ``run`` under word ``counts`` out of ``n_words``. A tie goes to the longer last word."""
-    cost_per_word = math.log(n_words + 2)
-    best = [(0.0, 0)]
-    for end in range(1, len(run) + 1):
-        options = []
-        for start in range(end):
-            count = counts.get(run[start:end])
-            gain = math.log(count) if count else _UNKNOWN_LETTER * (end - start)
-            options.append((best[start][0] + gain - cost_per_word, end - start))
-        best.append(max(options))
-    words, end = [], len(run)
-    while end:
-        words.append(run[end - best[end][1] : end])
-        end -= best[end][1]
-    return words[::-1]
-
-
-def _digest(*columns: str) -> Column:
-    """A short key to travel with the words of a host or path, which would otherwise be copied for each of them."""
-    return F.unhex(F.sha2(F.concat(*columns), 256).substr(1, 32))
+    parsed = pages.select("page_id", *_host_and_path())
+    with scratch_scope(pages.sparkSession) as keep:
+        named = rules.dropna(subset=["host", "verdict"]).selectExpr(
+            "lower(host) AS domain", "coalesce(path, '') AS prefix", "verdict AS ruling"
+        )
+        addresses = stage(_with_rules(parsed.select("host", "path").distinct(), named))
+        examples = _examples(addresses, named, labelled)
+        names = stage(addresses.select("host").union(examples.select("host")).distinct())
+        hosts = Lookup.staged(segment_hosts(names, corpus), "host")
+        weights, prior = _fit(attach(examples, hosts))
+        probability = 1 / (1 + F.exp(-(F.col("evidence") + prior)))
+        is_blocked = (F.col("evidence") > 0) & (probability > block_above)
+        verdict = F.coalesce("ruling", F.when(is_blocked, BLOCK).otherwise(ALLOW))
+        judged = _with_evidence(attach(addresses, hosts), weights).select(
+            "host", "path", "rule", verdict.alias("verdict"), probability.alias("block_probability"), "host_words"
+        )
+        return parsed.join(keep(stage(judged)), ["host", "path"]).select("page_id", *judged.columns)
+
+
+def _host_and_path() -> tuple[Column, Column]:
+    host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, part) for part in (1, 2))
+    return F.translate(host, _CAPITALS, _CAPITALS.lower()).alias("host"), path.alias("path")
 
 
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning ``rule`` and its ``ruling``, by joining each host's last labels to the rules' hosts."""
-    named = rules.dropna(subset=["host", "verdict"]).selectExpr(
-        "lower(host) AS domain", "coalesce(path, '') AS prefix", "verdict AS ruling"
-    )
-    lookup = Lookup.staged(named, "domain", depth="coalesce(max(size(split(domain, '[.]'))), 1)")
+    """Add the winning ``rule`` with its columns, by joining each host's last labels to the rules' hosts."""
+    lookup = Lookup.staged(rules, "domain", depth="coalesce(max(size(split(domain, '[.]'))), 1)")
     endings = F.array(*(F.substring_index("host", ".", -depth) for depth in range(1, lookup.totals["depth"] + 1)))
     offered = attach(addresses.withColumn("domain", F.explode(F.array_distinct(endings))), lookup)
-    ranked = "struct(length(domain || prefix), ruling, domain || prefix AS rule)"
+    ranked = "struct(length(domain || prefix), ruling, domain || prefix AS rule, domain, prefix)"
     best = offered.groupBy("host", "path").agg(F.expr(f"max(if(startswith(path, prefix), {ranked}, NULL)) AS best"))
-    return best.select("host", "path", "best.rule", "best.ruling")
+    return best.select("host", "path", "best.rule", "best.ruling", "best.domain", "best.prefix")
 
 
-def _with_evidence(addresses: DataFrame) -> DataFrame:
-    """Add ``evidence``, the log-likelihood ratio of an address's tokens for blocking, with add-one smoothing.
+def _examples(addresses: DataFrame, rules: DataFrame, labelled: DataFrame | None) -> DataFrame:
+    """``(host, path, ruling)`` for everything that the model learns from."""
+    left_open = addresses.selectExpr(
+        "left(host, length(host) - length(domain)) AS host", "substring(path, length(prefix) + 1) AS path", "ruling"
+    )
+    examples = left_open.union(rules.where("prefix IN ('', '/')").selectExpr("domain", "''", "ruling").distinct())
+    if labelled is not None:
+        examples = examples.union(labelled.select(*_host_and_path(), "verdict").distinct())
+    return examples.where(F.col("ruling").isin(ALLOW, BLOCK))
 
-    Path tokens are marked with a slash, and every number is the same token.
-    """
+
+def _tokens() -> Column:
+    """An address's host words and path tokens. The latter are marked with a slash, and all numbers are one token."""
     path_tokens = F.regexp_extract_all(F.regexp_replace(F.lower("path"), "[0-9]+", "0"), F.lit(_PATH_TOKEN), 0)
     marked = F.transform(path_tokens, lambda token: F.concat(F.lit("/"), token))
-    tokens = F.concat(F.array_remove(F.split("host_words", " "), ""), marked)
-    keyed = addresses.withColumn("address", _digest("host", "path"))
-    uses = keyed.select("address", "ruling", F.explode(tokens).alias("token"))
-    counts = uses.where("ruling IS NOT NULL").groupBy("token")
-    counts = counts.agg(*(F.count_if(F.col("ruling") == verdict).alias(f"n_{verdict}") for verdict in (BLOCK, ALLOW)))
+    return F.concat(F.array_remove(F.split("host_words", " "), ""), marked)
+
+
+def _fit(examples: DataFrame) -> tuple[Lookup, float]:
+    """Each token's log-likelihood ratio for blocking as its ``weight``, and the prior log-odds; add-one smoothed."""
+    tallies = {verdict: f"count_if(ruling = '{verdict}')" for verdict in (BLOCK, ALLOW)}
+    worded = examples.select("ruling", _tokens().alias("tokens")).where("size(tokens) > 0")
+    worded, n_examples = stage_with_totals(worded, **tallies)
+    uses = worded.select("ruling", F.explode("tokens").alias("token"))
+    counts = uses.groupBy("token").agg(*(F.expr(f"{tally} AS n_{verdict}") for verdict, tally in tallies.items()))
     model = Lookup.staged(counts, "token", block="coalesce(sum(n_block), 0)", allow="coalesce(sum(n_allow), 0)")
     block, allow = (f"ln((n_{name} + 1) / {model.totals[name] + max(model.n_rows, 1)})" for name in (BLOCK, ALLOW))
-    weighed = attach(uses, model.select(f"{block} - {allow} AS weight"), how="inner")
+    weight = f"{block} - {allow}" if all(n_examples.values()) else "0D"
+    return model.select(f"{weight} AS weight"), math.log((n_examples[BLOCK] + 1) / (n_examples[ALLOW] + 1))
+
+
+def _with_evidence(addresses: DataFrame, weights: Lookup) -> DataFrame:
+    """Add ``evidence``, the sum of the weights of an address's known tokens."""
+    keyed = addresses.withColumn("address", digest("host", "path"))
+    weighed = attach(keyed.select("address", F.explode_outer(_tokens()).alias("token")), weights, how="inner")
     evidence = weighed.groupBy("address").agg(F.round(F.sum("weight"), 9).alias("evidence"))
     return keyed.join(evidence, "address", "left").fillna(0.0, ["evidence"])

@@ -1,24 +1,35 @@
 """URL rules, host segmentation and naive Bayes. The hosts are made up for these tests."""
 
 import math
+import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from halfstar.llm import urls
+from halfstar.llm.host_words import segment
 from halfstar.llm.jobs import URL_RULES
 from halfstar.session import literal_table
 from tests.llm.corpus import documents, with_clashes
 
 COUNTS = {"a": 9, "ab": 30, "ba": 4, "bab": 2, "abab": 7}
+TOPICS = {
+    "block": "cheap casino poker bonus pills winner jackpot loans betting slots lucky payday".split(),
+    "allow": "city library museum garden school science history recipes travel weather poetry maps".split(),
+}
 
 
-def judge(spark, pages, rules, text=None):
+def judge(spark, pages, rules, text=None, labelled=None):
     frame = with_clashes(literal_table(spark, pages, "page_id BIGINT, url STRING")).selectExpr("*", "1 AS host")
     rules = literal_table(spark, rules, "host STRING, path STRING, verdict STRING")
-    found = urls.judge_urls(frame, rules, documents(spark, {1: text})).collect()
+    labelled = labelled and with_clashes(literal_table(spark, labelled, "url STRING, label STRING"))
+    labelled = labelled and labelled.withColumn("verdict", F.col("label"))
+    found = urls.judge_urls(frame, rules, documents(spark, {1: text}), labelled).collect()
     assert len(found) == len(pages)
     return {row.page_id: row for row in found}
 
@@ -31,7 +42,7 @@ def likelihood(words):
 def test_viterbi_finds_the_likeliest_of_all_splits(run):
     cuts = [(0, *inner, len(run)) for n in range(len(run)) for inner in combinations(range(1, len(run)), n)]
     best = max(likelihood(run[start:end] for start, end in zip(cut, cut[1:], strict=False)) for cut in cuts)
-    words = urls.segment(run, COUNTS, 100)
+    words = segment(run, COUNTS, 100)
     assert "".join(words) == run
     assert likelihood(words) == pytest.approx(best)
 
@@ -77,6 +88,59 @@ def test_a_known_word_of_any_length_is_found_in_a_host(spark):
     assert found[1].host_words == f"die {compound} x example"
 
 
+def test_a_run_of_any_length_is_split_whole(spark):
+    long_word = "pneumo" * 15
+    names = ["library"] * 12 + [long_word, "qxz" * 30, "news"]
+    found = judge(spark, [(1, f"http://{''.join(names)}/")], [], f"library news {long_word} {long_word[:40]}zz")
+    assert found[1].host_words.split() == names
+
+
+def test_ties_go_to_the_longer_last_word_and_to_blocking(spark):
+    assert segment("abc", {"a": 3, "bc": 7, "ab": 7, "c": 3}, 20) == ["a", "bc"]
+    rules = [("a.test", "/x", "allow"), ("test", "/x/y", "block"), ("b.test", "/x", "block"), ("b.test", "/x", "allow")]
+    found = judge(spark, [(1, "http://a.test/x/y"), (2, "http://b.test/x")], rules)
+    assert [found[n][3:5] for n in (1, 2)] == [("test/x/y", "block"), ("b.test/x", "block")]
+
+
+def test_what_a_rule_fixes_does_not_decide_other_pages(spark):
+    rules = [("spam.test", "/en/", "block"), ("fine.test", "/de/", "allow")]
+    addresses = [f"spam.test/en/casino/{n}" for n in range(90)] + [f"fine.test/de/museum/{n}" for n in range(30)]
+    unruled = {-1: "http://other.example/en/", -2: "http://other.example/de/casino", -3: "http://spam.example/", -4: None}
+    found = judge(spark, [*enumerate(f"http://{address}" for address in addresses), *unruled.items()], rules)
+    assert [found[key].verdict for key in unruled] == ["allow", "block", "allow", "allow"]
+
+
+def plain_probability(examples, tokens):
+    counts = {verdict: Counter(sum((words for words, label in examples if label == verdict), [])) for verdict in TOPICS}
+    known, odds = counts["block"] | counts["allow"], 1
+    for verdict, power in (("block", 1), ("allow", -1)):
+        shares = ((counts[verdict][token] + 1) / (counts[verdict].total() + len(known)) for token in tokens if known[token])
+        odds *= ((1 + sum(label == verdict for _, label in examples)) * math.prod(shares)) ** power
+    return odds / (1 + odds)
+
+
+def test_labelled_urls_teach_plain_naive_bayes_and_splitting_hosts_raises_its_accuracy(spark):
+    draw, sites = random.Random(6), {}
+    while len(sites) < 300:
+        verdict, folder = draw.choice(list(TOPICS)), draw.choice(["home", "about", "shop"])
+        names = draw.sample(TOPICS[verdict], 3)
+        sites[f"https://{''.join(names)}.example/{folder}/{len(sites)}"] = ([*names, "example", f"/{folder}", "/0"], verdict)
+    training, held_out = list(sites)[:150], list(sites)[150:]
+    labelled = [*((url, sites[url][1]) for url in training + training[:9]), (None, "block"), (held_out[0], None)]
+    lexicon = " ".join([*TOPICS["block"], *TOPICS["allow"], "example"])
+    split, unsplit = (judge(spark, list(enumerate(held_out)), [], text, labelled) for text in (lexicon, None))
+
+    expected = [plain_probability([sites[url] for url in training], sites[url][0]) for url in held_out]
+    assert [split[n].block_probability for n in range(150)] == pytest.approx(expected)
+    n_right = [sum(found[n].verdict == sites[url][1] for n, url in enumerate(held_out)) for found in (split, unsplit)]
+    assert n_right[0] == 150 and n_right[1] < 100
+
+
+def test_scripts_styles_and_comments_are_not_visible(spark):
+    html = "<p>a</p><SCRIPT x=1>if (b < c) d</script ><style>e{}</style>f<!-- <i>g</i> --><scripted>h<script>i"
+    assert spark.range(1).select(urls.visible_text(F.lit(html))).first()[0].split() == ["a", "f", "h"]
+
+
 def test_empty_tables(spark):
     assert judge(spark, [], URL_RULES) == {}
     assert judge(spark, [(1, "http://a.example/")], [])[1].verdict == "allow"
