@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import joined_back
-from halfstar.sources.scratch import release, stage
+from halfstar.sources.scratch import release, scratch_scope, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = stage(ends.where("node != root").distinct())
     while not _are_stars(edges):
-        edges, previous = stage(_small_star(_large_star(edges))), edges
+        with scratch_scope(links.sparkSession) as keep:
+            edges, previous = keep(stage(_small_star(_large_star(edges)))), edges
         release(previous)
     return edges
 

@@ -6,9 +6,10 @@ documents meet in *buckets*, one for each band of their signatures. Then:
 
 1. Every member is compared with its bucket's smallest id. That joins a group of near copies of any
    size at linear cost.
-2. A bucket that is still crowded, as by a million pages on one template, is thinned by an exact bound:
-   shingles that no other class has limit how similar a document can be to anything. Those that remain
-   are compared with the plainest of them. This too is linear.
+2. A bucket that is still crowded, as by a million pages on one template, is thinned by an exact filter.
+   Members that share a rare shingle meet in that shingle's own small bucket. For all other pairs, the rare
+   shingles limit how similar they can be. Those that remain are compared with the plainest of them.
+   This too is linear.
 3. Where a bucket still holds several classes, the members outside its largest class are compared with
    all others. So every pair that shares a bucket is compared, ruled out, or already in one class.
 
@@ -17,6 +18,7 @@ Comparisons are exact and run in tiles of bounded size, which return a spanning
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +35,8 @@ from halfstar.sources.scratch import release, stage, stage_with_totals
 
 # A text counts as at least this long, which bounds the rows of a tile as well as its bytes.
 _LEAST_BYTES = 2048
+# A shingle is rare in a crowd if at most this many of its documents have it.
+_FEW_HOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,8 @@ class NearDuplicates:
     """What counts as a near copy, and how candidates are found.
 
     A pair of similarity ``s`` shares no bucket with probability ``(1 - s ** band_size) ** n_bands``: with
-    the defaults 6e-5 at 0.8 and 3e-11 at 0.9. ``block_bytes`` bounds a tile and does not change the result.
+    the defaults 6e-5 at 0.8 and 3e-11 at 0.9. ``at`` and ``for_edits`` choose the bands for other thresholds.
+    ``block_bytes`` bounds a tile and does not change the result.
     """
 
     threshold: float = 0.8
@@ -49,6 +54,32 @@ class NearDuplicates:
     band_size: int = 6
     block_bytes: int = 1 << 20
 
+    @classmethod
+    def at(cls, threshold: float, max_miss: float = 1e-4, max_coordinates: int = 256, **more: int) -> NearDuplicates:
+        """Settings whose bands miss a pair at ``threshold`` with probability ``max_miss`` at most.
+
+        The bands are the longest that fit into ``max_coordinates``, as those let the fewest dissimilar pairs meet.
+        """
+        if not (0 < threshold < 1 and 0 < max_miss < 1):
+            raise ValueError("threshold and max_miss must lie between 0 and 1")
+
+        def n_bands(band_size: int) -> int:
+            return math.ceil(math.log(max_miss) / math.log1p(-(threshold**band_size)))
+
+        band_size = 1
+        while (band_size + 1) * n_bands(band_size + 1) <= max_coordinates:
+            band_size += 1
+        return cls(threshold, n_bands=n_bands(band_size), band_size=band_size, **more)
+
+    @classmethod
+    def for_edits(cls, changed_share: float, shingle_words: int = 5) -> NearDuplicates:
+        """Settings that link a long text with any copy in which up to this share of the words was replaced.
+
+        A changed word spoils at most ``shingle_words`` shingles, so the default threshold allows about 2%.
+        """
+        spoiled = changed_share * shingle_words
+        return cls.at((1 - spoiled) / (1 + spoiled), shingle_words=shingle_words)
+
     def classes(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, class_id)`` for every document, where ``class_id`` is the smallest id of its class.
 
@@ -70,9 +101,10 @@ class NearDuplicates:
         is_crowded = f"probe_bytes > {2 * self.block_bytes}"
         undecided, counted = stage_with_totals(_undecided(members, roots), n_crowded=f"count_if({is_crowded})")
         if counted["n_crowded"]:
-            hopeful = self._hopeful(undecided.where(is_crowded), candidates)
+            hopeful, by_shingle = self._thinned(undecided.where(is_crowded), candidates)
             roots = connected_components(roots.union(self._compare(_around_leaders(hopeful), candidates)))
-            undecided = stage(undecided.where(f"NOT {is_crowded}").union(_undecided(hopeful, roots)))
+            remaining = _undecided(hopeful.union(by_shingle), roots)
+            undecided = stage(undecided.where(f"NOT {is_crowded}").union(remaining))
         roots = connected_components(roots.union(self._compare(undecided, candidates)))
         release(members, candidates, undecided)
         rooted = copies.join(roots.toDF("original", "root"), "original", "left")
@@ -102,12 +134,12 @@ class NearDuplicates:
         digested = texts.select("*", F.unhex(F.sha2("text", 256)).alias("digest"))
         return digested.mapInArrow(sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
 
-    def _hopeful(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
-        """``(bucket, doc_id, size, leader)`` for the members that could still be linked to another class.
+    def _thinned(self, crowd: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``(bucket, doc_id, size, leader)`` for the members that common shingles could link, and for the rare shingles.
 
-        A document's *novelty* is the weight that no other class in the crowd has, over the rest of its
-        weight. Two documents' similarity is at most ``1 / (1 + novelty + other novelty)``. The new leader is
-        the member with the least novelty.
+        A shingle is common if many documents and several classes of the crowd have it. A document's *novelty* is
+        its other weight over its common weight. Unless two documents share a rare shingle, their similarity is at
+        most ``1 / (1 + novelty + other novelty)``. The new leader is the member with the least novelty.
         """
         shingle_words = self.shingle_words
 
@@ -117,17 +149,22 @@ class NearDuplicates:
                 owners = rows.drop_columns("text").take(found.owners)
                 yield owners.append_column("strip", pa.array(found.elements.view(np.int64)))
 
-        classed = crowd.select("doc_id", "class_id").distinct().join(texts, "doc_id")
-        strips = stage(classed.mapInArrow(list_strips, "doc_id BIGINT, class_id BIGINT, strip BIGINT"))
-        shared = strips.groupBy("strip").agg(F.expr("min(class_id) != max(class_id) AS is_shared")).where("is_shared")
-        novelty = F.expr("try_divide(count(*) - count(is_shared), count(is_shared)) AS novelty")
-        novelties = stage(attach(strips, Lookup.staged(shared, "strip")).groupBy("doc_id").agg(novelty).dropna())
+        classed = crowd.select("doc_id", "size", "class_id").distinct().join(texts, "doc_id")
+        strips = stage(classed.mapInArrow(list_strips, "doc_id BIGINT, size BIGINT, class_id BIGINT, strip BIGINT"))
+        spread = strips.groupBy("strip").agg(
+            F.expr("min(class_id) != max(class_id) AS is_shared"), F.expr(f"count(*) > {_FEW_HOLDERS} AS is_common")
+        )
+        shared = Lookup.staged(spread.where("is_shared").drop("is_shared"), "strip")
+        novelty = F.expr("try_divide(count(*) - count_if(is_common), count_if(is_common)) AS novelty")
+        rare = F.expr("collect_list(if(NOT is_common, strip, NULL)) AS rare")
+        described = stage(attach(strips, shared).groupBy("doc_id", "size").agg(novelty, rare))
         release(strips)
-        rated = crowd.join(novelties, "doc_id")
+        rated = crowd.join(described.select("doc_id", "novelty").dropna(), "doc_id")
         plainest = rated.groupBy("bucket").agg(F.min(F.struct("novelty", "doc_id")).alias("plainest"))
         bound = F.expr("1 / (1 + novelty + plainest.novelty)")
         hopeful = joined_back(rated, plainest, "bucket").where(bound >= self.threshold - 1e-9)
-        return stage(hopeful.selectExpr("bucket", "doc_id", "size", "plainest.doc_id AS leader"))
+        by_shingle = described.selectExpr("explode(rare) AS bucket", "doc_id", "size", "bigint(NULL) AS leader")
+        return stage(hopeful.selectExpr("bucket", "doc_id", "size", "plainest.doc_id AS leader")), by_shingle
 
     def _compare(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Links that connect every probe of a bucket with all members that are similar to it."""
@@ -169,7 +206,7 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     A bucket is renamed by a hash of its members, so the same documents are compared once, in however
     many bands they meet.
     """
-    rooted = members.where("doc_id != leader").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = members.where("NOT doc_id <=> leader").join(roots.toDF("doc_id", "root"), "doc_id", "left")
     labelled = rooted.selectExpr("bucket", "doc_id", "size", "coalesce(root, doc_id) AS class_id")
     classes = labelled.groupBy("bucket", "class_id").agg(
         F.sum("size").alias("weight"), F.expr("sum(CAST(xxhash64(doc_id) AS DECIMAL(28))) AS fingerprint")

@@ -72,13 +72,40 @@ def test_deduplication_keeps_one_row_of_the_first_document_with_its_columns(spar
     assert rows_of(kept.select("doc_id", "digest")) == [(doc_id, "extra") for doc_id in (1, 5, 7, 8, 10)]
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.5, 0.8, 0.95])
+def test_bands_are_derived_from_the_chance_of_a_miss(threshold):
+    chosen = NearDuplicates.at(threshold)
+    assert (1 - threshold**chosen.band_size) ** chosen.n_bands <= 1e-4
+    assert chosen.n_bands * chosen.band_size <= 256
+
+
+def test_settings_for_edits_recall_copies_with_a_twentieth_of_their_words_changed(spark):
+    draw, texts = random.Random(5), {}
+    for n in range(200):
+        n_words = draw.randint(60, 600)
+        texts[n] = prose(n_words, n)
+        changed = {place: words(1, draw.random())[0] for place in draw.sample(range(n_words), n_words // 20)}
+        texts[1000 + n] = " ".join(changed.get(place, word) for place, word in enumerate(texts[n].split()))
+    classes = dict(rows_of(NearDuplicates.for_edits(0.05).classes(documents(spark, texts))))
+    assert all(class_id in (doc_id, doc_id - 1000) for doc_id, class_id in classes.items())
+    assert np.mean([classes[1000 + n] == n for n in range(200)]) >= 0.95
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert NearDuplicates().deduplicate(documents(spark, {})).count() == 0
 
 
-@pytest.mark.parametrize("shortest_tail", [2, 30])
-def test_pages_on_one_template_are_not_compared_in_pairs(spark, monkeypatch, shortest_tail):
-    texts = {n: f"{prose(150, 0)} {prose(shortest_tail + (99 - n) % 45, n)}" for n in range(1, 401)}
+STORY = words(10_000, 7)
+TAILS = {
+    "short": lambda n: prose(2 + (99 - n) % 45, n),
+    "long": lambda n: prose(30 + (99 - n) % 45, n),
+    "shared with neighbours": lambda n: " ".join(STORY[20 * n + 4 * (n % 3) : 20 * n + 60]),
+}
+
+
+@pytest.mark.parametrize("tail", TAILS)
+def test_pages_on_one_template_are_not_compared_in_pairs(spark, monkeypatch, tail):
+    texts = {n: f"{prose(150, 0)} {TAILS[tail](n)}" for n in range(1, 401)}
     n_tiled, tiles = [], near_duplicates._tiles
     monkeypatch.setattr(near_duplicates, "_tiles", lambda *args: n_tiled.append(tiles(*args).count()) or tiles(*args))
     found = NearDuplicates(block_bytes=1 << 14).classes(documents(spark, texts))
