@@ -24,6 +24,7 @@ _WORD_BUCKETS = 64
 _N_WORD_STATISTICS = 4
 N_FEATURES = _N_CLASSES**2 + _WORD_BUCKETS + _N_WORD_STATISTICS
 
+_PAIRS_PER_ROW = 4
 _MAX_NEWTON_STEPS = 50
 # Strengths are counted in steps of 1/256 between -128 and 128, so their histogram has a fixed size.
 _LEVELS_PER_UNIT = 256
@@ -46,13 +47,14 @@ def classify_quality(
     """
     known = identified(labels).where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = stage(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
-    strengths = stage(rank(documents, fit_ranker(documents, preference_pairs(known, sample_size))))
+    weights = fit_ranker(documents, preference_pairs(known, sample_size), max_pairs=_PAIRS_PER_ROW * sample_size)
+    strengths = stage(rank(documents, weights))
     histogram = _histogram(strengths, known)
     line = _quantile(histogram, _best_share(histogram) if reject_share is None else reject_share)
     return strengths.withColumn("score", 1 / (1 + F.exp(F.lit(line) - F.col("strength"))))
 
 
-def preference_pairs(labels: DataFrame, sample_size: int, pairs_per_row: int = 4) -> DataFrame:
+def preference_pairs(labels: DataFrame, sample_size: int, pairs_per_row: int = _PAIRS_PER_ROW) -> DataFrame:
     """``(winner, loser)``: good documents over bad ones, among at most ``sample_size`` rows drawn by hash."""
     ids = labels.select(F.col("doc_id").cast("long"), "quality").orderBy(F.xxhash64("doc_id"), "doc_id")
     good, bad = (
