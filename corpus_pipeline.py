@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the session, what the stage before it kept, and the folder of the input tables. Its
-result is written as Parquet to the shared folder, so a lost executor never repeats an earlier stage.
-Rows without a ``doc_id`` are dropped by the first stage that sees them, further columns pass through
-until packing, and an empty corpus gives an empty result.
+Each stage takes the session, what the stage before it kept, and the folder of the input tables. Its result is
+written as Parquet to a shared folder, so a lost executor never repeats an earlier stage. Given a work folder,
+neither does a restarted run. Rows without a ``doc_id`` are dropped by the first stage that sees them, further
+columns pass through until packing whatever their names, and an empty corpus gives an empty result in every stage.
 """
 
 from __future__ import annotations
@@ -16,34 +16,55 @@ from halfstar.llm import jobs
 from halfstar.llm.decontamination import Decontaminator
 from halfstar.llm.near_duplicates import NearDuplicates
 from halfstar.llm.personal_data import Sanitiser
-from halfstar.llm.tables import read_table, without
+from halfstar.llm.tables import fingerprint, read_table, without
 from halfstar.session import build_session
-from halfstar.sources.scratch import release, stage
+from halfstar.sources.scratch import release, scratch_scope, stage
+from halfstar.sources.store import Store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null texts are scored as empty, and long ones whole. A score on the line is kept, equal texts fare alike, and
+    a repeated row stays repeated. Without labels, all documents are kept.
+    """
     scores = jobs.quality_scores(docs, read_table(spark, sf_dir, "labels"))
     return without(docs, scores.where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are one group, and long texts are compared whole. A similarity equal to the threshold
+    links two documents. A repeated row is kept once.
+    """
     return NearDuplicates().deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that leak a benchmark item."""
+    """Drop the documents that leak a benchmark item.
+
+    Null and empty texts are kept, and long ones are searched whole. A match that just reaches a bound is a leak.
+    All copies of a repeated row stay or go together.
+    """
     return Decontaminator().remove(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it; ``n_chars`` follows the texts that change."""
+    """Replace personal data and the terms that disclose it; ``n_chars`` follows the texts that change.
+
+    No document is dropped. Null and empty texts stay as they are, and long ones are masked throughout. Of spans
+    that start together, the longer is replaced. All copies of a repeated row are masked alike.
+    """
     return Sanitiser().sanitise(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its token ids, a place in a training sequence."""
+    """Tokenise the documents and give each piece, with its token ids, a place in a training sequence.
+
+    A null or empty text is just the end token, and a text longer than a sequence is cut into pieces. Equally long
+    pieces arrive in a fixed order, so reruns agree. A repeated row is packed each time.
+    """
     return jobs.packed_pieces(docs)
 
 
@@ -56,11 +77,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` and return the packed pieces.
+
+    With ``work_dir``, every stage's result stays there, and a later run on the same input files goes on after the
+    last finished stage. Without it, a result is removed once the next is written. A stage's scratch tables are
+    removed when it ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs, previous = stage(function(spark, docs, sf_dir)), docs
+    store = work_dir and Store(spark, f"{work_dir}/{fingerprint(spark, sf_dir, 'documents', 'labels', 'benchmark')}")
+    for name, function in STAGES:
+        previous = docs
+        with scratch_scope(spark) as keep:
+            if not store:
+                docs = keep(stage(function(spark, docs, sf_dir)))
+            else:
+                docs = store.read(name) if store.has(name) else store.write(name, function(spark, docs, sf_dir))
         release(previous)
     return docs
 
@@ -70,8 +102,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("--input", required=True, metavar="FOLDER", help="holds documents, labels and benchmark")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for the packed pieces")
+    parser.add_argument("--work", metavar="FOLDER", help="keeps each stage's result, so that a stopped run can go on")
     options = parser.parse_args()
-    run(build_session(), options.input).write.parquet(options.output)
+    run(build_session(), options.input, options.work).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -133,7 +133,11 @@ def pack(pieces: DataFrame, n_streams: int, capacity: int = 4096, max_open: int
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, length, doc_ids, offsets, ids)``: the packed pieces joined into training sequences."""
+    """``(sequence_id, length, doc_ids, offsets, ids)``: the packed pieces joined into training sequences.
+
+    Pieces follow by offset, so none tie, and a sequence never exceeds the capacity. A null ``doc_id`` stays null in
+    the list, and a repeated row appears each time. Other columns are ignored, and an empty table gives no rows.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     grouped = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
     joined = "aggregate(parts.ids, X'', (so_far, part) -> concat(so_far, part)) AS ids"

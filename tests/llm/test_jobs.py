@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 from itertools import cycle
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -15,10 +16,10 @@ import corpus_pipeline
 from halfstar.llm import cli, jobs, jobs_sql
 from halfstar.llm.vocabulary import tokenizer_path
 from halfstar.session import literal_table
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import scratch_path, stage
 from tests.llm import brute_force, plain_alignment
 from tests.llm.corpus import documents, edited, junk, prose
-from tests.support import rows_of
+from tests.support import Stopped, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -186,6 +187,38 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert ids == [*token_ids(jobs.PACKING_TOKENIZER, {304: masked})[304], 1]
 
 
+def test_a_stopped_pipeline_repeats_no_finished_stage_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    write_corpus(spark, tmp_path, [(1, prose(40, 1)), (2, prose(40, 1)), (3, prose(30, 999)), (4, prose(50, 4))], [])
+    scratch, finished = Path(scratch_path(spark)).parent, []
+    before = set(scratch.iterdir())
+
+    def one_per_run(name, function):
+        def run_or_stop(*arguments):
+            if len(finished) > n_runs:
+                raise Stopped
+            finished.append(name)
+            return function(*arguments)
+
+        return name, run_or_stop
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [one_per_run(*entry) for entry in corpus_pipeline.STAGES])
+    folders = str(tmp_path), str(tmp_path / "work")
+    for n_runs in range(4):
+        with pytest.raises(Stopped):
+            corpus_pipeline.run(spark, *folders)
+        assert finished == names[: n_runs + 1] and set(scratch.iterdir()) == before
+    n_runs = 4
+    packed = corpus_pipeline.run(spark, *folders)
+    assert finished == names and set(scratch.iterdir()) == before
+    assert rows_of(packed) == rows_of(jobs.packed_pieces(documents(spark, {1: prose(40, 1), 4: prose(50, 4)})))
+
+    # New input starts from the first stage again.
+    spark.range(1).selectExpr("int(id) AS item_id", "'new' AS text").write.parquet(f"{tmp_path}/benchmark.parquet", "append")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, *folders)
+
+
 @pytest.mark.parametrize(("rows", "kept"), [([], set()), ([(1, None), (2, ""), (3, prose(50_000, 1))], {1, 3})])
 def test_the_pipeline_takes_odd_corpora_without_labels(spark, tmp_path, no_broadcasts, rows, kept):
     write_corpus(spark, tmp_path, rows, [])
