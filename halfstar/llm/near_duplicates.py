@@ -95,7 +95,7 @@ class NearDuplicates:
         copies = stage(per_document.agg(F.min("original").alias("original")))
         members = stage(_shared_buckets(sketches.join(copies.where("doc_id = original"), "doc_id", "left_semi")))
         release(sketches)
-        candidates = stage(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        candidates = stage(only(texts, members).dropDuplicates(["doc_id"]))
 
         roots = connected_components(self._compare(_around_leaders(members), candidates))
         is_crowded = f"probe_bytes > {2 * self.block_bytes}"
@@ -226,12 +226,15 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Deal each bucket into blocks, probes first, and pair every block of probes with itself and all later ones.
 
-    A small bucket is a single block. In tile ``(row, column)`` only the probes of block ``row`` probe.
+    A small bucket is a single block. In tile ``(row, column)`` only the probes of block ``row`` probe. Few
+    probes are cheap to copy, so their partners are dealt into smaller blocks, which spread more evenly over tasks.
     """
+    probing, other = "sum(if(is_probe, size, 0))", "sum(if(is_probe, 0, size))"
+    per_other_block = f"least({block_bytes}, greatest({block_bytes // 16}, 4 * {probing}))"
     totals = members.groupBy("bucket").agg(
-        F.expr(f"sum(size) <= {block_bytes} AS is_small"),
-        F.expr(f"ceil(sum(if(is_probe, size, 0)) / {block_bytes}) AS n_probing"),
-        F.expr(f"ceil(sum(if(is_probe, 0, size)) / {block_bytes}) AS n_other"),
+        F.expr(f"sum(size) <= {block_bytes} AND {other} <= {per_other_block} AS is_small"),
+        F.expr(f"ceil({probing} / {block_bytes}) AS n_probing"),
+        F.expr(f"ceil({other} / {per_other_block}) AS n_other"),
     )
     dealt = joined_back(members, totals, "bucket").selectExpr(
         "*",
