@@ -117,8 +117,7 @@ class Decontaminator:
         """Whole copies of the short items, whatever is capitalised in or around them."""
         short = items.where(F.size("values") <= self.window).where(self._says_enough)
         phrases = short.groupBy("words").agg(F.expr("min(item_id) AS item_id"), F.expr("max(size(values)) AS n_words"))
-        keyed = phrases.selectExpr("*", "xxhash64(words) AS key", "words[0] AS opener", "size(words) AS width")
-        index = _index(keyed.drop("words"))
+        index = _index(phrases.selectExpr("item_id", "n_words", *_window_keys("words")))
         if not index.n_rows:
             return _no_leaks(items)
         words = texts.select("doc_id", plain_words(F.col("text")).alias("symbols")).selectExpr("*", "symbols AS values")
@@ -187,15 +186,22 @@ def _index(windows: DataFrame, **totals: str) -> Lookup:
     return Lookup.staged(windows, "key", narrowest="min(width)", widest="max(width)", **totals)
 
 
+def _hashed(symbols: str) -> str:
+    """SQL for symbols as numbers. Each lies in several windows, and numbers are cheaper to cut out than strings."""
+    return f"transform({symbols}, symbol -> xxhash64(symbol))"
+
+
+def _window_keys(symbols: str) -> list[str]:
+    return [f"xxhash64({_hashed(symbols)}) AS key", f"xxhash64({symbols}[0]) AS opener", f"size({symbols}) AS width"]
+
+
 def _windows_of_items(items: DataFrame, width: int) -> DataFrame:
     """A row for each window of ``tokens``. It is *loose* if it is nearly all slots, like a row of a table."""
     placed = items.selectExpr("*", f"explode_outer(sequence(1, greatest(size(tokens) - {width - 1}, 1))) AS first")
     return placed.withColumn("tokens", F.slice("tokens", "first", F.lit(width))).selectExpr(
         *items.drop("tokens").columns,
-        "xxhash64(tokens.symbol) AS key",
+        *_window_keys("tokens.symbol"),
         "xxhash64(tokens.value) AS wording",
-        "tokens[0].symbol AS opener",
-        "size(tokens) AS width",
         "tokens[0].place AS item_place",
         "tokens.place AS places",
         "tokens.slot AS slots",
@@ -209,12 +215,13 @@ def _matching_windows(texts: DataFrame, index: Lookup) -> DataFrame:
 
     Where its windows differ in width, a place is tried only with the widths of those that begin like it.
     """
+    hashed = texts.withColumn("symbols", F.expr(_hashed("symbols")))
     # From an inner explode, Spark would infer a filter that tokenises every text once more.
-    placed = texts.select("*", F.posexplode_outer("symbols").alias("place", "opener"))
+    placed = hashed.select("*", F.posexplode_outer("symbols").alias("place", "opener"))
     if index.totals["narrowest"] == index.totals["widest"]:
         sized = placed.withColumn("width", F.lit(index.totals["widest"]))
     else:
-        lane = F.expr(f"xxhash64(opener) & {_LANES - 1} AS lane")
+        lane = F.expr(f"opener & {_LANES - 1} AS lane")
         sized = placed.select("*", lane).join(F.broadcast(index.table.select(lane, "width").distinct()), "lane")
     cut = "xxhash64(slice(symbols, place + 1, width)) AS key", "slice(values, place + 1, width) AS values"
     return among(sized.selectExpr("doc_id", "place", *cut), index)

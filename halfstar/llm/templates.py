@@ -39,16 +39,22 @@ FUNCTION_WORDS = """
 """.split()
 
 # The Unicode blocks of Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
-_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
 # Naming a-z first changes no match. It spares most letters the slower tests.
 _LETTER = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
 _DIGITS = r"[0-9]++(?:[.,][0-9]++)*+"
 _WORD = rf"{_LETTER}++|{_DIGITS}|\p{{L}}\p{{M}}*+"
 _CAPITALISED = rf"\p{{Lu}}\p{{M}}*+\p{{Ll}}{_LETTER}*+"
-_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+# Nor do the look-aheads for a word's first letters, for a second capital and for a blank. They skip the word lists.
+_NUMBER_START = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*NUMBER_WORDS, strict=False))
+_NUMBER_WORD = f"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _NAME_WORD = f"(?!(?i:{'|'.join(FUNCTION_WORDS + NUMBER_WORDS + UNITS)})(?!{_LETTER})){_CAPITALISED}"
 _LONG_NAME = rf"(?={_CAPITALISED} \p{{Lu}}){_NAME_WORD}(?: {_NAME_WORD})++"
 _LONG_NUMBER = f"(?:{_DIGITS}|{_NUMBER_WORD})(?: {_NUMBER_WORD})++"
+_TOKEN = f"(?! )(?:{_LONG_NAME}|{_LONG_NUMBER}|{_WORD})"
 
 
 def plain_words(text: Column) -> Column:
@@ -74,7 +80,7 @@ def with_templates(texts: DataFrame) -> DataFrame:
 
     spaced = F.replace(F.col("text"), F.lit("-"), F.lit(" "))
     return (
-        texts.withColumn("tokens", F.regexp_extract_all(spaced, F.lit(f"{_LONG_NAME}|{_LONG_NUMBER}|{_WORD}"), 0))
+        texts.withColumn("tokens", F.regexp_extract_all(spaced, F.lit(_TOKEN), 0))
         .withColumn("values", F.expr("transform(tokens, token -> lower(token))"))
         .withColumn("symbols", F.zip_with("tokens", "values", symbol))
         .drop("text", "tokens")
