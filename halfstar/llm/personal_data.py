@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import identified, joined_back, only, texts_of, whole_text, without
+from halfstar.llm.tables import among, identified, joined_back, only, texts_of, whole_text, without
 from halfstar.operators.joins import Lookup
 from halfstar.sources.scratch import scratch_scope, stage, stage_with_totals
 
@@ -124,8 +124,11 @@ class Sanitiser:
         copies, totals = stage_with_totals(texts.groupBy("doc_id").count(), n_documents="count(*)")
         repeated = copies.where("count > 1")
         once_each = without(texts, repeated).union(only(texts, repeated).distinct())
-        per_clue = self._clues(once_each).groupBy("clue").agg(F.count("*").alias("n_clue"))
-        return stage(joined_back(self._clues(holders), per_clue, "clue")), totals["n_documents"]
+        clues, key = stage(self._clues(holders)), F.xxhash64("clue").alias("key")
+        wanted = Lookup.staged(clues.select(key).distinct(), "key")
+        uses = among(self._clues(once_each).select("clue", key), wanted, exact=False)
+        per_clue = uses.groupBy("clue").agg(F.count("*").alias("n_clue"))
+        return stage(joined_back(clues, per_clue, "clue")), totals["n_documents"]
 
     def _told_once(self, clues: DataFrame, entities: DataFrame) -> DataFrame:
         """The clues that disclose their document's rarest entity even if the two share no other document."""

@@ -10,7 +10,6 @@ from halfstar.sources.scratch import stage
 
 # A Bloom filter has at most this many 64-bit words, which take 32 MB as a table.
 _MAX_FILTER_WORDS = 1 << 21
-_KEYS_PER_FILTER_WORD = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,13 +50,13 @@ def joined_back(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 def among(rows: DataFrame, index: Lookup, exact: bool = True) -> DataFrame:
     """The rows whose 64-bit hash ``key`` is in the index; unless ``exact``, a few others may come along.
 
-    An index that is too large to broadcast is stood in for by a Bloom filter of bounded size. Only the rows that
-    pass it are shuffled, and only if the result must be exact.
+    A Bloom filter of bounded size stands in for the index, unless the result must be exact and the index is small
+    enough to broadcast. Only the rows that pass the filter are then shuffled to make sure.
     """
     keys = Lookup(index.table.select("key"), ("key",), index.n_rows)
-    if keys.fits_in_memory:
+    if exact and keys.fits_in_memory:
         return attach(rows, keys, how="left_semi")
-    n_words = min(index.n_rows // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    n_words = min(index.n_rows // (1 if exact else 8) + 1, _MAX_FILTER_WORDS)
     word = F.expr(f"pmod(shiftright(key, 18), {n_words}) AS filter_word")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
     bloom = F.broadcast(keys.table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS set_bits")))
