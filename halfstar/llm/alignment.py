@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, galloping
-from halfstar.llm.tables import texts_of
+from halfstar.llm.tables import map_texts, texts_of
 from halfstar.llm.tokenizer_pair import TokenizerPair, Tokens, read_pair
 from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import stage
@@ -71,7 +71,7 @@ def align(documents: DataFrame, a_file: str, b_file: str, outputs: Sequence[str]
             aligned = _Aligned(*state["pair"].encode(rows["text"]), state["spellings"])
             yield pa.record_batch([rows["doc_id"], *(getattr(aligned, name)() for name in names[1:])], names)
 
-    return texts_of(documents).mapInArrow(line_up, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+    return map_texts(texts_of(documents), line_up, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, darts
 from halfstar.llm.components import connected_components
-from halfstar.llm.tables import identified, joined_back, only, texts_of, without
+from halfstar.llm.tables import identified, joined_back, map_texts, only, texts_of, without
 from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import release, stage, stage_with_totals
 
@@ -132,7 +132,7 @@ class NearDuplicates:
                 yield pa.record_batch(columns, ["doc_id", "digest", "size", "bands"])
 
         digested = texts.select("*", F.unhex(F.sha2("text", 256)).alias("digest"))
-        return digested.mapInArrow(sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
+        return map_texts(digested, sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
 
     def _thinned(self, crowd: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``(bucket, doc_id, size, leader)`` for the members that common shingles could link, and for the rare shingles.

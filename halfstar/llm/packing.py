@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, vocabulary
-from halfstar.llm.tables import texts_of
+from halfstar.llm.tables import map_texts, texts_of
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _DOCUMENTS_PER_STREAM = 8192
@@ -90,7 +90,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 }
             )
 
-    return texts_of(documents).mapInArrow(cut, _PIECES)
+    return map_texts(texts_of(documents), cut, _PIECES)
 
 
 def streams_for(documents: DataFrame) -> int:

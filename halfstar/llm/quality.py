@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays
-from halfstar.llm.tables import identified, texts_of
+from halfstar.llm.tables import identified, map_texts, texts_of
 from halfstar.sources.scratch import stage
 
 _LOWER, _UPPER, _DIGIT, _BLANK, _BREAK, _STOP, _EXCLAMATION, _SYMBOL = range(8)
@@ -100,7 +100,7 @@ def rank(documents: DataFrame, weights: np.ndarray) -> DataFrame:
             strengths = (features(rows["text"]) * weights).sum(axis=1).clip(-_MAX_STRENGTH, _MAX_STRENGTH)
             yield pa.record_batch({"doc_id": rows["doc_id"], "strength": strengths})
 
-    return texts_of(documents).mapInArrow(weigh, "doc_id BIGINT, strength DOUBLE")
+    return map_texts(texts_of(documents), weigh, "doc_id BIGINT, strength DOUBLE")
 
 
 def features(texts: pa.Array) -> np.ndarray:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, parcels, suffix_arrays
-from halfstar.llm.tables import identified
+from halfstar.llm.tables import identified, map_texts
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import stage
 
@@ -83,7 +83,7 @@ def remove_repeats(
         for spans in finder.merge_bucket(bucket):
             yield from spans.to_batches()
 
-    posted = pieces.mapInArrow(finder.sort_shards, parcels.SCHEMA)
+    posted = map_texts(pieces, finder.sort_shards, parcels.SCHEMA)
     spans = stage(finder.route.deliver(posted, n_tasks).applyInArrow(merge, _SPANS))
     per_document = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, start + size AS end)) AS spans"))
     return texts.join(per_document, "doc_id", "left").mapInArrow(_cut_out, _RESULT)

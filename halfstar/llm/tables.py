@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, attach
+from halfstar.session import set_defaults
 from halfstar.sources.scratch import stage
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # A Bloom filter has at most this many 64-bit words, which take 32 MB as a table.
 _MAX_FILTER_WORDS = 1 << 21
 
@@ -33,6 +38,17 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def map_texts(
+    texts: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for a whole corpus. From now on, the session sends batches of 2 MB, unless it has set their size.
+
+    Spark's own 10,000 texts to a batch take some 150 MB per task outside the heap. No result depends on this.
+    """
+    set_defaults(texts.sparkSession, _SMALL_BATCHES)
+    return texts.mapInArrow(function, schema)
+
+
 def identified(documents: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``. Operators that relate documents to each other see only these."""
     return documents.where(F.col("doc_id").isNotNull())
