@@ -1,8 +1,9 @@
 """Judging URLs by rules, and where no rule fits, by multinomial naive Bayes on their host words and path tokens.
 
 The model learns from three kinds of example: labelled URLs, the name of each site that a rule decides whole, and
-the URLs that rules decide. The last teach only what their rule leaves open. That a rule for ``example.com/en/``
-blocks a million pages says nothing about ``/en/`` on other sites.
+the URLs that rules decide. The last teach only the tokens that no rule names, and their host only if the rule is for
+whole hosts. That a rule for ``net/es/`` blocks a million pages says nothing about ``/es/`` elsewhere, nor about
+the other folders of those hosts. As an example may thus lack a part, hosts and paths have a multinomial each.
 """
 
 from __future__ import annotations
@@ -50,10 +51,10 @@ def judge_urls(
             "lower(host) AS domain", "coalesce(path, '') AS prefix", "verdict AS ruling"
         )
         addresses = stage(_with_rules(parsed.select("host", "path").distinct(), named))
-        examples = _examples(addresses, named, labelled)
-        names = stage(addresses.select("host").union(examples.select("host")).distinct())
+        examples, fixed = _examples(addresses, named, labelled), named.selectExpr("domain AS host", "prefix AS path")
+        names = stage(addresses.select("host").union(examples.select("host")).union(fixed.select("host")).distinct())
         hosts = Lookup.staged(segment_hosts(names, corpus), "host")
-        weights, prior = _fit(attach(examples, hosts))
+        weights, prior = _fit(attach(examples, hosts), attach(fixed, hosts))
         probability = 1 / (1 + F.exp(-(F.col("evidence") + prior)))
         is_blocked = (F.col("evidence") > 0) & (probability > block_above)
         verdict = F.coalesce("ruling", F.when(is_blocked, BLOCK).otherwise(ALLOW))
@@ -79,13 +80,17 @@ def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _examples(addresses: DataFrame, rules: DataFrame, labelled: DataFrame | None) -> DataFrame:
-    """``(host, path, ruling)`` for everything that the model learns from."""
-    left_open = addresses.selectExpr(
-        "left(host, length(host) - length(domain)) AS host", "substring(path, length(prefix) + 1) AS path", "ruling"
-    )
-    examples = left_open.union(rules.where("prefix IN ('', '/')").selectExpr("domain", "''", "ruling").distinct())
+    """``(host, path, ruling, is_derived)`` for all examples. A derived one is what a rule leaves open of a URL."""
+    is_for_hosts = "prefix IN ('', '/')"
+    sites = rules.where(is_for_hosts).selectExpr("domain", "''", "ruling", "false").distinct()
+    examples = addresses.selectExpr(
+        f"if({is_for_hosts}, left(host, length(host) - length(domain)), '') AS host",
+        "substring(path, length(prefix) + 1) AS path",
+        "ruling",
+        "true AS is_derived",
+    ).union(sites)
     if labelled is not None:
-        examples = examples.union(labelled.select(*_host_and_path(), "verdict").distinct())
+        examples = examples.union(labelled.select(*_host_and_path(), "verdict", F.lit(False)).distinct())
     return examples.where(F.col("ruling").isin(ALLOW, BLOCK))
 
 
@@ -96,16 +101,27 @@ def _tokens() -> Column:
     return F.concat(F.array_remove(F.split("host_words", " "), ""), marked)
 
 
-def _fit(examples: DataFrame) -> tuple[Lookup, float]:
+def _fit(examples: DataFrame, rules: DataFrame) -> tuple[Lookup, float]:
     """Each token's log-likelihood ratio for blocking as its ``weight``, and the prior log-odds; add-one smoothed."""
     tallies = {verdict: f"count_if(ruling = '{verdict}')" for verdict in (BLOCK, ALLOW)}
-    worded = examples.select("ruling", _tokens().alias("tokens")).where("size(tokens) > 0")
+    worded = examples.select("ruling", "is_derived", _tokens().alias("tokens")).where("size(tokens) > 0")
     worded, n_examples = stage_with_totals(worded, **tallies)
-    uses = worded.select("ruling", F.explode("tokens").alias("token"))
+    named = rules.select(F.explode(_tokens()).alias("token"), F.lit(True).alias("is_derived")).distinct()
+    uses = worded.select("ruling", "is_derived", F.explode("tokens").alias("token"))
+    uses = attach(uses, Lookup.staged(named, "token", "is_derived"), how="left_anti")
     counts = uses.groupBy("token").agg(*(F.expr(f"{tally} AS n_{verdict}") for verdict, tally in tallies.items()))
-    model = Lookup.staged(counts, "token", block="coalesce(sum(n_block), 0)", allow="coalesce(sum(n_allow), 0)")
-    block, allow = (f"ln((n_{name} + 1) / {model.totals[name] + max(model.n_rows, 1)})" for name in (BLOCK, ALLOW))
-    weight = f"{block} - {allow}" if all(n_examples.values()) else "0D"
+    parts = {"host": "NOT startswith(token, '/')", "path": "startswith(token, '/')"}
+    sizes = {part: f"count_if({holds})" for part, holds in parts.items()}
+    sums = {f"{part}_{verdict}": f"sum(if({parts[part]}, n_{verdict}, 0))" for part in parts for verdict in tallies}
+    model = Lookup.staged(counts, "token", **sizes, **sums)
+
+    def log_ratio(part: str) -> str:
+        n_uses = {verdict: model.totals[f"{part}_{verdict}"] for verdict in (BLOCK, ALLOW)}
+        if not all(n_uses.values()):
+            return "0D"
+        return " - ".join(f"ln((n_{verdict} + 1) / {n + model.totals[part]})" for verdict, n in n_uses.items())
+
+    weight = f"if({parts['path']}, {log_ratio('path')}, {log_ratio('host')})"
     return model.select(f"{weight} AS weight"), math.log((n_examples[BLOCK] + 1) / (n_examples[ALLOW] + 1))
 
 

@@ -2,9 +2,8 @@
 
 import math
 import random
-import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given
@@ -110,13 +109,22 @@ def test_what_a_rule_fixes_does_not_decide_other_pages(spark):
     assert [found[key].verdict for key in unruled] == ["allow", "block", "allow", "allow"]
 
 
+def test_a_blocked_folder_says_nothing_about_its_host(spark):
+    addresses = [f"http://{site}/{n}" for site in ("shop.example.net/es", "news.example.com/de") for n in range(40)]
+    found = judge(spark, [*enumerate(addresses), (-1, "http://shop.example.net/en/1")], URL_RULES)
+    # The prior odds are 41 to 42. Only the number adds to them: it is all of a blocked path and half an allowed one.
+    odds = 41 / 42 * (41 / 42) / (41 / 82)
+    assert found[-1].verdict == "allow" and found[-1].block_probability == pytest.approx(odds / (1 + odds))
+
+
 def plain_probability(examples, tokens):
-    counts = {verdict: Counter(sum((words for words, label in examples if label == verdict), [])) for verdict in TOPICS}
-    known, odds = counts["block"] | counts["allow"], 1
-    for verdict, power in (("block", 1), ("allow", -1)):
-        shares = ((counts[verdict][token] + 1) / (counts[verdict].total() + len(known)) for token in tokens if known[token])
-        odds *= ((1 + sum(label == verdict for _, label in examples)) * math.prod(shares)) ** power
-    return odds / (1 + odds)
+    """Each list of tokens has four host words, and then those of the path."""
+    likelihoods = {verdict: 1 + sum(label == verdict for _, label in examples) for verdict in TOPICS}
+    for verdict, part in product(TOPICS, [slice(4), slice(4, None)]):
+        known = {token for words, _ in examples for token in words[part]}
+        counts = Counter(token for words, label in examples if label == verdict for token in words[part])
+        likelihoods[verdict] *= math.prod((counts[token] + 1) / (counts.total() + len(known)) for token in tokens[part])
+    return likelihoods["block"] / sum(likelihoods.values())
 
 
 def test_labelled_urls_teach_plain_naive_bayes_and_splitting_hosts_raises_its_accuracy(spark):
