@@ -73,7 +73,8 @@ class CoverTree:
         cosines = (queries @ self._directions[nodes].T / np.maximum(norms, 1)).clip(-1, 1)
         cap = self._cap_cosines[nodes]
         straight, sideways = cosines * cap, np.sqrt(1 - cosines**2) * self._cap_sines[nodes]
-        lower, upper = np.where(cosines <= -cap, -1, straight - sideways), np.where(cosines >= cap, 1, straight + sideways)
+        lower = np.where(cosines <= -cap, -1, straight - sideways)
+        upper = np.where(cosines >= cap, 1, straight + sideways)
         return norms * self.longest * (lower - _SLACK), norms * self.longest * (upper + _SLACK)
 
     def _promise(

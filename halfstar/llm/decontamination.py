@@ -39,7 +39,8 @@ _TOKENS = f"""transform(values, (value, i) -> named_struct(
 # The same tokens as a copy has them that is all in lower or upper case.
 _CASELESS_TOKENS = """flatten(transform(tokens, token -> if(token.slot >= 0, array(token), transform(
     split(token.value, ' '),
-    word -> named_struct('place', token.place, 'value', word, 'symbol', word, 'slot', 0L, 'opening', string(NULL))))))"""
+    word -> named_struct(
+        'place', token.place, 'value', word, 'symbol', word, 'slot', 0L, 'opening', string(NULL))))))"""
 
 
 @dataclass(frozen=True)
@@ -160,10 +161,10 @@ class Decontaminator:
 
     def _own_places(self, windows: DataFrame) -> DataFrame:
         """``(family, start, size, first_id)`` for the own windows. Loose ones are compared among themselves."""
-        marked = windows.groupBy("family", "item_place", "width", "is_loose", F.expr("if(is_loose, wording, key) AS mark"))
-        marks = marked.agg(F.min("item_id").alias("item_id"))
+        place, mark = ["family", "item_place", "width", "is_loose"], F.expr("if(is_loose, wording, key) AS mark")
+        marks = windows.groupBy(*place, mark).agg(F.min("item_id").alias("item_id"))
         sharing = marks.groupBy("mark").agg(F.count_distinct("family").alias("n_families"))
-        starts = joined_back(marks, sharing, "mark").groupBy("family", "item_place", "width", "is_loose").agg(
+        starts = joined_back(marks, sharing, "mark").groupBy(*place).agg(
             F.min("n_families").alias("n_families"), F.min("item_id").alias("item_id")
         )
         family = Window.partitionBy("family")
@@ -237,7 +238,8 @@ def _verbatim_hits(matching: DataFrame, index: Lookup) -> DataFrame:
 
 def _template_hits(matching: DataFrame, index: Lookup) -> DataFrame:
     """Each window with the family windows that it fits. A loose one is looked for only where an anchor puts it."""
-    described = index.table.select("key", *_PAIR[1:], "is_loose", "item_place", "places", "slots", "openings").distinct()
+    of_family = ["key", *_PAIR[1:], "is_loose", "item_place", "places", "slots", "openings"]
+    described = index.table.select(of_family).distinct()
     ordinary = attach(matching, Lookup.staged(described.where("NOT is_loose"), "key"), how="inner")
     stays = "opening IS NULL OR opening = substring_index(value, ' ', 1)"
     keeps_openings = f"array_min(zip_with(openings, values, (opening, value) -> {stays}))"
@@ -265,7 +267,7 @@ def _consistent_places(hits: DataFrame) -> DataFrame:
     lists = [merged(name, name) for name in ("places", "filled")]
     firm_lists = [merged(f"if(is_loose, NULL, {name})", f"firm_{name}") for name in ("places", "filled")]
     occurrences = filled.groupBy(*_PAIR, "shift").agg(*map(F.expr, lists + firm_lists))
-    places = f"CASE WHEN {_is_consistent('filled')} THEN places WHEN {_is_consistent('firm_filled')} THEN firm_places END"
+    places = f"if({_is_consistent('filled')}, places, if({_is_consistent('firm_filled')}, firm_places, NULL))"
     return occurrences.selectExpr(*_PAIR, f"{places} AS places")
 
 

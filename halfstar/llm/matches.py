@@ -72,7 +72,7 @@ class BestMatches:
         self.n_scored = 0
 
     def could_beat(self, active: np.ndarray, upper: np.ndarray, least_ids: np.ndarray | int) -> np.ndarray:
-        """Whether vectors that score at most ``upper`` and have ids from ``least_ids`` could beat these queries' bars."""
+        """Whether vectors with scores up to ``upper`` and ids from ``least_ids`` could beat these queries' bars."""
         highest, bars = np.minimum(_at_most(upper), self.ceilings[active]), self.scores[active, -1]
         return (highest > bars) | (highest == bars) & (least_ids <= self.ids[active, -1])
 

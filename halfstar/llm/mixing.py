@@ -177,5 +177,6 @@ def _samples(dealt: DataFrame) -> DataFrame:
     rooms = summed.selectExpr("key", "lot", "lot_size", "rest - (so_far - lot_size) AS room")
     last = Lookup.staged(rooms.where("room >= 0 AND room < lot_size").drop("lot_size"), "key", "lot")
     drawn = attach(wanted, last, how="inner").groupBy("key", "lot", "room", "draw").agg(F.sum("size").alias("size"))
-    listed = drawn.groupBy("key", "lot", "room").agg(F.expr("sort_array(collect_list(struct(draw, size))) AS documents"))
+    in_order = F.expr("sort_array(collect_list(struct(draw, size))) AS documents")
+    listed = drawn.groupBy("key", "lot", "room").agg(in_order)
     return listed.selectExpr("key", "lot AS last_lot", f"{_PICKED} AS picked")

@@ -135,7 +135,7 @@ class NearDuplicates:
         return map_texts(digested, sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
 
     def _thinned(self, crowd: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``(bucket, doc_id, size, leader)`` for the members that common shingles could link, and for the rare shingles.
+        """``(bucket, doc_id, size, leader)`` for the members that common shingles could link, and for rare ones.
 
         A shingle is common if many documents and several classes of the crowd have it. A document's *novelty* is
         its other weight over its common weight. Unless two documents share a rare shingle, their similarity is at

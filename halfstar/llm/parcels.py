@@ -61,7 +61,7 @@ def unpack(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The pieces in tables of about ``BUFFER_BYTES``. Those that came without bytes have tables without that column."""
     codec, held, n_held = pa.Codec("zstd"), {False: [], True: []}, 0
     for batch in parcels:
-        for n_pieces, n_bytes, packed, contents in zip(*(column.to_pylist() for column in batch.columns[1:]), strict=True):
+        for _, n_pieces, n_bytes, packed, contents in zip(*batch.to_pydict().values(), strict=True):
             planes = np.frombuffer(codec.decompress(packed, n_pieces * _LABEL.itemsize), np.uint8)
             text = codec.decompress(contents, n_bytes, asbytes=True) if n_bytes else b""
             held[n_bytes > 0].append((planes.reshape(-1, n_pieces).T.tobytes(), text))

@@ -96,8 +96,8 @@ def with_common_words(items: DataFrame, corpus: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(before + _CAPITALISED), 0) for before in ("", r"(?<=[\p{L}\p{N},;] )")
     )
     openers = items.select("item", F.explode(F.array_except(capitalised, in_mid_sentence)).alias("opener"))
-    spellings = openers.selectExpr("opener", "stack(2, xxhash64(opener), -1, xxhash64(lower(opener)), 1) AS (key, vote)")
-    ballot = Lookup.staged(spellings.distinct(), "key")
+    spellings = "stack(2, xxhash64(opener), -1, xxhash64(lower(opener)), 1) AS (key, vote)"
+    ballot = Lookup.staged(openers.selectExpr("opener", spellings).distinct(), "key")
     words = corpus.select(F.explode_outer(F.regexp_extract_all("text", F.lit(f"{_LETTER}++"), 0)).alias("word"))
     counts = among(words.select(F.xxhash64("word").alias("key")), ballot, exact=False).groupBy("key").count()
     votes = counts.join(ballot.table, "key").groupBy("opener").agg(F.expr("sum(count * vote) AS lead"))

@@ -16,8 +16,13 @@ def mix(value):
     return value ^ value >> 31
 
 
+def word_hash(word):
+    return mix(sum(mix(n << 32 | ord(letter)) for n, letter in enumerate(word)) % 2**64)
+
+
 def character_class(character):
-    tests = [str.islower, str.isupper, str.isdigit, *(members.__contains__ for members in (" \t", "\r\n", ".,;:", "!?"))]
+    groups = [" \t", "\r\n", ".,;:", "!?"]
+    tests = [str.islower, str.isupper, str.isdigit, *(members.__contains__ for members in groups)]
     return next((number for number, test in enumerate(tests) if test(character)), 7)
 
 
@@ -25,7 +30,7 @@ def quality_features(text):
     words = ["".join(run).lower() for is_word, run in groupby(text, str.isalnum) if is_word]
     n_characters, n_words = max(len(text), 1), max(len(words), 1)
     pairs = Counter(pairwise(map(character_class, "\n" + text)))
-    buckets = Counter(mix(sum(mix(n << 32 | ord(letter)) for n, letter in enumerate(word)) % 2**64) % 64 for word in words)
+    buckets = Counter(word_hash(word) % 64 for word in words)
     triples = list(zip(words, words[1:], words[2:], strict=False))
     shares = [pairs[divmod(pair, 8)] / n_characters for pair in range(64)] + [buckets[n] / n_words for n in range(64)]
     shares += [sum(a == b for a, b in pairwise(words)) / n_words, (len(triples) - len(set(triples))) / n_words]

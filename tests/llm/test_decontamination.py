@@ -96,7 +96,8 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     found = Decontaminator().leaks(frame, items)
     assert rows_of(found.drop("n_words")) == [(n, n, 1.0, False) for n in leaking]
     assert rows_of(Decontaminator().bare_answers(items)) == [(4, "Yes"), (5, None)]
-    assert rows_of(Decontaminator(shortest_phrase=0).leaks(frame, items.where("item_id = 4"))) == [(13, 4, 1, 1.0, False)]
+    answers = Decontaminator(shortest_phrase=0).leaks(frame, items.where("item_id = 4"))
+    assert rows_of(answers) == [(13, 4, 1, 1.0, False)]
 
 
 def test_slots_may_change_their_length_but_common_words_are_no_names(spark):
@@ -125,7 +126,7 @@ def test_slots_may_change_their_length_but_common_words_are_no_names(spark):
 @pytest.mark.parametrize("wording", [lambda n: prose(10, n), lambda n: f"Kim adds {n} to {n + 7} and halves the sum."])
 def test_items_on_one_instruction_cost_their_number_and_the_instruction_leaks_none(spark, monkeypatch, wording):
     preamble, n_hits, hits = prose(16, 0), [], decontamination._consistent_places
-    monkeypatch.setattr(decontamination, "_consistent_places", lambda found: n_hits.append(found.count()) or hits(found))
+    monkeypatch.setattr(decontamination, "_consistent_places", lambda rows: n_hits.append(rows.count()) or hits(rows))
     others = [(-n, f"{preamble} {prose(12, 1000 + n)}") for n in range(1, 5)]
     quoting = {-n: f"{prose(n % 17, n)} {preamble} X{prose(1, n).lower()}" for n in range(2000, 2200)}
     for n_items in (100, 400):
@@ -151,7 +152,8 @@ def test_leaks_equal_a_plain_search_on_questions_with_random_values(spark):
         return template.format(**chosen)
 
     def invent(seed):
-        parts = [f"{{{draw.choice('abxyzu')}}}," if draw.random() < 0.35 else word for word in words(14 + 2 * seed, seed)]
+        drawn = words(14 + 2 * seed, seed)
+        parts = [f"{{{draw.choice('abxyzu')}}}," if draw.random() < 0.35 else word for word in drawn]
         return f"Suppose {words(1, seed)[0]} {' '.join(parts)}?"
 
     templates = {n: invent(n) for n in range(8)}

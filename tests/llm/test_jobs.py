@@ -108,7 +108,8 @@ def over_embeddings(statement, data_dir):
 
 def test_exact_top_k_search(spark, data_dir):
     vectors = column(data_dir, "embeddings", "vec_id", "embedding")
-    expected = [(*row, False) for row in brute_force.top_matches(vectors, [key for key in vectors if key % 20 == 0], 20)]
+    matches = brute_force.top_matches(vectors, [key for key in vectors if key % 20 == 0], 20)
+    expected = [(*row, False) for row in matches]
     assert rows_of(jobs.exact_top_k_search(spark, data_dir)) == expected
     assert over_embeddings(jobs_sql.EXACT_TOP_K_SEARCH, data_dir) == expected
 
@@ -214,7 +215,8 @@ def test_a_stopped_pipeline_repeats_no_finished_stage_and_leaves_no_scratch(spar
     assert rows_of(packed) == rows_of(jobs.packed_pieces(documents(spark, {1: prose(40, 1), 4: prose(50, 4)})))
 
     # New input starts from the first stage again.
-    spark.range(1).selectExpr("int(id) AS item_id", "'new' AS text").write.parquet(f"{tmp_path}/benchmark.parquet", "append")
+    new_item = literal_table(spark, [(2, "new")], "item_id INT, text STRING")
+    new_item.write.parquet(f"{tmp_path}/benchmark.parquet", "append")
     with pytest.raises(Stopped):
         corpus_pipeline.run(spark, *folders)
 

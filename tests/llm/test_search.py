@@ -65,7 +65,8 @@ def test_clustered_vectors_are_shuffled_in_proportion_to_their_number(spark, mon
     monkeypatch.setattr(shards, "_meet", counted)
     for n_clusters in (8, 32):
         draw, rows = np.random.default_rng(n_clusters), spark.sparkContext.accumulator(0)
-        points = np.repeat(draw.normal(0, 1, (n_clusters, 24)), 50, axis=0) + draw.normal(0, 0.05, (50 * n_clusters, 24))
+        points = np.repeat(draw.normal(0, 1, (n_clusters, 24)), 50, axis=0)
+        points += draw.normal(0, 0.05, (50 * n_clusters, 24))
         vectors = dict(zip(draw.permutation(len(points)).tolist(), points.tolist(), strict=True))
         found = top_matches(spark, list(vectors.items()), 5, shard_size=40, block_size=20)
         assert found == brute_force.top_matches(vectors, range(0, len(vectors), 5), 5)

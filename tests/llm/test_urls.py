@@ -104,7 +104,7 @@ def test_ties_go_to_the_longer_last_word_and_to_blocking(spark):
 def test_what_a_rule_fixes_does_not_decide_other_pages(spark):
     rules = [("spam.test", "/en/", "block"), ("fine.test", "/de/", "allow")]
     addresses = [f"spam.test/en/casino/{n}" for n in range(90)] + [f"fine.test/de/museum/{n}" for n in range(30)]
-    unruled = {-1: "http://other.example/en/", -2: "http://other.example/de/casino", -3: "http://spam.example/", -4: None}
+    unruled = {-1: "http://new.example/en/", -2: "http://new.example/de/casino", -3: "http://spam.example/", -4: None}
     found = judge(spark, [*enumerate(f"http://{address}" for address in addresses), *unruled.items()], rules)
     assert [found[key].verdict for key in unruled] == ["allow", "block", "allow", "allow"]
 
@@ -132,7 +132,8 @@ def test_labelled_urls_teach_plain_naive_bayes_and_splitting_hosts_raises_its_ac
     while len(sites) < 300:
         verdict, folder = draw.choice(list(TOPICS)), draw.choice(["home", "about", "shop"])
         names = draw.sample(TOPICS[verdict], 3)
-        sites[f"https://{''.join(names)}.example/{folder}/{len(sites)}"] = ([*names, "example", f"/{folder}", "/0"], verdict)
+        tokens = [*names, "example", f"/{folder}", "/0"]
+        sites[f"https://{''.join(names)}.example/{folder}/{len(sites)}"] = (tokens, verdict)
     training, held_out = list(sites)[:150], list(sites)[150:]
     labelled = [*((url, sites[url][1]) for url in training + training[:9]), (None, "block"), (held_out[0], None)]
     lexicon = " ".join([*TOPICS["block"], *TOPICS["allow"], "example"])
