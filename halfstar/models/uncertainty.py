@@ -15,7 +15,7 @@ _SUMS = ["n", "squares", "naive_squares"]
 def error_intervals(
     predictions: DataFrame, mu: float | None, level: float = 0.95, n_resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """``measure, n_validation, n_users, estimate, lo, hi`` from the rows ``user_id, rating, pred`` that have a ``pred``.
+    """``measure, n_validation, n_users, estimate, lo, hi`` from the scored rows ``user_id, rating, pred``.
 
     The measures are the RMSE of the ``model``, that of the ``naive`` prediction ``mu``, and the ``gain`` between them.
     A user's errors go together, so whole users are resampled, and all three measures share each resample.
