@@ -89,20 +89,24 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts by kind, a digest of the entities' spans, and all spans as text."""
+    """Each document's personal data: counts by kind, a digest of its spans, all spans as text, and its secrets."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
+    def counted(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     found = personal_data.Sanitiser().find(read_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        *map(counted, personal_data.PATTERNS),
         F.sha2(written(of_kind(*personal_data.PATTERNS)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
+        counted(personal_data.SECRET),
     )
 
 

@@ -1,6 +1,6 @@
 """Masking personal data, and the words that would give it away again.
 
-The *protected entities* are the e-mail addresses, IP addresses, card numbers and phone numbers found by
+The *protected entities* are the e-mail and IP addresses, card and phone numbers, and credentials found by
 pattern. Masking one is not enough if a word of its text, such as a rare surname, occurs with nothing else.
 After Sanchez and Batet ("C-sanitized", 2016), a term's *disclosure* of an entity is their pointwise mutual
 information as a share of the entity's information content::
@@ -24,11 +24,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.llm import credentials
 from halfstar.llm.tables import among, identified, joined_back, only, texts_of, whole_text, without
 from halfstar.operators.joins import Lookup
 from halfstar.sources.scratch import scratch_scope, stage, stage_with_totals
 
-# The kinds of entity and their shapes. Possessive repeats and the look-behinds change no match; they keep
+# The kinds of personal data and their shapes. Possessive repeats and the look-behinds change no match; they keep
 # the search linear and off the stack in long runs of letters or digits.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -36,8 +37,8 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-GENERALISED, REMOVED = "generalised", "removed"
-KINDS = [*PATTERNS, GENERALISED, REMOVED]
+SECRET, GENERALISED, REMOVED = "secret", "generalised", "removed"
+KINDS = [*PATTERNS, SECRET, GENERALISED, REMOVED]
 
 _TERM = r"\p{L}[\p{L}\p{M}]*+"
 # The digit sum of twice each digit, for the Luhn check.
@@ -49,6 +50,7 @@ _IS_VALID = f"""CASE kind
     WHEN 'card' THEN if(length(digits) BETWEEN 13 AND 19, {_LUHN_SUM} % 10 = 0, false)
     WHEN 'phone' THEN length(digits) BETWEEN 9 AND 15
     ELSE true END"""
+_IS_TERM = f"kind IN ('{GENERALISED}', '{REMOVED}')"
 _PLACE = ["doc_id", "start", "end", "byte_start", "byte_end"]
 _TOLD = ["doc_id", "entity", "clue", "n_clue", "information"]
 _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>)"
@@ -64,7 +66,7 @@ class Sanitiser:
     occurrences in the documents that hold the entity, so a document without an entity is never changed.
 
     A disclosure equal to the bound reaches it. Where spans overlap, the one that starts first is replaced first; of
-    two that start together the longer one wins, and of two equal ones the kind that comes first by name.
+    two that start together the longer one wins, then an entity over a term, then the first kind by name.
 
     A null text has no spans and stays null, and long texts are searched whole. Rows without an id are left
     out. Each copy of a repeated row gets the same result. Other columns never matter, whatever their names,
@@ -117,7 +119,7 @@ class Sanitiser:
             terms = words.select(*_PLACE, F.lower("value").alias("term")).join(verdicts, ["doc_id", "term"])
             masked = mentions.select(*_PLACE, "kind", F.expr("concat('[', upper(kind), ']') AS replacement"))
             both = _with_reach(masked.union(terms.select(*_PLACE, "kind", "replacement")))
-            return keep(stage(both.where(F.col("kind").isin(*PATTERNS) | (F.col("byte_end") > F.col("reach")))))
+            return keep(stage(both.where(f"NOT {_IS_TERM} OR byte_end > reach")))
 
     def _counted_clues(self, holders: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
         """``(doc_id, clue, n_clue)`` for the terms and stems of ``holders``, and the number of documents in all."""
@@ -194,7 +196,8 @@ class Sanitiser:
 
 def _mentions(texts: DataFrame) -> DataFrame:
     """The valid matches, each with the ``entity`` it names."""
-    valid = _matches(texts, PATTERNS).withColumn("digits", F.regexp_replace("value", "[^0-9]", "")).where(_IS_VALID)
+    matches = _matches(texts, {**PATTERNS, SECRET: credentials.PATTERN})
+    valid = matches.withColumn("digits", F.regexp_replace("value", "[^0-9]", "")).where(_IS_VALID)
     entity = "concat(kind, ':', if(kind IN ('card', 'phone'), digits, lower(value))) AS entity"
     return valid.selectExpr(*_PLACE, "kind", entity)
 
@@ -220,7 +223,8 @@ def _terms(text: Column) -> Column:
 def _has_candidate(text: Column) -> Column:
     """Whether any pattern matches. The cheap tests in front spare most texts the search."""
     numeric = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
-    return text.contains("@") & text.rlike(PATTERNS["email"]) | text.rlike("[0-9]") & text.rlike(numeric)
+    is_personal = text.contains("@") & text.rlike(PATTERNS["email"]) | text.rlike("[0-9]") & text.rlike(numeric)
+    return is_personal | credentials.holds_credential(text)
 
 
 def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
@@ -229,14 +233,13 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     No built-in function lists the places of matches, but they are running sums of the lengths of the
     matches and of the gaps that splitting at them leaves.
     """
-    searches = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.regexp_extract_all("text", F.lit(pattern), 0).alias("found"),
-            F.split("text", pattern).alias("gaps"),
-        )
-        for kind, pattern in patterns.items()
-    ]
+
+    def search(kind: str, pattern: str) -> Column:
+        found, gaps = F.regexp_extract_all("text", F.lit(pattern), 0), F.split("text", pattern)
+        listed = F.struct(F.lit(kind).alias("kind"), found.alias("found"), gaps.alias("gaps"))
+        return F.when(F.col("text").rlike(pattern), listed)
+
+    searches = [search(kind, pattern) for kind, pattern in patterns.items()]
     with_gaps = "named_struct('number', i, 'value', value, 'before', gaps[i], 'after', gaps[i + 1])"
     matches = texts.select("doc_id", F.inline(F.array(*searches))).selectExpr(
         "doc_id", "kind", f"inline(transform(found, (value, i) -> {with_gaps}))"
@@ -254,7 +257,7 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
 
 def _with_reach(spans: DataFrame) -> DataFrame:
     """Add ``reach``, the byte up to which the spans that start earlier cover the text."""
-    in_order = Window.partitionBy("doc_id").orderBy("byte_start", F.desc("byte_end"), "kind")
+    in_order = Window.partitionBy("doc_id").orderBy("byte_start", F.desc("byte_end"), F.expr(_IS_TERM), "kind")
     reach = F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return spans.withColumn("reach", F.coalesce(reach, F.lit(0)))
 

@@ -76,6 +76,17 @@ def entity_spans(text):
     ]
 
 
+def secret_spans(text):
+    """``("secret", start, end)`` of the random-looking values that are assigned to a credential's name."""
+    name = "token|secret|password|passwd|(?:api|access|secret|private)[_-]?key"
+    assigned = re.finditer(rf"""(?i:{name})["']? {{0,3}}[=:] {{0,3}}["']?([\w+/~.!@#%^*-]+={{0,2}})""", text or "", re.A)
+    return [
+        ("secret", *match.span(1))
+        for match in assigned
+        if len(match[1].rstrip("=")) >= 8 and re.search("[0-9]|[A-Za-z]{32}", match[1])
+    ]
+
+
 def telling_spans(texts, bound=0.9):
     """For each id: ``(kind, start, end)`` of the words, outside its entities, that disclose one of them."""
     words = {key: list(re.finditer(r"[^\W\d_]+", text or "")) for key, text in texts.items()}
@@ -84,7 +95,7 @@ def telling_spans(texts, bound=0.9):
         for term in {word[0].lower() for word in words[key]}:
             holders[term].add(key)
             holders[_stem(term)].add(key)
-        for kind, start, end in entity_spans(text):
+        for kind, start, end in entity_spans(text) + secret_spans(text):
             value = re.sub("[^0-9]", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
             holders[kind, value].add(key)
             entities[key][start, end] = (kind, value)

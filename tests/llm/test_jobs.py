@@ -70,12 +70,13 @@ def test_personal_data_spans(spark, data_dir, texts):
     assert len(found) == len(texts)
     telling = brute_force.telling_spans(texts)
     for row in found:
-        spans = brute_force.entity_spans(texts[row.doc_id])
+        spans, secrets = brute_force.entity_spans(texts[row.doc_id]), brute_force.secret_spans(texts[row.doc_id])
         written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in brute_force.PLAIN_PATTERNS]
         assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
-        assert row.spans.startswith(written) and bool(row.spans) == bool(spans)
-        assert row.spans == ",".join(":".join(map(str, span)) for span in spans + sorted(telling[row.doc_id]))
+        assert row.spans.startswith(written) and bool(row.spans) == bool(spans + secrets)
+        assert row.spans == ",".join(":".join(map(str, span)) for span in spans + secrets + sorted(telling[row.doc_id]))
+        assert row.n_secret == len(secrets) == texts[row.doc_id].lower().count('token = "')
 
 
 @pytest.mark.parametrize(
