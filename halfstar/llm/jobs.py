@@ -149,8 +149,12 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hard_negative_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding and each of its five positives, three negatives that score 0.5 to 0.95 of it."""
-    label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    vectors = quantise(read_table(spark, data_dir, "embeddings").withColumn("label", label), scale=256, keep=["label"])
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """The anchors, positives and hard negatives of ``(vec_id, embedding, label)``, scored in steps of 1/256."""
+    vectors = quantise(embeddings, scale=256, keep=["label"])
     anchors = vectors.where("vec_id % 50 = 0")
     return mine_negatives(anchors, vectors, n_positives=5, n_negatives=3, window=(0.5, 0.95))
 

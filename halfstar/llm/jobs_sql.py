@@ -19,8 +19,7 @@ QUALIFY rank <= 20"""
 
 HARD_NEGATIVE_MINING = """
 WITH vectors AS (
-    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label,
-           [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
 ),

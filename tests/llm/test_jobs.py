@@ -116,8 +116,7 @@ def test_exact_top_k_search(spark, data_dir):
 
 
 def test_hard_negative_mining(spark, data_dir):
-    vectors, given = (column(data_dir, "embeddings", "vec_id", name) for name in ("embedding", "label"))
-    labels = {key: label if key % 7 else (label + 1) % 10 for key, label in given.items()}
+    vectors, labels = (column(data_dir, "embeddings", "vec_id", name) for name in ("embedding", "label"))
     triplets = brute_force.hard_negatives(vectors, labels, [key for key in vectors if key % 50 == 0])
     expected = [(*row, False) for row in triplets]
     assert expected and rows_of(jobs.hard_negative_mining(spark, data_dir)) == expected
