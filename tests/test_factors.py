@@ -156,6 +156,19 @@ def test_closest_items_equal_dense_cosines_over_common_raters(spark, monkeypatch
     np.testing.assert_allclose(rows_of(neighbours.closest_items(table, 5, min_common)), expected, atol=1e-12)
 
 
+def test_any_number_of_bulk_accounts_pair_none_of_their_obscure_films(spark):
+    # Thirty accounts rate 400 films each, and only two of them share a film. Each film has two one-time raters too.
+    bulk = [(account, account // 2 * 400 + film, 1.0) for account in range(30) for film in range(400)]
+    passing = [(100 + 2 * film + visitor, film, 1.0) for film in range(6000) for visitor in (0, 1)]
+    fans = [(fan, film, value) for fan in (50, 51) for film, value in ((0, 1.0), (1, -2.0))]
+    table = literal_table(spark, bulk + passing + fans, "user_id BIGINT, item_id BIGINT, value DOUBLE")
+
+    ordinary, _ = neighbours._set_aside(table, 2)
+    assert rows_of(ordinary) == sorted(passing + fans)
+    cosine = pytest.approx(-2 / np.sqrt(4 * 10))
+    assert rows_of(neighbours.closest_items(table, min_common=4)) == [(0, 1, 1, 4, cosine), (1, 1, 0, 4, cosine)]
+
+
 def test_two_films_that_everybody_has_rated_leave_every_tile_bounded(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELLS_PER_BLOCK", 100)
     values = np.random.default_rng(1).normal(size=(4000, 3))
