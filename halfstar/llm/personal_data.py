@@ -114,9 +114,7 @@ class Sanitiser:
             information = F.log(F.lit(n_documents) / F.col("n_entity"))
             entities = stage(_distinguishable_entities(mentions).withColumn("information", information))
             told = self._told_once(clues, entities).unionByName(self._told_by_recurring(clues, entities))
-            verdicts = stage(self._verdicts(stage(told)))
-            words = _matches(suspects.join(verdicts, "doc_id", "left_semi"), {"term": _TERM})
-            terms = words.select(*_PLACE, F.lower("value").alias("term")).join(verdicts, ["doc_id", "term"])
+            terms = _occurrences(self._verdicts(stage(told)), suspects)
             masked = mentions.select(*_PLACE, "kind", F.expr("concat('[', upper(kind), ']') AS replacement"))
             both = _with_reach(masked.union(terms.select(*_PLACE, "kind", "replacement")))
             return keep(stage(both.where(f"NOT {_IS_TERM} OR byte_end > reach")))
@@ -202,6 +200,15 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return valid.selectExpr(*_PLACE, "kind", entity)
 
 
+def _occurrences(verdicts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each verdict at every place of its term in its document. Most other words are dropped before the shuffle."""
+    key = F.xxhash64("doc_id", "term")
+    judged = Lookup.staged(verdicts.withColumn("key", key), "key")
+    words = _matches(texts.join(judged.table, "doc_id", "left_semi"), {"term": _TERM})
+    keyed = words.select(*_PLACE, F.lower("value").alias("term")).withColumn("key", key)
+    return among(keyed, judged, exact=False).join(judged.table, ["doc_id", "term", "key"])
+
+
 def _distinguishable_entities(mentions: DataFrame) -> DataFrame:
     """``(entity, doc_id, n_entity, home)``, where one entity stands for all that occur in the very same documents.
 
