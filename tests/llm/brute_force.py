@@ -79,10 +79,10 @@ def entity_spans(text):
 def secret_spans(text):
     """``("secret", start, end)`` of the random-looking values that are assigned to a credential's name."""
     name = "token|secret|password|passwd|(?:api|access|secret|private)[_-]?key"
-    assigned = re.finditer(rf"""(?i:{name})["']? {{0,3}}[=:] {{0,3}}["']?([\w+/~.!@#%^*-]+={{0,2}})""", text or "", re.A)
+    found = re.finditer(rf"""(?i:{name})["']? {{0,3}}[=:] {{0,3}}["']?([\w+/~.!@#%^*-]+={{0,2}})""", text or "", re.A)
     return [
         ("secret", *match.span(1))
-        for match in assigned
+        for match in found
         if len(match[1].rstrip("=")) >= 8 and re.search("[0-9]|[A-Za-z]{32}", match[1])
     ]
 
