@@ -2,8 +2,9 @@
 
 An anchor's *positives* are its best matches with its own label. A *hard negative* has another label and scores
 within a window of shares of a positive's score: high enough to be worth learning from, and not so high that it
-is probably a mislabelled positive. The candidates are cut into shards once, and both searches descend a cover
-tree in each shard whose bounding ball reaches into the window.
+is probably a mislabelled positive. Both searches descend a cover tree in each shard whose bounding ball reaches
+into the window. For the negatives, the candidates are cut into shards by position. For the positives they are
+first dealt out by label, so an anchor of a small class visits one shard, and one of a large class only that class's.
 """
 
 from __future__ import annotations
@@ -50,16 +51,19 @@ def mine_negatives(
     if min(n_positives, n_negatives, leaf_size) < 1 or not 0 <= least <= most <= 1:
         raise ValueError("Counts and sizes must be at least 1, and the window must lie between 0 and 1")
 
-    def matches(probes: DataFrame, k: int, same_label: bool) -> DataFrame:
+    def matches(shards: Shards, probes: DataFrame, k: int, same_label: bool) -> DataFrame:
         return shards.best_matches(probes, k, partial(_search, leaf_size=leaf_size, same_label=same_label), block_size)
 
     with scratch_scope(candidates.sparkSession) as keep:
-        shards, probes = Shards.cut(_labelled(candidates), shard_size, fan_out), stage(probes_of(_labelled(anchors)))
-        positives = keep(matches(probes, n_positives, same_label=True)).withColumn("slot", F.col("rank"))
+        by_position = by_label = Shards.cut(_labelled(candidates), shard_size, fan_out)
+        if by_position.n_shards > 1:
+            by_label = Shards.cut(by_position.vectors, shard_size, fan_out, by_position.root_of_group("label"))
+        probes = stage(probes_of(_labelled(anchors)))
+        positives = keep(matches(by_label, probes, n_positives, same_label=True)).withColumn("slot", F.col("rank"))
         limits = f"-{_floor('-score', least)} AS low", f"{_floor('score', most)} AS high"
         windows = positives.selectExpr("query_id", "slot", *limits).where("low <= high")
         narrowed = windows.join(probes.select("query_id", "query", "label"), "query_id")
-        negatives = keep(matches(narrowed, n_negatives, same_label=False))
+        negatives = keep(matches(by_position, narrowed, n_negatives, same_label=False))
 
     return positives.alias("positive").join(negatives.alias("negative"), ["query_id", "slot"]).selectExpr(
         "query_id AS anchor_id",

@@ -3,7 +3,8 @@
 All vectors start in one *cell*. A cell that is too large is divided around k-means centres, level by level, until
 the cells are shards of bounded size. A centre that draws too many vectors, as a million copies of one would, gets
 several cells that share them by id. Every cell has a bounding ball. The centres are fitted on samples, which only
-steer where vectors go: every vector is indexed, and the balls enclose them all.
+steer where vectors go: every vector is indexed, and the balls enclose them all. Where a search stays within a
+group, such as a label, the groups start in many cells instead, and a search sees only what lies below its own.
 
 A *probe* is one search. It first descends to its most promising shard, whose k-th match becomes its *bar*. Then it
 descends again, to wherever a ball could still beat that bar. It visits those shards in waves of growing size and
@@ -41,6 +42,8 @@ _SAMPLE_PER_CENTRE = 32
 _KMEANS_STEPS = 8
 _VECTORS_AT_ONCE = 8192
 _WAVE_GROWTH = 16
+# A cell's number spells out its path, and this many first cells leave room for five levels of the default fan-out.
+_MAX_ROOTS = 1 << 18
 # Bounds are computed in floating point, so they are widened by far more than any rounding error.
 _SLACK = 1e-9
 
@@ -53,18 +56,26 @@ def probes_of(queries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Shards:
-    """The vectors with their ``cell``, and for each level from the top, the balls of every cell's children."""
+    """The vectors with their ``cell``, and for each level from the top, the balls of every cell's children.
+
+    ``root`` is the cell in which a vector or a probe starts.
+    """
 
     vectors: DataFrame
     levels: list[DataFrame]
     n_shards: int
+    root: Column
 
     @classmethod
-    def cut(cls, vectors: DataFrame, shard_size: int, fan_out: int = 256) -> Shards:
-        """Cut ``(vec_id, vector, ...)`` into shards of about ``shard_size`` different ids, and at most twice that."""
+    def cut(cls, vectors: DataFrame, shard_size: int, fan_out: int = 256, root: Column | None = None) -> Shards:
+        """Cut ``(vec_id, vector, ...)`` into shards of about ``shard_size`` different ids, and at most twice that.
+
+        With a ``root``, as ``root_of_group`` makes one, a probe meets only the vectors that start in its own cell.
+        """
         if shard_size < 1 or fan_out < 2:
             raise ValueError("shard_size must be at least 1, and fan_out at least 2")
-        placed, depth = stage(vectors.dropDuplicates(["vec_id"]).selectExpr("*", "0L AS cell")), 0
+        root = F.expr("0L") if root is None else root
+        placed, depth = stage(vectors.dropDuplicates(["vec_id"]).withColumn("cell", root)), 0
         while (sizes := _sizes(placed)).totals["largest"] > 2 * shard_size:
             with scratch_scope(vectors.sparkSession) as keep:
                 placed, previous = keep(stage(_divided(placed, sizes, shard_size, fan_out, depth))), placed
@@ -78,7 +89,11 @@ class Shards:
             balls = members.groupBy("cell").applyInArrow(_enclose, _BALLS)
             members = stage(balls.selectExpr("*", f"child div {2 * fan_out} AS cell"))
             levels.insert(0, members)
-        return cls(placed, levels, sizes.n_rows)
+        return cls(placed, levels, sizes.n_rows, root)
+
+    def root_of_group(self, column: str) -> Column:
+        """A ``root`` that keeps equal values of ``column`` together, with about one shard's vectors to a cell."""
+        return F.pmod(F.xxhash64(column), F.lit(min(max(self.n_shards, 1), _MAX_ROOTS)))
 
     def best_matches(self, probes: DataFrame, k: int, search: ShardSearch, block_size: int) -> DataFrame:
         """The staged ``(query_id, slot, vec_id, score, is_clipped, rank)`` of each probe's ``k`` best matches.
@@ -96,7 +111,7 @@ class Shards:
             return stage(matches.withColumn("rank", rank).where(F.col("rank") <= k))
 
         with scratch_scope(probes.sparkSession) as keep:
-            fresh = stage(probes.selectExpr("*", "low AS bar", f"{NO_ID}L AS bar_id", "0L AS cell"))
+            fresh = stage(probes.selectExpr("*", "low AS bar", f"{NO_ID}L AS bar_id").withColumn("cell", self.root))
             at_home = self._descend(fresh, block_size, only_best=True)
             best = best_of(found_on(at_home))
             homes = at_home.select(*_PROBE, F.col("cell").alias("home"))

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from halfstar.llm import hard_negatives
 from halfstar.llm.cover_tree import CoverTree
 from halfstar.llm.hard_negatives import mine_negatives
 from halfstar.llm.matches import NO_ID, BestMatches, quantise
@@ -77,6 +78,34 @@ def test_triplets_equal_brute_force_with_ties_and_odd_rows(spark, sizes):
     assert mined(spark, [*rows, (None, [1.0], 1)], **sizes) == [(*row, False) for row in expected]
 
 
+def test_small_classes_cost_in_proportion_to_their_number(spark, monkeypatch):
+    search, n_offered = hard_negatives._search, []
+
+    def counted(best, vectors, *tables, **options):
+        pairs.add(options["same_label"] * len(best.queries) * len(vectors))
+        search(best, vectors, *tables, **options)
+
+    monkeypatch.setattr(hard_negatives, "_search", counted)
+    for n_vectors in (300, 1200):
+        pairs = spark.sparkContext.accumulator(0)
+        # No anchor has five positives, so none ever gets a bar that could rule a shard out.
+        vectors = dict(enumerate(np.random.default_rng(5).normal(0, 1, (n_vectors, 6)).tolist()))
+        labels = {key: key // 3 for key in vectors}
+        expected = brute_force.hard_negatives(vectors, labels, range(0, n_vectors, 10))
+        found = mined(spark, [(key, vectors[key], labels[key]) for key in vectors], shard_size=60)
+        assert found == [(*row, False) for row in expected]
+        n_offered.append(pairs.value)
+    assert 0 < n_offered[1] <= 5 * n_offered[0]
+
+
+def test_a_class_with_a_third_of_the_rows_lies_among_small_ones(spark, no_broadcasts):
+    vectors = dict(enumerate(np.random.default_rng(6).normal(0, 1, (450, 4)).tolist()))
+    labels = {key: -1 if key % 3 == 0 else key // 8 for key in vectors}
+    expected = brute_force.hard_negatives(vectors, labels, range(0, 450, 10))
+    found = mined(spark, [(key, vectors[key], labels[key]) for key in vectors], shard_size=40)
+    assert found == [(*row, False) for row in expected]
+
+
 def test_both_ends_of_the_window_count_and_a_negative_score_has_none(spark):
     scores = {0: (1, 0), 1: (100, 0), 2: (-100, 0), 3: (96, 1), 4: (95, 1), 5: (50, 1), 6: (49, 1), 7: (-70, 1)}
     rows = [(key, [score / 256], label) for key, (score, label) in scores.items()]
