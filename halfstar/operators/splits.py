@@ -27,7 +27,7 @@ from halfstar.operators.joins import Lookup, attach, spread
 from halfstar.operators.quantiles import exact_quantiles, quantiles_of_counts
 from halfstar.operators.ranking import rank_rows
 from halfstar.session import literal_table, run_together
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import scratch_scope, stage
 
 # The standard study: a tenth is held out with seed 1, and tuning repeats that ten times.
 HOLDOUT_SHARE = Fraction(1, 10)
@@ -46,6 +46,7 @@ _CONTENT = "concat_ws('|', user_id, item_id, rated_epoch, bigint(2 * rating))"
 _COARSE_DIGITS, _FINE_DIGITS = 2, 7
 # Sorts after every hex digit, so that ``hash < prefix + _PAST`` takes in the whole prefix.
 _PAST = "g"
+_IN_HASH_ORDER = "PARTITION BY bit, stratum ORDER BY prefix ROWS BETWEEN UNBOUNDED PRECEDING"
 # From this many hashes in one task, moving rows to idle cores is cheaper than waiting for it.
 _HASHES_WORTH_SHARING = 1_000_000
 
@@ -99,7 +100,9 @@ def repeated_holdouts(
 
     The holdouts may overlap: they are not folds. Each rating is still one row, whatever ``repeats`` is.
     """
-    return _repair(stage(draw(ratings, range(1, repeats + 1), share, seed).drop("stratum")))
+    with scratch_scope(ratings.sparkSession) as keep:
+        drawn = keep(stage(draw(ratings, range(1, repeats + 1), share, seed).drop("stratum")))
+    return _repair(drawn)
 
 
 def rows_of_repeat(holdouts: DataFrame, repeat_no: int) -> tuple[DataFrame, DataFrame]:
@@ -189,20 +192,23 @@ def _prefix(column: str, share: Fraction, n_rows: int) -> str:
 def _find_cuts(rows: DataFrame, n_draws: int, share: Fraction) -> list[_Cut]:
     """One cut per draw and stratum."""
     prefixes = ", ".join(f"_prefix{bit}" for bit in range(n_draws))
-    quota = f"(n_stratum * {share.numerator}BD + {share.denominator - 1}BD) DIV {share.denominator}BD"
-    cuts = (
+    near_quota = (
         rows.selectExpr("stratum", f"posexplode(array({prefixes})) AS (bit, prefix)")
         .groupBy("bit", "stratum", "prefix")
         .agg(F.expr("count(*) AS n"))
         .selectExpr(
             "*",
-            "sum(n) OVER (PARTITION BY bit, stratum ORDER BY prefix) - n AS n_before",
-            "sum(n) OVER (PARTITION BY bit, stratum) AS n_stratum",
+            f"sum(n) OVER ({_IN_HASH_ORDER} AND CURRENT ROW) - n AS n_before",
+            f"sum(n) OVER ({_IN_HASH_ORDER} AND UNBOUNDED FOLLOWING) AS n_stratum",
         )
-        .selectExpr("bit", "stratum", "prefix", "n", f"{quota} - n_before AS wanted")
-        .where("wanted BETWEEN 1 AND n")
+        .where(f"n_stratum * {double(float(share))} BETWEEN n_before - 1 AND n_before + n + 1")
+    )
+    # Doubles leave at most four prefixes per draw and stratum, and exact arithmetic chooses among them.
+    cuts = (
+        _Cut(bit, stratum, prefix, n, math.ceil(share * n_stratum) - n_before)
+        for bit, stratum, prefix, n, n_before, n_stratum in sorted(near_quota.collect())
     )
-    return [_Cut(*row) for row in sorted(cuts.collect())]
+    return [cut for cut in cuts if 1 <= cut.wanted <= cut.n]
 
 
 def _mask(comparison: str, bounds: Mapping[_Cut, str]) -> str:

@@ -17,6 +17,7 @@ from halfstar.plans.ingest import LANDINGS, land_archives
 from halfstar.plans.inputs import history
 from halfstar.plans.tuning import tune
 from halfstar.sources.releases import Releases
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS, read_table
 
@@ -39,14 +40,16 @@ def archives_to_evaluation(spark: SparkSession, data_dir: str, output: str | Non
     have arrived, it lands those and repeats the later steps. It reads nothing that another job has written.
     """
     store = archive_study_store(Store.at(spark, output), data_dir)
-    ratings = land_archives(read_table(spark, data_dir, "release_archives"), store)
+    with scratch_scope(spark):
+        ratings = land_archives(read_table(spark, data_dir, "release_archives"), store)
     return run_study(ratings.drop("archive_id"), steps_after(store, LANDINGS))
 
 
 def study_folder(archives: DataFrame, store: Store) -> DataFrame:
     """Like ``archives_to_evaluation``, on what the files that ``read_archives`` found hold now."""
     releases = Releases(store.within("folder_study"), follows_folder=True)
-    ratings = releases.land(archives).drop("file_name", "archive_id")
+    with scratch_scope(store.spark):
+        ratings = releases.land(archives).drop("file_name", "archive_id")
     return run_study(ratings, steps_after(releases.store, releases.name))
 
 
@@ -63,11 +66,12 @@ def steps_after(store: Store, landings: str) -> Store:
 def run_study(ratings: DataFrame, store: Store) -> DataFrame:
     """Publish ``split``, ``tuning``, ``model`` and ``evaluation``, skipping those that exist.
 
-    ``store`` must belong to these ratings alone. Each step reads only what the earlier ones published.
-    Lambda is the mean of the repeats' best values.
+    ``store`` must belong to these ratings alone. Each step reads only what the earlier ones published, and
+    removes its scratch copies of the ratings when it ends. Lambda is the mean of the repeats' best values.
     """
     if not store.has("split"):
-        store.write_bundle("split", splits.train_and_validation(splits.holdout(ratings), ratings.columns))
+        with scratch_scope(store.spark):
+            store.write_bundle("split", splits.train_and_validation(splits.holdout(ratings), ratings.columns))
     train, validation = store.read_bundle("split", dict.fromkeys(("train", "validation"), SCHEMAS["ratings"])).values()
 
     if not store.has("tuning"):
@@ -76,7 +80,8 @@ def run_study(ratings: DataFrame, store: Store) -> DataFrame:
     lam, tuning_rmse = best.selectExpr("avg(lam)", "avg(rmse)").first()
 
     if not store.has("model"):
-        bias.fit(train, lam).save(store)
+        with scratch_scope(store.spark):
+            bias.fit(train, lam).save(store)
 
     if store.has("evaluation"):
         return store.read("evaluation")

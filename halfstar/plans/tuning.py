@@ -10,7 +10,7 @@ from halfstar.models.sweep import Folds
 from halfstar.operators import splits
 from halfstar.operators.ranking import place_in
 from halfstar.plans.inputs import history, newer_ratings, standard_split
-from halfstar.sources.scratch import stage
+from halfstar.sources.scratch import scratch_scope, stage
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -54,9 +54,10 @@ def signed_lambda_search(spark: SparkSession, data_dir: str, output: str | None
 
 def tune(train: DataFrame, store: Store) -> DataFrame:
     """Publish ``tuning`` with all ``errors`` and each repeat's ``best`` lambda, and return the latter."""
-    errors = stage(_errors_on_holdouts(train))
-    tables = {"errors": errors, "best": sweep.best_lambdas(errors, "repeat_no")}
-    return store.write_bundle("tuning", tables)["best"]
+    with scratch_scope(store.spark):
+        errors = stage(_errors_on_holdouts(train))
+        tables = {"errors": errors, "best": sweep.best_lambdas(errors, "repeat_no")}
+        return store.write_bundle("tuning", tables)["best"]
 
 
 def _errors_on_holdouts(train: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def release(*frames: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove, when the block ends, the tables that this thread staged inside it.
+    """Remove, when the block ends, the tables that this thread staged inside it, also through ``run_together``.
 
     The block gets a function ``keep``, which hands a staged table on to the enclosing scope and returns it.
     """

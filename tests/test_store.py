@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from halfstar.session import run_together
 from halfstar.sources import filesystem
 from halfstar.sources.scratch import release, scratch_scope, shared_folder, stage, stage_with_totals
 from halfstar.sources.store import Store
@@ -86,6 +87,14 @@ def test_a_scope_removes_what_was_staged_in_it_and_not_kept(spark):
     assert earlier_file.exists() and not result_file.exists()
 
 
+def test_a_scope_covers_the_actions_that_run_together_in_it(spark):
+    with scratch_scope(spark) as keep:
+        step, result = run_together(spark, [lambda: stage(spark.range(2))] * 2)
+        step_file = Path(urlparse(step.inputFiles()[0]).path)
+        keep(result)
+    assert result.count() == 2 and not step_file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

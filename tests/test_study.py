@@ -1,8 +1,12 @@
 """The end-to-end jobs: the resumable study and the report."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from halfstar.plans import report, study
+from halfstar.sources.scratch import scratch_path
 from halfstar.sources.store import Store
 from tests.datasets import random_ratings, release, write_awkward
 from tests.support import JOBS, STATEMENTS, assert_same_table, run_sql, stop_before_commit, write_inputs
@@ -16,6 +20,9 @@ def test_a_stopped_study_resumes_and_ends_like_one_on_the_loaded_ratings(spark,
     archives = [(1, "a.zip", release(ratings[:200])), (2, "b.zip", release(ratings[200:600])), (4, "c.zip", None)]
     folder = write_inputs(tmp_path, ratings=ratings, release_archives=[*archives, (3, *archives[0][1:])])
 
+    scratch = Path(urlparse(scratch_path(spark)).path).parent
+    staged_before = set(scratch.iterdir())
+
     with stop_before_commit(monkeypatch, "model/000001"):
         study.archives_to_evaluation(spark, folder, store.root)
     own = study.archive_study_store(store, folder)
@@ -27,6 +34,7 @@ def test_a_stopped_study_resumes_and_ends_like_one_on_the_loaded_ratings(spark,
     assert [own.versions("landed"), steps.versions("split"), steps.versions("tuning")] == finished
     assert [list(steps.versions(step)) for step in STEPS] == [[1]] * len(STEPS)
     assert resumed.collect() == repeated.collect()
+    assert set(scratch.iterdir()) == staged_before
     counts = ["n_ratings", "n_users", "n_items"]
     assert_same_table(resumed.select(*counts), run_sql(STATEMENTS["dataset_counts"], folder))
     assert_same_table(resumed.drop(*counts), run_sql(STATEMENTS["tune_and_evaluate"], folder))
