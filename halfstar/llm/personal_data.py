@@ -12,8 +12,9 @@ are shares of the documents of the corpus.
 
 A document's terms are not paired with all its entities. Pairs that share just this document are settled by
 its rarest entity alone. A pair that recurs also occurs outside the entity's *home*, its document with the most
-entities, so it is found there and only looked up at home. A directory thus costs its length and not the square.
-Everything here is built-in Spark functions.
+entities, so it is found there and only looked up at home. Entities with the same home and the same other
+directories form a *circle*, which is paired with the terms of those directories once for all of them. A directory
+thus costs its length and not the square, also if it has several editions. Everything here is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm import credentials
@@ -52,7 +53,11 @@ _IS_VALID = f"""CASE kind
     ELSE true END"""
 _IS_TERM = f"kind IN ('{GENERALISED}', '{REMOVED}')"
 _PLACE = ["doc_id", "start", "end", "byte_start", "byte_end"]
-_TOLD = ["doc_id", "entity", "clue", "n_clue", "information"]
+_TOLD = ["doc_id", "clue", "n_clue", "information", "stem_tells"]
+_CIRCLE = ["home", "circle"]
+_PAIR = [*_CIRCLE, "entity", "clue"]
+# In place of an entity, this stands for its whole circle.
+_EVERYONE = "''"
 _NO_SPANS = "CAST(array() AS ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>)"
 
 
@@ -112,7 +117,7 @@ class Sanitiser:
             mentions = stage(_mentions(suspects))
             clues, n_documents = self._counted_clues(suspects.join(mentions, "doc_id", "left_semi"), texts)
             information = F.log(F.lit(n_documents) / F.col("n_entity"))
-            entities = stage(_distinguishable_entities(mentions).withColumn("information", information))
+            entities = stage(_with_circles(_distinguishable_entities(mentions)).withColumn("information", information))
             told = self._told_once(clues, entities).unionByName(self._told_by_recurring(clues, entities))
             terms = _occurrences(self._verdicts(stage(told)), suspects)
             masked = mentions.select(*_PLACE, "kind", F.expr("concat('[', upper(kind), ']') AS replacement"))
@@ -134,24 +139,35 @@ class Sanitiser:
         """The clues that disclose their document's rarest entity even if the two share no other document."""
         rarest = entities.groupBy("doc_id").agg(F.max("information").alias("information"))
         told = clues.join(rarest, "doc_id").where(self._discloses(F.lit(1)))
-        return told.withColumn("entity", F.lit(None).cast("string")).select(*_TOLD)
+        return told.withColumn("stem_tells", F.lit(False)).select(*_TOLD)
 
     def _possible_pairs(self, clues: DataFrame, entities: DataFrame) -> DataFrame:
         """A staged row for each entity, document other than its home, and clue there that could disclose it.
 
         A clue shares at most ``min(n_clue, n_entity)`` documents with an entity, so a pair that stays below the
-        bound even then need not be counted.
+        bound even then need not be counted. In a directory, one row stands for a whole circle.
         """
-        pairs = clues.where("n_clue > 1").join(entities.where("doc_id != home"), "doc_id")
+        party = F.expr(f"if(is_directory, {_EVERYONE}, entity) AS entity")
+        greatest = (F.max(name).alias(name) for name in ("n_entity", "information"))
+        guests = entities.where("doc_id != home").groupBy("doc_id", *_CIRCLE, party).agg(*greatest)
+        pairs = clues.where("n_clue > 1").join(guests, "doc_id")
         return stage(pairs.where(self._discloses(F.least("n_clue", "n_entity"))))
 
     def _told_by_recurring(self, clues: DataFrame, entities: DataFrame) -> DataFrame:
-        """The counted pairs that reach the bound, in each of their documents."""
+        """The counted pairs that reach the bound, in each of their documents.
+
+        A term's stem tells too if it discloses the same entity, or one of the circle that is rare enough for the
+        term to disclose it through the circle's documents alone.
+        """
         pairs = self._possible_pairs(clues, entities)
-        away = pairs.groupBy("entity", "clue", "n_clue", "information", "home").agg(F.count("*").alias("n_away"))
-        at_home = away.join(clues.selectExpr("doc_id AS home", "clue", "doc_id"), ["home", "clue"], "left")
-        telling = stage(at_home.where(self._discloses(F.expr("n_away + int(doc_id IS NOT NULL)"))).select(*_TOLD))
-        return pairs.join(telling, ["entity", "clue"], "left_semi").select(*_TOLD).union(identified(telling))
+        telling = stage(_counted(pairs, clues).where(self._discloses(F.col("n_both"))))
+        stems = _pooled(telling.where(F.col("clue").endswith("*"))).agg(F.max("information").alias("by_stem"))
+        stemmed = telling.withColumn("stem", self._stem(F.col("clue")))
+        judged = stemmed.join(stems.withColumnRenamed("clue", "stem"), [*_CIRCLE, "entity", "stem"], "left")
+        judged = judged.withColumn("stem_tells", self._discloses(F.col("n_both"), "by_stem"))
+        found = _pooled(judged).agg(*(F.max(name).alias(name) for name in ("information", "stem_tells")))
+        away = pairs.drop("information").join(stage(found), _PAIR)
+        return away.select(*_TOLD).union(identified(judged).select(*_TOLD))
 
     def _verdicts(self, told: DataFrame) -> DataFrame:
         """``(doc_id, term, kind, replacement)`` for the terms that disclose an entity of their document.
@@ -160,13 +176,11 @@ class Sanitiser:
         rarest that the stem discloses, if a single shared document is enough for the term to disclose that.
         """
         is_stem = F.col("clue").endswith("*")
-        stems = told.where(is_stem).selectExpr("doc_id", "entity", "clue AS stem", "information")
+        stems = told.where(is_stem).withColumnRenamed("clue", "stem")
         rarest = stems.groupBy("doc_id", "stem").agg(F.max("information").alias("information"))
-        counted = stems.selectExpr("doc_id", "entity", "stem", "true AS is_counted")
-        terms = told.where(~is_stem).selectExpr("doc_id", "entity", "clue AS term", "n_clue")
-        stemmed = terms.withColumn("stem", self._stem(F.col("term")))
-        judged = stemmed.join(counted, ["doc_id", "entity", "stem"], "left").join(rarest, ["doc_id", "stem"], "left")
-        stem_tells = F.col("is_counted") | self._discloses(F.lit(1))
+        terms = told.where(~is_stem).selectExpr("doc_id", "clue AS term", "n_clue", "stem_tells")
+        judged = terms.withColumn("stem", self._stem(F.col("term"))).join(rarest, ["doc_id", "stem"], "left")
+        stem_tells = F.col("stem_tells") | self._discloses(F.lit(1))
         verdicts = judged.groupBy("doc_id", "term", "stem").agg(F.count_if(stem_tells).alias("n_told"))
         is_safe = "stem IS NOT NULL AND n_told = 0"
         return verdicts.selectExpr(
@@ -176,10 +190,10 @@ class Sanitiser:
             f"if({is_safe}, stem, '[REMOVED]') AS replacement",
         )
 
-    def _discloses(self, n_both: Column) -> Column:
+    def _discloses(self, n_both: Column, information: str = "information") -> Column:
         """Whether a clue reaches the bound if ``n_both`` of its ``n_clue`` documents hold the entity."""
         doubt = F.log(F.col("n_clue") / n_both)
-        return 1 - F.try_divide(doubt, F.col("information")) >= self.max_disclosure - 1e-12
+        return 1 - F.try_divide(doubt, F.col(information)) >= self.max_disclosure - 1e-12
 
     def _stem(self, term: Column) -> Column:
         """A term's generalisation; null if the term is too short to have one."""
@@ -210,17 +224,45 @@ def _occurrences(verdicts: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _distinguishable_entities(mentions: DataFrame) -> DataFrame:
-    """``(entity, doc_id, n_entity, home)``, where one entity stands for all that occur in the very same documents.
+    """``(entity, doc_id, n_held, n_entity, home)``, where one entity stands for all with the very same documents.
 
     The same terms disclose them all, so a directory does not pair each of its addresses with each of its names.
+    A document holds ``n_held`` entities, and ``home`` is the greatest ``(n_held, doc_id)`` of an entity.
     """
     held = mentions.select("entity", "doc_id").distinct()
     fingerprint = F.expr("struct(min(doc_id), max(doc_id), bit_xor(xxhash64(doc_id))) AS documents")
     crowded = held.withColumn("n_held", F.count("*").over(Window.partitionBy("doc_id")))
-    home = F.expr("max(struct(n_held, doc_id)).doc_id AS home")
+    home = F.expr("max(struct(n_held, doc_id)) AS home")
     per_entity = crowded.groupBy("entity").agg(F.count("*").alias("n_entity"), fingerprint, home)
     chosen = per_entity.groupBy("n_entity", "documents", "home").agg(F.min("entity").alias("entity"))
-    return joined_back(held, chosen.drop("documents"), "entity")
+    return joined_back(crowded, chosen.drop("documents"), "entity")
+
+
+def _with_circles(entities: DataFrame) -> DataFrame:
+    """``(entity, doc_id, n_entity, home, is_directory, circle)``, where ``circle`` hashes an entity's directories.
+
+    A document is a directory if it holds more entities than the square root of those at home. That balances the
+    pairs of the shorter documents against the number of circles that the longer ones can make.
+    """
+    is_directory = "n_held * n_held > home.n_held AS is_directory"
+    marked = entities.selectExpr("entity", "doc_id", "n_entity", is_directory, "home.doc_id AS home")
+    circles = marked.groupBy("entity").agg(F.expr("bit_xor(if(is_directory, xxhash64(doc_id), 0L)) AS circle"))
+    return joined_back(marked, circles, "entity")
+
+
+def _counted(pairs: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each pair once, with its ``n_both`` documents. ``doc_id`` is its home if the clue is there, and else null."""
+    away = pairs.groupBy(*_PAIR, "n_clue", "information").agg(F.expr(f"count_if(entity != {_EVERYONE}) AS n_away"))
+    listed = pairs.where(f"entity = {_EVERYONE}").groupBy(*_CIRCLE, "clue").agg(F.count("*").alias("n_listed"))
+    at_home = clues.selectExpr("doc_id AS home", "clue", "doc_id")
+    joined = away.join(listed, [*_CIRCLE, "clue"], "left").join(at_home, ["home", "clue"], "left")
+    n_both = "n_away + coalesce(n_listed, 0) + int(doc_id IS NOT NULL) AS n_both"
+    return joined.selectExpr(*_PAIR, "n_clue", "information", "doc_id", n_both)
+
+
+def _pooled(pairs: DataFrame) -> GroupedData:
+    """Grouped by pair, with the rows of every entity in the group of its circle as well."""
+    return pairs.withColumn("entity", F.expr(f"explode(array_distinct(array(entity, {_EVERYONE})))")).groupBy(*_PAIR)
 
 
 def _terms(text: Column) -> Column:

@@ -90,7 +90,8 @@ def added_spans(sanitiser, frame):
     return {doc_id: [tuple(span) for span in spans if span.kind not in PATTERNS] for doc_id, spans in found}
 
 
-def test_a_directory_whose_addresses_recur_costs_its_length(spark, monkeypatch):
+@pytest.mark.parametrize("n_editions", [1, 3])
+def test_a_directory_whose_addresses_recur_costs_its_length(spark, monkeypatch, n_editions):
     n_pairs, possible_pairs = [], Sanitiser._possible_pairs
 
     def counted(*arguments):
@@ -101,7 +102,7 @@ def test_a_directory_whose_addresses_recur_costs_its_length(spark, monkeypatch):
     monkeypatch.setattr(Sanitiser, "_possible_pairs", counted)
     for length in (100, 400):
         entries = {n: f"{name} at {n}@example.org" for n, name in enumerate(words(length, 1))}
-        texts = entries | {-1: "; ".join(entries.values())}
+        texts = entries | {-1 - n: "; ".join(list(entries.values())[n:]) for n in range(n_editions)}
         expected = {key: sorted(spans) for key, spans in brute_force.telling_spans(texts).items()}
         assert added_spans(Sanitiser(), documents(spark, texts)) == expected
     assert 0 < n_pairs[1] <= 5 * n_pairs[0]
@@ -120,6 +121,20 @@ def test_terms_equal_brute_force_where_entities_and_words_overlap_at_random(spar
     assert added_spans(Sanitiser(max_disclosure=bound), documents(spark, texts)) == expected
 
 
+@pytest.mark.parametrize("bound", [0.9, 0.75])
+def test_terms_equal_brute_force_in_overlapping_directories_with_shared_stems(spark, bound):
+    draw = random.Random(7)
+    names = [stem[:3] + ending for stem in words(30, 7) for ending in ("a", "b", "c")]
+    listings = [range(first, first + 25) for first in (0, 0, 5, 15, 15, 30, 35, 35)]
+    texts = dict.fromkeys(range(-60, 0), "nobody")
+    for doc_id, people in enumerate([*listings, *(draw.sample(range(60), draw.randint(0, 2)) for _ in range(110))]):
+        parts = [f"10.0.0.{n}," for n in people] + [names[n] for n in people if draw.random() < 0.6]
+        texts[doc_id] = " ".join(parts + draw.sample(names, 1 + len(people) // 3))
+    expected = {key: sorted(spans) for key, spans in brute_force.telling_spans(texts, bound).items()}
+    assert {span[0] for spans in expected.values() for span in spans} == {"generalised", "removed"}
+    assert added_spans(Sanitiser(max_disclosure=bound), documents(spark, texts)) == expected
+
+
 def test_the_bound_on_disclosure_decides(spark):
     # Of 32 documents, 2 have the address and 4 the word: its disclosure is log(8) / log(16) = 0.75.
     texts = dict.fromkeys(range(32), "other") | {0: "fox 10.0.0.1", 1: "10.0.0.1 fox", 2: "fox", 3: "fox"}
