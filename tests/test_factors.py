@@ -185,6 +185,29 @@ def test_two_films_that_everybody_has_rated_leave_every_tile_bounded(spark, monk
         assert (row.n_common, row.similarity) == (len(x), pytest.approx(x @ y / np.sqrt(x @ x * (y @ y))))
 
 
+def test_cells_travel_in_arrays_and_in_waves_of_a_few_copies(spark, monkeypatch):
+    values = np.random.default_rng(2).normal(size=(150, 60))
+    cells = [(user, item - 30 << 40, values[user, item]) for user in range(150) for item in range(60)]
+    table = literal_table(spark, cells, "user_id BIGINT, item_id BIGINT, value DOUBLE")
+    monkeypatch.setattr(neighbours, "CELLS_PER_BLOCK", 500)
+
+    tiles = neighbours._tiles(table, n_blocks=18)
+    assert tiles.count() < len(cells) / 4
+    waves = rows_of(tiles.selectExpr("wave", "size(low_items) + size(high_items) AS n").groupBy("wave").sum("n"))
+    assert len(waves) > 3 and max(n for _, n in waves) < 5 * len(cells)
+
+    unit = values / np.linalg.norm(values, axis=0)
+    found = [row[-1] for row in rows_of(neighbours.closest_items(table))]
+    np.testing.assert_allclose(found, -np.sort(-unit.T @ unit)[:, 1:11].ravel(), atol=1e-12)
+
+
+def test_the_parcels_of_a_blockbuster_add_up_to_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS_PER_BLOCK", 100)
+    table = spark.range(8000).selectExpr("id DIV 2 AS user_id", "id % 2 AS item_id", "1D AS value")
+    parcels = neighbours._tiles(table, n_blocks=80).selectExpr("*", "size(low_items) + size(high_items) AS n")
+    assert max(row[-1] for row in parcels.groupBy("low", "high", "part").sum("n").collect()) < 500
+
+
 def test_neighbour_recommendations_worked_out_by_hand(spark):
     cells = [(1, 1, 1.0), (1, 2, 2.0), (1, 3, -1.0), (2, 3, 0.0), (3, 2, -1.0)]
     closest = [(1, 2, 0.9), (1, 7, 0.5), (2, 7, 0.25), (3, 7, 0.5), (1, 6, 0.5), (3, 8, -0.5), (1, 9, 0.5), (3, 9, 0.5)]
