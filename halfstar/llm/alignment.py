@@ -94,7 +94,7 @@ class LinkCounts:
         is_best = F.col("n_documents") == F.max("n_documents").over(Window.partitionBy("a_id"))
         rated = counts.where("a_id IS NOT NULL").withColumn("is_best", is_best)
         pairs = Lookup.staged(rated, "a_id", "b_id", n="coalesce(sum(n_documents), 0)")
-        return cls(stored, pairs.with_head("n_documents", pairs.totals["n"]))
+        return cls(stored, pairs.with_head_by_share("n_documents", pairs.totals["n"]))
 
     def best_partners(self) -> DataFrame:
         """``(a_id, b_id, n_documents)``: for each A id, the B ids that most documents link it to, ties included."""

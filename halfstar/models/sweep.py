@@ -197,7 +197,7 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
     means = [total / n if n else 0 for total, n in zip(sums, n_train, strict=True)]
 
     is_train, is_test = (condition.format(fold="fold") for condition in (folds.is_train, folds.is_test))
-    items = items.with_head("element_at(counts, -1)", n_train[-1]).select("counts", "sums")
+    items = items.with_head("element_at(counts, -1)", "counts", "sums")
     by_fold = (
         attach(rows, items, users, how="inner", cluster_by=["user_id"], largest_share=busiest.get["share"])
         .selectExpr("*", f"posexplode(array({', '.join(map(str, ids))})) AS (i, fold)")
