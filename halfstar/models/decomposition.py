@@ -61,13 +61,14 @@ def truncated_svd(
     ``cells`` is read again and again, so it should be a stored table.
     """
     columns = numbered("v", n_components + _SPARE_VECTORS)
-    rows = cells.selectExpr("*", *random_vector("user_id", columns, seed))
+    users = Lookup.staged(cells.select("user_id").distinct(), "user_id")
+    start = users.select(*random_vector("user_id", columns, seed))
     source = image = squares = None
-    stored = []
+    stored = [users.table]
 
     with BlockedRatings(cells) as matrix:
         for key in islice(cycle(["item_id", "user_id"]), max_products):
-            product, gram = _multiply(rows, key, columns)
+            product, gram = _multiply(matrix, image or start, key, columns)
 
             # The matrix maps ``source`` exactly onto ``image`` times the values. Whatever length the way
             # back has in excess of them is the residual.
@@ -82,7 +83,7 @@ def truncated_svd(
             kept = columns[: len(squares)]
             source = image.select(*times_matrix(columns, axes, kept)) if image else None
             image = product.select(*times_matrix(columns, axes / np.sqrt(squares), kept))
-            rows, columns = matrix.joined_to(image), kept
+            columns = kept
             release(*stored[:-1])
             stored = [*stored[-1:], product.table]
 
@@ -133,9 +134,9 @@ def principal_scores(cells: DataFrame, n_components: int = 3) -> DataFrame:
     return rows.mapInArrow(project, ", ".join(["user_id BIGINT", *(f"{name} DOUBLE" for name in names)]))
 
 
-def _multiply(rows: DataFrame, key: str, columns: list[str]) -> tuple[Lookup, np.ndarray]:
-    """Per key, the sum of ``value`` times the rows' vectors; and the inner products of the result's columns."""
-    sums = rows.groupBy(key).agg(*(F.expr(f"sum(value * {name}) AS {name}") for name in columns))
+def _multiply(matrix: BlockedRatings, vectors: Lookup, key: str, columns: list[str]) -> tuple[Lookup, np.ndarray]:
+    """Per key, the sum of ``value`` times its partners' vectors; and the inner products of the result's columns."""
+    sums = matrix.summed_with(vectors, *(F.expr(f"sum(value * {name}) AS {name}") for name in columns))
     product = Lookup.staged(sums, key, gram=gram_sums(columns))
     return product, symmetric(np.array(product.totals["gram"]), len(columns))
 

@@ -33,15 +33,15 @@ def fit_jointly(
 
     with BlockedRatings(train.select("user_id", "item_id", "rating")) as blocked:
 
-        def refit(fixed: Lookup, effect: str, key: str, name: str) -> DataFrame:
+        def refit(fixed: Lookup, effect: str, name: str) -> DataFrame:
             solved = shrunken_mean(f"rating - {double(start.mu)} - {effect}", lam).alias(name)
-            return blocked.joined_to(fixed.select(effect)).groupBy(key).agg(F.expr("count(*) AS n"), solved)
+            return blocked.summed_with(fixed.select(effect), F.expr("count(*) AS n"), solved)
 
         for sweep in range(max_sweeps):
             items = state.select("n", "b_i")
-            users = Lookup.staged(refit(items, "b_i", "user_id", "b_u"), "user_id")
+            users = Lookup.staged(refit(items, "b_i", "b_u"), "user_id")
             remembered = [*remembered[1 - _MEMORY :], sweep]
-            state = _remember(state, refit(users, "b_u", "item_id", f"result{sweep}").drop("n"), remembered, lam)
+            state = _remember(state, refit(users, "b_u", f"result{sweep}").drop("n"), remembered, lam)
             if (state.totals["largest_step"] or 0) < tolerance:
                 release(state.table)
                 return BiasModel(start.mu, lam, items, users)
