@@ -27,7 +27,7 @@ def user_drift(train: DataFrame, model: ItemModel, penalty: float = SLOPE_PENALT
     residual = model.item_residual
     spread = f"count(sqrt_days) * var_pop(sqrt_days) + {double(penalty)}"
     return (
-        with_tenure(train, model.items.select("b_i"))
+        with_tenure(train, model.items.with_head("n", "b_i"))
         .groupBy("user_id")
         .agg(
             shrunken_mean(residual, model.lam).alias("b_u"),
@@ -71,10 +71,13 @@ def with_extra_terms(pairs: DataFrame, model: BiasModel, drift: DataFrame, genre
     ``b_t`` is the user's drift at the pair's ``rated_epoch``. It is 0 without a time, and a time before the
     user's first rating counts as that first moment.
     """
-    lookups = (Lookup.staged(drift.drop("b_u", "n_timed"), "user_id"), Lookup.staged(genre_terms, "item_id"))
+    lookups = (
+        Lookup.staged(effect.table.join(terms, list(effect.keys)), *effect.keys)
+        for effect, terms in zip(model.effects, (genre_terms, drift.drop("b_u", "n_timed")), strict=True)
+    )
     tenure = sqrt_days("IF(rated_epoch < first_epoch, first_epoch, rated_epoch)", "first_epoch")
     return (
-        attach(pairs, *model.effects, *lookups, how="inner")
+        attach(pairs, *lookups, how="inner")
         .withColumn("x", tenure)
         .selectExpr(*pairs.columns, f"{model.prediction} AS pred", "coalesce(slope * (x - mean_x), 0D) AS b_t", "b_g")
     )

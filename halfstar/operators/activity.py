@@ -50,7 +50,8 @@ def activity_distribution(totals: DataFrame, counted: str) -> DataFrame:
 
 def first_ratings(ratings: DataFrame) -> Lookup:
     """Each user's earliest time, ``first_epoch``; null for a user without timed ratings."""
-    return Lookup.staged(ratings.groupBy("user_id").agg(F.expr("min(rated_epoch) AS first_epoch")), "user_id")
+    per_user = ratings.groupBy("user_id").agg(F.expr("count(*) AS n"), F.expr("min(rated_epoch) AS first_epoch"))
+    return Lookup.staged(per_user, "user_id").with_head("n", "first_epoch")
 
 
 def with_tenure(ratings: DataFrame, *others: Lookup) -> DataFrame:

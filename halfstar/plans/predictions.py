@@ -114,7 +114,7 @@ def extension_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = history(spark, data_dir)
     model = bias.fit(ratings)
     _, genre_terms = extensions.genre_effects(ratings, read_table(spark, data_dir, "catalogue"), model)
-    events = newer_ratings(spark, data_dir).select(*RATING_COLUMNS)
+    events = stage(newer_ratings(spark, data_dir).select(*RATING_COLUMNS))
     scored = extensions.with_extra_terms(events, model, extensions.user_drift(ratings, model), genre_terms)
     models = {"shrunk": "pred", "genre": "pred + b_g", "drift": "pred + b_t", "genre_drift": "pred + b_g + b_t"}
     per_model = (rmse("rating", prediction).alias(name) for name, prediction in models.items())
