@@ -23,7 +23,7 @@ from halfstar.functions.numbers import double
 from halfstar.models.bias import DEFAULT_LAMBDA, BiasModel
 from halfstar.operators.activity import add_up, rating_totals
 from halfstar.operators.joins import Lookup, attach
-from halfstar.session import literal_table
+from halfstar.session import defaults, literal_table, partitions_for, small_tasks
 from halfstar.sources.store import Store
 
 _SCHEMAS = {
@@ -37,6 +37,7 @@ _MERGED = {
 }
 # Up to this many touched items are named in the scan of the ledger.
 _PUSHED_ITEMS = 1000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -71,13 +72,17 @@ class RefreshableModel:
         # In order of item, Parquet's statistics let a scan for a few items skip most of the ledger.
         by_item = ledger.sortWithinPartitions("item_id")
         totals = rating_totals(batch, "item_id").drop("mean_rating")
-        self.store.write_bundle(self.name, {"ledger": by_item, "item_totals": totals})
+        with small_tasks(self.store.spark):
+            self.store.write_bundle(self.name, {"ledger": by_item, "item_totals": totals})
 
     def settle(self) -> None:
         """Write the effects as of the latest merge, unless they are written."""
         n_settled, n_merged = (self.store.latest(name) or 0 for name in (self.settled, self.name))
-        if n_settled == n_merged:
-            return
+        if n_settled != n_merged:
+            with small_tasks(self.store.spark):
+                self._settle(n_settled, n_merged)
+
+    def _settle(self, n_settled: int, n_merged: int) -> None:
         lam = double(self.lam)
         rows = self._merged("ledger", n_settled + 1).selectExpr("user_id", "item_id", "1L AS n", "rating AS total")
         item_terms = [self._merged("item_totals", n_settled + 1).selectExpr("*", "n AS n_new", "total AS total_new")]
@@ -89,10 +94,11 @@ class RefreshableModel:
             item_terms.append(stored["items"].drop("effect"))
             user_terms.append(stored["users"].drop("effect"))
 
-        totals = {"mu": "sum(total) / sum(n)", "n_touched": "count(n_new)"}
+        totals = {"mu": "sum(total) / sum(n)", "n_touched": "count(n_new)", "n_ratings": "coalesce(sum(n), 0)"}
         items = Lookup.staged(add_up(["item_id"], *item_terms), "item_id", **totals)
         mu = items.totals["mu"]
-        touched = Lookup(items.table.where("n_new IS NOT NULL"), items.keys, items.totals["n_touched"]).select(
+        touched = Lookup(items.table.where("n_new IS NOT NULL"), items.keys, items.totals["n_touched"]).with_head(
+            "n",
             f"total / (n + {lam}) AS level",
             f"n / (n + {lam}) AS weight",
             f"try_divide(total - total_new, n - n_new + {lam}) AS old_level",
@@ -111,7 +117,9 @@ class RefreshableModel:
             "items": items.select("n", "total", f"(total - n * {double(mu)}) / (n + {lam}) AS effect").table,
             "parameters": literal_table(self.store.spark, [(mu, self.lam)], _SCHEMAS["parameters"]),
         }
-        self.store.write_bundle(self.settled, tables, n_merged)
+        n_partitions = partitions_for(self.store.spark, items.totals["n_ratings"])
+        with defaults(self.store.spark, {_INITIAL_PARTITIONS: str(n_partitions)}):
+            self.store.write_bundle(self.settled, tables, n_merged)
 
     def current(self) -> BiasModel:
         """The model after all merges, ready to predict."""

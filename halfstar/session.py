@@ -6,7 +6,7 @@ import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -80,6 +80,12 @@ def partitions_for(spark: SparkSession, n_rows: float) -> int:
     return max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, tasks read 8 MB. Spark's usual 128 MB are too many ratings to sort or group."""
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return defaults(spark, dict.fromkeys(sizes, "8m"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions concurrently, in the caller's context, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
