@@ -25,7 +25,7 @@ from halfstar.functions.numbers import double
 from halfstar.models.bias import DEFAULT_LAMBDA
 from halfstar.operators.activity import add_up
 from halfstar.operators.joins import Lookup, attach
-from halfstar.session import literal_table, run_together
+from halfstar.session import literal_table, partitions_for, run_together, small_tasks
 from halfstar.sources.scratch import stage
 
 # The lambdas that tuning tries: 0 to 10 in steps of a quarter.
@@ -33,6 +33,8 @@ LAMBDA_GRID = tuple(step / 4 for step in range(41))
 
 _COLUMNS = ("user_id", "item_id", "rating")
 _WORD = 63
+# The sums of one user in one fold take about as much memory as this many ratings.
+_ROWS_PER_SUMS = 20
 _SIDES = {"train": "NOT is_test", "test": "is_test"}
 _RMSE = "sqrt(greatest(squares + change, 0D) / n_scored) AS rmse"
 
@@ -186,20 +188,24 @@ def _rows_by_fold(folds: Folds) -> tuple[DataFrame, DataFrame]:
         name: f"array({', '.join(f'coalesce(sum({name}[{i}]), 0)' for i in range(len(ids)))})"
         for name in ("counts", "sums", "tests")
     }
-    items, users = run_together(
-        rows.sparkSession,
-        [
-            partial(Lookup.staged, per_item, "item_id", **totals),
-            partial(Lookup.staged, per_user.where("array_max(needed) > 0"), "user_id"),
-        ],
-    )
+    n_sums = " + ".join(f"coalesce(sum(bit_count(needed[{word}])), 0)" for word in range(len(words)))
+    with small_tasks(rows.sparkSession):
+        items, users = run_together(
+            rows.sparkSession,
+            [
+                partial(Lookup.staged, per_item, "item_id", **totals),
+                partial(Lookup.staged, per_user.where("array_max(needed) > 0"), "user_id", n_sums=n_sums),
+            ],
+        )
     n_train, sums, n_test = items.totals.values()
     means = [total / n if n else 0 for total, n in zip(sums, n_train, strict=True)]
 
     is_train, is_test = (condition.format(fold="fold") for condition in (folds.is_train, folds.is_test))
     items = items.with_head("element_at(counts, -1)", "counts", "sums")
+    load = max(n_train) + max(n_test) + _ROWS_PER_SUMS * users.totals["n_sums"]
+    layout = {"largest_share": busiest.get["share"], "n_partitions": partitions_for(rows.sparkSession, load)}
     by_fold = (
-        attach(rows, items, users, how="inner", cluster_by=["user_id"], largest_share=busiest.get["share"])
+        attach(rows, items, users, how="inner", cluster_by=["user_id"], **layout)
         .selectExpr("*", f"posexplode(array({', '.join(map(str, ids))})) AS (i, fold)")
         .where(f"bit_get(needed[int(i DIV {_WORD})], i % {_WORD}) = 1")
         .where(f"counts[i] > 0 AND (({is_train}) OR ({is_test}))")
