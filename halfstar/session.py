@@ -75,9 +75,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(setting))
 
 
-def partitions_for(spark: SparkSession, n_rows: float) -> int:
-    """The shuffle partitions, or more if it takes more to keep a task's share of ``n_rows`` narrow rows in memory."""
-    return max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+def partitions_for(spark: SparkSession, n_rows: float, at_least: int | None = None) -> int:
+    """Enough partitions to keep a task's share of ``n_rows`` narrow rows in memory; by default the usual at least."""
+    return max(at_least or shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
 
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:

@@ -9,8 +9,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Lookup, attach
-from halfstar.session import literal_table, shuffle_partitions
+from halfstar.operators.joins import Lookup, attach, hot_keys
+from halfstar.session import literal_table, partitions_for, shuffle_partitions
 from halfstar.sources.store import Store
 
 BATCH_NUMBER = "_batch"
@@ -105,11 +105,12 @@ class UpsertTable:
         contested = attach(stored, touched, how="left_semi").union(changes)
         return attach(stored, touched, how="left_anti").union(self.winners(contested)).drop(BATCH_NUMBER)
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key."""
-        others = rows.drop(*self.keys, *self.precedence).columns
+    def winners(self, rows: DataFrame, placed_by: Sequence[str] = ()) -> DataFrame:
+        """The winning row of each key. Rows that are ``placed_by`` columns derived from the key stay where they are."""
+        keys = [*placed_by, *self.keys]
+        others = rows.drop(*keys, *self.precedence).columns
         winner = F.max(F.struct(*self.precedence, *others)).alias("winner")
-        return rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*").select(*rows.columns)
+        return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*rows.columns)
 
     @property
     def _stored_schema(self) -> str:
@@ -126,9 +127,15 @@ class UpsertTable:
 
     def _append(self, rows: DataFrame, next_batch: int) -> None:
         """Append a version of the buckets that ``rows`` fall into. If the job stops halfway, no read will choose it."""
+        n_slices = partitions_for(self.store.spark, rows.count() / self.n_buckets, at_least=1)
+        # Winners are chosen in the shuffle that deals the buckets. Only a flooded key is worth one of its own before.
+        rows = rows if hot_keys(rows, self.keys) is None else self.winners(rows)
+        task = (F.col("key_bucket") * n_slices + F.pmod(F.hash(*self.keys), F.lit(n_slices))).cast("int")
+        dealt = rows.select("*", self._bucket()).withColumn("_task", task)
+        winners = self.winners(dealt.repartitionById(self.n_buckets * n_slices, "_task"), ["key_bucket", "_task"])
         with self.store.new_version(self.compacted, next_batch) as folder:
-            dealt = self.winners(rows).select("*", F.lit(_stamp(folder)).alias("version"), self._bucket())
-            dealt.hint("rebalance", "key_bucket").write.parquet(self.path, "append", ["version", "key_bucket"])
+            version = winners.drop("_task").withColumn("version", F.lit(_stamp(folder)))
+            version.write.parquet(self.path, "append", ["version", "key_bucket"])
 
     def _buckets(self, near: DataFrame | None) -> DataFrame:
         """The latest finished version of each bucket. The filter has one value per bucket, however large they grow."""
