@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_names
 from halfstar.functions.numbers import double
-from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import BiasModel
 from halfstar.models.eigen import BLOCK_SIZE, leading_axes, principal_axes
 from halfstar.models.vectors import gram_sums, numbered, random_vector, symmetric, times_matrix
+from halfstar.operators.activity import add_up
 from halfstar.operators.blocks import BlockedRatings
 from halfstar.operators.joins import Lookup, attach
-from halfstar.session import literal_table, ship_with_tasks
+from halfstar.session import literal_table, partitions_for, ship_with_tasks
 from halfstar.sources.scratch import release, stage, stage_with_totals
 
 ship_with_tasks(__name__)
@@ -92,11 +92,26 @@ def truncated_svd(
 
 def taste_components(train: DataFrame, catalogue: DataFrame, model: BiasModel, n_components: int = 3) -> DataFrame:
     """``user_id, pc1, pc2, ...``: principal component scores of the users' shrunken residuals per genre."""
-    films = Lookup.measured(catalogue.select("item_id", F.explode(genre_names()).alias("genre")), "item_id")
-    rows = attach(train.select("user_id", "item_id", "rating"), films, *model.effects, cluster_by=["user_id"])
-    value = shrunken_mean(f"rating - {model.prediction}", model.lam).alias("value")
+    listed = catalogue.select("item_id", genre_names().alias("genres"))
+    films = Lookup.staged(model.items.table.join(listed, "item_id", "full"), "item_id", n_ratings="coalesce(sum(n), 0)")
+    # A rating becomes a row per genre only where its user's ratings lie, and is summed right there.
+    rows = attach(
+        train.select("user_id", "item_id", "rating"),
+        films.with_head("n", "b_i", "genres"),
+        model.users.select("b_u"),
+        cluster_by=["user_id"],
+        n_partitions=partitions_for(train.sparkSession, films.totals["n_ratings"]),
+    )
     # Ratings without a genre leave a cell with a null genre, which keeps their user in the result.
-    return principal_scores(stage(rows.groupBy("user_id", "genre").agg(value)), n_components)
+    sums = stage(
+        rows.withColumn("genre", F.explode_outer("genres"))
+        .groupBy("user_id", "shard", "genre")
+        .agg(F.expr(f"sum(rating - {model.prediction}) AS total"), F.expr("count(*) AS n"))
+    )
+    whole, divided = (sums.where(condition).drop("shard") for condition in ("shard = 0", "shard > 0"))
+    cells = whole.union(add_up(["user_id", "genre"], divided))
+    value = f"total / (n + {double(model.lam)}) AS value"
+    return principal_scores(cells.selectExpr("user_id", "genre", value), n_components)
 
 
 def principal_scores(cells: DataFrame, n_components: int = 3) -> DataFrame:
