@@ -116,7 +116,7 @@ def separate_lambda_sweep(train: DataFrame, test: DataFrame, lambdas: Sequence[f
     """
     rows, sizes = _rows_by_fold(Folds.single(train, test))
     products = (
-        _user_sums(rows, lambdas, _SIDES)
+        _whole_user_sums(rows, lambdas, _SIDES)
         .selectExpr("*", _each(lambdas, "i"))
         .selectExpr("n", "i", "t * train[i] * train[i] AS squared", "train[i] * test[i] AS crossed")
     )
@@ -149,7 +149,7 @@ def signed_lambda_sweep(
         _change(f"train + train_below[{j}]", f"test + test_below[{j}]", double(lam_user)) for j in range(len(lambdas))
     )
     changes = (
-        _user_sums(rows, lambdas, parts, flags=["above"])
+        _whole_user_sums(rows, lambdas, parts, flags=["above"])
         .selectExpr("*", _each(lambdas, "i"))
         .selectExpr("*", "train_above[i] AS train", "test_above[i] AS test")
         .groupBy("i")
@@ -247,6 +247,14 @@ def _user_sums(
     )
 
 
+def _whole_user_sums(
+    rows: DataFrame, lambdas: Sequence[float], parts: dict[str, str], flags: Sequence[str] = ()
+) -> DataFrame:
+    """``_user_sums`` over all shards. These wide sums are shuffled only for a user who has several."""
+    ordinary = _user_sums(rows.where("shard < 1"), lambdas, parts, flags, by=["shard"]).drop("shard")
+    return ordinary.union(_user_sums(rows.where("shard > 0"), lambdas, parts, flags))
+
+
 def _test_squares(rows: DataFrame, lambdas: Sequence[float], *by: str) -> DataFrame:
     """Per lambda, the sums over the scored test rows that involve no user effect."""
     errors = (f"(deviation - gap / (n_item + {double(lam)}))" for lam in lambdas)
