@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import genre_names
 from halfstar.functions.numbers import double
 from halfstar.models.bias import BiasModel
 from halfstar.models.eigen import BLOCK_SIZE, leading_axes, principal_axes
-from halfstar.models.vectors import gram_sums, numbered, random_vector, symmetric, times_matrix
+from halfstar.models.vectors import gram_sums, numbered, random_entry, random_vector, symmetric, times_matrix
 from halfstar.operators.activity import add_up
 from halfstar.operators.blocks import BlockedRatings
 from halfstar.operators.joins import Lookup, attach
@@ -29,6 +29,9 @@ MAX_GENRES = (64 << 20) // (8 * BLOCK_SIZE)
 SCORE_TOLERANCE = 1e-7
 
 _SPARE_VECTORS = 9
+# Single precision errs by 6e-8 of the largest singular value. That is lost in a squared tolerance of this size,
+# taken relative to the largest value as well.
+_ROOM_FOR_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,9 @@ def truncated_svd(
     products is collected, to orthonormalise them. It stops when every triplet's residual is below
     ``tolerance`` times its value. Singular values of zero are left out.
 
+    Vectors that are too many to broadcast are stored and shuffled in single precision, if the tolerance
+    leaves room for that. Sums and inner products are always made in double precision.
+
     ``cells`` is read again and again, so it should be a stored table.
     """
     columns = numbered("v", n_components + _SPARE_VECTORS)
@@ -68,7 +74,15 @@ def truncated_svd(
 
     with BlockedRatings(cells) as matrix:
         for key in islice(cycle(["item_id", "user_id"]), max_products):
-            product, gram = _multiply(matrix, image or start, key, columns)
+            if image is None and not start.fits_in_memory:
+                # The start depends on the user's id alone, so every block can work it out for itself.
+                entries = (f"nvl2(user_id, {random_entry('user_id', k, seed)}, NULL)" for k in range(len(columns)))
+                sums = matrix.summed_by(key, *_weighted_sums(entries, columns)).where("v0 IS NOT NULL")
+                product, gram = _stored(sums, key, columns)
+            else:
+                may_round = image is not None and not start.fits_in_memory
+                may_round = may_round and tolerance**2 * squares[:n_components][-1] > _ROOM_FOR_ROUNDING * squares[0]
+                product, gram = _multiply(matrix, image or start, key, columns, may_round)
 
             # The matrix maps ``source`` exactly onto ``image`` times the values. Whatever length the way
             # back has in excess of them is the residual.
@@ -149,10 +163,25 @@ def principal_scores(cells: DataFrame, n_components: int = 3) -> DataFrame:
     return rows.mapInArrow(project, ", ".join(["user_id BIGINT", *(f"{name} DOUBLE" for name in names)]))
 
 
-def _multiply(matrix: BlockedRatings, vectors: Lookup, key: str, columns: list[str]) -> tuple[Lookup, np.ndarray]:
+def _multiply(
+    matrix: BlockedRatings, vectors: Lookup, key: str, columns: list[str], may_round: bool
+) -> tuple[Lookup, np.ndarray]:
     """Per key, the sum of ``value`` times its partners' vectors; and the inner products of the result's columns."""
-    sums = matrix.summed_with(vectors, *(F.expr(f"sum(value * {name}) AS {name}") for name in columns))
-    product = Lookup.staged(sums, key, gram=gram_sums(columns))
+    if not may_round:
+        return _stored(matrix.summed_with(vectors, *_weighted_sums(columns, columns)), key, columns)
+    # A shuffled row gives every column eight bytes, but an element of an array only as many as its type needs.
+    packed = vectors.select(f"array({', '.join(f'float({name})' for name in columns)}) AS packed")
+    packed = replace(packed, variable_bytes=packed.n_rows * (16 + 4 * len(columns)))
+    sums = matrix.summed_with(packed, *_weighted_sums((f"packed[{k}]" for k in range(len(columns))), columns))
+    return _stored(sums.selectExpr(key, *(f"float({name}) AS {name}" for name in columns)), key, columns)
+
+
+def _weighted_sums(entries: Iterable[str], columns: list[str]) -> list[Column]:
+    return [F.expr(f"sum(value * {entry}) AS {name}") for entry, name in zip(entries, columns, strict=True)]
+
+
+def _stored(sums: DataFrame, key: str, columns: list[str]) -> tuple[Lookup, np.ndarray]:
+    product = Lookup.staged(sums, key, gram=gram_sums([f"double({name})" for name in columns]))
     return product, symmetric(np.array(product.totals["gram"]), len(columns))
 
 
