@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import double
 from halfstar.functions.ratings import shrunken_mean
 from halfstar.models.bias import DEFAULT_LAMBDA, BiasModel, fit_items
-from halfstar.models.vectors import gram_sums, symmetric
+from halfstar.models.vectors import dot, gram_sums, symmetric
 from halfstar.operators.blocks import BlockedRatings
 from halfstar.operators.joins import Lookup
 from halfstar.sources.scratch import release
@@ -27,46 +27,69 @@ def fit_jointly(
     that would move no item by ``tolerance``. Plain sweeps crawl when a busy user and a popular film
     can trade their effects, so each guess mixes the last few sweeps to cancel their steps (Anderson,
     1965), which takes a handful of sweeps instead of hundreds.
+
+    A user with one rating ties no items together, and most users are such. Their effect follows from
+    their item's, so it is put into the item's equation, and worked out only when the items have settled.
     """
     start = fit_items(train, lam)
-    state, stored, remembered = start.items, [], []
+    state, stored, n_earlier = start.items, [], 0
+    # The history only steers the next guess, so a large one is kept in single precision.
+    precision = "double" if state.fits_in_memory else "float"
+    deviation, weight = f"(rating - {double(start.mu)})", double(1 / (1 + lam))
+    user_sums = F.expr("count(*) AS n"), shrunken_mean(f"{deviation} - b_i", lam).alias("b_u")
+    # With b_u = weight * (deviation - b_i) for those users, an item's result is ``base + echo * b_i``.
+    item_sums = (
+        shrunken_mean(f"{deviation} - coalesce(b_u, {weight} * {deviation})", lam).alias("base"),
+        shrunken_mean(f"IF(rating IS NULL, NULL, IF(b_u IS NULL, {weight}, 0D))", lam).alias("echo"),
+    )
 
     with BlockedRatings(train.select("user_id", "item_id", "rating")) as blocked:
-
-        def refit(fixed: Lookup, effect: str, name: str) -> DataFrame:
-            solved = shrunken_mean(f"rating - {double(start.mu)} - {effect}", lam).alias(name)
-            return blocked.summed_with(fixed.select(effect), F.expr("count(*) AS n"), solved)
-
-        for sweep in range(max_sweeps):
+        for _ in range(max_sweeps):
             items = state.select("n", "b_i")
-            users = Lookup.staged(refit(items, "b_i", "b_u"), "user_id")
-            remembered = [*remembered[1 - _MEMORY :], sweep]
-            state = _remember(state, refit(users, "b_u", f"result{sweep}").drop("n"), remembered, lam)
+            users = blocked.summed_with(items.select("b_i"), *user_sums)
+            linking = Lookup.staged(users.where("n > 1").drop("n"), "user_id")
+            state = _remember(state, blocked.summed_with(linking, *item_sums, how="left"), n_earlier, lam, precision)
+            release(linking.table)
             if (state.totals["largest_step"] or 0) < tolerance:
                 release(state.table)
-                return BiasModel(start.mu, lam, items, users)
+                return BiasModel(start.mu, lam, items, Lookup.staged(users, "user_id"))
 
-            release(users.table, *stored)
+            release(*stored)
             stored = [state.table]
-            weights = _cancelling_weights(symmetric(np.array(state.totals["products"]), len(remembered)))
-            mix = " + ".join(f"{double(w)} * result{k}" for k, w in zip(remembered, weights, strict=True))
-            state = state.select(*state.table.drop("item_id").columns, f"{mix} AS b_i")
+            weights = _cancelling_weights(symmetric(np.array(state.totals["products"]), n_earlier + 1))
+            state = _next_guess(state, weights, precision)
+            n_earlier = min(n_earlier + 1, _MEMORY - 1)
 
     raise RuntimeError(f"the effects did not settle within {max_sweeps} sweeps")
 
 
-def _remember(state: Lookup, refitted: DataFrame, sweeps: list[int], lam: float) -> Lookup:
-    """Stage each item's ``result`` and ``step`` in the given sweeps, the last of which has just ``refitted`` it."""
-    *earlier, last = sweeps
-    history = state.table.join(refitted, "item_id").selectExpr(
-        "item_id",
-        "n",
-        *(f"result{k}" for k in sweeps),
-        *(f"step{k}" for k in earlier),
-        f"result{last} - b_i AS step{last}",
+def _remember(state: Lookup, refitted: DataFrame, n_earlier: int, lam: float, precision: str) -> Lookup:
+    """Stage each item's ``result``, its ``step`` in this and the earlier sweeps, and their results' ``offset`` from it.
+
+    Sweeps are numbered from the newest. Steps and offsets have the SQL type ``precision``.
+    """
+    history = (
+        state.table.join(refitted, "item_id")
+        .selectExpr("*", "base + echo * b_i AS result")
+        .selectExpr(
+            "item_id",
+            "n",
+            "result",
+            f"{precision}(result - b_i) AS step0",
+            *(f"past[{2 * k}] AS step{k + 1}" for k in range(n_earlier)),
+            *(f"{precision}(b_i + past[{2 * k + 1}] - result) AS offset{k + 1}" for k in range(n_earlier)),
+        )
     )
-    products = gram_sums([f"sqrt(n + {double(lam)}) * step{k}" for k in sweeps])
-    return Lookup.staged(history, "item_id", largest_step=f"max(abs(step{last}))", products=products)
+    products = gram_sums([f"sqrt(n + {double(lam)}) * step{k}" for k in range(n_earlier + 1)])
+    return Lookup.staged(history, "item_id", largest_step="max(abs(step0))", products=products)
+
+
+def _next_guess(history: Lookup, weights: np.ndarray, precision: str) -> Lookup:
+    """The mix ``b_i`` of the results, with the ``past`` steps and results, the latter relative to it, in one array."""
+    offsets = ["0D", *(f"offset{k}" for k in range(1, len(weights)))]
+    shift = dot(offsets, map(double, weights))
+    past = ", ".join(f"step{k}, {precision}({gap} - {shift})" for k, gap in enumerate(offsets[: _MEMORY - 1]))
+    return history.select("n", f"result + {shift} AS b_i", f"array({past}) AS past")
 
 
 def _cancelling_weights(gram: np.ndarray) -> np.ndarray:
