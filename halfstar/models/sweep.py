@@ -102,6 +102,15 @@ def lambda_sweep(folds: Folds, lambdas: Sequence[float] = LAMBDA_GRID) -> DataFr
     )
 
 
+def evaluated(errors: DataFrame) -> DataFrame:
+    """Compute and stage the errors of any sweep in small tasks.
+
+    A task that deals ratings into many partitions holds all that it has read, so it must not read much.
+    """
+    with small_tasks(errors.sparkSession):
+        return stage(errors)
+
+
 def best_lambdas(sweep: DataFrame, fold: str = "fold") -> DataFrame:
     """Per fold, the ``lam`` with the lowest ``rmse``; the smallest wins a tie. Both null without errors."""
     best = F.expr("min_by(lam, IF(rmse IS NULL, NULL, struct(rmse, lam))) AS lam")

@@ -144,7 +144,8 @@ def attach(
     wide buffer. It adds the column ``shard``, which is 0 unless the value is hot and its rows are
     divided among shards from 1. Grouping by the value and its shard needs no further shuffle. A caller
     that knows the ``largest_share`` of the rows that any such value has may save the search for hot ones.
-    One whose aggregate is much larger than the rows can ask for more ``n_partitions`` than the session has.
+    One whose aggregate is much larger than the rows can ask for more ``n_partitions`` than the session has;
+    every shuffle on the way then has that many.
     """
     n_clusters = n_partitions or shuffle_partitions(rows.sparkSession)
 
@@ -167,10 +168,10 @@ def attach(
     joined, clustered_on = rows, ()
     for lookup in large:
         if lookup.head is None:
-            fixed = n_partitions if lookup.keys == tuple(cluster_by) else None
-            joined, clustered_on = _shuffle_join(joined, lookup, hot(rows, lookup.keys), how, fixed), lookup.keys
+            joined, clustered_on = _shuffle_join(joined, lookup, hot(rows, lookup.keys), how, n_partitions), lookup.keys
         else:
-            joined, clustered_on = _join_tail(joined, lookup, hot(_tail(rows, lookup), lookup.keys), how), ()
+            hot_in_tail = hot(_tail(rows, lookup), lookup.keys)
+            joined, clustered_on = _join_tail(joined, lookup, hot_in_tail, how, n_partitions), ()
     if cluster_by and tuple(cluster_by) != clustered_on:
         joined = _cluster(joined, cluster_by, hot(rows, cluster_by), n_clusters)
     for lookup in large:
@@ -234,12 +235,13 @@ def _tail(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return rows.join(F.broadcast(lookup.head.select(*lookup.keys)), list(lookup.keys), "left_anti")
 
 
-def _join_tail(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: str) -> DataFrame:
+def _join_tail(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: str, n_partitions: int | None) -> DataFrame:
     """Join the rows whose key is not in the lookup's head. The others pass by, with nulls for now."""
     if how not in ("left", "inner"):
         raise ValueError("a lookup with a head can only add its columns")
     passing = rows.join(F.broadcast(lookup.head.select(*lookup.keys)), list(lookup.keys), "left_semi")
-    return _shuffle_join(_tail(rows, lookup), lookup, hot, how).unionByName(passing, allowMissingColumns=True)
+    joined = _shuffle_join(_tail(rows, lookup), lookup, hot, how, n_partitions)
+    return joined.unionByName(passing, allowMissingColumns=True)
 
 
 def fill_from_head(rows: DataFrame, lookup: Lookup) -> DataFrame:

@@ -29,13 +29,13 @@ def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean error of each lambda over ten disjoint folds, which hold every rating out exactly once."""
-    errors = sweep.lambda_sweep(Folds.disjoint(history(spark, data_dir), N_FOLDS))
+    errors = sweep.evaluated(sweep.lambda_sweep(Folds.disjoint(history(spark, data_dir), N_FOLDS)))
     return errors.groupBy("lam").agg(F.expr("sum(n_scored) AS n_scored"), F.expr("avg(rmse) AS mean_rmse"))
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each lambda when the model learns from the history and is tested on newer ratings."""
-    errors = sweep.lambda_sweep(Folds.single(history(spark, data_dir), newer_ratings(spark, data_dir)))
+    errors = sweep.evaluated(sweep.lambda_sweep(Folds.single(history(spark, data_dir), newer_ratings(spark, data_dir))))
     is_best = (place_in(["rmse", "lam"]) == 1) & F.col("rmse").isNotNull()
     return errors.select("lam", "rmse", F.expr("n_scored AS n_test"), "n_unscored", is_best.alias("is_best"))
 
@@ -66,6 +66,6 @@ def _errors_on_holdouts(train: DataFrame) -> DataFrame:
 
 
 def _publish_search(errors: DataFrame, store: Store, name: str) -> DataFrame:
-    errors = stage(errors)
+    errors = sweep.evaluated(errors)
     best = errors.where("rmse IS NOT NULL").orderBy("rmse", *errors.columns).limit(1)
     return store.write_bundle(name, {"errors": errors, "best": best})["errors"]
