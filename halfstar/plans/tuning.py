@@ -10,7 +10,8 @@ from halfstar.models.sweep import Folds
 from halfstar.operators import splits
 from halfstar.operators.ranking import place_in
 from halfstar.plans.inputs import history, newer_ratings, standard_split
-from halfstar.sources.scratch import scratch_scope, stage
+from halfstar.session import small_tasks
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS
 
@@ -55,14 +56,16 @@ def signed_lambda_search(spark: SparkSession, data_dir: str, output: str | None
 def tune(train: DataFrame, store: Store) -> DataFrame:
     """Publish ``tuning`` with all ``errors`` and each repeat's ``best`` lambda, and return the latter."""
     with scratch_scope(store.spark):
-        errors = stage(_errors_on_holdouts(train))
+        errors = _errors_on_holdouts(train)
         tables = {"errors": errors, "best": sweep.best_lambdas(errors, "repeat_no")}
         return store.write_bundle("tuning", tables)["best"]
 
 
 def _errors_on_holdouts(train: DataFrame) -> DataFrame:
-    holdouts = splits.repeated_holdouts(train.select(*RATING_COLUMNS))
-    return sweep.lambda_sweep(Folds.repeats(holdouts, splits.REPEATS)).selectExpr("fold AS repeat_no", "lam", "rmse")
+    with small_tasks(train.sparkSession):
+        holdouts = splits.repeated_holdouts(train.select(*RATING_COLUMNS))
+        errors = sweep.lambda_sweep(Folds.repeats(holdouts, splits.REPEATS))
+    return sweep.evaluated(errors.selectExpr("fold AS repeat_no", "lam", "rmse"))
 
 
 def _publish_search(errors: DataFrame, store: Store, name: str) -> DataFrame:
