@@ -20,12 +20,12 @@ N_FOLDS = 10
 
 def tune_lambda(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the best of 41 lambdas on each of ten holdouts of the train set, and write the tuning table."""
-    return tune(standard_split(spark, data_dir)["train"], Store.at(spark, output))
+    return tune(_train_set(spark, data_dir), Store.at(spark, output))
 
 
 def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of every lambda on every tuning holdout, to see how flat the curve is around the best one."""
-    return _errors_on_holdouts(standard_split(spark, data_dir)["train"])
+    return _errors_on_holdouts(_train_set(spark, data_dir))
 
 
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,11 @@ def tune(train: DataFrame, store: Store) -> DataFrame:
         return store.write_bundle("tuning", tables)["best"]
 
 
+def _train_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    with small_tasks(spark):
+        return standard_split(spark, data_dir)["train"]
+
+
 def _errors_on_holdouts(train: DataFrame) -> DataFrame:
     with small_tasks(train.sparkSession):
         holdouts = splits.repeated_holdouts(train.select(*RATING_COLUMNS))
