@@ -45,7 +45,15 @@ def genre_effects(train: DataFrame, catalogue: DataFrame, model: BiasModel) -> t
     A genre's effect is the shrunken mean residual of all ratings of its films. An item's term is the
     mean effect of its genres, and 0 if it has none.
     """
-    per_item = model.residuals(train).groupBy("item_id").agg(F.expr("count(*) AS n"), F.expr("sum(residual) AS total"))
+    # An item's own effect is the same in all its ratings, so it is taken off their sum instead of joined to each.
+    rows = attach(train.select("user_id", "item_id", "rating"), model.users.with_head("n", "b_u"), how="inner")
+    left = f"rating - {double(model.mu)} - b_u"
+    per_item = (
+        rows.groupBy("item_id")
+        .agg(F.expr("count(*) AS n"), F.expr(f"count({left}) AS n_summed"), F.expr(f"sum({left}) AS total"))
+        .join(model.items.select("b_i").table.hint("merge"), "item_id")
+        .selectExpr("item_id", "n", "total - n_summed * b_i AS total")
+    )
     entries = stage(
         per_item.join(catalogue, "item_id", "left")
         .withColumn("genre", F.explode_outer(genre_names()))

@@ -240,7 +240,8 @@ def _join_tail(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: str,
     if how not in ("left", "inner"):
         raise ValueError("a lookup with a head can only add its columns")
     passing = rows.join(F.broadcast(lookup.head.select(*lookup.keys)), list(lookup.keys), "left_semi")
-    joined = _shuffle_join(_tail(rows, lookup), lookup, hot, how, n_partitions)
+    rest = replace(lookup, table=_tail(lookup.table, lookup))
+    joined = _shuffle_join(_tail(rows, lookup), rest, hot, how, n_partitions)
     return joined.unionByName(passing, allowMissingColumns=True)
 
 
