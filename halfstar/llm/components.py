@@ -5,42 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.tables import joined_back
-from halfstar.sources.scratch import release, scratch_scope, stage
+from halfstar.llm.tables import compacted, joined_back
+from halfstar.sources.scratch import release, scratch_scope, stage, stage_with_totals
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_links: int | None = None) -> DataFrame:
     """``(node, root)`` for every node of the two-column ``links`` but the roots, each the least of its component.
 
     The number of steps grows with the logarithm of the longest chain. A step only takes minima and joins
-    them back, so no task ever holds all neighbours of a node.
+    them back, so no task ever holds all neighbours of a node. No step adds edges, so their first count sizes
+    the tasks of all steps. An estimate ``n_links`` does the same for that count itself.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = stage(ends.where("node != root").distinct())
-    while not _are_stars(edges):
+    edges, counted = stage_with_totals(compacted(ends.where("node != root").distinct(), n_links), n_edges="count(*)")
+    n_edges = counted["n_edges"]
+    while not _are_stars(edges, n_edges):
         with scratch_scope(links.sparkSession) as keep:
-            edges, previous = keep(stage(_small_star(_large_star(edges)))), edges
+            edges, previous = keep(stage(_small_star(_large_star(edges, n_edges), n_edges))), edges
         release(previous)
     return edges
 
 
-def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(name, "least")
+def _least_neighbours(edges: DataFrame, name: str, n_edges: int) -> DataFrame:
+    return compacted(edges.groupBy("node").agg(F.min("root")).toDF(name, "least"), n_edges)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Tie the larger neighbours of each node to its least neighbour."""
-    joined = joined_back(edges, _least_neighbours(edges, "root"), "root", "left")
+    joined = joined_back(edges, _least_neighbours(edges, "root", n_edges), "root", "left")
     return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the least of them."""
-    joined = joined_back(edges, _least_neighbours(edges, "node"), "node")
-    return joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+    joined = joined_back(edges, _least_neighbours(edges, "node", n_edges), "node")
+    return compacted(joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct(), n_edges)
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, n_edges: int) -> bool:
     """Whether every node with an edge to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")
-    return ends.groupBy("id").agg(F.expr("any(has_root) AND count(*) > 1 AS loose")).where("loose").count() == 0
+    loose = ends.groupBy("id").agg(F.expr("any(has_root) AND count(*) > 1 AS loose")).where("loose")
+    return compacted(loose, 2 * n_edges).count() == 0

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import arrays, darts
 from halfstar.llm.components import connected_components
-from halfstar.llm.tables import identified, joined_back, map_texts, only, texts_of, without
+from halfstar.llm.tables import compacted, identified, joined_back, map_texts, only, texts_of, without
 from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import release, stage, stage_with_totals
 
@@ -89,23 +89,28 @@ class NearDuplicates:
         are ignored, and an empty table gives no rows.
         """
         texts = texts_of(identified(documents))
-        sketches = stage(self._sketches(texts))
-        originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
-        per_document = joined_back(sketches, originals, "digest").groupBy("doc_id")
-        copies = stage(per_document.agg(F.min("original").alias("original")))
-        members = stage(_shared_buckets(sketches.join(copies.where("doc_id = original"), "doc_id", "left_semi")))
+        sketches, counted = stage_with_totals(self._sketches(texts), n_texts="count(*)")
+        n_texts = counted["n_texts"]
+        copies = stage(_originals(sketches, n_texts))
+        distinct = sketches.join(copies.where("doc_id = original"), "doc_id", "left_semi")
+        members, counted = stage_with_totals(_shared_buckets(distinct, n_texts * self.n_bands), n_members="count(*)")
+        n_members = counted["n_members"]
         release(sketches)
-        candidates = stage(only(texts, members).dropDuplicates(["doc_id"]))
+        candidates = stage(only(texts, members, n_members).dropDuplicates(["doc_id"]))
 
-        roots = connected_components(self._compare(_around_leaders(members), candidates))
+        links = self._compare(_around_leaders(members, n_members), candidates, n_members)
+        roots = connected_components(links, n_members)
         is_crowded = f"probe_bytes > {2 * self.block_bytes}"
-        undecided, counted = stage_with_totals(_undecided(members, roots), n_crowded=f"count_if({is_crowded})")
+        mixed = _undecided(members, roots, n_members)
+        undecided, counted = stage_with_totals(mixed, n_crowded=f"count_if({is_crowded})")
         if counted["n_crowded"]:
-            hopeful, by_shingle = self._thinned(undecided.where(is_crowded), candidates)
-            roots = connected_components(roots.union(self._compare(_around_leaders(hopeful), candidates)))
-            remaining = _undecided(hopeful.union(by_shingle), roots)
+            hopeful, by_shingle, n_rare = self._thinned(undecided.where(is_crowded), candidates, n_members)
+            links = self._compare(_around_leaders(hopeful, n_members), candidates, n_members)
+            roots = connected_components(roots.union(links), n_members)
+            n_members += n_rare
+            remaining = _undecided(hopeful.union(by_shingle), roots, n_members)
             undecided = stage(undecided.where(f"NOT {is_crowded}").union(remaining))
-        roots = connected_components(roots.union(self._compare(undecided, candidates)))
+        roots = connected_components(roots.union(self._compare(undecided, candidates, n_members)), n_members)
         release(members, candidates, undecided)
         rooted = copies.join(roots.toDF("original", "root"), "original", "left")
         return rooted.selectExpr("doc_id", "coalesce(root, original) AS class_id")
@@ -134,12 +139,13 @@ class NearDuplicates:
         digested = texts.select("*", F.unhex(F.sha2("text", 256)).alias("digest"))
         return map_texts(digested, sketch, "doc_id BIGINT, digest BINARY, size BIGINT, bands ARRAY<BIGINT>")
 
-    def _thinned(self, crowd: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _thinned(self, crowd: DataFrame, texts: DataFrame, n_members: int) -> tuple[DataFrame, DataFrame, int]:
         """``(bucket, doc_id, size, leader)`` for the members that common shingles could link, and for rare ones.
 
         A shingle is common if many documents and several classes of the crowd have it. A document's *novelty* is
         its other weight over its common weight. Unless two documents share a rare shingle, their similarity is at
         most ``1 / (1 + novelty + other novelty)``. The new leader is the member with the least novelty.
+        The number of rows for rare shingles is returned too.
         """
         shingle_words = self.shingle_words
 
@@ -157,16 +163,18 @@ class NearDuplicates:
         shared = Lookup.staged(spread.where("is_shared").drop("is_shared"), "strip")
         novelty = F.expr("try_divide(count(*) - count_if(is_common), count_if(is_common)) AS novelty")
         rare = F.expr("collect_list(if(NOT is_common, strip, NULL)) AS rare")
-        described = stage(attach(strips, shared).groupBy("doc_id", "size").agg(novelty, rare))
+        per_document = attach(strips, shared).groupBy("doc_id", "size").agg(novelty, rare)
+        described, counted = stage_with_totals(per_document, n_rare="coalesce(sum(size(rare)), 0)")
         release(strips)
         rated = crowd.join(described.select("doc_id", "novelty").dropna(), "doc_id")
         plainest = rated.groupBy("bucket").agg(F.min(F.struct("novelty", "doc_id")).alias("plainest"))
         bound = F.expr("1 / (1 + novelty + plainest.novelty)")
-        hopeful = joined_back(rated, plainest, "bucket").where(bound >= self.threshold - 1e-9)
+        hopeful = joined_back(rated, compacted(plainest, n_members), "bucket").where(bound >= self.threshold - 1e-9)
         by_shingle = described.selectExpr("explode(rare) AS bucket", "doc_id", "size", "bigint(NULL) AS leader")
-        return stage(hopeful.selectExpr("bucket", "doc_id", "size", "plainest.doc_id AS leader")), by_shingle
+        by_leader = stage(hopeful.selectExpr("bucket", "doc_id", "size", "plainest.doc_id AS leader"))
+        return by_leader, by_shingle, counted["n_rare"]
 
-    def _compare(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+    def _compare(self, members: DataFrame, texts: DataFrame, n_members: int) -> DataFrame:
         """Links that connect every probe of a bucket with all members that are similar to it."""
         shingle_words, threshold = self.shingle_words, self.threshold
 
@@ -175,7 +183,7 @@ class NearDuplicates:
             linked = darts.similarities(sets, tile["is_probe"].to_numpy()) >= threshold
             return _spanning_forest(tile["doc_id"].to_numpy(), linked)
 
-        tiled = _tiles(members, self.block_bytes).join(texts, "doc_id")
+        tiled = _tiles(members, self.block_bytes, n_members).join(texts, "doc_id")
         return tiled.groupBy("bucket", "row", "column").applyInArrow(link, "node BIGINT, root BIGINT")
 
 
@@ -188,19 +196,27 @@ def _spanning_forest(doc_ids: np.ndarray, linked: np.ndarray) -> pa.Table:
     return pa.table({"node": doc_ids, "root": roots}).filter(doc_ids != roots)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _originals(sketches: DataFrame, n_texts: int) -> DataFrame:
+    """``(doc_id, original)`` for every document, with the smallest id of those that have the same text."""
+    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
+    per_document = joined_back(sketches, compacted(firsts, n_texts), "digest").groupBy("doc_id")
+    return compacted(per_document.agg(F.min("original").alias("original")), n_texts)
+
+
+def _shared_buckets(sketches: DataFrame, n_entries: int) -> DataFrame:
     """``(bucket, doc_id, size, leader)`` for the buckets with several documents."""
     entries = sketches.select("doc_id", "size", F.explode("bands").alias("bucket"))
     ranges = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return joined_back(entries, ranges.where("leader != last").drop("last"), "bucket")
+    return joined_back(entries, compacted(ranges.where("leader != last").drop("last"), n_entries), "bucket")
 
 
-def _around_leaders(members: DataFrame) -> DataFrame:
+def _around_leaders(members: DataFrame, n_members: int) -> DataFrame:
     """One bucket for each leader, who probes it, with everyone they lead in any band."""
-    return stage(members.selectExpr("leader AS bucket", "doc_id", "size", "doc_id = leader AS is_probe").distinct())
+    led = members.selectExpr("leader AS bucket", "doc_id", "size", "doc_id = leader AS is_probe")
+    return stage(compacted(led.distinct(), n_members))
 
 
-def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _undecided(members: DataFrame, roots: DataFrame, n_members: int) -> DataFrame:
     """The buckets that hold several classes besides their leader, with all but the largest class as probes.
 
     A bucket is renamed by a hash of its members, so the same documents are compared once, in however
@@ -217,13 +233,14 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
         F.expr("sum(weight) - max(weight) AS probe_bytes"),
         F.expr("xxhash64(sum(fingerprint)) AS name"),
     )
-    mixed = joined_back(labelled, buckets.where("n_classes > 1"), "bucket")
-    return mixed.selectExpr(
+    mixed = joined_back(labelled, compacted(buckets.where("n_classes > 1"), n_members), "bucket")
+    renamed = mixed.selectExpr(
         "name AS bucket", "doc_id", "size", "class_id", "class_id != largest AS is_probe", "probe_bytes"
-    ).distinct()
+    )
+    return compacted(renamed.distinct(), n_members)
 
 
-def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+def _tiles(members: DataFrame, block_bytes: int, n_members: int) -> DataFrame:
     """Deal each bucket into blocks, probes first, and pair every block of probes with itself and all later ones.
 
     A small bucket is a single block. In tile ``(row, column)`` only the probes of block ``row`` probe. Few
@@ -236,7 +253,7 @@ def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
         F.expr(f"ceil({probing} / {block_bytes}) AS n_probing"),
         F.expr(f"ceil({other} / {per_other_block}) AS n_other"),
     )
-    dealt = joined_back(members, totals, "bucket").selectExpr(
+    dealt = joined_back(members, compacted(totals, n_members), "bucket").selectExpr(
         "*",
         "if(is_small, 1, n_probing + n_other) AS n_blocks",
         """CASE WHEN is_small THEN 0

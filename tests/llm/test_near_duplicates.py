@@ -1,18 +1,22 @@
 """DartMinHash signatures, connected components, and classes of near copies."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from halfstar.llm import darts, near_duplicates
 from halfstar.llm.components import connected_components
 from halfstar.llm.near_duplicates import NearDuplicates
-from halfstar.session import literal_table
+from halfstar.llm.tables import compacted
+from halfstar.session import ROWS_PER_TASK, literal_table
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, prose, words
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 
 def weighted_sets(*weights):
@@ -95,6 +99,42 @@ def test_an_empty_table_gives_no_rows(spark):
     assert NearDuplicates().deduplicate(documents(spark, {})).count() == 0
 
 
+def fixed_partitions(spark, per_core):
+    """A session that has this many shuffle partitions for each core, and never merges small ones."""
+    n_partitions = per_core * spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": n_partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_settings(spark, settings)
+
+
+def test_small_aggregates_are_staged_in_few_files_however_many_partitions_the_session_has(spark, monkeypatch):
+    base, drift = prose(200, 1), words(700, 2)
+    near = [edited(base, {place}) for place in range(200)]
+    chain = [" ".join(drift[first : first + 100]) for first in range(0, 600, 8)]
+    everything = [*near, *chain, *[prose(80, 4)] * 50]
+    texts = dict(zip(random.Random(3).sample(range(10_000), len(everything)), everything, strict=True))
+    n_files, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        n_files.append(len(list(Path(path.removeprefix("file:")).glob("*.parquet"))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    with fixed_partitions(spark, per_core=4):
+        found = rows_of(NearDuplicates().classes(documents(spark, texts, n_partitions=1)))
+
+    assert found == sorted(brute_force.duplicate_classes(texts).items())
+    # Only the buckets' members and their texts may take a file per partition, however many steps the chain needs.
+    assert sum(n > spark.sparkContext.defaultParallelism for n in n_files) <= 2 < len(n_files)
+
+
+def test_an_aggregate_gets_more_tasks_as_its_rows_grow(spark):
+    n_cores, totals = spark.sparkContext.defaultParallelism, spark.range(100).groupBy(F.expr("id % 10")).count()
+    with fixed_partitions(spark, per_core=4):
+        sizes = [0, 3 * n_cores * ROWS_PER_TASK, 100 * n_cores * ROWS_PER_TASK]
+        n_tasks = [compacted(totals, n_rows).rdd.getNumPartitions() for n_rows in sizes]
+    assert n_tasks == [n_cores, 3 * n_cores, 4 * n_cores]
+
+
 STORY = words(10_000, 7)
 TAILS = {
     "short": lambda n: prose(2 + (99 - n) % 45, n),
